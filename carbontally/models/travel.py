@@ -1,0 +1,66 @@
+"""Learning how people travel: the likely mode of a route, and kinds of traveller."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carbontally.concurrency import side_by_side
+from carbontally.domain import MODES, OFFICE_CITIES
+from carbontally.sources.scratch import stage
+
+SHARES = ["air_share", "rail_share", "local_share"]
+
+_ROUTE_FEATURES = ["distance_km", "same_city", "from_office", "to_office"]
+
+
+def _with_route_features(routes: DataFrame) -> DataFrame:
+    origin, destination = F.col("ville_depart"), F.col("ville_destination")
+    return routes.withColumns(
+        {
+            "same_city": origin == destination,
+            "from_office": origin.isin(*OFFICE_CITIES),
+            "to_office": destination.isin(*OFFICE_CITIES),
+        }
+    )
+
+
+def fit_mode_classifier(counts: DataFrame) -> PipelineModel:
+    """Fit a decision tree to the ``rows`` per measured route and known ``transport``.
+
+    People switch modes at certain distances, which is what a tree finds. Weighting each route by its
+    rows gives the same fit as training on every trip.
+    """
+    label = F.array_position(F.lit(list(MODES)), F.col("transport")) - 1.0
+    tree = DecisionTreeClassifier(
+        weightCol="rows", probabilityCol="chances", maxDepth=5, maxBins=128, minWeightFractionPerNode=0.005, seed=0
+    )
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=_ROUTE_FEATURES, outputCol="features"), tree])
+    return pipeline.fit(_with_route_features(counts).withColumn("label", label))
+
+
+def predict_modes(model: PipelineModel, routes: DataFrame) -> DataFrame:
+    """Add ``predicted_mode`` and its ``probability`` to routes with a known ``distance_km``."""
+    return model.transform(_with_route_features(routes)).select(
+        *routes.columns,
+        F.get(F.lit(list(MODES)), F.col("prediction").cast("int")).alias("predicted_mode"),
+        F.array_max(vector_to_array("chances")).alias("probability"),
+    )
+
+
+def fit_segments(travellers: DataFrame, segments: int = 4, restarts: int = 3) -> PipelineModel:
+    """Cluster travellers by their mode shares with k-means, keeping the best of several starts.
+
+    Many travellers have the same shares, so each distinct point is clustered once, with a weight.
+    """
+    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
+    points = assembler.transform(stage(travellers.groupBy(*SHARES).count().sortWithinPartitions(*SHARES)))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments, seed=seed).fit(points)
+
+    fits = side_by_side(travellers.sparkSession, fit, range(restarts))
+    return PipelineModel([assembler, min(fits, key=lambda model: model.summary.trainingCost)])
