@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +12,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_AT_ONCE = 8
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for each item, under the caller's job group. Every job ends before an error is raised."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run the steps under the caller's job group and return their results. All end before an error is raised."""
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one step for all items :func:`together`."""
+    return together(spark, *(partial(step, item) for item in items))

@@ -20,6 +20,11 @@ def month_key(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def day_keys(day: Column) -> dict[str, Column]:
+    """The ``keydate`` and ``keymonth`` under which a day's facts are stored."""
+    return {"keydate": date_key(day), "keymonth": month_key(day)}
+
+
 def key_month(keydate: Column) -> Column:
     """The yyyyMM of a yyyyMMdd key."""
     return F.floor(keydate / 100).cast("int")

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICES, REPORTING_ZONE
 from carbontally.functions.labels import translate
+from carbontally.outcomes import AMBIGUOUS, MALFORMED, OK, SKIPPED
 
-OK = "ok"
+# From this year on, all offices are whole hours apart and change their clocks on the hour.
+WHOLE_HOURS_SINCE = 1970
 
-_WALL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_WALL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:[0-5]\d:[0-5]\d\z"
+_WALL_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_HOUR_LENGTH = len("yyyy-MM-dd HH")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # Longer than any clock change at an office, and shorter than the time between two of them.
@@ -25,6 +29,25 @@ def wall_time(text: Column) -> Column:
     return F.when(text.rlike(_WALL_TIME), text.try_cast("timestamp_ntz"))
 
 
+def time_slot(text: Column) -> Column:
+    """As much of a time's text as decides its status and its Paris day; null if it has the wrong shape.
+
+    That is its hour, or the whole text for a time before :data:`WHOLE_HOURS_SINCE`.
+    """
+    length = F.when(text >= str(WHOLE_HOURS_SINCE), _HOUR_LENGTH).otherwise(_WALL_TIME_LENGTH)
+    return F.when(text.rlike(_WALL_TIME), F.left(text, length))
+
+
+def slot_start(slot: Column) -> Column:
+    """The text of the first time in a :func:`time_slot`."""
+    return F.rpad(slot, _WALL_TIME_LENGTH, ":00")
+
+
+def slot_end(slot: Column) -> Column:
+    """The text of the last time in a :func:`time_slot`."""
+    return F.rpad(slot, _WALL_TIME_LENGTH, ":59")
+
+
 def to_reading(local_time: Column) -> Column:
     """A wall time in seconds."""
     return (local_time - F.expr(_EPOCH)).cast("bigint")
@@ -50,8 +73,8 @@ def _status_in_zone(reading: Column, zone: str) -> Column:
     by_later_offset = _instant(reading + _PAST_CLOCK_CHANGE_SECONDS, zone) - _PAST_CLOCK_CHANGE_SECONDS
     return (
         F.when(by_earlier_offset == by_later_offset, OK)
-        .when(_reading(by_earlier_offset, zone) != reading, "skipped")
-        .when(_reading(by_later_offset, zone) == reading, "ambiguous")
+        .when(_reading(by_earlier_offset, zone) != reading, SKIPPED)
+        .when(_reading(by_later_offset, zone) == reading, AMBIGUOUS)
         .otherwise(OK)
     )
 
@@ -62,4 +85,4 @@ def clock_status(reading: Column, site: Column) -> Column:
     A null reading is 'malformed'.
     """
     by_office = {office.site: _status_in_zone(reading, office.zone) for office in OFFICES}
-    return F.when(reading.isNull(), "malformed").otherwise(translate(site, by_office, F.lit(OK)))
+    return F.when(reading.isNull(), MALFORMED).otherwise(translate(site, by_office, F.lit(OK)))

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import side_by_side
+from carbontally.concurrency import for_each
 from carbontally.feeds import FEEDS, header_name
 from carbontally.functions.calendar import key_month
 from carbontally.operators.joins import union_all
 from carbontally.operators.ranking import first_per_key
 from carbontally.sources.delimited import QUOTED_TEXT
-from carbontally.sources.table import Table
+from carbontally.sources.table import FileFormat, Table
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
 
 # The writer would trim outer spaces by default, and must leave nulls as empty fields.
@@ -24,8 +24,8 @@ def _text_options(name: str) -> dict[str, object]:
 
 def exported_table(spark: SparkSession, export_dir: str, name: str) -> Table:
     """One table of an export: UTF-8 text with a header, read with the table's declared schema."""
-    options = {**_text_options(name), "lineSep": "\n"}
-    return Table(spark, f"{export_dir}/{name}", STAR_SCHEMAS[name], None, "csv", options, _LOSSLESS_WRITING)
+    text = FileFormat("csv", {**_text_options(name), "lineSep": "\n"}, _LOSSLESS_WRITING)
+    return Table(spark, f"{export_dir}/{name}", STAR_SCHEMAS[name], files=text)
 
 
 def export_warehouse(warehouse: Warehouse, export_dir: str) -> dict[str, DataFrame]:
@@ -34,7 +34,7 @@ def export_warehouse(warehouse: Warehouse, export_dir: str) -> dict[str, DataFra
     def export(name: str) -> tuple[str, DataFrame]:
         return name, exported_table(warehouse.spark, export_dir, name).replace(warehouse.view(name))
 
-    return dict(side_by_side(warehouse.spark, export, STAR_SCHEMAS))
+    return dict(for_each(warehouse.spark, export, STAR_SCHEMAS))
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,7 +76,7 @@ def import_text_warehouse(paths: Mapping[str, str], warehouse: Warehouse) -> Non
     warehouse.dates.replace(tables["dates"])
     warehouse.personnel.replace(tables["personnel"])
     for feed in FEEDS:
-        facts = warehouse.facts[feed].replace(tables[feed.fact_table].withColumn("keymonth", key_month(F.col("keydate"))))
-        first_months = facts.groupBy(feed.id).agg(F.min("keymonth").alias("keymonth"))
+        facts = tables[feed.fact_table].withColumn("keymonth", key_month(F.col("keydate")))
+        first_months = warehouse.facts[feed].replace(facts).groupBy(feed.id).agg(F.min("keymonth").alias("keymonth"))
         dimension = tables[feed.dimension_table].join(first_months, feed.id, "left")
         warehouse.dimension[feed].replace(dimension.fillna({"keymonth": 0}))

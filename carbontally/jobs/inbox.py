@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS, FILE_KEY, TRIPS, Feed
-from carbontally.functions.clock import OK
-from carbontally.jobs.load import FeedLoader, LoadReport, load_records
+from carbontally.jobs.load import load_records, log_verdicts
+from carbontally.jobs.load_report import LoadReport
+from carbontally.operators.batch import strict_batch
 from carbontally.operators.dimensions import dimension_rows
 from carbontally.operators.extract import file_verdicts, with_paris_time
 from carbontally.operators.joins import broadcast_if_small, matching, union_all
-from carbontally.operators.pricing import price
+from carbontally.outcomes import EMPTY, OK
 from carbontally.sources.inbox import Delivery
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.scratch import stage
@@ -39,15 +40,19 @@ def quarantine_bad_lines(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
 def validate_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Give each file its verdict ('empty', 'rejected', 'other_day' or 'accepted') and write it to the load log."""
     judged = union_all(file_verdicts(delivery.records(feed), feed) for feed in FEEDS)
-    without_lines = {"verdict": "empty", "data_lines": 0, "bad_lines": 0, "kept_lines": 0}
+    without_lines = {"verdict": EMPTY, "data_lines": 0, "bad_lines": 0, "kept_lines": 0}
     verdicts = stage(delivery.files.join(judged, ["feed", *FILE_KEY], "left").fillna(without_lines))
-    warehouse.load_log.append_new(verdicts)
+    log_verdicts(verdicts, warehouse)
     return verdicts.select("file_path", *without_lines)
 
 
+def _parsed_once(delivery: Delivery, feed: Feed) -> DataFrame:
+    return stage(delivery.records(feed).select(*feed.fields, *FILE_KEY, "defect"))
+
+
 def merge_delivery(delivery: Delivery, warehouse: Warehouse, lookups: Lookups | None = None) -> LoadReport:
     """Insert what is new in a delivery's accepted files. Rejected files are logged; stored rows never change."""
-    return load_records(warehouse, delivery.records, lookups)
+    return load_records(warehouse, lambda feed: _parsed_once(delivery, feed), lookups)
 
 
 def apply_corrections(
@@ -58,10 +63,10 @@ def apply_corrections(
     Returns the whole dimension afterwards, with each row's ``outcome``: 'inserted', 'updated' or
     'unchanged'. Only months with a change are rewritten.
     """
-    lookups = lookups or warehouse.lookups()
     dimension = warehouse.dimension[feed]
-    accepted = FeedLoader(LoadReport(warehouse), feed, lookups).stage_strictly(delivery.records(feed))
-    winners = stage(dimension_rows(price(accepted, feed, lookups), feed, latest=True))
+    batch = strict_batch(_parsed_once(delivery, feed), feed, lookups or warehouse.lookups())
+    log_verdicts(batch.verdicts, warehouse)
+    winners = stage(dimension_rows(batch.records, feed, latest=True))
 
     details = f"array({', '.join(feed.details)})"
     stored = matching(dimension.read(), winners, [feed.id]).selectExpr(

@@ -7,26 +7,17 @@ from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS
 from carbontally.functions.calendar import date_key, each_day
-from carbontally.operators.joins import union_all
+from carbontally.operators.joins import one_row, union_all
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 from carbontally.star import StoredStar
 
 
-def stored_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts of both feeds, with the ``ges`` of their id or null."""
-    return union_all(
-        StoredStar(warehouse)
-        .facts(feed)
-        .selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS record_id", "id_personnel", "keydate", "ges")
-        for feed in FEEDS
-    )
-
-
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Facts, priced facts and tonnes per feed, for each day that has facts."""
     return (
-        stored_facts(warehouse)
+        StoredStar(warehouse)
+        .all_facts()
         .groupBy("feed", "keydate")
         .agg(F.expr("count(*) AS facts"), F.expr("count(ges) AS priced_facts"), F.expr("nvl(sum(ges), 0) AS ges"))
     )
@@ -34,7 +25,7 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
 
 def daily_totals_between(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """:func:`daily_totals` for every day of an inclusive range, with zeros where nothing was loaded."""
-    days = warehouse.spark.range(1, numPartitions=1).select(each_day(first_day, last_day).alias("day"))
+    days = one_row(warehouse.spark, {}).select(each_day(first_day, last_day).alias("day"))
     feeds = F.explode(F.lit([feed.name for feed in FEEDS]))
     expected = days.select(feeds.alias("feed"), date_key(F.col("day")).alias("keydate"))
     return expected.join(daily_totals(warehouse), ["feed", "keydate"], "left").fillna(0)

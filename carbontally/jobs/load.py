@@ -5,21 +5,19 @@ adds nothing, and one that stopped halfway is completed by running it again.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import side_by_side
-from carbontally.feeds import FEEDS, FILE_KEY, Feed
-from carbontally.functions.calendar import month_key
+from carbontally.concurrency import for_each
+from carbontally.feeds import FEEDS, Feed
+from carbontally.functions.calendar import day_keys, month_key
+from carbontally.jobs.load_report import LoadReport
+from carbontally.operators.batch import Batch, lossless_batch, strict_batch
 from carbontally.operators.dimensions import date_rows, dimension_rows, fact_rows, staff_rows
-from carbontally.operators.extract import ACCEPTED, REJECTED, accepted_records, file_verdicts, judge_records
-from carbontally.operators.facts import join_dimension
-from carbontally.operators.joins import matching, no_rows, union_all
-from carbontally.operators.pricing import UNPRICED, price
+from carbontally.operators.joins import is_small, matching
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.office_files import OfficeTree, read_feed, read_staff
 from carbontally.sources.scratch import scratch_scope, stage
@@ -29,115 +27,60 @@ from carbontally.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class LoadReport:
-    """What one load added to each table, and the error of each feed that failed."""
-
-    warehouse: Warehouse
-    additions: list[tuple[str, DataFrame]] = field(default_factory=list)
-    failures: dict[str, Exception] = field(default_factory=dict)
-
-    def added(self, table: Table) -> DataFrame:
-        """The rows that this load added to a table, read back from it."""
-        parts = [rows for name, rows in self.additions if name == table.name]
-        return union_all(parts) if parts else no_rows(table.spark, table.schema)
-
-    def rows_added(self) -> dict[str, int]:
-        """The number of new rows in each table that the load wrote to."""
-        counts = dict.fromkeys(sorted(name for name, _ in self.additions), 0)
-        if self.additions:
-            names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in self.additions)
-            counts.update(names.groupBy("name").count().collect())
-        return counts
-
-    def discarded_files(self) -> DataFrame:
-        """The files that this load newly rejected, each with its ``reason``."""
-        return self.added(self.warehouse.load_log).where(F.col("verdict") == REJECTED)
-
-    def days_loaded(self) -> int:
-        """The number of days for which this load newly accepted a file."""
-        accepted = self.added(self.warehouse.load_log).where(F.col("verdict") == ACCEPTED)
-        return accepted.select("file_date").distinct().count()
-
-    def added_facts(self) -> DataFrame:
-        """The new facts of both feeds, with the ``ges`` of their id's stored dimension row."""
-
-        def of_feed(feed: Feed) -> DataFrame:
-            facts = self.added(self.warehouse.facts[feed])
-            dimension = matching(self.warehouse.dimension[feed].read(), facts, [feed.id])
-            return join_dimension(facts, dimension, feed).selectExpr(
-                f"'{feed.name}' AS feed", f"{feed.id} AS record_id", "id_personnel", "keydate", "ges"
-            )
-
-        return union_all(map(of_feed, FEEDS))
-
-    def checked(self) -> "LoadReport":
-        """This report, unless a feed failed; then its error is raised."""
-        for name, error in self.failures.items():
-            raise RuntimeError(f"The {name} feed could not be loaded.") from error
-        return self
-
-    def write_to_log(self) -> None:
-        if log.isEnabledFor(logging.INFO):
-            for file in self.discarded_files().orderBy("file_date", "feed", "site").toLocalIterator():
-                log.info("Discarded the %s file of %s for %s: %s", file.feed, file.site, file.file_date, file.reason)
-            log.info("Loaded %d days. Rows added: %s", self.days_loaded(), self.rows_added())
-
-
-class FeedLoader:
-    """The steps that load one feed. ``records`` are staged: judged, and given their ``date_paris``."""
-
-    def __init__(self, report: LoadReport, feed: Feed, lookups: Lookups):
-        self._report = report
-        self._warehouse = report.warehouse
-        self._feed = feed
-        self._lookups = lookups
-
-    def stage_strictly(self, delivered: DataFrame) -> DataFrame:
-        """Apply the strict policy, and log each file's verdict."""
-        verdicts = stage(file_verdicts(delivered, self._feed))
-        self._add(self._warehouse.load_log, verdicts)
-        return accepted_records(delivered, self._feed, verdicts)
-
-    def stage_losslessly(self, delivered: DataFrame) -> DataFrame:
-        """Apply the lossless policy, and store the unusable rows as rejects."""
-        judged = judge_records(delivered, self._feed)
-        self._reject(judged.where("reason IS NOT NULL"))
-        return judged.where("reason IS NULL").drop("reason")
-
-    def price(self, records: DataFrame) -> DataFrame:
-        """Price the records once for all the writes that follow."""
-        return stage(price(records.select(*self._feed.fields, *FILE_KEY, "date_paris"), self._feed, self._lookups))
-
-    def add_dates(self, records: DataFrame) -> None:
-        self._add(self._warehouse.dates, date_rows(records), ["keydate"])
-
-    def add_dimension_rows(self, priced: DataFrame) -> None:
-        self._add(self._warehouse.dimension[self._feed], dimension_rows(priced, self._feed), [self._feed.id])
-
-    def reject_unpriced(self, priced: DataFrame) -> None:
-        self._reject(priced.where("ges IS NULL").withColumn("reason", F.lit(UNPRICED)))
-
-    def add_dimensions(self, priced: DataFrame) -> None:
-        """Add the dates and the dimension rows, and set aside the records that have no price."""
-        steps = (self.add_dimension_rows, self.add_dates, self.reject_unpriced)
-        side_by_side(self._warehouse.spark, lambda step: step(priced), steps)
-
-    def add_facts(self, records: DataFrame) -> None:
-        self._add(self._warehouse.facts[self._feed], fact_rows(records, self._feed))
-
-    def insert(self, records: DataFrame) -> None:
+class Loader:
+    """The writes that make up a load. Each can be run alone, and all are recorded in the ``report``."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.report = LoadReport(warehouse)
+
+    def insert(self, batch: Batch) -> None:
         """Write all tables. Facts come last, so that no reader meets one before its dimension rows."""
-        priced = self.price(records)
-        self.add_dimensions(priced)
-        self.add_facts(priced)
+        self.add_dimensions(batch)
+        self.add_facts(batch)
+
+    def add_dimensions(self, batch: Batch) -> None:
+        """Write everything but the facts."""
+        writes = (self.add_dimension_rows, self.add_dates, self.add_rejects, self.log_files)
+        for_each(self.warehouse.spark, lambda write: write(batch), writes)
+
+    def add_dates(self, batch: Batch) -> None:
+        dates = self.warehouse.dates
+        self._record(dates, dates.append_new(date_rows(batch.days)))
+
+    def add_dimension_rows(self, batch: Batch) -> None:
+        """Insert the ids that are not stored yet. Only the stored ids are read, not their details."""
+        feed, dimension = batch.feed, self.warehouse.dimension[batch.feed]
+        stored = dimension.read().select(feed.id)
+        if not is_small(stored) and is_small(batch.delivered.select(feed.id)):
+            stored = matching(stored, batch.delivered, [feed.id])
+        new_rows = dimension_rows(batch.records, feed).join(stored, feed.id, "left_anti")
+        self._record(dimension, dimension.append(new_rows))
+
+    def add_facts(self, batch: Batch) -> None:
+        """Insert the facts that are not stored yet. Only the stored facts of the batch's days are read."""
+        facts = self.warehouse.facts[batch.feed]
+        days = batch.days.withColumns(day_keys(F.col("date_paris"))).select("keymonth", "keydate")
+        self._record(facts, facts.append_new(fact_rows(batch.records, batch.feed), around=days))
+
+    def add_rejects(self, batch: Batch) -> None:
+        """Set aside the records that have no price or are unusable, with the reason."""
+        rejects = self.warehouse.rejects[batch.feed]
+        files = batch.delivered.select(month_key(F.col("file_date")).alias("keymonth"), "file_date")
+        self._record(rejects, rejects.append_new(batch.rejects(), around=files))
+
+    def log_files(self, batch: Batch) -> None:
+        """Log the verdict on each file, if the batch's policy judges files."""
+        if batch.verdicts is not None:
+            self._record(self.warehouse.load_log, log_verdicts(batch.verdicts, self.warehouse))
 
-    def _reject(self, rows: DataFrame) -> None:
-        counted = rows.groupBy(*self._feed.fields, *FILE_KEY, "reason").agg(F.count("*").alias("copies"))
-        self._add(self._warehouse.rejects[self._feed], counted.withColumn("keymonth", month_key(F.col("file_date"))))
+    def _record(self, table: Table, added: DataFrame) -> None:
+        self.report.additions.append((table.name, added))
 
-    def _add(self, table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
-        self._report.additions.append((table.name, table.append_new(rows, keys)))
+
+def log_verdicts(verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add verdicts on files to the load log, which is a journal: every run that meets a file says so."""
+    return warehouse.load_log.append(verdicts.withColumn("logged_at", F.current_timestamp()))
 
 
 def load_records(
@@ -145,25 +88,26 @@ def load_records(
     delivered: Callable[[Feed], DataFrame],
     lookups: Lookups | None = None,
     lossless: bool = False,
-    feeds: Sequence[Feed] = FEEDS,
 ) -> LoadReport:
-    """Load ``delivered(feed)`` for each feed. A feed that fails is reported and does not stop the other."""
+    """Load ``delivered(feed)`` for both feeds. A feed that fails is reported and does not stop the other.
+
+    ``lookups`` default to those stored in the warehouse.
+    """
     lookups = lookups or warehouse.lookups()
-    report = LoadReport(warehouse)
+    loader = Loader(warehouse)
+    judge = lossless_batch if lossless else strict_batch
 
     def load(feed: Feed) -> None:
-        loader = FeedLoader(report, feed, lookups)
-        staged = loader.stage_losslessly if lossless else loader.stage_strictly
         try:
             with scratch_scope():
-                loader.insert(staged(delivered(feed)))
+                loader.insert(judge(delivered(feed), feed, lookups))
         except Exception as error:
             log.exception("The %s feed could not be loaded.", feed.name)
-            report.failures[feed.name] = error
+            loader.report.failures[feed.name] = error
 
-    side_by_side(warehouse.spark, load, feeds)
-    report.write_to_log()
-    return report
+    for_each(warehouse.spark, load, FEEDS)
+    loader.report.write_to_log()
+    return loader.report
 
 
 def backfill(
@@ -175,10 +119,7 @@ def backfill(
     lookups: Lookups | None = None,
     lossless: bool = False,
 ) -> LoadReport:
-    """Load the offices' files dated within an inclusive range, in one pass and not day by day.
-
-    ``lookups`` default to those stored in the warehouse.
-    """
+    """Load the offices' files dated within an inclusive range, in one pass and not day by day."""
     tree = OfficeTree.at(source)
 
     def parsed_once(feed: Feed) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import side_by_side
+from carbontally.concurrency import for_each
 from carbontally.functions.emissions import measured_destination
 from carbontally.operators.geography import (
     city_pair,
@@ -26,7 +26,7 @@ from carbontally.sources.warehouse import Warehouse
 
 def import_lookups(lookups: Lookups, warehouse: Warehouse) -> Lookups:
     """Replace the warehouse's lookups, keeping every line and its priority, and return them as stored."""
-    side_by_side(warehouse.spark, lambda table: table.replace(lookups.read(table.name)), warehouse.lookup_tables.values())
+    for_each(warehouse.spark, lambda table: table.replace(lookups.read(table.name)), warehouse.lookup_tables.values())
     return warehouse.lookups()
 
 

@@ -4,19 +4,20 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carbontally.concurrency import side_by_side
+from carbontally.concurrency import for_each, together
 from carbontally.jobs.load import backfill, refresh_staff
 from carbontally.jobs.restate import restate_trip_types
 from carbontally.operators.joins import union_all
 from carbontally.plans.reports import equipment, people, travel
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.office_files import OfficeTree
+from carbontally.sources.scratch import scratch_scope
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
+from carbontally.star import Star, StarSnapshot, StarSource
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, StarSource], DataFrame]
 
 # Each published report, and the column whose total the manifest shows.
 PUBLISHED_REPORTS: dict[Report, str] = {
@@ -40,24 +41,33 @@ PUBLISHED_REPORTS: dict[Report, str] = {
 }
 
 
-def publish_reports(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:
-    """Write each standard report as its own table. Returns a manifest of their rows and totals as written."""
+def _publish(report: Report, star: Star, report_dir: str) -> DataFrame:
+    rows = report(star.spark, star)
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    written = Table(star.spark, f"{report_dir}/{report.__name__}", schema).replace(rows)
+    return written.selectExpr(
+        f"'{report.__name__}' AS report", "count(*) AS row_count", f"double(sum({PUBLISHED_REPORTS[report]})) AS total"
+    )
+
 
-    def publish(report: Report) -> DataFrame:
-        rows = report(spark, warehouse_dir)
-        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        written = Table(spark, f"{report_dir}/{report.__name__}", schema).replace(rows)
-        total = F.sum(PUBLISHED_REPORTS[report]).cast("double")
-        return written.select(F.lit(report.__name__).alias("report"), F.count("*").alias("row_count"), total.alias("total"))
+def publish_reports(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:
+    """Write each standard report as its own table. Returns a manifest of their rows and totals as written.
 
-    return union_all(side_by_side(spark, publish, PUBLISHED_REPORTS))
+    The large joins are done once, so all reports also show the same state of the warehouse.
+    """
+    with scratch_scope():
+        star = StarSnapshot(Warehouse(spark, warehouse_dir))
+        return union_all(for_each(spark, lambda report: _publish(report, star, report_dir), PUBLISHED_REPORTS))
 
 
 def run_everything(
     spark: SparkSession, source: str | OfficeTree, warehouse_dir: str, report_dir: str, lookups: Lookups | None = None
 ) -> DataFrame:
     """Refresh the staff, load every file, restate the trip types and publish. Returns the manifest."""
-    refresh_staff(spark, source, warehouse_dir)
-    load = backfill(spark, date.min, date.max, source, warehouse_dir, lookups).checked()
+    _, load = together(
+        spark,
+        lambda: refresh_staff(spark, source, warehouse_dir),
+        lambda: backfill(spark, date.min, date.max, source, warehouse_dir, lookups).checked(),
+    )
     restate_trip_types(load.warehouse)
     return publish_reports(spark, warehouse_dir, report_dir)

@@ -1,18 +1,25 @@
-"""A stored monthly summary that follows the warehouse one month at a time."""
+"""A stored monthly summary that follows the warehouse one month at a time.
+
+The summary remembers which version of each table it reflects. A refresh therefore catches up with
+whatever happened since, including a load whose own refresh never ran.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS
 from carbontally.jobs.inbox import merge_delivery
-from carbontally.jobs.load import LoadReport
-from carbontally.operators.joins import join_nulls_equal, matching, union_all
+from carbontally.operators.joins import join_nulls_equal, matching, one_row, union_all
 from carbontally.sources.inbox import Delivery
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 from carbontally.star import StoredStar
 
+_GROUP = ["feed", "annee", "mois", "ville"]
+
 
 def summary_table(warehouse: Warehouse) -> Table:
     """Priced facts and tonnes per feed, month and employee site. Unknown employees have a null site."""
@@ -20,34 +27,43 @@ def summary_table(warehouse: Warehouse) -> Table:
     return warehouse.monthly_table("monthly_summary", schema)
 
 
-def affected_months(load: LoadReport) -> list[int]:
-    """The months that gained a fact, or hold an older fact whose id has only now got a price."""
-    months = []
+def _totals(warehouse: Warehouse) -> DataFrame:
+    star = StoredStar(warehouse)
+    activity = star.with_staff(star.activity(), "left")
+    return activity.groupBy(*_GROUP, "keymonth").agg(F.count("*").alias("facts"), F.sum("ges").alias("ges"))
+
+
+def _affected_months(warehouse: Warehouse, since: Mapping[str, int]) -> list[int]:
+    """The months that gained a fact, or that hold a fact whose id has got a first or a new price."""
+    affected = []
     for feed in FEEDS:
-        facts, dimension = load.warehouse.facts[feed], load.warehouse.dimension[feed]
-        months += [load.added(facts), matching(facts.read(), load.added(dimension), [feed.id])]
-    return sorted(month for (month,) in union_all(rows.select("keymonth") for rows in months).distinct().collect())
-
-
-def refresh_summary(warehouse: Warehouse, after: LoadReport | None = None) -> DataFrame:
-    """Bring the summary up to date and return it: the months that one load affected, or else all of it."""
-    star, summary = StoredStar(warehouse), summary_table(warehouse)
-    totals = (
-        star.with_staff(star.activity(), "left")
-        .groupBy("feed", "keymonth", "annee", "mois", "ville")
-        .agg(F.count("*").alias("facts"), F.sum("ges").alias("ges"))
-    )
-    if after is None or not summary.exists():
-        summary.replace(totals)
-    elif months := affected_months(after):
-        summary.replace_partitions(totals.where(F.col("keymonth").isin(months)))
+        facts, dimension = warehouse.facts[feed], warehouse.dimension[feed]
+        affected.append(facts.written_since(since[facts.name]))
+        affected.append(matching(facts.read(), dimension.written_since(since[dimension.name]), [feed.id]))
+    months = union_all(rows.select("keymonth") for rows in affected).distinct()
+    return [row.keymonth for row in months.collect()]
+
+
+def refresh_summary(warehouse: Warehouse) -> DataFrame:
+    """Bring the summary up to date and return it. Unless a whole table was replaced, only affected months are."""
+    summary = summary_table(warehouse)
+    sources = [warehouse.personnel, *warehouse.dimension.values(), *warehouse.facts.values()]
+    progress = warehouse.table("monthly_summary_sources", ", ".join(f"{table.name} int" for table in sources))
+    current = {table.name: table.version() for table in sources}
+    reflected = progress.read().first().asDict() if progress.exists() else None
+
+    if reflected != current:
+        if reflected is None or any(table.replaced_since(reflected[table.name]) for table in sources):
+            summary.replace(_totals(warehouse))
+        elif months := _affected_months(warehouse, reflected):
+            summary.replace_partitions(_totals(warehouse).where(F.col("keymonth").isin(months)))
+        progress.replace(one_row(warehouse.spark, current))
     return summary.read().drop("keymonth")
 
 
 def merge_and_refresh(delivery: Delivery, warehouse: Warehouse, lookups: Lookups | None = None) -> DataFrame:
-    """Merge a delivery and refresh the summary. Returns it with each group's ``facts_before`` the merge."""
-    group = ["feed", "annee", "mois", "ville"]
-    before = summary_table(warehouse).read().selectExpr(*group, "facts AS facts_before")
-    after = refresh_summary(warehouse, merge_delivery(delivery, warehouse, lookups).checked())
-    compared = join_nulls_equal(after, before, group, "left")
-    return compared.selectExpr(*group, "nvl(facts_before, 0) AS facts_before", "facts", "ges")
+    """Merge a delivery between two refreshes. Returns the summary with each group's ``facts_before`` the merge."""
+    before = refresh_summary(warehouse).selectExpr(*_GROUP, "facts AS facts_before")
+    merge_delivery(delivery, warehouse, lookups).checked()
+    compared = join_nulls_equal(refresh_summary(warehouse), before, _GROUP, "left")
+    return compared.selectExpr(*_GROUP, "nvl(facts_before, 0) AS facts_before", "facts", "ges")

@@ -55,7 +55,8 @@ def predict_types(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _with_impact_clues(models: DataFrame) -> DataFrame:
-    return models.withColumn("words", F.array_append(_name_words(), F.expr("concat_ws(' ', 'bought as', type_materiel)")))
+    bought_as = F.expr("concat_ws(' ', 'bought as', type_materiel)")
+    return models.withColumn("words", F.array_append(_name_words(), bought_as))
 
 
 def fit_impact_regression(models: DataFrame) -> PipelineModel:

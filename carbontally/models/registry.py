@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from carbontally.operators.joins import one_row
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 
@@ -22,8 +23,8 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel, metrics: M
     """Store a fit and make it the current one. Earlier fits stay where they are."""
     path = f"{warehouse.folder}/fits/{name}-{uuid.uuid4().hex}"
     model.save(path)
-    figures = [F.lit(value).cast("double").alias(metric) for metric, value in metrics.items()]
-    card = warehouse.spark.range(1, numPartitions=1).select(F.lit(path).alias("model_path"), *figures)
+    figures = {metric: F.lit(value).cast("double") for metric, value in metrics.items()}
+    card = one_row(warehouse.spark, {"model_path": path, **figures})
     model_card(warehouse, name).replace(card.unpivot("model_path", list(metrics), "metric", "value"))
     log.info("Saved the %s model to %s: %s", name, path, dict(metrics))
 

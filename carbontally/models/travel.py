@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import side_by_side
+from carbontally.concurrency import for_each
 from carbontally.domain import MODES, OFFICE_CITIES
 from carbontally.sources.scratch import stage
 
@@ -62,5 +62,5 @@ def fit_segments(travellers: DataFrame, segments: int = 4, restarts: int = 3) ->
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments, seed=seed).fit(points)
 
-    fits = side_by_side(travellers.sparkSession, fit, range(restarts))
+    fits = for_each(travellers.sparkSession, fit, range(restarts))
     return PipelineModel([assembler, min(fits, key=lambda model: model.summary.trainingCost)])

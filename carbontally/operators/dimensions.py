@@ -1,13 +1,13 @@
-"""Turning staged records into the rows of the star schema.
+"""Turning the records that a load keeps into the rows of the star schema.
 
-Staged records have a feed's columns, their file's ``file_date`` and their ``date_paris``.
+Such records have a feed's columns, their file's ``file_date`` and their ``date_paris``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.feeds import PERSON_COLUMNS, Feed
-from carbontally.functions.calendar import calendar_columns, date_key, month_key
+from carbontally.functions.calendar import calendar_columns, day_keys, month_key
 from carbontally.functions.labels import job_title, trip_type
 from carbontally.operators.ranking import first_per_key
 
@@ -37,10 +37,9 @@ def dimension_rows(priced: DataFrame, feed: Feed, latest: bool = False) -> DataF
 
 
 def fact_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """The distinct combinations of id, employee and day, priced or not, with their ``keymonth``."""
-    day = F.col("date_paris")
-    facts = records.where(f"{feed.id} IS NOT NULL").select(feed.id, "id_personnel", day).distinct()
-    return facts.withColumns({"keydate": date_key(day), "keymonth": month_key(day)}).drop("date_paris")
+    """The fact that each record with an id states, priced or not, with its ``keymonth``. Repeats stay."""
+    keyed = records.where(f"{feed.id} IS NOT NULL").withColumns(day_keys(F.col("date_paris")))
+    return keyed.select(*feed.fact_key, "keymonth")
 
 
 def with_french_trip_types(trips: DataFrame) -> DataFrame:

@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FILE_KEY, Feed
-from carbontally.functions.clock import OK, clock_status, paris_time, to_reading, wall_time
-
-UNKNOWN_SITE = "unknown_site"
-NO_ID = "no_id"
-REJECTED = "rejected"
-ACCEPTED = "accepted"
+from carbontally.functions.clock import clock_status, paris_time, slot_end, slot_start, time_slot, to_reading, wall_time
+from carbontally.operators.joins import broadcast_if_small
+from carbontally.outcomes import ACCEPTED, LINE_FAULTS, NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE
 
 
 def from_office() -> Column:
@@ -31,69 +28,66 @@ def _clock_columns() -> tuple[Column, Column]:
 
 
 def with_paris_time(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``local_time``, ``status`` and, where the status is 'ok', ``paris_time``.
+    """Add ``status`` and, where that is 'ok', ``paris_time``.
 
     The status is the record's ``defect`` if its source reports one, and otherwise that of its time.
     """
     status, in_paris = _clock_columns()
     if "defect" in records.columns:
         status = F.coalesce("defect", status)
+    result = f"struct(_status AS status, if(_status = '{OK}', _in_paris, NULL) AS paris_time)"
     return (
-        records.withColumn("local_time", wall_time(F.col(feed.time)))
-        .withColumn("_reading", to_reading(F.col("local_time")))
+        records.withColumn("_reading", to_reading(wall_time(F.col(feed.time))))
         .withColumns({"_status": status, "_in_paris": in_paris})
         # Filters cannot pass a generator. Pushed further down, each would parse the text again.
-        .selectExpr("*", f"inline(array(struct(_status AS status, if(_status = '{OK}', _in_paris, NULL) AS paris_time)))")
-        .drop("_reading", "_status", "_in_paris")
+        .selectExpr(*records.columns, f"inline(array({result}))")
     )
 
 
 def file_verdicts(records: DataFrame, feed: Feed) -> DataFrame:
     """Judge each office file by the strict policy.
 
-    The ``verdict`` is 'rejected' with any bad line (``reason`` names a fault), 'other_day' if no line
-    falls on the file's day in Paris, and otherwise 'accepted'. ``first_kept`` and ``last_kept`` are the
-    local times between which the lines of that day lie.
+    The ``verdict`` is 'rejected' with any bad line (``reason`` names the most basic fault), 'other_day'
+    if no line falls on the file's day in Paris, and otherwise 'accepted'. ``first_kept`` and ``last_kept``
+    are the local times between which the lines of that day lie.
+
+    Lines are counted per hour first, so time zones are applied to a few rows per file, however long it is.
     """
-    on_day = "FILTER (WHERE to_date(paris_time) = file_date)"
+    defect = ["defect"] if "defect" in records.columns else []
+    slots = records.where(from_office()).groupBy(*FILE_KEY, *defect, time_slot(F.col(feed.time)).alias("slot")).count()
+    faults = F.lit(list(LINE_FAULTS))
+    verdict = F.when(F.expr("bad_lines > 0"), REJECTED).when(F.expr("lines_on_day > 0"), ACCEPTED).otherwise(OTHER_DAY)
     return (
-        with_paris_time(records.where(from_office()), feed)
-        .groupBy(*FILE_KEY, "status")
+        with_paris_time(slots.withColumn(feed.time, slot_start(F.col("slot"))), feed)
+        .selectExpr("*", "to_date(paris_time) = file_date AS on_day")
+        .groupBy(*FILE_KEY)
         .agg(
-            F.count("*").alias("lines"),
-            F.expr(f"count(*) {on_day} AS on_day"),
-            F.expr(f"min(local_time) {on_day} AS first_kept"),
-            F.expr(f"max(local_time) {on_day} AS last_kept"),
+            F.get(faults, F.min(F.nullifzero(F.array_position(faults, F.col("status")))) - 1).alias("reason"),
+            F.expr("sum(count) AS data_lines"),
+            F.expr(f"sum(if(status = '{OK}', 0, count)) AS bad_lines"),
+            F.expr("sum(if(on_day, count, 0)) AS lines_on_day"),
+            slot_start(F.expr("min(slot) FILTER (WHERE on_day)")).alias("first_kept"),
+            slot_end(F.expr("max(slot) FILTER (WHERE on_day)")).alias("last_kept"),
         )
-        .groupBy(F.lit(feed.name).alias("feed"), *FILE_KEY)
-        .agg(
-            F.expr(f"min(nullif(status, '{OK}')) AS reason"),
-            F.sum("lines").alias("data_lines"),
-            F.expr(f"sum(if(status = '{OK}', 0, lines)) AS bad_lines"),
-            F.expr(f"if(every(status = '{OK}'), sum(on_day), 0) AS kept_lines"),
-            F.min("first_kept").alias("first_kept"),
-            F.max("last_kept").alias("last_kept"),
-        )
-        .withColumn(
-            "verdict",
-            F.when(F.col("bad_lines") > 0, REJECTED).when(F.col("kept_lines") > 0, ACCEPTED).otherwise("other_day"),
+        .withColumns(
+            {"feed": F.lit(feed.name), "verdict": verdict, "kept_lines": F.expr("if(bad_lines = 0, lines_on_day, 0)")}
         )
+        .drop("lines_on_day")
     )
 
 
-def accepted_records(records: DataFrame, feed: Feed, verdicts: DataFrame | None = None) -> DataFrame:
-    """The records that the strict policy keeps, with their ``date_paris``.
+def accepted_records(records: DataFrame, feed: Feed, verdicts: DataFrame) -> DataFrame:
+    """The records that the strict policy keeps, given the staged :func:`file_verdicts`, with their ``date_paris``.
 
     Every time in an accepted file is well-formed and unambiguous, so its text sorts like its instant,
     and the lines of one Paris day are picked by comparing text instead of converting it again.
     """
-    verdicts = file_verdicts(records, feed) if verdicts is None else verdicts
-    spans = verdicts.where(F.col("verdict") == ACCEPTED).selectExpr(
-        *FILE_KEY, "string(first_kept) AS _from", "string(last_kept) AS _to", "file_date AS date_paris"
+    spans = verdicts.where(F.col("verdict") == ACCEPTED).select(*FILE_KEY, "first_kept", "last_kept")
+    return (
+        records.join(broadcast_if_small(spans), list(FILE_KEY))
+        .where(f"{feed.time} BETWEEN first_kept AND last_kept")
+        .selectExpr(*records.columns, "file_date AS date_paris")
     )
-    # The calendar bounds this broadcast: one short row per office and day, however many records.
-    kept = records.join(F.broadcast(spans), list(FILE_KEY)).where(f"{feed.time} BETWEEN _from AND _to")
-    return kept.select(*records.columns, "date_paris")
 
 
 def judge_records(records: DataFrame, feed: Feed) -> DataFrame:

@@ -1,20 +1,20 @@
 """Facts beside their dimension rows, from stored tables or straight from a feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.concurrency import together
 from carbontally.feeds import Feed
-from carbontally.functions.calendar import date_key, month_key
+from carbontally.functions.calendar import day_keys
+from carbontally.operators.batch import strict_batch
 from carbontally.operators.dimensions import dimension_rows, fact_rows
-from carbontally.operators.extract import accepted_records, file_verdicts
 from carbontally.operators.joins import broadcast_if_small, is_small
-from carbontally.operators.pricing import price
 from carbontally.operators.skew import may_be_heavy
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.scratch import stage
 
 # An id with fewer rows than this cannot hold up a task, whatever its share.
-HOT_ID_ROWS = 50_000
+HOT_ID_ROWS = 10_000
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, feed: Feed) -> DataFrame:
@@ -22,38 +22,36 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, feed: Feed) -> DataFr
     return facts.join(broadcast_if_small(dimension.select(feed.id, *feed.details, "ges")), feed.id, "left")
 
 
-def _in_one_shuffle(accepted: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
+def _hot_ids(records: DataFrame, feed: Feed) -> Column | None:
+    """A predicate for the ids that would fill half a shuffle partition alone, or None if there are none."""
+    if is_small(records):
+        return None
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return may_be_heavy(records.dropna(subset=feed.id), [feed.id], 0.5 / partitions, HOT_ID_ROWS)
+
+
+def _in_one_shuffle(priced: DataFrame, feed: Feed) -> DataFrame:
     """Bring each id's few records together once; choosing its version and its facts is then local."""
-    priced = price(accepted.repartition(feed.id), feed, lookups)
     preference = ", ".join(["ges IS NULL", "file_date", *(f"{name} NULLS LAST" for name in feed.details)])
     versions = f"PARTITION BY {feed.id} ORDER BY {preference} ROWS UNBOUNDED PRECEDING"
-    day = F.col("date_paris")
-    return (
-        priced.selectExpr(
-            feed.id,
-            "id_personnel",
-            "date_paris",
-            *(f"first(nvl2(ges, {name}, NULL)) OVER ({versions}) AS {name}" for name in (*feed.details, "ges")),
-        )
-        .dropDuplicates([feed.id, "id_personnel", "date_paris"])
-        .withColumns({"keydate": date_key(day), "keymonth": month_key(day)})
-        .drop("date_paris")
-    )
+    chosen = (f"first(nvl2(ges, {name}, NULL)) OVER ({versions}) AS {name}" for name in (*feed.details, "ges"))
+    fact = [feed.id, "id_personnel", "date_paris"]
+    facts = priced.selectExpr(*fact, *chosen).dropDuplicates(fact)
+    return facts.withColumns(day_keys(F.col("date_paris"))).drop("date_paris")
 
 
 def derive_facts(records: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
-    """What :func:`join_dimension` would give after a strict load of ``records``, without storing anything.
+    """What :func:`join_dimension` would give after a strict load of ``records``, without storing a warehouse.
 
-    Nearly all ids have one record or a few and take a single shuffle. An id that would fill a good
-    part of a shuffle partition alone takes the load's own route instead, which pre-aggregates it.
+    Nearly all ids have one record or a few and take a single shuffle. A hot id takes the load's own
+    route instead, which reduces its records before they are shuffled.
     """
-    has_id = f"{feed.id} IS NOT NULL"
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = None if is_small(records) else may_be_heavy(records.where(has_id), [feed.id], 0.5 / partitions, HOT_ID_ROWS)
+    batch, hot = together(
+        records.sparkSession, lambda: strict_batch(records, feed, lookups), lambda: _hot_ids(records, feed)
+    )
+    priced = batch.records.where(f"{feed.id} IS NOT NULL")
     if hot is None:
-        return _in_one_shuffle(accepted_records(records, feed).where(has_id), feed, lookups)
-
-    accepted = accepted_records(records, feed, stage(file_verdicts(records, feed))).where(has_id)
-    hot_dimension = stage(dimension_rows(price(accepted.where(hot), feed, lookups), feed))
-    hot_facts = join_dimension(fact_rows(accepted.where(hot), feed), hot_dimension, feed)
-    return _in_one_shuffle(accepted.where(~hot), feed, lookups).unionByName(hot_facts)
+        return _in_one_shuffle(priced, feed)
+    hot_dimension = stage(dimension_rows(priced.where(hot), feed))
+    hot_facts = join_dimension(fact_rows(priced.where(hot), feed).distinct(), hot_dimension, feed)
+    return _in_one_shuffle(priced.where(~hot), feed).unionByName(hot_facts)

@@ -20,8 +20,8 @@ def city_pair(one: Column, other: Column) -> dict[str, Column]:
 
 def trip_ends(trips: DataFrame) -> DataFrame:
     """Two rows per trip, with the ``city`` and ``country`` of either end. Ends without a city are left out."""
-    ends = trips.selectExpr("stack(2, ville_depart, pays_depart, ville_destination, pays_destination) AS (city, country)")
-    return ends.where("city IS NOT NULL")
+    ends = "stack(2, ville_depart, pays_depart, ville_destination, pays_destination) AS (city, country)"
+    return trips.selectExpr(ends).where("city IS NOT NULL")
 
 
 def first_places(places: DataFrame, *keys: str) -> DataFrame:
@@ -76,11 +76,7 @@ def with_pair_geodesic(rows: DataFrame, lookups: Lookups, where: Column | None =
 
 
 def with_route_distance(rows: DataFrame, lookups: Lookups, origin: Column, destination: Column) -> DataFrame:
-    """Add ``distance_km`` and its ``source``: 'cache' if stored, else 'computed', else 'unknown'.
-
-    Distances are worked out on the rows themselves. A table of distinct routes would grow with the
-    data and need a shuffle on a very skewed key to be joined back; the lookups need neither.
-    """
+    """Add ``distance_km`` and its ``source``: 'cache' if stored, else 'computed', else 'unknown'."""
     stored = stored_distances(lookups).selectExpr(*PAIR, "distance_km AS _stored_km")
     paired = rows.withColumns(city_pair(origin, destination)).join(broadcast_if_small(stored), list(PAIR), "left")
     return with_pair_geodesic(paired, lookups, where=F.expr("_stored_km IS NULL")).selectExpr(

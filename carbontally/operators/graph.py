@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from carbontally.operators.joins import broadcast_if_small
 from carbontally.sources.scratch import stage
 
+_HOPS_PER_STEP = 4
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link in both directions, with its other columns."""
@@ -49,24 +51,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _one_hop_further(paths: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Extend the paths that have just ``improved``, and keep the shortest to each node."""
+    return (
+        paths.join(arcs, F.expr("node = _from AND improved"), "left")
+        .selectExpr("origin", "stack(2, node, length, NULL, _to, NULL, length + _step) AS (node, length, offered)")
+        .where("node IS NOT NULL")
+        .groupBy("origin", "node")
+        .agg(
+            F.expr("least(min(length), min(offered)) AS length"),
+            F.expr("coalesce(min(offered) < min(length), min(length) IS NULL) AS improved"),
+        )
+    )
+
+
 def shortest_paths(links: DataFrame, origins: Sequence[str]) -> DataFrame:
     """The least total ``length`` from each ``origin`` to every other ``node`` that it can reach.
 
-    Links run both ways and have a ``length`` that is not negative. Each step extends only the paths
-    that the previous one improved (Bellman and Ford).
+    Links run both ways and have a ``length`` that is not negative. Paths grow hop by hop until none
+    gets any shorter (Bellman and Ford).
     """
     arcs = stage(both_ways(links.select("node", "neighbour", "length")))
-    onward = broadcast_if_small(arcs.withColumnRenamed("length", "_step"))
-    known = arcs.where(F.col("node").isin(*origins)).selectExpr("node AS origin", "node").distinct()
-    known = known.selectExpr("*", "0D AS length", "TRUE AS improved")
-    while not (frontier := known.where("improved")).isEmpty():
-        offers = frontier.join(onward, "node").selectExpr("origin", "neighbour AS node", "length + _step AS offered")
-        known = stage(
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("origin", "node")
-            .agg(
-                F.expr("least(min(length), min(offered)) AS length"),
-                F.expr("coalesce(min(offered) < min(length), min(length) IS NULL) AS improved"),
-            )
-        )
-    return known.where("node != origin").drop("improved")
+    onward = broadcast_if_small(arcs.toDF("_from", "_to", "_step"))
+    paths = arcs.where(F.col("node").isin(*origins)).selectExpr("node AS origin", "node").distinct()
+    paths = paths.selectExpr("*", "0D AS length", "TRUE AS improved")
+    while not paths.where("improved").isEmpty():
+        for _ in range(_HOPS_PER_STEP):
+            paths = _one_hop_further(paths, onward)
+        paths = stage(paths)
+    return paths.where("node != origin").drop("improved")

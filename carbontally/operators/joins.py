@@ -1,24 +1,27 @@
-"""Joins and unions that choose their strategy from the size of their inputs."""
+"""Joins and set operations that choose their strategy from the size of their inputs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Measured on compressed files, so a table at the limit may take some hundred megabytes in memory.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# Measured on compressed files, so a table at the limit may take a few hundred megabytes in memory.
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the broadcast limit. An unknown size is not."""
+    """Whether the optimizer's size estimate is within the broadcast limit. An unknown size is not.
+
+    The estimate starts from the size of the files read, so it is exact for stored and staged tables.
+    """
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a join side that is known to be small.
 
-    Any other side is shuffled, and adaptive execution splits the partitions of its hot keys.
+    Any other side is shuffled, and adaptive execution splits the partitions of the join's hot keys.
     """
     return F.broadcast(rows) if is_small(rows) else rows
 
@@ -32,7 +35,7 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in a batch. For a small batch they are scanned but never shuffled."""
-    return join_nulls_equal(stored, broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+    return join_nulls_equal(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,6 +43,15 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return join_nulls_equal(rows, broadcast_if_small(others.select(*keys)), keys, "left_anti")
 
 
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among those ``seen``; nulls are equal.
+
+    This is ``EXCEPT`` in one shuffle instead of three, with repeats merged before it.
+    """
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping repeats."""
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
@@ -47,4 +59,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT fields.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS fields) LIMIT 0")
+
+
+def one_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    """A single row of constants."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

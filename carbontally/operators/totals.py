@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.functions.calendar import period_label
+from carbontally.functions.emissions import legs
+from carbontally.operators.geography import ROUTE
 
 
 def total_ges(rows: DataFrame, *keys: str) -> DataFrame:
@@ -15,3 +17,10 @@ def monthly_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """The sum of ``ges`` per month and further keys, labelled with its ``periode`` and in that order."""
     groups = ("annee", "mois", *keys)
     return total_ges(rows, *groups).select(*groups, period_label().alias("periode"), "ges").orderBy(*groups)
+
+
+def route_totals(trips: DataFrame, *keys: str) -> DataFrame:
+    """The ``trips``, ``legs`` and ``ges`` per route and further keys, so that each is measured only once."""
+    return trips.groupBy(*keys, *ROUTE).agg(
+        F.count("*").alias("trips"), F.sum(legs(F.col("aller_retour"))).alias("legs"), F.sum("ges").alias("ges")
+    )

@@ -1,6 +1,6 @@
 """The named queries. Each is a function of a session and a folder that returns a DataFrame.
 
-Queries that take a ``folder`` run on a stored warehouse or on the raw tables alike; those that take a
+Queries that take a ``source`` run on a stored warehouse or on the raw tables alike; those that take a
 ``tables_dir`` need the raw tables. Further arguments default to the published figures.
 
 The ``.sql`` file of the same name beside a query states its result a second time, for the tests.

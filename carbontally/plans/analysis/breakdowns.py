@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from carbontally.domain import REPORT_YEAR
 from carbontally.functions.calendar import during
 from carbontally.operators.ranking import largest_first, with_rank
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 
-def footprint_cube(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+def footprint_cube(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
     """A year's facts, employees and tonnes for every subset of feed, site, job and month.
 
     ``rolled_up`` adds the codes of the columns that a row totals over: feed 8, site 4, job 2, month 1.
@@ -17,15 +17,19 @@ def footprint_cube(spark: SparkSession, folder: str, year: int = REPORT_YEAR) ->
     An employee has one site and one job, so distinct counts add up along those two. Only feed and
     month are rolled up per employee, which multiplies the rows by four instead of sixteen.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     sums = [F.sum(name).alias(name) for name in ("facts", "employees", "ges")]
     subsets = [["id_personnel", *rest] for rest in (["feed", "mois"], ["feed"], ["mois"], [])]
     per_employee = (
         star.activity()
         .where(during(year))
         .groupingSets(subsets, "id_personnel", "feed", "mois")
-        .agg(F.expr("8 * grouping(feed) + grouping(mois) AS code"), F.expr("count(*) AS facts"), F.expr("sum(ges) AS ges"))
-        .withColumn("employees", F.lit(1))
+        .agg(
+            F.expr("8 * grouping(feed) + grouping(mois) AS code"),
+            F.count("*").alias("facts"),
+            F.lit(1).alias("employees"),
+            F.sum("ges").alias("ges"),
+        )
     )
     fixed = ["code", "feed", "mois"]
     subsets = [[*fixed, *rest] for rest in (["ville", "fonction_personnel"], ["ville"], ["fonction_personnel"], [])]
@@ -39,17 +43,17 @@ def footprint_cube(spark: SparkSession, folder: str, year: int = REPORT_YEAR) ->
     )
 
 
-def per_capita_footprint(spark: SparkSession, folder: str) -> DataFrame:
+def per_capita_footprint(spark: SparkSession, source: StarSource) -> DataFrame:
     """Mean and exact median emissions per employee, for each site and job."""
     group = ["ville", "fonction_personnel"]
-    employees = open_star(spark, folder).employees().selectExpr(*group, "ges", "id_personnel", "trips + purchases AS facts")
+    employees = open_star(spark, source).employees().select(*group, "ges", "id_personnel", "trips", "purchases")
     # Ordering by the id as well spreads the many employees with equal totals over partitions.
     return (
         with_rank(employees, group, ["ges", "id_personnel"])
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS headcount"),
-            F.expr("count_if(facts > 0) AS active"),
+            F.expr("count_if(trips + purchases > 0) AS active"),
             F.expr("sum(ges) AS ges"),
             F.expr("avg(ges) AS ges_per_head"),
             F.expr("avg(ges) FILTER (WHERE abs(2 * rank - group_size - 1) <= 1) AS median_ges"),
@@ -57,9 +61,9 @@ def per_capita_footprint(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def emitter_deciles(spark: SparkSession, folder: str) -> DataFrame:
+def emitter_deciles(spark: SparkSession, source: StarSource) -> DataFrame:
     """The share of all emissions that each tenth of the workforce causes, highest emitters first."""
-    employees = open_star(spark, folder).employees().select("id_personnel", "ges")
+    employees = open_star(spark, source).employees().select("id_personnel", "ges")
     deciles = (
         with_rank(employees, [], [F.desc("ges"), "id_personnel"])
         .groupBy(F.expr("int((rank - 1) * 10 DIV group_size + 1) AS decile"))
@@ -72,9 +76,9 @@ def emitter_deciles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_models_per_type(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def top_models_per_type(spark: SparkSession, source: StarSource, count: int = 3) -> DataFrame:
     """The models that cause the most emissions, for each site and equipment type. Totals tie to the gram."""
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     ranking = Window.partitionBy("ville", "type_materiel").orderBy(*largest_first("ges", "modele", decimals=6))
     return (
         star.with_staff(star.purchases())

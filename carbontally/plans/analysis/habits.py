@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from carbontally.functions.text import is_blank
 from carbontally.sources.scratch import stage
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 
-def travel_episodes(spark: SparkSession, folder: str, max_gap_days: int = 3) -> DataFrame:
+def travel_episodes(spark: SparkSession, source: StarSource, max_gap_days: int = 3) -> DataFrame:
     """Runs of two or more trips that one employee made within days of each other and might have combined."""
     employee_day = ["id_personnel", "date_paris"]
     visits = stage(
-        open_star(spark, folder)
+        open_star(spark, source)
         .trips()
         .where("id_personnel IS NOT NULL")
         .groupBy(*employee_day, "ville_destination")
@@ -43,13 +43,13 @@ def travel_episodes(spark: SparkSession, folder: str, max_gap_days: int = 3) ->
     )
 
 
-def equipment_renewals(spark: SparkSession, folder: str, within_days: int = 180) -> DataFrame:
+def equipment_renewals(spark: SparkSession, source: StarSource, within_days: int = 180) -> DataFrame:
     """Per equipment type, the purchases that closely follow the same employee's previous one of that type.
 
     Purchases of one day are taken in id order. They have different ids, so all but the first are
     renewals with no gap, and only that first one has to be compared with an earlier day.
     """
-    purchases = open_star(spark, folder).purchases().where("id_personnel IS NOT NULL")
+    purchases = open_star(spark, source).purchases().where("id_personnel IS NOT NULL")
     days = (
         purchases.where(~is_blank(F.col("type_materiel")))
         .groupBy("id_personnel", "type_materiel", "date_paris")

@@ -6,33 +6,25 @@ from pyspark.sql import functions as F
 from carbontally.domain import OFFICE_CITIES, PLANE, REPORT_YEAR, TRAIN
 from carbontally.feeds import TRIPS
 from carbontally.functions.calendar import during
-from carbontally.functions.emissions import legs, one_way_tonnes, rate_band
+from carbontally.functions.emissions import one_way_tonnes, rate_band
 from carbontally.operators.geography import ROUTE, city_pair, with_route_distance
 from carbontally.operators.graph import connected_components, shortest_paths
 from carbontally.operators.joins import broadcast_if_small
-from carbontally.operators.pricing import with_trip_distance
+from carbontally.operators.pricing import measure_journeys
+from carbontally.operators.totals import route_totals
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import stage
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 
-def _per_route(trips: DataFrame, *keys: str) -> DataFrame:
-    """Trips, legs and tonnes per route and further keys, so that alternatives are priced once for each."""
-    return stage(
-        trips.groupBy(*keys, *ROUTE).agg(
-            F.count("*").alias("trips"), F.sum(legs(F.col("aller_retour"))).alias("legs"), F.sum("ges").alias("ges")
-        )
-    )
-
-
-def rail_substitution_savings(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+def rail_substitution_savings(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
     """What each site would have saved by taking the train instead of its short-haul flights."""
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     mode, distance = F.col("transport"), F.col("distance_km")
-    flights = _per_route(star.with_staff(star.trips().where(during(year) & (mode == PLANE))), "ville", "transport")
-    short_haul = with_trip_distance(flights, star.lookups).where(rate_band(mode, distance) == "short")
+    flights = route_totals(star.with_staff(star.trips().where(during(year) & (mode == PLANE))), "ville", "transport")
+    short_haul = measure_journeys(flights, star.lookups).where(rate_band(mode, distance) == "short")
     return (
-        with_trip_distance(short_haul.drop("distance_km").withColumn("transport", F.lit(TRAIN)), star.lookups)
+        measure_journeys(short_haul.drop("distance_km").withColumn("transport", F.lit(TRAIN)), star.lookups)
         .where(distance.isNotNull())
         .groupBy("ville")
         .agg(
@@ -44,15 +36,15 @@ def rail_substitution_savings(spark: SparkSession, folder: str, year: int = REPO
     )
 
 
-def best_meeting_site(spark: SparkSession, folder: str) -> DataFrame:
+def best_meeting_site(spark: SparkSession, source: StarSource) -> DataFrame:
     """For each team meeting, the office city that its attendees could have reached with the least flying.
 
     A meeting is the meeting trips to one city on one day, from at least two cities. An office to
     which some attendee's distance is unknown is not considered. Costs tie to the gram.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     meeting = ["date_paris", "ville_destination"]
-    delegations = _per_route(star.trips().where("type_mission = 'Réunion'").dropna(subset=ROUTE), "date_paris")
+    delegations = route_totals(star.trips().where("type_mission = 'Réunion'").dropna(subset=ROUTE), "date_paris")
     origin, venue, distance = F.col("ville_depart"), F.col("venue"), F.col("distance_km")
     options = delegations.withColumn("venue", F.explode(F.lit(list(OFFICE_CITIES))))
     flight = one_way_tonnes(F.lit(PLANE), distance) * F.col("legs")
@@ -90,7 +82,8 @@ def rail_network_groups(spark: SparkSession, tables_dir: str, below_km: float =
     """Regions of cities joined by chains of short train trips, each named after its first city."""
     members = stage(connected_components(_rail_links(RawTables(spark, tables_dir)).where(F.col("length") < below_km)))
     groups = members.groupBy("component").agg(F.min("node").alias("group_city"), F.count("*").alias("group_size"))
-    return members.join(broadcast_if_small(stage(groups)), "component").selectExpr("node AS city", "group_city", "group_size")
+    named = members.join(broadcast_if_small(stage(groups)), "component")
+    return named.selectExpr("node AS city", "group_city", "group_size")
 
 
 def rail_route_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,4 +92,5 @@ def rail_route_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_rail = shortest_paths(_rail_links(tables), OFFICE_CITIES).toDF(*ROUTE, "rail_km")
     from_offices = (F.col("transport") == PLANE) & F.col("ville_depart").isin(*OFFICE_CITIES)
     flights = tables.records(TRIPS).where(from_offices).groupBy(*ROUTE).count()
-    return by_rail.join(flights, list(ROUTE), "left").fillna({"count": 0}).toDF("office_city", "city", "rail_km", "flights")
+    compared = by_rail.join(flights, list(ROUTE), "left").fillna({"count": 0})
+    return compared.toDF("office_city", "city", "rail_km", "flights")

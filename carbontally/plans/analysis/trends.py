@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbontally.domain import REPORT_YEAR
 from carbontally.functions.calendar import each_day
 from carbontally.operators.totals import total_ges
-from carbontally.star import Star, open_star
+from carbontally.star import Star, StarSource, open_star
 
 # The normal distribution's upper quartile, which turns a median deviation into a standard one.
 _NORMAL_QUARTILE = 0.6745
@@ -21,14 +21,14 @@ def daily_site_totals(star: Star, first_day: date, last_day: date) -> DataFrame:
     return calendar.join(total_ges(activity, *calendar.columns), calendar.columns, "left").fillna({"ges": 0.0})
 
 
-def _days_of_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    return daily_site_totals(open_star(spark, folder), date(year, 1, 1), date(year, 12, 31))
+def _days_of_year(spark: SparkSession, source: StarSource, year: int) -> DataFrame:
+    return daily_site_totals(open_star(spark, source), date(year, 1, 1), date(year, 12, 31))
 
 
-def site_running_footprint(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+def site_running_footprint(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
     """Each site's daily, trailing four-week and year-to-date emissions."""
     by_day = Window.partitionBy("ville").orderBy("date_paris")
-    return _days_of_year(spark, folder, year).withColumns(
+    return _days_of_year(spark, source, year).withColumns(
         {
             "ges_28_days": F.sum("ges").over(by_day.rowsBetween(-27, Window.currentRow)),
             "ges_year_to_date": F.sum("ges").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -37,13 +37,13 @@ def site_running_footprint(spark: SparkSession, folder: str, year: int = REPORT_
 
 
 def unusual_emission_days(
-    spark: SparkSession, folder: str, year: int = REPORT_YEAR, threshold: float = 3.5
+    spark: SparkSession, source: StarSource, year: int = REPORT_YEAR, threshold: float = 3.5
 ) -> DataFrame:
     """The days on which a site emitted far more than usual for that weekday, by a robust z-score."""
     same_weekday = Window.partitionBy("ville", "weekday")
     excess = F.col("ges") - F.col("median_ges")
     return (
-        _days_of_year(spark, folder, year)
+        _days_of_year(spark, source, year)
         .withColumn("weekday", F.weekday("date_paris"))
         .withColumn("median_ges", F.median("ges").over(same_weekday))
         .withColumn("score", F.try_divide(_NORMAL_QUARTILE * excess, F.median(F.abs(excess)).over(same_weekday)))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FEEDS, FILE_KEY, TRIPS, Feed
 from carbontally.functions.calendar import period_label
-from carbontally.functions.clock import OK
 from carbontally.functions.labels import job_title, known_mode, translate, trip_type
-from carbontally.operators.extract import NO_ID, REJECTED, UNKNOWN_SITE, file_verdicts, from_office, with_paris_time
+from carbontally.operators.extract import file_verdicts, from_office, with_paris_time
 from carbontally.operators.joins import union_all
-from carbontally.operators.pricing import UNPRICED, price
+from carbontally.operators.pricing import price
+from carbontally.outcomes import NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE, UNPRICED
 from carbontally.sources.raw_tables import RawTables
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 
 def discarded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         outcome = (
             F.when(~from_office(), UNKNOWN_SITE)
             .when(F.col("status") != OK, "bad_time")
-            .when(F.to_date("paris_time") != F.col("file_date"), "other_day")
+            .when(F.to_date("paris_time") != F.col("file_date"), OTHER_DAY)
             .when(F.col(feed.id).isNull(), NO_ID)
             .when(F.col("ges").isNull(), UNPRICED)
             .otherwise("kept")
         )
-        rows = price(with_paris_time(tables.records(feed), feed), feed, tables.lookups)
+        rows = with_paris_time(price(tables.records(feed), feed, tables.lookups), feed)
         return rows.select(F.lit(feed.name).alias("feed"), *FILE_KEY, outcome.alias("outcome"), "ges")
 
     # A bad time spoils its whole file. That is settled on each file's few subtotals, not on its rows.
@@ -51,24 +51,20 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def warehouse_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_integrity_audit(spark: SparkSession, source: StarSource) -> DataFrame:
     """Per feed and month, the facts that reports silently lose or count twice."""
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     faults = {
         "unpriced": "ges IS NULL",
         "zero_priced": "ges = 0",
         "no_employee": "id_personnel IS NULL",
         "unknown_employee": "id_personnel IS NOT NULL AND ville IS NULL",
     }
-    facts = union_all(
-        star.facts(feed).selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS id", "id_personnel", "annee", "mois", "ges")
-        for feed in FEEDS
-    )
     return (
-        star.with_staff(facts, "left")
-        .groupBy("feed", "id", "annee", "mois")
+        star.with_staff(star.all_facts(), "left")
+        .groupBy("feed", "record_id", "annee", "mois")
         .agg(F.count("*").alias("facts"), *(F.expr(f"count_if({test}) AS {name}") for name, test in faults.items()))
-        .selectExpr("*", "if(sum(facts) OVER (PARTITION BY feed, id) > 1, facts, 0) AS shared_id")
+        .selectExpr("*", "if(sum(facts) OVER (PARTITION BY feed, record_id) > 1, facts, 0) AS shared_id")
         .groupBy("feed", "annee", "mois")
         .agg(*(F.sum(name).alias(name) for name in ("facts", *faults, "shared_id")))
         .select("feed", period_label().alias("periode"), "facts", *faults, "shared_id")

@@ -62,7 +62,8 @@ def homonym_city_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def preferred(name: str, *keys: str) -> DataFrame:
         places = first_places(tables.lookups.gazetteer, *keys)
-        return broadcast_if_small(places.selectExpr(*keys, f"row_no AS {name}_row", f"struct(latitude, longitude) AS {name}_point"))
+        point = f"struct(latitude, longitude) AS {name}_point"
+        return broadcast_if_small(places.selectExpr(*keys, f"row_no AS {name}_row", point))
 
     misplaced = (
         trip_ends(tables.records(TRIPS))

@@ -9,7 +9,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import side_by_side
+from carbontally.concurrency import for_each
 from carbontally.domain import PLANE, REPORT_YEAR, TRAIN
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
 from carbontally.functions.labels import known_mode
@@ -24,7 +24,7 @@ from carbontally.plans.analysis.trends import daily_site_totals
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import stage
 from carbontally.sources.warehouse import Warehouse
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 
 def equipment_type_imputation(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -99,7 +99,8 @@ def transport_mode_imputation(
     )
     training = counts.where("transport IS NOT NULL AND NOT held_out")
     if training.isEmpty():
-        return routes.selectExpr(*ROUTE, "unlabelled_rows", "string(NULL) AS predicted_mode", "double(NULL) AS probability")
+        no_prediction = ("string(NULL) AS predicted_mode", "double(NULL) AS probability")
+        return routes.selectExpr(*ROUTE, "unlabelled_rows", *no_prediction)
 
     model = travel.fit_mode_classifier(training)
     held_out = travel.predict_modes(model, counts.where("transport IS NOT NULL AND held_out"))
@@ -109,13 +110,13 @@ def transport_mode_imputation(
 
 
 def traveller_segments(
-    spark: SparkSession, folder: str, warehouse_dir: str | None = None, segments: int = 4, min_trips: int = 3
+    spark: SparkSession, source: StarSource, warehouse_dir: str | None = None, segments: int = 4, min_trips: int = 3
 ) -> DataFrame:
     """Regular travellers grouped by their shares of flights, trains and local transport.
 
     The segments' centres are stored as the table ``segment_centres``.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     habits = star.trips().groupBy("id_personnel").agg(
         F.expr("count(*) AS trips"),
         F.expr(f"count_if(transport = '{PLANE}') / count(*) AS air_share"),
@@ -135,10 +136,12 @@ def traveller_segments(
     return model.transform(travellers).drop("features")
 
 
-def site_emission_forecast(spark: SparkSession, folder: str, year: int = REPORT_YEAR, days_ahead: int = 31) -> DataFrame:
+def site_emission_forecast(
+    spark: SparkSession, source: StarSource, year: int = REPORT_YEAR, days_ahead: int = 31
+) -> DataFrame:
     """Each site's expected emissions on the days after a year, from its trend and weekly pattern in that year."""
     year_end = date(year, 12, 31)
-    days = daily_site_totals(open_star(spark, folder), date(year, 1, 1), year_end + timedelta(days_ahead))
+    days = daily_site_totals(open_star(spark, source), date(year, 1, 1), year_end + timedelta(days_ahead))
     ahead = with_trend_forecast(days, year_end).where(F.col("date_paris") > year_end)
     return ahead.selectExpr("ville", "date_paris", "forecast_ges", "ges AS actual_ges")
 
@@ -163,7 +166,7 @@ def gap_filled_inventory(
     parts = [f"{gap}_ges" for gap in (gaps.MEASURED, *gaps.GAPS, "missing_file")]
     margin = f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * sqrt(variance)"
     return (
-        union_all(side_by_side(spark, complete, FEEDS))
+        union_all(for_each(spark, complete, FEEDS))
         .groupBy("site")
         .agg(*(F.sum(name).alias(name) for name in (*parts, "missing_files", "variance")))
         .withColumn("ges", F.expr(" + ".join(parts)))

@@ -13,7 +13,7 @@ from carbontally.operators.skew import may_be_heavy
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import stage
 from carbontally.sources.warehouse import Warehouse
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 # 2^15 registers: at most 32 kB per sketch, and a standard error of 0.6%.
 _SKETCH_PRECISION = 15
@@ -38,9 +38,9 @@ def approx_active_travellers(spark: SparkSession, tables_dir: str, warehouse_dir
     return stored.cube("site", "periode").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("travellers"))
 
 
-def approx_trip_quantiles(spark: SparkSession, folder: str, accuracy: int = 2000) -> DataFrame:
+def approx_trip_quantiles(spark: SparkSession, source: StarSource, accuracy: int = 2000) -> DataFrame:
     """Typical and extreme tonnes per trip for each site and mode, right to ``1 / accuracy`` of the ranks."""
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     return (
         star.with_staff(star.trips())
         .groupBy("ville", "transport")
@@ -57,19 +57,20 @@ def approx_frequent_routes(spark: SparkSession, tables_dir: str, share: float =
     """
     trips = RawTables(spark, tables_dir).records(TRIPS).select(*ROUTE).dropna()
     candidate = may_be_heavy(trips, list(ROUTE), share)
-    counts = trips.where(F.lit(False) if candidate is None else candidate).groupBy(*ROUTE).agg(F.count("*").alias("trips"))
+    candidates = trips.where(F.lit(False) if candidate is None else candidate)
+    counts = candidates.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     return counts.where(F.col("trips") / trips.agg(F.count("*")).scalar() >= share)
 
 
 def audit_sample(
-    spark: SparkSession, folder: str, year: int = REPORT_YEAR, size: int = 100, seed: int = 0
+    spark: SparkSession, source: StarSource, year: int = REPORT_YEAR, size: int = 100, seed: int = 0
 ) -> DataFrame:
     """A random sample of ``size`` trips per site and mode, weighted so that it adds up to the year's total.
 
     Trips are drawn in the order of a seeded hash of their key, so the same seed gives the same sample
     whatever the order or partitioning of the rows.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     stratum = ["ville", "transport"]
     trips = star.with_staff(star.trips().where(during(year))).select(*TRIPS.fact_key, *stratum, "ges")
     lottery = [F.xxhash64(F.lit(seed), *TRIPS.fact_key), *TRIPS.fact_key]

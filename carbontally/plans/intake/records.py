@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS, FILE_KEY, PURCHASES, TRIPS, Feed
 from carbontally.functions.calendar import date_key
-from carbontally.operators.extract import accepted_records, file_verdicts, with_paris_time
+from carbontally.functions.clock import paris_time, to_reading
+from carbontally.jobs.load import log_verdicts
+from carbontally.operators.batch import strict_batch
+from carbontally.operators.extract import with_paris_time
 from carbontally.operators.joins import union_all
 from carbontally.operators.pricing import price_purchases, price_trips
 from carbontally.sources.raw_tables import RawTables
-from carbontally.sources.scratch import stage
 from carbontally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,23 +22,21 @@ log = logging.getLogger(__name__)
 def paris_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's local time in Paris time, or the reason why it has none."""
     tables = RawTables(spark, tables_dir)
-    converted = union_all(
-        with_paris_time(tables.records(feed), feed).selectExpr(
-            f"'{feed.name}' AS feed", f"{feed.id} AS record_id", "site", f"{feed.time} AS local_text", "status", "paris_time"
-        )
-        for feed in FEEDS
-    )
-    return converted.withColumn("keydate", date_key(F.col("paris_time")))
+
+    def converted(feed: Feed) -> DataFrame:
+        origin = (f"'{feed.name}' AS feed", f"{feed.id} AS record_id", "site", f"{feed.time} AS local_text")
+        return with_paris_time(tables.records(feed), feed).selectExpr(*origin, "status", "paris_time")
+
+    return union_all(map(converted, FEEDS)).withColumn("keydate", date_key(F.col("paris_time")))
 
 
 def _extract(spark: SparkSession, tables_dir: str, feed: Feed, warehouse_dir: str | None) -> DataFrame:
-    records = RawTables(spark, tables_dir).records(feed)
-    verdicts = stage(file_verdicts(records, feed))
-    load_log = Warehouse.at_or_scratch(spark, warehouse_dir).load_log
-    load_log.append_new(verdicts)
-    log.info("Discarded %s files and their reasons are in %s.", feed.name, load_log.path)
-    accepted = with_paris_time(accepted_records(records, feed, verdicts), feed)
-    return accepted.select(feed.id, "id_personnel", *feed.details, *FILE_KEY, "paris_time")
+    batch = strict_batch(RawTables(spark, tables_dir).records(feed), feed)
+    warehouse = Warehouse.at_or_scratch(spark, warehouse_dir)
+    log_verdicts(batch.verdicts, warehouse)
+    log.info("Discarded %s files and their reasons are in %s.", feed.name, warehouse.load_log.path)
+    in_paris = paris_time(to_reading(F.col(feed.time).try_cast("timestamp_ntz")), F.col("site"))
+    return batch.records.select(feed.id, "id_personnel", *feed.details, *FILE_KEY, in_paris.alias("paris_time"))
 
 
 def trip_extract(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.concurrency import for_each, together
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
-from carbontally.jobs.load import FeedLoader, LoadReport
+from carbontally.jobs.load import Loader
 from carbontally.jobs.restate import reprice_equipment, restate_trip_types
-from carbontally.operators.extract import accepted_records
+from carbontally.operators.batch import strict_batch
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import scratch_scope
 from carbontally.sources.warehouse import Warehouse
@@ -23,22 +24,25 @@ MID_YEAR = date(2024, 7, 1)
 
 def load_dimension(tables: RawTables, warehouse: Warehouse, feed: Feed, cutoff: date | None = None) -> DataFrame:
     """Load one feed's dimension, and store the rows that cannot be priced as rejects."""
-    loader = FeedLoader(LoadReport(warehouse), feed, tables.lookups)
+    loader = Loader(warehouse)
     with scratch_scope():
-        priced = loader.price(accepted_records(tables.records(feed), feed))
-        loader.reject_unpriced(priced)
+        batch = strict_batch(tables.records(feed), feed, tables.lookups)
         earlier = F.col("file_date") < cutoff
-        for batch in (priced.where(earlier), priced.where(~earlier)) if cutoff else (priced,):
-            loader.add_dimension_rows(batch)
+
+        def add_in_order() -> None:
+            for part in (batch.of_files(earlier), batch.of_files(~earlier)) if cutoff else (batch,):
+                loader.add_dimension_rows(part)
+
+        together(tables.spark, add_in_order, lambda: loader.add_rejects(batch))
     return warehouse.view(feed.dimension_table)
 
 
 def _load_facts(tables: RawTables, warehouse: Warehouse, feed: Feed, cutoff: date) -> DataFrame:
-    loader = FeedLoader(LoadReport(warehouse), feed, tables.lookups)
+    loader = Loader(warehouse)
     with scratch_scope():
-        records = loader.stage_strictly(tables.records(feed))
-        loader.add_facts(records.where(F.col("file_date") < cutoff))
-        loader.add_facts(records)
+        batch = strict_batch(tables.records(feed), feed)
+        loader.add_facts(batch.of_files(F.col("file_date") < cutoff))
+        loader.add_facts(batch)
     return warehouse.view(feed.fact_table)
 
 
@@ -77,8 +81,9 @@ def equipment_fact_load(
 def date_dimension_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the Paris days on which either feed had activity, each once."""
     tables, warehouse = _open(spark, tables_dir, warehouse_dir)
-    for feed in FEEDS:
-        FeedLoader(LoadReport(warehouse), feed, tables.lookups).add_dates(accepted_records(tables.records(feed), feed))
+    with scratch_scope():
+        for batch in for_each(spark, lambda feed: strict_batch(tables.records(feed), feed), FEEDS):
+            Loader(warehouse).add_dates(batch)
     return warehouse.dates.read()
 
 

@@ -10,7 +10,7 @@ from carbontally.jobs.restate import restate_trip_types
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import scratch_folder
 from carbontally.sources.warehouse import Warehouse
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
 
 _DAY = ("date_paris", "annee", "mois")
 
@@ -66,15 +66,15 @@ def warehouse_sql_views(spark: SparkSession, folder: str, statement: str = QUART
     return _stored(spark, folder).sql(statement)
 
 
-def trip_star(spark: SparkSession, folder: str) -> DataFrame:
+def trip_star(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each priced trip fact with its trip, its day and, if known, its employee."""
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     employee = ("ville", "fonction_personnel", "dt_naiss")
     return star.with_staff(star.trips(), "left").select(*TRIPS.fact_key, *_DAY, *TRIPS.details, "ges", *employee)
 
 
-def purchase_star(spark: SparkSession, folder: str) -> DataFrame:
+def purchase_star(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each priced purchase fact with its item, its day and, if known, its employee."""
-    star = open_star(spark, folder)
+    star = open_star(spark, source)
     purchases = star.with_staff(star.purchases(), "left")
     return purchases.select(*PURCHASES.fact_key, *_DAY, *PURCHASES.details, "ges", "ville", "fonction_personnel")

@@ -9,20 +9,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.domain import REPORT_YEAR
+from carbontally.domain import MODES, OTHER_TRIP_TYPE, REPORT_YEAR, TRIP_TYPES
 from carbontally.feeds import TRIPS
 from carbontally.functions.calendar import MAY_TO_OCTOBER, during
-from carbontally.functions.labels import trip_type
+from carbontally.functions.labels import translate, trip_type
 from carbontally.functions.text import title_case, upper_case
 from carbontally.operators.ranking import top_totals, with_rank
 from carbontally.operators.totals import total_ges
-from carbontally.star import open_star
+from carbontally.star import StarSource, open_star
+
+
+def _titled_label(label: Column) -> Column:
+    """:func:`title_case`, which is slow, worked out in advance for the labels that nearly all rows have."""
+    titles = {known: known.title() for known in (*MODES, *TRIP_TYPES, OTHER_TRIP_TYPE)}
+    return translate(label, titles, title_case(label))
+
 
 _NORMAL_CASE = {
     "ville_depart": upper_case,
     "ville_destination": upper_case,
-    "transport": title_case,
-    "type_mission": title_case,
+    "transport": _titled_label,
+    "type_mission": _titled_label,
 }
 _FILTERS = ["ville_depart", "transport", "type_mission"]
 
@@ -33,23 +40,23 @@ def _selected(column: str, choices: Iterable[str] | None) -> Column:
     return F.col(column).isin([_NORMAL_CASE[column](F.lit(choice)) for choice in choices])
 
 
-def dashboard_trip_table(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_trip_table(spark: SparkSession, source: StarSource) -> DataFrame:
     """Every trip fact, priced or not, with cities in upper case and labels in title case."""
-    facts = open_star(spark, folder).facts(TRIPS).select(*TRIPS.fact_key, "annee", "mois", *TRIPS.details, "ges")
+    facts = open_star(spark, source).facts(TRIPS).select(*TRIPS.fact_key, "annee", "mois", *TRIPS.details, "ges")
     in_french = facts.withColumn("type_mission", F.when(F.col("ges").isNotNull(), trip_type(F.col("type_mission"))))
     return in_french.withColumns({name: normalise(F.col(name)) for name, normalise in _NORMAL_CASE.items()})
 
 
-def dashboard_filter_options(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_filter_options(spark: SparkSession, source: StarSource) -> DataFrame:
     """The departure cities, modes and trip types on offer, each list numbered in order."""
-    values = dashboard_trip_table(spark, folder).unpivot([], _FILTERS, "field", "choice")
+    values = dashboard_trip_table(spark, source).unpivot([], _FILTERS, "field", "choice")
     choices = with_rank(values.dropna().distinct(), ["field"], ["choice"])
     return choices.selectExpr("field", "choice", "int(rank) AS place")
 
 
 def dashboard_origin_mode(
     spark: SparkSession,
-    folder: str,
+    source: StarSource,
     months: Iterable[int] | None = None,
     cities: Iterable[str] | None = None,
     modes: Iterable[str] | None = None,
@@ -57,19 +64,19 @@ def dashboard_origin_mode(
 ) -> DataFrame:
     """Emissions by departure city, month and mode."""
     selection = during(year, months) & _selected("ville_depart", cities) & _selected("transport", modes)
-    return total_ges(dashboard_trip_table(spark, folder).where(selection), "ville_depart", "mois", "transport")
+    return total_ges(dashboard_trip_table(spark, source).where(selection), "ville_depart", "mois", "transport")
 
 
-def dashboard_monthly_series(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+def dashboard_monthly_series(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
     """The twelve monthly trip totals of a year, with 0 for a month without trips."""
-    totals = total_ges(dashboard_trip_table(spark, folder).where(during(year)), "mois")
+    totals = total_ges(dashboard_trip_table(spark, source).where(during(year)), "mois")
     months = spark.range(1, 13, numPartitions=1).selectExpr("int(id) AS mois")
     return months.join(totals, "mois", "left").fillna({"ges": 0.0}).orderBy("mois")
 
 
 def dashboard_origin_type_total(
     spark: SparkSession,
-    folder: str,
+    source: StarSource,
     city: str = "LOS ANGELES",
     purpose: str = "Conférence",
     months: Iterable[int] | None = (7,),
@@ -77,12 +84,12 @@ def dashboard_origin_type_total(
 ) -> DataFrame:
     """The emissions of one trip type from one departure city; no row if there was no such trip."""
     selection = during(year, months) & _selected("ville_depart", [city]) & _selected("type_mission", [purpose])
-    return total_ges(dashboard_trip_table(spark, folder).where(selection), "ville_depart", "type_mission")
+    return total_ges(dashboard_trip_table(spark, source).where(selection), "ville_depart", "type_mission")
 
 
 def dashboard_top_destination(
-    spark: SparkSession, folder: str, months: Iterable[int] | None = MAY_TO_OCTOBER, year: int = REPORT_YEAR
+    spark: SparkSession, source: StarSource, months: Iterable[int] | None = MAY_TO_OCTOBER, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The destination with the largest emissions."""
-    trips = dashboard_trip_table(spark, folder).where(during(year, months) & _selected("ville_destination", None))
+    trips = dashboard_trip_table(spark, source).where(during(year, months) & _selected("ville_destination", None))
     return top_totals(trips, ["ville_destination"], 1).drop("place")

@@ -3,6 +3,8 @@
 import csv
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import starmap
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -10,16 +12,20 @@ from pyspark.sql import functions as F
 
 from carbontally.feeds import header_name
 from carbontally.operators.joins import broadcast_if_small, no_rows, union_all
+from carbontally.outcomes import NO_TIME_COLUMN, TOO_MANY_FIELDS
 
 SEPARATOR = ";"
-TOO_MANY_FIELDS = "too_many_fields"
-NO_TIME_COLUMN = "no_time_column"
 
 # Reader options for RFC 4180 text. An empty field is null and "" is the empty text; Spark only
 # keeps the two apart when the null marker is something else, here Unicode non-characters.
 QUOTED_TEXT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\ufdd0null\ufdd0"}
 
 _QUOTED_FIELD = f'(?<![^{SEPARATOR}])(?:"[^"]*")+'
+_MISFIT = "_misfit"
+_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# The column that each field of a file holds.
+Layout = tuple[str, ...]
 
 
 def file_uri() -> Column:
@@ -34,26 +40,40 @@ def file_list(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
 
 def numbered_lines(text: DataFrame) -> DataFrame:
     """The ``uri``, ``position`` and ``line_text`` of a text scan. Positions ascend within a file, even a split one."""
-    position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    position = F.struct(split.alias("split"), row.alias("row"))
     return text.select(file_uri().alias("uri"), position.alias("position"), F.col("value").alias("line_text"))
 
 
-def _files_by_layout(text: DataFrame, columns: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Group the files by which column each field of their header holds. Only first splits are read."""
+class _File(NamedTuple):
+    uri: str
+    size: int
+
+
+def _files_by_layout(text: DataFrame, columns: Sequence[str]) -> dict[Layout, list[_File]]:
+    """Group the files by their header. Only first splits are read, and one short row per file comes back."""
     known = {header_name(column): column for column in columns}
     headers = (
-        numbered_lines(text.where("_metadata.file_block_start = 0 AND trim(value) != ''"))
-        .groupBy("uri")
-        .agg(F.min_by("line_text", "position"))
+        text.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .select(file_uri().alias("uri"), "_metadata.file_size", F.monotonically_increasing_id().alias("row"), "value")
+        .groupBy("uri", "file_size")
+        .agg(F.min_by("value", "row"))
     )
     layouts = defaultdict(list)
-    for uri, header in headers.collect():
+    for uri, size, header in headers.collect():
+        unmatched = dict(known)
         names = next(csv.reader([header], delimiter=SEPARATOR))
-        layout = (known[name] if name in known and names.index(name) == i else f"_c{i}" for i, name in enumerate(names))
-        layouts[tuple(layout)].append(uri)
+        layouts[tuple(unmatched.pop(name, f"_c{place}") for place, name in enumerate(names))].append(_File(uri, size))
     return layouts
 
 
+def _defect(layout: Layout, time_column: str | None) -> Column:
+    if time_column and time_column not in layout:
+        return F.lit(NO_TIME_COLUMN)
+    separators = F.regexp_count(F.regexp_replace(_MISFIT, _QUOTED_FIELD, ""), F.lit(SEPARATOR))
+    return F.when(separators >= len(layout), TOO_MANY_FIELDS)
+
+
 def read_by_header(
     spark: SparkSession,
     scan: Callable[[DataFrameReader], DataFrame],
@@ -72,22 +92,19 @@ def read_by_header(
     that each row inherits from its file.
     """
     layouts = _files_by_layout(scan(spark.read.format("text")), columns)
+    options = {**QUOTED_TEXT, "sep": SEPARATOR, "multiLine": multi_line, "columnNameOfCorruptRecord": _MISFIT}
 
-    def read(layout: tuple[str, ...]) -> DataFrame:
-        reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in (*layout, "_misfit")))
-        rows = scan(
-            reader.options(**QUOTED_TEXT, sep=SEPARATOR, multiLine=multi_line, columnNameOfCorruptRecord="_misfit")
-        )
+    def read(layout: Layout, files: list[_File]) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in (*layout, _MISFIT))
+        rows = scan(spark.read.format("csv").schema(schema).options(**options))
         if len(layouts) > 1:
-            rows = rows.where(file_uri().isin(layouts[layout]))
-        if time_column and time_column not in layout:
-            defect = F.lit(NO_TIME_COLUMN)
-        else:
-            separators = F.regexp_count(F.regexp_replace("_misfit", _QUOTED_FIELD, ""), F.lit(SEPARATOR))
-            defect = F.when(separators >= len(layout), TOO_MANY_FIELDS)
+            rows = rows.where(file_uri().isin([file.uri for file in files]))
         fields = [name if name in layout else F.lit(None).cast("string").alias(name) for name in columns]
-        return rows.select(*fields, defect.alias("defect"), file_uri().alias("uri"))
+        rows = rows.select(*fields, _defect(layout, time_column).alias("defect"), file_uri().alias("uri"))
+        # Spark gives a task only a few dozen files, however small, and each task would leave a file of its own.
+        tasks = max(sum(file.size for file in files) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        return rows.coalesce(tasks)
 
     nothing = no_rows(spark, ", ".join(f"{name} string" for name in (*columns, "defect", "uri")))
-    files = describe(file_list(spark, [uri for uris in layouts.values() for uri in uris]))
-    return union_all([nothing, *map(read, layouts)]).join(broadcast_if_small(files), "uri").drop("uri")
+    wanted = describe(file_list(spark, [file.uri for files in layouts.values() for file in files]))
+    return union_all([nothing, *starmap(read, layouts.items())]).join(broadcast_if_small(wanted), "uri").drop("uri")

@@ -4,13 +4,13 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a Hadoop glob; none if its folder does not exist."""
-    filesystem, location = _resolve(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a Hadoop glob; none if the folder does not exist."""
+    filesystem, location = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 

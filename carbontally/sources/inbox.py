@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from carbontally.feeds import FILE_KEY, Feed, header_name
 from carbontally.operators.joins import broadcast_if_small, no_rows
-from carbontally.sources.delimited import NO_TIME_COLUMN, SEPARATOR, TOO_MANY_FIELDS, file_list, numbered_lines
+from carbontally.outcomes import NO_TIME_COLUMN, TOO_MANY_FIELDS
+from carbontally.sources.delimited import SEPARATOR, file_list, numbered_lines
 from carbontally.sources.filesystem import glob
 from carbontally.sources.office_files import FEED_FILE_OPTIONS, OfficeTree
 from carbontally.sources.scratch import stage
@@ -69,7 +70,7 @@ class Delivery:
 def read_inbox(spark: SparkSession, inbox: str | OfficeTree) -> Delivery:
     """Take in the feed files of a drop folder. Strays are ignored, and an empty folder is no error."""
     tree = OfficeTree.at(inbox)
-    folders = glob(spark, tree.folder_pattern())
+    folders = glob(spark, tree.root, tree.folder_pattern())
     if not folders:
         nothing = no_rows(spark, "uri string, position struct<split: bigint, row: bigint>, line_text string")
         return Delivery.of_lines(nothing, tree)

@@ -66,12 +66,11 @@ def read_lookup_files(spark: SparkSession, folder: str) -> Lookups:
     """
 
     def read(name: str) -> DataFrame:
-        path = f"{folder}/{name}.csv"
-        if name != "equipment_catalogue" and not glob(spark, path):
+        if name != "equipment_catalogue" and not glob(spark, folder, f"{name}.csv"):
             return no_rows(spark, LOOKUP_SCHEMAS[name])
         # A multi-line file is never split, so its rows are numbered in file order.
         reader = spark.read.options(**QUOTED_TEXT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        lines = reader.csv(path, _FILE_SCHEMAS[name]).select(F.monotonically_increasing_id() + 1, "*")
+        lines = reader.csv(f"{folder}/{name}.csv", _FILE_SCHEMAS[name]).select(F.monotonically_increasing_id() + 1, "*")
         return lines.toDF(*(field.split()[0] for field in LOOKUP_SCHEMAS[name].split(",")))
 
     return Lookups(read)

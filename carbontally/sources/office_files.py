@@ -48,10 +48,10 @@ class OfficeTree:
         return source if isinstance(source, cls) else cls(str(source))
 
     def folder_pattern(self, feeds: Sequence[Feed] = FEEDS) -> str:
-        """A glob for the folders that hold the given feeds."""
+        """A glob, relative to the root, for the folders that hold the given feeds."""
         offices = [self.prefix + site for site in OFFICE_SITES]
         folders = ",".join(f"{office}/{office}_{feed.folder_suffix}" for office in offices for feed in feeds)
-        return f"{self.root}/{{{folders}}}"
+        return f"{{{folders}}}"
 
     def identify(self, files: DataFrame) -> DataFrame:
         """Add ``file_path``, ``feed``, ``site`` and ``file_date`` to rows with a ``uri``, and drop stray files.
@@ -90,7 +90,7 @@ def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date
 
     Only files dated within the inclusive range are opened. Missing offices and days are no error.
     """
-    folders = glob(spark, tree.folder_pattern([feed]))
+    folders = glob(spark, tree.root, tree.folder_pattern([feed]))
     if not folders:
         return no_rows(spark, f"{feed.raw_schema}, defect string")
     in_range = F.col("_metadata.file_name").between(_file_name(feed, first_day), _file_name(feed, last_day))
@@ -106,13 +106,13 @@ def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date
 
 def read_staff(spark: SparkSession, tree: OfficeTree) -> DataFrame:
     """The registers of all sites, offices or not, with the ``site`` that each file's path names."""
-    pattern = f"{tree.root}/{tree.prefix}*/PERSONNEL_*.txt"
-    if not glob(spark, pattern):
+    paths = glob(spark, tree.root, f"{tree.prefix}*/PERSONNEL_*.txt")
+    if not paths:
         return no_rows(spark, STAFF_SCHEMA)
 
     def describe(files: DataFrame) -> DataFrame:
         register = rf"/\Q{tree.prefix}\E([^/]+)/PERSONNEL_\1\.txt\z"
         return files.withColumn("site", F.regexp_extract(_unescaped(F.col("uri")), register, 1)).where("site != ''")
 
-    rows = read_by_header(spark, lambda reader: reader.load(pattern), describe, _STAFF_FIELDS, None, tree.multi_line)
+    rows = read_by_header(spark, lambda reader: reader.load(paths), describe, _STAFF_FIELDS, None, tree.multi_line)
     return rows.withColumn("dt_naiss", F.col("dt_naiss").try_cast("date")).select(*_STAFF_FIELDS, "site")

@@ -1,8 +1,8 @@
 """Stored tables whose changes take effect whole or not at all.
 
 Overwriting a folder in place destroys the table if the job dies halfway, and cannot read what it
-overwrites. So every change goes to a new numbered folder, which counts once Spark has marked it
-with ``_SUCCESS``::
+overwrites. So every change is an ordinary Spark write to a new numbered folder, which counts once
+Spark has marked it with ``_SUCCESS``::
 
     mission/write=000001-append/keymonth=202406/...
     mission/write=000002-replace/...                    supersedes everything before it
@@ -13,102 +13,120 @@ One application writes to a table at a time. Folders of earlier runs are never r
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.operators.joins import is_small, matching, no_rows, without
+from carbontally.operators.joins import no_rows, unseen, without
 from carbontally.sources.filesystem import OwnFolder, glob
-from carbontally.sources.scratch import scratch_scope, stage
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark data source with its options, and those that differ when writing."""
+
+    name: str
+    options: Mapping[str, object] = field(default_factory=dict)
+    write_options: Mapping[str, object] = field(default_factory=dict)
+
+
+PARQUET = FileFormat("parquet")
 
 
 class _Write(NamedTuple):
-    path: str
     number: int
+    path: str
     effect: str
     batch: str | None
 
     @classmethod
     def at(cls, path: str) -> "_Write":
         number, effect, *batch = path.rpartition("/write=")[2].split("-", 2)
-        return cls(path, int(number), effect, batch[0] if batch else None)
+        return cls(int(number), path, effect, batch[0] if batch else None)
 
 
 class Table:
     """A folder of files with a declared schema. A table that was never written reads as empty."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, object] | None = None,
-        write_options: Mapping[str, object] | None = None,
+        self, spark: SparkSession, path: str, schema: str, partition: str | None = None, files: FileFormat = PARQUET
     ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.schema = schema
+        self.columns = [declaration.split()[0] for declaration in schema.split(",")]
         self.partition = partition
-        self._format = file_format
-        self._options = dict(options or {})
-        self._write_options = {_MARK_SUCCESS: True, **self._options, **(write_options or {})}
+        self._files = files
         self._own_writes: dict[int, OwnFolder] = {}
         self._writing = RLock()
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+    def exists(self) -> bool:
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return max((write.number for write in self._finished_writes()), default=0)
 
-    @property
-    def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.schema.split(",")]
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that were added or rewritten after a version."""
+        return self._scan([write.path for write in self._finished_writes() if write.number > version])
 
-    def exists(self) -> bool:
-        return bool(self._finished_writes())
+    def replaced_since(self, version: int) -> bool:
+        return any(write.number > version and write.effect == _REPLACE for write in self._finished_writes())
 
-    def read(self) -> DataFrame:
-        """The current rows. The result is a snapshot that later writes do not change."""
-        return self._scan(self._live_folders())
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows, as a snapshot that later writes do not change.
+
+        ``around`` holds values of some columns. Rows that cannot have those values are then skipped:
+        other partitions, and files outside the range of any further column.
+        """
+        folders = self.current_folders()
+        rows = self._scan(folders)
+        if around is None or not folders:
+            return rows
+        extents = [
+            F.collect_set(name) if name == self.partition else F.array(F.min(name), F.max(name))
+            for name in around.columns
+        ]
+        for name, extent in zip(around.columns, around.agg(*extents).first(), strict=True):
+            rows = rows.where(F.col(name).isin(extent) if name == self.partition else F.col(name).between(*extent))
+        return rows
 
     def stored_columns(self) -> list[str]:
         """The columns that the files really hold, whatever the declared schema says."""
         files = self.read().inputFiles()
-        return self.spark.read.load(files[0], self._format, **self._options).columns if files else self.columns
+        if not files:
+            return self.columns
+        return self.spark.read.load(files[0], self._files.name, **self._files.options).columns
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A ``batch`` name that is already stored adds nothing."""
         with self._writing:
             done = [write.path for write in self._finished_writes() if write.batch == batch] if batch else []
-            return self._scan(done) if done else self._write(rows, "append", batch)
+            return self._scan(done) if done else self._write(rows, _APPEND, batch)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them as stored.
+    def append_new(self, rows: DataFrame, around: DataFrame | None = None) -> DataFrame:
+        """Add each distinct row that is not stored yet, and return those as stored.
 
-        ``rows`` must be unique by ``keys``, which default to all columns; null keys are equal.
+        ``around`` tells :meth:`read` where such rows could be stored.
         """
-        keys = keys or self.columns
-        with self._writing, scratch_scope():
-            stored = self.read()
-            if not is_small(stored):
-                rows = stage(rows)
-                if self.partition in keys:
-                    stored = self.partitions_of(rows)
-                stored = matching(stored, rows, keys)
-            return self.append(without(rows, stored, keys))
+        with self._writing:
+            return self.append(unseen(rows.select(*self.columns), self.read(around)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "replace")
+        return self._write(rows, _REPLACE)
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
-        return self._write(rows, "partitions")
+        return self._write(self._in_even_files(rows), _REPLACE_PARTITIONS)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update or insert rows by key, rewriting only their partitions.
@@ -116,18 +134,34 @@ class Table:
         ``rows`` are read several times and should be staged. A key must stay in its partition.
         """
         with self._writing:
-            untouched = without(self.partitions_of(rows), rows, keys)
+            untouched = without(self.read(around=rows.select(self.partition)), rows, keys)
             self.replace_partitions(untouched.unionByName(rows.select(*self.columns)))
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that occur in ``rows``."""
-        values = [value for (value,) in rows.select(self.partition).distinct().collect()]
-        return self.read().where(F.col(self.partition).isin(values))
+    def compact(self) -> None:
+        """Gather the rows of many small writes into one folder of evenly sized files."""
+        with self._writing:
+            self.replace(self._in_even_files(self.read()))
+
+    def current_folders(self) -> list[str]:
+        """The folders whose files make up the table now, which is all that another tool needs to read it."""
+        folders: list[str] = []
+        replaced: set[str] = set()
+        for write in reversed(self._finished_writes()):
+            partitions = self._partitions(write) if replaced or write.effect == _REPLACE_PARTITIONS else set()
+            if partitions & replaced:
+                folders += [f"{write.path}/{name}" for name in sorted(partitions - replaced)]
+            else:
+                folders.append(write.path)
+            if write.effect == _REPLACE:
+                break
+            if write.effect == _REPLACE_PARTITIONS:
+                replaced |= partitions
+        return folders
 
     def superseded(self) -> list[str]:
         """The folders of finished writes that no longer hold any current row."""
-        live = self._live_folders()
-        return [w.path for w in self._finished_writes() if not any(folder.startswith(w.path) for folder in live)]
+        current = {path for folder in self.current_folders() for path in (folder, folder.rpartition("/")[0])}
+        return [write.path for write in self._finished_writes() if write.path not in current]
 
     def drop_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote, as a stream does between batches."""
@@ -136,32 +170,28 @@ class Table:
                 folder.remove()
 
     def _finished_writes(self) -> list[_Write]:
-        markers = glob(self.spark, f"{self.path}/write=*/_SUCCESS")
-        return sorted((_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers), key=lambda w: w.number)
-
-    def _live_folders(self) -> list[str]:
-        live: dict[str, list[str]] = {}
-        for write in self._finished_writes():
-            if write.effect == "replace":
-                live.clear()
-            for folder in glob(self.spark, f"{write.path}/{self.partition}=*") if self.partition else [write.path]:
-                partition = folder.removeprefix(write.path)
-                earlier = live.get(partition, []) if write.effect == "append" else []
-                live[partition] = [*earlier, folder]
-        return [folder for folders in live.values() for folder in folders]
+        markers = glob(self.spark, self.path, "write=*/_SUCCESS")
+        return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+
+    def _partitions(self, write: _Write) -> set[str]:
+        return {folder.rpartition("/")[2] for folder in glob(self.spark, write.path, f"{self.partition}=*")}
+
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Unlike ``repartition``, rebalancing splits a large partition."""
+        return rows.hint("rebalance", self.partition) if self.partition else rows.hint("rebalance")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.options(basePath=self.path, **self._options)
-        return reader.load(folders, self._format, self.schema).select(*self.columns)
+        reader = self.spark.read.options(basePath=self.path, **self._files.options)
+        return reader.load(folders, self._files.name, self.schema).select(*self.columns)
 
     def _write(self, rows: DataFrame, effect: str, batch: str | None = None) -> DataFrame:
         with self._writing:
-            taken = [_Write.at(path).number for path in glob(self.spark, f"{self.path}/write=*")]
-            number = max(taken, default=0) + 1
+            number = 1 + max((_Write.at(path).number for path in glob(self.spark, self.path, "write=*")), default=0)
             name = f"write={number:06d}-{effect}" + (f"-{batch}" if batch else "")
             folder = self._own_writes[number] = OwnFolder(self.spark, f"{self.path}/{name}")
-            writer = rows.select(*self.columns).write.options(**self._write_options)
-            writer.save(folder.path, self._format, "append", self.partition)
+            options = {**_MARK_SUCCESS, **self._files.options, **self._files.write_options}
+            writer = rows.select(*self.columns).write.options(**options)
+            writer.save(folder.path, self._files.name, "append", self.partition)
             return self._scan([folder.path])

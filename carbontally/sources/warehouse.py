@@ -23,7 +23,7 @@ STAR_SCHEMAS = {
 
 _LOAD_LOG_SCHEMA = (
     "feed string, site string, file_date date, verdict string, reason string, "
-    "data_lines bigint, bad_lines bigint, kept_lines bigint"
+    "data_lines bigint, bad_lines bigint, kept_lines bigint, logged_at timestamp"
 )
 
 
@@ -57,7 +57,7 @@ class Warehouse:
 
     @staticmethod
     def is_at(spark: SparkSession, folder: str) -> bool:
-        return bool(glob(spark, f"{folder}/{{{','.join(STAR_SCHEMAS)}}}/write=*"))
+        return bool(glob(spark, folder, f"{{{','.join(STAR_SCHEMAS)}}}/write=*"))
 
     def table(self, name: str, schema: str, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition)
@@ -75,6 +75,14 @@ class Warehouse:
         tables = [self.dates, *self.dimension.values(), self.personnel, *self.facts.values()]
         return {table.name: table for table in tables}
 
+    def compact(self) -> list[str]:
+        """Compact the tables that loads append to, and return the folders that are no longer needed."""
+        tables = [*self.star_tables().values(), *self.rejects.values(), self.load_log, self.quarantine]
+        for table in tables:
+            if len(table.current_folders()) > 1:
+                table.compact()
+        return [folder for table in tables for folder in table.superseded()]
+
     def view(self, name: str) -> DataFrame:
         """A table of the star schema with its public columns."""
         return self.star_tables()[name].read().drop("keymonth")

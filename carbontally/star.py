@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.concurrency import for_each
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
 from carbontally.functions.calendar import key_day, year_and_month
 from carbontally.operators.dimensions import staff_rows, with_french_trip_types
@@ -15,12 +16,16 @@ from carbontally.operators.facts import derive_facts, join_dimension
 from carbontally.operators.joins import broadcast_if_small, union_all
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.raw_tables import RawTables
+from carbontally.sources.scratch import stage
 from carbontally.sources.warehouse import Warehouse
 
 
 class Star(ABC):
     """Facts with their trip or item, their day and, on request, their employee."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
     @property
     @abstractmethod
     def lookups(self) -> Lookups:
@@ -51,11 +56,18 @@ class Star(ABC):
         """The priced purchase facts."""
         return self.facts(PURCHASES).where("ges IS NOT NULL")
 
+    def all_facts(self) -> DataFrame:
+        """The facts of both feeds without their details, told apart by ``feed`` and with the id as ``record_id``."""
+        shared = ("id_personnel", "keydate", "keymonth", "date_paris", "annee", "mois", "ges")
+
+        def of_feed(feed: Feed) -> DataFrame:
+            return self.facts(feed).selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS record_id", *shared)
+
+        return union_all(for_each(self.spark, of_feed, FEEDS))
+
     def activity(self) -> DataFrame:
-        """The priced facts of both feeds, told apart by ``feed``."""
-        shared = ("id_personnel", "date_paris", "keymonth", "annee", "mois", "ges")
-        both = union_all(self.facts(feed).select(F.lit(feed.name).alias("feed"), *shared) for feed in FEEDS)
-        return both.where("ges IS NOT NULL")
+        """The priced facts of both feeds."""
+        return self.all_facts().where("ges IS NOT NULL")
 
     def with_staff(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the employee's site (``ville``), job and birth date. By default unknown employees drop out."""
@@ -68,21 +80,22 @@ class Star(ABC):
         ``trips`` and ``purchases`` count priced facts; ``trip_facts`` and ``purchase_facts`` count all.
         Facts are summed per employee before the join, so a shared booking account is one row in it.
         """
-        facts = union_all(self.facts(feed).selectExpr("id_personnel", "ges", f"{feed is TRIPS} AS trip") for feed in FEEDS)
+        of_trips, of_purchases = (f"FILTER (WHERE feed = '{feed.name}')" for feed in (TRIPS, PURCHASES))
         measures = {
-            "trip_facts": "count_if(trip)",
-            "purchase_facts": "count_if(NOT trip)",
-            "trips": "count(ges) FILTER (WHERE trip)",
-            "purchases": "count(ges) FILTER (WHERE NOT trip)",
-            "trip_ges": "sum(ges) FILTER (WHERE trip)",
-            "equipment_ges": "sum(ges) FILTER (WHERE NOT trip)",
+            "trip_facts": f"count(*) {of_trips}",
+            "purchase_facts": f"count(*) {of_purchases}",
+            "trips": f"count(ges) {of_trips}",
+            "purchases": f"count(ges) {of_purchases}",
+            "trip_ges": f"sum(ges) {of_trips}",
+            "equipment_ges": f"sum(ges) {of_purchases}",
         }
-        totals = facts.groupBy("id_personnel").agg(*(F.expr(f"{total} AS {name}") for name, total in measures.items()))
+        sums = (F.expr(total).alias(name) for name, total in measures.items())
         return (
             self.personnel()
-            .join(totals, "id_personnel", "left")
-            .selectExpr("id_personnel", "ville", "fonction_personnel", *(f"nvl({m}, 0) AS {m}" for m in measures))
-            .selectExpr("*", "trip_ges + equipment_ges AS ges")
+            .select("id_personnel", "ville", "fonction_personnel")
+            .join(self.all_facts().groupBy("id_personnel").agg(*sums), "id_personnel", "left")
+            .fillna(0)
+            .withColumn("ges", F.col("trip_ges") + F.col("equipment_ges"))
         )
 
 
@@ -90,6 +103,7 @@ class StoredStar(Star):
     """The star as a warehouse holds it."""
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark)
         self._warehouse = warehouse
 
     @property
@@ -103,10 +117,27 @@ class StoredStar(Star):
         return join_dimension(self._warehouse.facts[feed].read(), self._warehouse.dimension[feed].read(), feed)
 
 
+class StarSnapshot(StoredStar):
+    """A warehouse's star joined once and kept in scratch space, for many reports on the same state."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        joins = map(super()._facts_with_details, FEEDS)
+        self._joined = dict(zip(FEEDS, for_each(self.spark, stage, joins), strict=True))
+        self._personnel = super().personnel()
+
+    def personnel(self) -> DataFrame:
+        return self._personnel
+
+    def _facts_with_details(self, feed: Feed) -> DataFrame:
+        return self._joined[feed]
+
+
 class DerivedStar(Star):
     """The star that a strict load of all raw records would leave."""
 
     def __init__(self, tables: RawTables):
+        super().__init__(tables.spark)
         self._tables = tables
 
     @property
@@ -120,8 +151,14 @@ class DerivedStar(Star):
         return derive_facts(self._tables.records(feed), feed, self.lookups)
 
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The star of a folder that holds either a stored warehouse or the raw tables."""
-    if Warehouse.is_at(spark, folder):
-        return StoredStar(Warehouse(spark, folder))
-    return DerivedStar(RawTables(spark, folder))
+# What reports run on: an open star, or a folder that holds a stored warehouse or the raw tables.
+StarSource = Star | str
+
+
+def open_star(spark: SparkSession, source: StarSource) -> Star:
+    """The star that a source stands for."""
+    if isinstance(source, Star):
+        return source
+    if Warehouse.is_at(spark, source):
+        return StoredStar(Warehouse(spark, source))
+    return DerivedStar(RawTables(spark, source))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carbontally.concurrency import side_by_side
+from carbontally.concurrency import together
 from carbontally.feeds import Feed
 from carbontally.jobs.inbox import merge_delivery
-from carbontally.operators.dimensions import dimension_rows, fact_rows
-from carbontally.operators.extract import judge_records, usable_records
+from carbontally.jobs.load import Loader
+from carbontally.operators.batch import lossless_batch
+from carbontally.operators.dimensions import dimension_rows
+from carbontally.operators.extract import usable_records
 from carbontally.operators.joins import matching
 from carbontally.operators.pricing import price
 from carbontally.operators.ranking import first_per_key
@@ -37,12 +39,12 @@ def watch_inbox(
     """Validate and merge each file of a drop folder once, in order of arrival. Files must appear whole."""
     tree = OfficeTree.at(inbox)
     options = {**FEED_FILE_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
-    text = warehouse.spark.readStream.options(**options).text(tree.folder_pattern()).select("value", "_metadata")
+    text = warehouse.spark.readStream.options(**options).text(f"{tree.root}/{tree.folder_pattern()}")
 
     def store(batch: DataFrame, _: str) -> None:
         merge_delivery(Delivery.of_lines(numbered_lines(batch), tree), warehouse, lookups).checked()
 
-    return start_batches(text, store, progress_dir, every)
+    return start_batches(text.select("value", "_metadata"), store, progress_dir, every)
 
 
 def stream_quarantine(warehouse: Warehouse, feed: Feed) -> Table:
@@ -56,15 +58,15 @@ def stream_facts(
     """Append each usable record's fact exactly once, and quarantine the unusable records."""
     quarantine = stream_quarantine(warehouse, feed)
 
-    def store(batch: DataFrame, name: str) -> None:
-        judged = stage(batch)
-        writes = (
-            lambda: quarantine.append(judged.where("reason IS NOT NULL"), batch=name),
-            lambda: warehouse.facts[feed].append_new(fact_rows(judged.where("reason IS NULL"), feed)),
+    def store(arrived: DataFrame, name: str) -> None:
+        batch = lossless_batch(arrived, feed)
+        together(
+            warehouse.spark,
+            lambda: Loader(warehouse).add_facts(batch),
+            lambda: quarantine.append(batch.unusable, batch=name),
         )
-        side_by_side(warehouse.spark, lambda write: write(), writes)
 
-    return start_batches(judge_records(records, feed), store, progress_dir, every)
+    return start_batches(records, store, progress_dir, every)
 
 
 def earliest_versions(warehouse: Warehouse, feed: Feed) -> Table:

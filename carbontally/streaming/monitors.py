@@ -1,8 +1,8 @@
 """Streams that keep provisional travel totals and budget alerts current.
 
-Spark's state store remembers a digest of each record seen and the running daily totals. There is no
-watermark, because a record or its copy may come however late. Each batch emits the new totals of the
-days it touched, so storing a batch twice is harmless.
+Spark's state store remembers a short key of each record seen, and the running daily totals. There is
+no watermark, because a record or its copy may come however late. Each batch emits the new totals of
+the days it touched, so its cost follows its own size and storing it twice is harmless.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carbontally.feeds import TRIPS
 from carbontally.functions.calendar import month_key
 from carbontally.operators.extract import usable_records
+from carbontally.operators.geography import ROUTE
 from carbontally.operators.joins import matching
 from carbontally.operators.pricing import price_trips
 from carbontally.sources.lookups import Lookups
@@ -20,15 +21,21 @@ from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 from carbontally.streaming.records import start_batches
 
+_IDENTITY = (TRIPS.id, "id_personnel", TRIPS.time)
+
 
 def _daily_totals(records: DataFrame, lookups: Lookups, *keys: str) -> DataFrame:
     """Trips and tonnes per Paris day and further keys. A line that is sent again in a later file counts once."""
-    digest = F.unhex(F.sha2(F.to_json(F.array(*TRIPS.fields, "site")), 256))
+    # A hash skips nulls, so it is told where they stand. It only has to tell apart lines that agree in the rest.
+    fingerprint = F.xxhash64("site", *TRIPS.fields, *map(F.isnull, TRIPS.fields)).alias("fingerprint")
+    first_seen = (
+        usable_records(records, TRIPS)
+        .select(*_IDENTITY, fingerprint, "site", "date_paris", *ROUTE, "transport", "aller_retour")
+        .dropDuplicates([*_IDENTITY, "fingerprint"])
+    )
     return (
-        price_trips(usable_records(records, TRIPS).withColumn("digest", digest), lookups)
+        price_trips(first_seen, lookups)
         .where("ges IS NOT NULL")
-        .select("digest", "date_paris", *keys, "ges")
-        .dropDuplicates(["digest"])
         .groupBy("date_paris", *keys)
         .agg(F.count("*").alias("trips"), F.sum("ges").alias("ges"))
         .withColumn("keymonth", month_key(F.col("date_paris")))
@@ -42,7 +49,11 @@ def site_totals(warehouse: Warehouse) -> Table:
 
 
 def stream_site_totals(
-    records: DataFrame, warehouse: Warehouse, progress_dir: str, lookups: Lookups | None = None, every: str | None = None
+    records: DataFrame,
+    warehouse: Warehouse,
+    progress_dir: str,
+    lookups: Lookups | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`site_totals` current from a stream of trip records."""
     totals = site_totals(warehouse)
@@ -55,6 +66,12 @@ def stream_site_totals(
     return start_batches(changes, store, progress_dir, every, "update")
 
 
+def employee_days(warehouse: Warehouse) -> Table:
+    """Provisional trips and tonnes per employee and day."""
+    schema = "id_personnel string, date_paris date, trips bigint, ges double"
+    return warehouse.monthly_table("daily_employee_travel", schema)
+
+
 def budget_alerts(warehouse: Warehouse) -> Table:
     """One current alert per employee and year whose travel exceeds the budget."""
     schema = "id_personnel string, annee int, trips bigint, ges double, crossed_on date"
@@ -81,8 +98,7 @@ def stream_budget_alerts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`budget_alerts` current. A late trip can move the day of crossing earlier."""
-    alerts = budget_alerts(warehouse)
-    days = warehouse.monthly_table("daily_employee_travel", "id_personnel string, date_paris date, trips bigint, ges double")
+    alerts, days = budget_alerts(warehouse), employee_days(warehouse)
     employee_year = ["id_personnel", "annee"]
     year = F.expr("int(keymonth DIV 100)")
 

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carbontally.feeds import Feed
+from carbontally.session import by_default
 from carbontally.sources.scratch import scratch_scope
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# State outgrows the executors' heaps, so it lives on their disks and only its changes are uploaded.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_record_stream(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files of raw records that arrive in a folder. No file is too old to be read."""
@@ -37,4 +46,5 @@ def start_batches(
             store(batch, f"{stream_id}-{number}")
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", progress_dir)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with by_default(rows.sparkSession, _STATE_ON_DISK):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
