@@ -17,6 +17,9 @@ from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
 # The writer would trim outer spaces by default, and must leave nulls as empty fields.
 _LOSSLESS_WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": ""}
 
+# No report needs these, so an imported table may lack them.
+_OPTIONAL_COLUMNS = ("nom_personnel", "prenom_personnel")
+
 
 def _text_options(name: str) -> dict[str, object]:
     return {**QUOTED_TEXT, "multiLine": True, "sep": ";" if name == "personnel" else ","}
@@ -59,6 +62,7 @@ def _read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     text = spark.read.options(**_text_options(name), enforceSchema=False).csv(path)
     fields = [field.split() for field in STAR_SCHEMAS[name].split(",")]
     text = text.withColumnsRenamed({header_name(column): column for column, _ in fields})
+    text = text.withColumns({column: F.lit(None) for column in _OPTIONAL_COLUMNS if column not in text.columns})
     rows = text.select(*(F.col(column).cast(kind).alias(column) for column, kind in fields))
     key, *others = rows.columns
     rows = rows.where(f"{key} IS NOT NULL" + (" AND ges IS NOT NULL" if "ges" in others else ""))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS, FILE_KEY, TRIPS, Feed
-from carbontally.jobs.load import load_records, log_verdicts
+from carbontally.jobs.load import Loader, load_records
 from carbontally.jobs.load_report import LoadReport
 from carbontally.operators.batch import strict_batch
 from carbontally.operators.dimensions import dimension_rows
@@ -42,7 +42,7 @@ def validate_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     judged = union_all(file_verdicts(delivery.records(feed), feed) for feed in FEEDS)
     without_lines = {"verdict": EMPTY, "data_lines": 0, "bad_lines": 0, "kept_lines": 0}
     verdicts = stage(delivery.files.join(judged, ["feed", *FILE_KEY], "left").fillna(without_lines))
-    log_verdicts(verdicts, warehouse)
+    warehouse.load_log.append_new(verdicts)
     return verdicts.select("file_path", *without_lines)
 
 
@@ -65,7 +65,7 @@ def apply_corrections(
     """
     dimension = warehouse.dimension[feed]
     batch = strict_batch(_parsed_once(delivery, feed), feed, lookups or warehouse.lookups())
-    log_verdicts(batch.verdicts, warehouse)
+    Loader(warehouse).log_files(batch)
     winners = stage(dimension_rows(batch.records, feed, latest=True))
 
     details = f"array({', '.join(feed.details)})"

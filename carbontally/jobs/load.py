@@ -70,19 +70,16 @@ class Loader:
         self._record(rejects, rejects.append_new(batch.rejects(), around=files))
 
     def log_files(self, batch: Batch) -> None:
-        """Log the verdict on each file, if the batch's policy judges files."""
+        """Store the verdict on each file and report the discarded ones, if the batch's policy judges files."""
         if batch.verdicts is not None:
-            self._record(self.warehouse.load_log, log_verdicts(batch.verdicts, self.warehouse))
+            load_log = self.warehouse.load_log
+            self._record(load_log, load_log.append_new(batch.verdicts))
+            self.report.note_discarded(batch.verdicts)
 
     def _record(self, table: Table, added: DataFrame) -> None:
         self.report.additions.append((table.name, added))
 
 
-def log_verdicts(verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add verdicts on files to the load log, which is a journal: every run that meets a file says so."""
-    return warehouse.load_log.append(verdicts.withColumn("logged_at", F.current_timestamp()))
-
-
 def load_records(
     warehouse: Warehouse,
     delivered: Callable[[Feed], DataFrame],
@@ -106,7 +103,7 @@ def load_records(
             loader.report.failures[feed.name] = error
 
     for_each(warehouse.spark, load, FEEDS)
-    loader.report.write_to_log()
+    loader.report.log_totals()
     return loader.report
 
 

@@ -2,6 +2,8 @@
 
 import logging
 from dataclasses import dataclass, field
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,20 @@ class LoadError(RuntimeError):
     """A feed could not be loaded."""
 
 
+class DiscardedFile(NamedTuple):
+    feed: str
+    site: str
+    file_date: date
+    reason: str
+
+
 @dataclass
 class LoadReport:
-    """What one load added to each table, and the error of each feed that failed."""
+    """What one load added to each table, the files it discarded, and the error of each feed that failed."""
 
     warehouse: Warehouse
     additions: list[tuple[str, DataFrame]] = field(default_factory=list)
+    discarded_files: list[DiscardedFile] = field(default_factory=list)
     failures: dict[str, Exception] = field(default_factory=dict)
 
     def added(self, table: Table) -> DataFrame:
@@ -41,10 +51,6 @@ class LoadReport:
             counts.update(names.groupBy("name").count().collect())
         return counts
 
-    def discarded_files(self) -> DataFrame:
-        """The files that this load rejected, each with its ``reason``."""
-        return self.added(self.warehouse.load_log).where(F.col("verdict") == REJECTED)
-
     def days_loaded(self) -> int:
         """The number of days on which this load added a fact."""
         days = union_all(self.added(facts).select("keydate") for facts in self.warehouse.facts.values())
@@ -69,9 +75,13 @@ class LoadReport:
             raise LoadError(f"Failed feeds: {', '.join(sorted(self.failures))}.") from first_error
         return self
 
-    def write_to_log(self) -> None:
-        """Name each discarded file with its reason, and sum up the days loaded and the rows added."""
+    def note_discarded(self, verdicts: DataFrame) -> None:
+        """Warn of each rejected file. There is at most one per feed, office and day."""
+        rejected = verdicts.where(F.col("verdict") == REJECTED).select(*DiscardedFile._fields)
+        for file in sorted(DiscardedFile(*row) for row in rejected.collect()):
+            log.warning("Discarded the %s file of %s for %s: %s", *file)
+            self.discarded_files.append(file)
+
+    def log_totals(self) -> None:
         if log.isEnabledFor(logging.INFO):
-            for file in self.discarded_files().orderBy("file_date", "feed", "site").toLocalIterator():
-                log.info("Discarded the %s file of %s for %s: %s", file.feed, file.site, file.file_date, file.reason)
             log.info("Loaded %d days. Rows added: %s", self.days_loaded(), self.rows_added())

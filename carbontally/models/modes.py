@@ -1,18 +1,13 @@
-"""Learning how people travel: the likely mode of a route, and kinds of traveller."""
+"""Learning the likely transport mode of a route."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import for_each
 from carbontally.domain import MODES, OFFICE_CITIES
-from carbontally.sources.scratch import stage
-
-SHARES = ["air_share", "rail_share", "local_share"]
 
 _ROUTE_FEATURES = ["distance_km", "same_city", "from_office", "to_office"]
 
@@ -49,18 +44,3 @@ def predict_modes(model: PipelineModel, routes: DataFrame) -> DataFrame:
         F.get(F.lit(list(MODES)), F.col("prediction").cast("int")).alias("predicted_mode"),
         F.array_max(vector_to_array("chances")).alias("probability"),
     )
-
-
-def fit_segments(travellers: DataFrame, segments: int = 4, restarts: int = 3) -> PipelineModel:
-    """Cluster travellers by their mode shares with k-means, keeping the best of several starts.
-
-    Many travellers have the same shares, so each distinct point is clustered once, with a weight.
-    """
-    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    points = assembler.transform(stage(travellers.groupBy(*SHARES).count().sortWithinPartitions(*SHARES)))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments, seed=seed).fit(points)
-
-    fits = for_each(travellers.sparkSession, fit, range(restarts))
-    return PipelineModel([assembler, min(fits, key=lambda model: model.summary.trainingCost)])

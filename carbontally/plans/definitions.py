@@ -31,5 +31,8 @@ class SqlDefinitions:
             needs[relation] = first_line[len(_USES) :].replace(",", " ").split() if first_line.startswith(_USES) else []
             pending += [other for other in needs[relation] if other not in needs]
         parts = (f"{relation} AS (\n{self._texts[relation]})" for relation in TopologicalSorter(needs).static_order())
-        statement = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+        return self.expand("WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}")
+
+    def expand(self, statement: str) -> str:
+        """Put each relation's statement in place of its ``$name``."""
         return re.sub(r"\$([a-z_]+)", lambda mention: f"({self.statement(mention[1])})", statement)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.concurrency import for_each
-from carbontally.domain import PLANE, REPORT_YEAR, TRAIN
+from carbontally.domain import REPORT_YEAR
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
 from carbontally.functions.labels import known_mode
-from carbontally.models import equipment, gaps, travel
+from carbontally.models import equipment, gaps, modes
 from carbontally.models.forecast import with_trend_forecast
 from carbontally.models.registry import save_model
 from carbontally.models.scoring import held_out_accuracy
+from carbontally.models.segments import fit_centres, mode_shares, nearest_segment, save_centres
 from carbontally.operators.geography import ROUTE, measure_routes
 from carbontally.operators.joins import broadcast_if_small, union_all
 from carbontally.operators.pricing import model_impacts
@@ -102,11 +103,11 @@ def transport_mode_imputation(
         no_prediction = ("string(NULL) AS predicted_mode", "double(NULL) AS probability")
         return routes.selectExpr(*ROUTE, "unlabelled_rows", *no_prediction)
 
-    model = travel.fit_mode_classifier(training)
-    held_out = travel.predict_modes(model, counts.where("transport IS NOT NULL AND held_out"))
+    model = modes.fit_mode_classifier(training)
+    held_out = modes.predict_modes(model, counts.where("transport IS NOT NULL AND held_out"))
     metrics = held_out_accuracy(training, held_out, "transport", "predicted_mode")
     save_model(Warehouse.at_or_scratch(spark, warehouse_dir), "transport_mode", model, metrics)
-    return travel.predict_modes(model, routes).drop("distance_km")
+    return modes.predict_modes(model, routes).drop("distance_km")
 
 
 def traveller_segments(
@@ -117,23 +118,11 @@ def traveller_segments(
     The segments' centres are stored as the table ``segment_centres``.
     """
     star = open_star(spark, source)
-    habits = star.trips().groupBy("id_personnel").agg(
-        F.expr("count(*) AS trips"),
-        F.expr(f"count_if(transport = '{PLANE}') / count(*) AS air_share"),
-        F.expr(f"count_if(transport = '{TRAIN}') / count(*) AS rail_share"),
-        F.expr(f"count_if(transport NOT IN ('{PLANE}', '{TRAIN}')) / count(*) AS local_share"),
-    )
-    travellers = stage(star.with_staff(habits.where(F.col("trips") >= min_trips)).select(*habits.columns))
-    if travellers.isEmpty():
-        return travellers.selectExpr("*", "int(NULL) AS segment")
-
-    model = travel.fit_segments(travellers, segments)
-    clusters, warehouse = model.stages[-1], Warehouse.at_or_scratch(spark, warehouse_dir)
-    save_model(warehouse, "traveller_segment", model, {"squared_distances": clusters.summary.trainingCost})
-    centres = warehouse.table("segment_centres", "segment int, air_share double, rail_share double, local_share double")
-    points = [(number, *centre.tolist()) for number, centre in enumerate(clusters.clusterCenters())]
-    centres.replace(spark.createDataFrame(points, centres.schema).coalesce(1))
-    return model.transform(travellers).drop("features")
+    habits = mode_shares(star.trips()).where(F.col("trips") >= min_trips)
+    travellers = stage(star.with_staff(habits).select(*habits.columns))
+    centres = fit_centres(travellers, segments)
+    save_centres(Warehouse.at_or_scratch(spark, warehouse_dir), centres)
+    return travellers.withColumn("segment", nearest_segment(centres))
 
 
 def site_emission_forecast(

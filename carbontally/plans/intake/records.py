@@ -1,14 +1,12 @@
 """Times, extracts and prices of the raw records."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS, FILE_KEY, PURCHASES, TRIPS, Feed
 from carbontally.functions.calendar import date_key
 from carbontally.functions.clock import paris_time, to_reading
-from carbontally.jobs.load import log_verdicts
+from carbontally.jobs.load import Loader
 from carbontally.operators.batch import strict_batch
 from carbontally.operators.extract import with_paris_time
 from carbontally.operators.joins import union_all
@@ -16,8 +14,6 @@ from carbontally.operators.pricing import price_purchases, price_trips
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def paris_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's local time in Paris time, or the reason why it has none."""
@@ -32,9 +28,7 @@ def paris_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _extract(spark: SparkSession, tables_dir: str, feed: Feed, warehouse_dir: str | None) -> DataFrame:
     batch = strict_batch(RawTables(spark, tables_dir).records(feed), feed)
-    warehouse = Warehouse.at_or_scratch(spark, warehouse_dir)
-    log_verdicts(batch.verdicts, warehouse)
-    log.info("Discarded %s files and their reasons are in %s.", feed.name, warehouse.load_log.path)
+    Loader(Warehouse.at_or_scratch(spark, warehouse_dir)).log_files(batch)
     in_paris = paris_time(to_reading(F.col(feed.time).try_cast("timestamp_ntz")), F.col("site"))
     return batch.records.select(feed.id, "id_personnel", *feed.details, *FILE_KEY, in_paris.alias("paris_time"))
 

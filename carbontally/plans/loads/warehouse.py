@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbontally.concurrency import together
 from carbontally.feeds import PURCHASES, TRIPS
 from carbontally.jobs.exchange import control_totals, export_warehouse
 from carbontally.jobs.inventory import daily_totals
 from carbontally.jobs.load import load_records, replace_staff
+from carbontally.jobs.lookups import import_lookups
 from carbontally.jobs.restate import restate_trip_types
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import scratch_folder
@@ -34,10 +36,14 @@ QUARTERLY_SITE_ACTIVITY = """
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> Warehouse:
-    """Store all six tables: the staff, a strict load of both feeds, and trip types in French."""
+    """Store the lookups and all six tables: the staff, a strict load of both feeds, and trip types in French."""
     tables, warehouse = RawTables(spark, tables_dir), Warehouse.at_or_scratch(spark, warehouse_dir)
-    replace_staff(tables.staff(), warehouse)
-    load_records(warehouse, tables.records, tables.lookups).checked()
+    together(
+        spark,
+        lambda: load_records(warehouse, tables.records, tables.lookups).checked(),
+        lambda: replace_staff(tables.staff(), warehouse),
+        lambda: import_lookups(tables.lookups, warehouse),
+    )
     restate_trip_types(warehouse)
     return warehouse
 

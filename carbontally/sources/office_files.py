@@ -106,13 +106,16 @@ def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date
 
 def read_staff(spark: SparkSession, tree: OfficeTree) -> DataFrame:
     """The registers of all sites, offices or not, with the ``site`` that each file's path names."""
-    paths = glob(spark, tree.root, f"{tree.prefix}*/PERSONNEL_*.txt")
-    if not paths:
+    pattern = f"{tree.prefix}*/PERSONNEL_*.txt"
+    if not glob(spark, tree.root, pattern):
         return no_rows(spark, STAFF_SCHEMA)
 
+    def scan(reader: DataFrameReader) -> DataFrame:
+        return reader.load(f"{tree.root}/{pattern}")
+
     def describe(files: DataFrame) -> DataFrame:
         register = rf"/\Q{tree.prefix}\E([^/]+)/PERSONNEL_\1\.txt\z"
         return files.withColumn("site", F.regexp_extract(_unescaped(F.col("uri")), register, 1)).where("site != ''")
 
-    rows = read_by_header(spark, lambda reader: reader.load(paths), describe, _STAFF_FIELDS, None, tree.multi_line)
+    rows = read_by_header(spark, scan, describe, _STAFF_FIELDS, None, tree.multi_line)
     return rows.withColumn("dt_naiss", F.col("dt_naiss").try_cast("date")).select(*_STAFF_FIELDS, "site")

@@ -1,12 +1,18 @@
 """Comparing Spark's results with DuckDB's, or with each other, as multisets of rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from carbontally.plans.definitions import SqlDefinitions
+from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -19,6 +25,12 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_rows(tables_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, in which ``$name`` stands for one of the library's SQL definitions."""
+    with connect(tables_dir) as connection:
+        return connection.sql(SqlDefinitions().expand(statement)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 5) for value in row if isinstance(value, float)]
@@ -41,6 +53,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_same_star(actual: Warehouse, expected: Warehouse) -> None:
+    for name in STAR_SCHEMAS:
+        assert_same_rows(actual.view(name), expected.view(name))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str) -> None:
     """The same columns, types and rows as a DuckDB statement over a folder's tables."""
     with connect(tables_dir) as connection:
@@ -48,3 +65,19 @@ def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str) -> No
         kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, kinds)), f"{result.dtypes} != {expected.columns}, {kinds}"
         assert_same_rows(result, expected.fetchall())
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """Start ``check`` for every selected test that uses the requesting fixture, a few at a time.
+
+    Small Spark jobs mostly wait, so this is several times faster than running them in turn. The result
+    is a function of a test's parameters that raises whatever its check raised.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    outcomes = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    try:
+        yield lambda **case: outcomes[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
