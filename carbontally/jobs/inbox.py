@@ -19,8 +19,8 @@ from carbontally.sources.warehouse import Warehouse
 
 def bad_lines(delivery: Delivery) -> DataFrame:
     """Every unusable line of a delivery, unchanged, with its file and the reason."""
-    judged = (with_paris_time(delivery.records(feed), feed) for feed in FEEDS)
-    lines = union_all(rows.selectExpr("file_path", "line_text", "status AS reason") for rows in judged)
+    judged = (with_paris_time(delivery.records(feed), F.col(feed.time)) for feed in FEEDS)
+    lines = union_all(rows.selectExpr("file_path", "line_text", "nvl(defect, status) AS reason") for rows in judged)
     return lines.where(F.col("reason") != OK)
 
 

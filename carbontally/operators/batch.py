@@ -22,6 +22,8 @@ class Batch:
     ``records`` are those it keeps, with their ``date_paris`` and, in a priced batch, their ``ges``.
     ``days`` is a quick way to their dates. The strict policy explains its choice by ``verdicts`` on
     files, and the lossless one by a reason on each ``unusable`` record.
+
+    No record is copied, so ``delivered`` should be a table that is cheap to scan again.
     """
 
     feed: Feed
@@ -46,10 +48,7 @@ class Batch:
 
 
 def strict_batch(delivered: DataFrame, feed: Feed, lookups: Lookups | None = None) -> Batch:
-    """Apply the strict policy, and price the records if there are ``lookups``.
-
-    The records are not copied, so ``delivered`` should be a table that is cheap to scan again.
-    """
+    """Apply the strict policy, and price the records if there are ``lookups``."""
     verdicts, priced = together(
         delivered.sparkSession,
         lambda: stage(file_verdicts(delivered, feed)),
@@ -60,8 +59,8 @@ def strict_batch(delivered: DataFrame, feed: Feed, lookups: Lookups | None = Non
 
 
 def lossless_batch(delivered: DataFrame, feed: Feed, lookups: Lookups | None = None) -> Batch:
-    """Apply the lossless policy, and price the records if there are ``lookups``. Times are converted once."""
-    judged = stage(judge_records(price(delivered, feed, lookups) if lookups else delivered, feed))
+    """Apply the lossless policy, and price the records if there are ``lookups``."""
+    judged = judge_records(price(delivered, feed, lookups) if lookups else delivered, feed)
     usable = judged.where("reason IS NULL").drop("reason")
     days = usable.select("file_date", "date_paris")
-    return Batch(feed, judged, usable, days, unusable=judged.where("reason IS NOT NULL"))
+    return Batch(feed, delivered, usable, days, unusable=judged.where("reason IS NOT NULL"))

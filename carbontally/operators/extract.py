@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FILE_KEY, Feed
 from carbontally.functions.clock import clock_status, paris_time, slot_end, slot_start, time_slot, to_reading, wall_time
-from carbontally.operators.joins import broadcast_if_small
+from carbontally.operators.joins import broadcast_if_small, once_per_key
 from carbontally.outcomes import ACCEPTED, LINE_FAULTS, NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE
 
 
@@ -27,23 +27,37 @@ def _clock_columns() -> tuple[Column, Column]:
     return clock_status(reading, site), paris_time(reading, site)
 
 
-def with_paris_time(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``status`` and, where that is 'ok', ``paris_time``.
-
-    The status is the record's ``defect`` if its source reports one, and otherwise that of its time.
-    """
+def with_paris_time(rows: DataFrame, local_text: Column) -> DataFrame:
+    """Add the ``status`` of a wall time at each row's ``site`` and, where that is 'ok', its ``paris_time``."""
     status, in_paris = _clock_columns()
-    if "defect" in records.columns:
-        status = F.coalesce("defect", status)
     result = f"struct(_status AS status, if(_status = '{OK}', _in_paris, NULL) AS paris_time)"
     return (
-        records.withColumn("_reading", to_reading(wall_time(F.col(feed.time))))
+        rows.withColumn("_reading", to_reading(wall_time(local_text)))
         .withColumns({"_status": status, "_in_paris": in_paris})
         # Filters cannot pass a generator. Pushed further down, each would parse the text again.
-        .selectExpr(*records.columns, f"inline(array({result}))")
+        .selectExpr(*rows.columns, f"inline(array({result}))")
+    )
+
+
+def _judge_slots(slots: DataFrame) -> DataFrame:
+    """Add ``status`` and ``date_paris`` to rows with a ``site``, a time ``slot`` and a ``defect``."""
+    return with_paris_time(slots, slot_start(F.col("slot"))).selectExpr(
+        *slots.columns, "coalesce(defect, status) AS status", "to_date(paris_time) AS date_paris"
     )
 
 
+def _with_slot(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the ``slot`` of each record's time. Only records read from text files can have a ``defect``."""
+    defect = F.col("defect") if "defect" in records.columns else F.lit(None).cast("string")
+    return records.withColumns({"slot": time_slot(F.col(feed.time)), "defect": defect})
+
+
+def with_status(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add each record's ``status``, which is 'ok' or what is wrong with its line, and its ``date_paris``."""
+    judged = once_per_key(_with_slot(records, feed), ["site", "slot", "defect"], _judge_slots)
+    return judged.select(*records.columns, "status", "date_paris")
+
+
 def file_verdicts(records: DataFrame, feed: Feed) -> DataFrame:
     """Judge each office file by the strict policy.
 
@@ -53,13 +67,12 @@ def file_verdicts(records: DataFrame, feed: Feed) -> DataFrame:
 
     Lines are counted per hour first, so time zones are applied to a few rows per file, however long it is.
     """
-    defect = ["defect"] if "defect" in records.columns else []
-    slots = records.where(from_office()).groupBy(*FILE_KEY, *defect, time_slot(F.col(feed.time)).alias("slot")).count()
+    slots = _with_slot(records.where(from_office()), feed).groupBy(*FILE_KEY, "slot", "defect").count()
     faults = F.lit(list(LINE_FAULTS))
     verdict = F.when(F.expr("bad_lines > 0"), REJECTED).when(F.expr("lines_on_day > 0"), ACCEPTED).otherwise(OTHER_DAY)
     return (
-        with_paris_time(slots.withColumn(feed.time, slot_start(F.col("slot"))), feed)
-        .selectExpr("*", "to_date(paris_time) = file_date AS on_day")
+        _judge_slots(slots)
+        .selectExpr("*", "date_paris = file_date AS on_day")
         .groupBy(*FILE_KEY)
         .agg(
             F.get(faults, F.min(F.nullifzero(F.array_position(faults, F.col("status")))) - 1).alias("reason"),
@@ -94,9 +107,7 @@ def judge_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Apply the lossless policy: add each record's own ``date_paris``, and a ``reason`` if it is unusable."""
     status = F.col("status")
     reason = F.when(~from_office(), UNKNOWN_SITE).when(status != OK, status).when(F.col(feed.id).isNull(), NO_ID)
-    return with_paris_time(records, feed).select(
-        *records.columns, F.to_date("paris_time").alias("date_paris"), reason.alias("reason")
-    )
+    return with_status(records, feed).select(*records.columns, "date_paris", reason.alias("reason"))
 
 
 def usable_records(records: DataFrame, feed: Feed) -> DataFrame:

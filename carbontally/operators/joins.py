@@ -1,21 +1,30 @@
 """Joins and set operations that choose their strategy from the size of their inputs."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.sources.scratch import stage
+
 # Measured on compressed files, so a table at the limit may take a few hundred megabytes in memory.
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the broadcast limit. An unknown size is not.
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size of all files that the rows come from, or the optimizer's estimate of the rows if that is larger.
 
-    The estimate starts from the size of the files read, so it is exact for stored and staged tables.
+    No credit is given for filters or dropped columns, and an unknown size counts as huge. No job is run.
     """
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    estimate, *sources = (int(node.stats().sizeInBytes()) for node in (plan, *map(leaves.apply, range(leaves.size()))))
+    return max(estimate, sum(sources))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return size_in_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -33,6 +42,19 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def once_per_key(rows: DataFrame, keys: Sequence[str], add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``add_columns(rows)``, for costly columns that depend only on much-repeated ``keys``.
+
+    They are worked out for each distinct key and broadcast. With too many keys for that, and on a stream,
+    they are worked out on every row instead, since joining them back would shuffle on a very skewed key.
+    """
+    if not rows.isStreaming:
+        per_key = stage(add_columns(rows.select(*keys).distinct()))
+        if is_small(per_key):
+            return join_nulls_equal(rows, F.broadcast(per_key), keys, "left")
+    return add_columns(rows)
+
+
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in a batch. For a small batch they are scanned but never shuffled."""
     return join_nulls_equal(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")

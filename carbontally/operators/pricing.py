@@ -10,12 +10,8 @@ from carbontally.feeds import TRIPS, Feed
 from carbontally.functions.emissions import is_local_trip, legs, measured_destination, one_way_tonnes
 from carbontally.functions.text import is_named_model
 from carbontally.operators.geography import ROUTE, with_route_distance
-from carbontally.operators.joins import broadcast_if_small, is_small
+from carbontally.operators.joins import broadcast_if_small, once_per_key
 from carbontally.sources.lookups import Lookups
-from carbontally.sources.scratch import stage
-
-# All that a trip's distance depends on.
-_JOURNEY = [*ROUTE, "transport"]
 
 
 @cache
@@ -31,29 +27,17 @@ def _trip_columns() -> tuple[Column, Column, Column]:
 
 
 def measure_journeys(journeys: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add ``distance_km``, the one-way distance that a route is charged for by its mode, row by row."""
+    """Add ``distance_km``, the one-way distance that a route is charged for by its mode."""
     destination, charged_km, _ = _trip_columns()
     measured = with_route_distance(journeys, lookups, F.col("ville_depart"), destination)
     return measured.withColumn("distance_km", charged_km).drop("source")
 
 
-def with_trip_distance(trips: DataFrame, lookups: Lookups) -> DataFrame:
-    """:func:`measure_journeys` for trips, many of which repeat a journey.
-
-    Each distinct journey is measured once and broadcast. If there are too many for that, every trip is
-    measured where it lies, since joining the journeys back would shuffle all trips on a very skewed key.
-    """
-    if not trips.isStreaming:
-        journeys = stage(measure_journeys(trips.select(*_JOURNEY).distinct(), lookups).dropna())
-        if is_small(journeys):
-            return trips.join(F.broadcast(journeys), _JOURNEY, "left").select(*trips.columns, "distance_km")
-    return measure_journeys(trips, lookups)
-
-
 def price_trips(trips: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``distance_km`` and ``ges``. Unknown modes and ground trips of unknown length get no price."""
     _, _, tonnes = _trip_columns()
-    return with_trip_distance(trips, lookups).withColumn("ges", tonnes)
+    measured = once_per_key(trips, [*ROUTE, "transport"], lambda journeys: measure_journeys(journeys, lookups))
+    return measured.withColumn("ges", tonnes)
 
 
 def _first_impacts(catalogue: DataFrame, key: str) -> DataFrame:
@@ -106,4 +90,4 @@ def price(records: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
     """Add ``ges`` to the records of either feed."""
     if feed is TRIPS:
         return price_trips(records, lookups).drop("distance_km")
-    return price_purchases(records, lookups.catalogue).drop("basis")
+    return once_per_key(records, feed.details, lambda items: price_purchases(items, lookups.catalogue).drop("basis"))

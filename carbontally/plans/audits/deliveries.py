@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbontally.concurrency import for_each
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FEEDS, FILE_KEY, TRIPS, Feed
 from carbontally.functions.calendar import period_label
 from carbontally.functions.labels import job_title, known_mode, translate, trip_type
-from carbontally.operators.extract import file_verdicts, from_office, with_paris_time
+from carbontally.operators.extract import file_verdicts, from_office, with_status
 from carbontally.operators.joins import union_all
 from carbontally.operators.pricing import price
 from carbontally.outcomes import NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE, UNPRICED
@@ -30,19 +31,19 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         outcome = (
             F.when(~from_office(), UNKNOWN_SITE)
             .when(F.col("status") != OK, "bad_time")
-            .when(F.to_date("paris_time") != F.col("file_date"), OTHER_DAY)
+            .when(F.col("date_paris") != F.col("file_date"), OTHER_DAY)
             .when(F.col(feed.id).isNull(), NO_ID)
             .when(F.col("ges").isNull(), UNPRICED)
             .otherwise("kept")
         )
-        rows = with_paris_time(price(tables.records(feed), feed, tables.lookups), feed)
+        rows = with_status(price(tables.records(feed), feed, tables.lookups), feed)
         return rows.select(F.lit(feed.name).alias("feed"), *FILE_KEY, outcome.alias("outcome"), "ges")
 
     # A bad time spoils its whole file. That is settled on each file's few subtotals, not on its rows.
     spoiled = F.bool_or(F.col("outcome") == "bad_time").over(Window.partitionBy("feed", *FILE_KEY))
     outcome = F.when(spoiled & (F.col("outcome") != "bad_time"), "file_discarded").otherwise(F.col("outcome"))
     return (
-        union_all(map(own_outcomes, FEEDS))
+        union_all(for_each(spark, own_outcomes, FEEDS))
         .groupBy("feed", *FILE_KEY, "outcome")
         .agg(F.count("*").alias("row_count"), F.sum("ges").alias("ges"))
         .withColumn("outcome", outcome)

@@ -21,7 +21,7 @@ def paris_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def converted(feed: Feed) -> DataFrame:
         origin = (f"'{feed.name}' AS feed", f"{feed.id} AS record_id", "site", f"{feed.time} AS local_text")
-        return with_paris_time(tables.records(feed), feed).selectExpr(*origin, "status", "paris_time")
+        return with_paris_time(tables.records(feed), F.col(feed.time)).selectExpr(*origin, "status", "paris_time")
 
     return union_all(map(converted, FEEDS)).withColumn("keydate", date_key(F.col("paris_time")))
 

@@ -3,15 +3,13 @@
 import csv
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import starmap
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.feeds import header_name
-from carbontally.operators.joins import broadcast_if_small, no_rows, union_all
+from carbontally.operators.joins import broadcast_if_small, no_rows, size_in_bytes, union_all
 from carbontally.outcomes import NO_TIME_COLUMN, TOO_MANY_FIELDS
 
 SEPARATOR = ";"
@@ -22,7 +20,7 @@ QUOTED_TEXT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\ufdd0
 
 _QUOTED_FIELD = f'(?<![^{SEPARATOR}])(?:"[^"]*")+'
 _MISFIT = "_misfit"
-_BYTES_PER_TASK = 64 * 1024 * 1024
+_TINY_BYTES = 64 * 1024 * 1024
 
 # The column that each field of a file holds.
 Layout = tuple[str, ...]
@@ -45,25 +43,15 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return text.select(file_uri().alias("uri"), position.alias("position"), F.col("value").alias("line_text"))
 
 
-class _File(NamedTuple):
-    uri: str
-    size: int
-
-
-def _files_by_layout(text: DataFrame, columns: Sequence[str]) -> dict[Layout, list[_File]]:
+def _files_by_layout(text: DataFrame, columns: Sequence[str]) -> dict[Layout, list[str]]:
     """Group the files by their header. Only first splits are read, and one short row per file comes back."""
     known = {header_name(column): column for column in columns}
-    headers = (
-        text.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .select(file_uri().alias("uri"), "_metadata.file_size", F.monotonically_increasing_id().alias("row"), "value")
-        .groupBy("uri", "file_size")
-        .agg(F.min_by("value", "row"))
-    )
+    first_splits = numbered_lines(text.where("_metadata.file_block_start = 0 AND trim(value) != ''"))
     layouts = defaultdict(list)
-    for uri, size, header in headers.collect():
+    for uri, header in first_splits.groupBy("uri").agg(F.min_by("line_text", "position.row")).collect():
         unmatched = dict(known)
         names = next(csv.reader([header], delimiter=SEPARATOR))
-        layouts[tuple(unmatched.pop(name, f"_c{place}") for place, name in enumerate(names))].append(_File(uri, size))
+        layouts[tuple(unmatched.pop(name, f"_c{place}") for place, name in enumerate(names))].append(uri)
     return layouts
 
 
@@ -94,17 +82,16 @@ def read_by_header(
     layouts = _files_by_layout(scan(spark.read.format("text")), columns)
     options = {**QUOTED_TEXT, "sep": SEPARATOR, "multiLine": multi_line, "columnNameOfCorruptRecord": _MISFIT}
 
-    def read(layout: Layout, files: list[_File]) -> DataFrame:
+    def read(layout: Layout) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in (*layout, _MISFIT))
-        rows = scan(spark.read.format("csv").schema(schema).options(**options))
+        parsed = scan(spark.read.format("csv").schema(schema).options(**options))
         if len(layouts) > 1:
-            rows = rows.where(file_uri().isin([file.uri for file in files]))
+            parsed = parsed.where(file_uri().isin(layouts[layout]))
         fields = [name if name in layout else F.lit(None).cast("string").alias(name) for name in columns]
-        rows = rows.select(*fields, _defect(layout, time_column).alias("defect"), file_uri().alias("uri"))
-        # Spark gives a task only a few dozen files, however small, and each task would leave a file of its own.
-        tasks = max(sum(file.size for file in files) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-        return rows.coalesce(tasks)
+        rows = parsed.select(*fields, _defect(layout, time_column).alias("defect"), file_uri().alias("uri"))
+        # Spark gives a task only a few dozen files, however tiny, and each task would leave a file of its own.
+        return rows.coalesce(spark.sparkContext.defaultParallelism) if size_in_bytes(parsed) < _TINY_BYTES else rows
 
     nothing = no_rows(spark, ", ".join(f"{name} string" for name in (*columns, "defect", "uri")))
-    wanted = describe(file_list(spark, [file.uri for files in layouts.values() for file in files]))
-    return union_all([nothing, *starmap(read, layouts.items())]).join(broadcast_if_small(wanted), "uri").drop("uri")
+    wanted = describe(file_list(spark, [uri for uris in layouts.values() for uri in uris]))
+    return union_all([nothing, *map(read, layouts)]).join(broadcast_if_small(wanted), "uri").drop("uri")

@@ -14,9 +14,7 @@ from carbontally.jobs.inbox import merge_delivery
 from carbontally.jobs.load import Loader
 from carbontally.operators.batch import lossless_batch
 from carbontally.operators.dimensions import dimension_rows
-from carbontally.operators.extract import usable_records
 from carbontally.operators.joins import matching
-from carbontally.operators.pricing import price
 from carbontally.operators.ranking import first_per_key
 from carbontally.sources.delimited import numbered_lines
 from carbontally.sources.inbox import Delivery
@@ -86,9 +84,9 @@ def stream_dimension(
     lookups = lookups or warehouse.lookups()
     dimension = earliest_versions(warehouse, feed)
 
-    def store(batch: DataFrame, _: str) -> None:
+    def store(arrived: DataFrame, _: str) -> None:
         dimension.drop_own_superseded()
-        offered = stage(dimension_rows(price(batch, feed, lookups), feed))
+        offered = stage(dimension_rows(lossless_batch(arrived, feed, lookups).records, feed))
         stored = stage(matching(dimension.read(), offered, [feed.id]))
         rivals = stored.withColumn("is_new", F.lit(False)).unionByName(offered.withColumn("is_new", F.lit(True)))
         winners = first_per_key(rivals, [feed.id], ["file_date", *feed.details, "is_new"]).where("is_new")
@@ -96,4 +94,4 @@ def stream_dimension(
         placed = winners.join(stored.selectExpr(feed.id, "keymonth AS home"), feed.id, "left")
         dimension.upsert(stage(placed.withColumn("keymonth", F.coalesce("home", "keymonth"))), [feed.id])
 
-    return start_batches(usable_records(records, feed), store, progress_dir, every)
+    return start_batches(records, store, progress_dir, every)

@@ -4,9 +4,9 @@ from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICES
-from carbontally.feeds import TRIPS
 from carbontally.functions.clock import WHOLE_HOURS_SINCE
 from carbontally.operators.extract import with_paris_time
 from tests.builders import frame
@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows
 
 
 def convert(spark, times):
-    return with_paris_time(frame(spark, "site string, date_mission string", times), TRIPS)
+    return with_paris_time(frame(spark, "site string, time string", times), F.col("time"))
 
 
 def by_python(wall, zone):
