@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from carbontally.functions.text import is_blank, is_named_model, lower_case
 from carbontally.operators.ranking import first_per_key
+from carbontally.sources.scratch import stage
 
 # The exponential of anything within this bound is a positive, finite double.
 _LOG_BOUND = 700.0
 
+# A name's first word is the product range, which says far more about the type than sizes and numbers do.
+_RANGE_WEIGHT = 5
+
 
 def count_by_name_and_type(purchases: DataFrame) -> DataFrame:
     """The ``rows`` per named ``modele`` and ``type_materiel``, which is null where it was left blank."""
@@ -34,24 +38,25 @@ def _name_words() -> Column:
     return F.split(lower_case(F.trim("modele")), r"[\p{IsWhite_Space}(),]+")
 
 
+def _type_clues() -> Column:
+    return F.concat(F.array_repeat(_name_words()[0], _RANGE_WEIGHT - 1), _name_words())
+
+
 def fit_type_classifier(counts: DataFrame) -> PipelineModel:
     """Fit naive Bayes to each model's usual type, which also keeps stray labels from becoming classes."""
-    examples = usual_types(counts).withColumns({"words": _name_words(), "weight": F.log1p("rows")}).cache()
-    try:
-        labels = StringIndexer(inputCol="type_materiel", outputCol="label").fit(examples)
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
-            NaiveBayes(weightCol="weight", smoothing=0.5),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
-        ]
-        return Pipeline(stages=stages).fit(labels.transform(examples))
-    finally:
-        examples.unpersist()
+    examples = stage(usual_types(counts).withColumns({"words": _type_clues(), "weight": F.log1p("rows")}))
+    labels = StringIndexer(inputCol="type_materiel", outputCol="label").fit(examples)
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features"),
+        NaiveBayes(weightCol="weight", smoothing=0.5),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels.transform(examples))
 
 
 def predict_types(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to rows with a ``modele``."""
-    return model.transform(rows.withColumn("words", _name_words())).select(*rows.columns, "predicted_type")
+    return model.transform(rows.withColumn("words", _type_clues())).select(*rows.columns, "predicted_type")
 
 
 def _with_impact_clues(models: DataFrame) -> DataFrame:
