@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICES, REPORTING_ZONE
-from carbontally.functions.labels import translate
+from carbontally.functions.labels import by_label, recode
 from carbontally.outcomes import AMBIGUOUS, MALFORMED, OK, SKIPPED
 
 # From this year on, all offices are whole hours apart and change their clocks on the hour.
@@ -53,36 +53,40 @@ def to_reading(local_time: Column) -> Column:
     return (local_time - F.expr(_EPOCH)).cast("bigint")
 
 
-def _instant(reading: Column, zone: str) -> Column:
-    """A reading that a clock change skips or repeats is taken with the offset in force before it."""
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(reading), zone))
+def _reading_in(zone: Column | str, instant: Column) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(instant), zone))
 
 
-def _reading(instant: Column, zone: str) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(instant), zone))
+def to_instant(reading: Column, site: Column) -> Column:
+    """When the site's clocks show a reading. A site that is no office keeps UTC.
+
+    A reading that a clock change skips or repeats is taken with the offset in force before the change.
+    """
+    as_if_utc = F.timestamp_seconds(reading)
+    by_office = {office.site: F.to_utc_timestamp(as_if_utc, office.zone) for office in OFFICES}
+    return F.unix_seconds(by_label(site, by_office).otherwise(as_if_utc))
+
 
+def to_instant_by_next_offset(reading: Column, site: Column) -> Column:
+    """:func:`to_instant`, but with the offset in force after a clock change that is about to happen."""
+    return to_instant(reading + _PAST_CLOCK_CHANGE_SECONDS, site) - _PAST_CLOCK_CHANGE_SECONDS
 
-def paris_time(reading: Column, site: Column) -> Column:
-    """The wall time in Paris when the site's clocks show a reading. A site that is no office keeps UTC."""
-    instant = translate(site, {office.site: _instant(reading, office.zone) for office in OFFICES}, reading)
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * _reading(instant, REPORTING_ZONE)
 
+def clock_status(reading: Column, instant: Column, by_next_offset: Column, site: Column) -> Column:
+    """Whether the site's clocks show a reading once ('ok'), never ('skipped') or twice ('ambiguous').
 
-def _status_in_zone(reading: Column, zone: str) -> Column:
-    by_earlier_offset = _instant(reading, zone)
-    by_later_offset = _instant(reading + _PAST_CLOCK_CHANGE_SECONDS, zone) - _PAST_CLOCK_CHANGE_SECONDS
+    That follows from the two instants at which they might. A null reading is 'malformed'.
+    """
+    zone = recode(site, {office.site: office.zone for office in OFFICES})
     return (
-        F.when(by_earlier_offset == by_later_offset, OK)
-        .when(_reading(by_earlier_offset, zone) != reading, SKIPPED)
-        .when(_reading(by_later_offset, zone) == reading, AMBIGUOUS)
+        F.when(reading.isNull(), MALFORMED)
+        .when(instant == by_next_offset, OK)
+        .when(_reading_in(zone, instant) != reading, SKIPPED)
+        .when(_reading_in(zone, by_next_offset) == reading, AMBIGUOUS)
         .otherwise(OK)
     )
 
 
-def clock_status(reading: Column, site: Column) -> Column:
-    """Whether the site's clocks show a reading once ('ok'), never ('skipped') or twice ('ambiguous').
-
-    A null reading is 'malformed'.
-    """
-    by_office = {office.site: _status_in_zone(reading, office.zone) for office in OFFICES}
-    return F.when(reading.isNull(), MALFORMED).otherwise(translate(site, by_office, F.lit(OK)))
+def paris_time(instant: Column) -> Column:
+    """The wall time in Paris at an instant."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * _reading_in(REPORTING_ZONE, instant)

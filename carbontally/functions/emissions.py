@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carbontally.domain import AIRPORT_GATEWAYS, GROUND_MODES, KG_PER_TONNE, PLANE, ROUND_TRIP, TARIFFS, Band, Tariff
-from carbontally.functions.labels import first_case, translate
+from carbontally.functions.labels import by_label, first_case, recode
 
 
 def is_local_trip(mode: Column, origin: Column, destination: Column) -> Column:
@@ -16,9 +16,8 @@ def is_local_trip(mode: Column, origin: Column, destination: Column) -> Column:
 
 def measured_destination(mode: Column, origin: Column, destination: Column) -> Column:
     """The city that pricing measures to; null for local trips and modes without a model."""
-    return F.when(mode == PLANE, translate(destination, AIRPORT_GATEWAYS, destination)).when(
-        mode.isin(*GROUND_MODES) & (origin != destination), destination
-    )
+    airport = F.coalesce(recode(destination, AIRPORT_GATEWAYS), destination)
+    return F.when(mode == PLANE, airport).when(mode.isin(*GROUND_MODES) & (origin != destination), destination)
 
 
 def legs(round_trip: Column) -> Column:
@@ -37,7 +36,7 @@ def _of_band(tariff: Tariff, distance_km: Column, attribute: Callable[[Band], ob
 def rate_band(mode: Column, distance_km: Column) -> Column:
     """The name of the rate band that a trip falls in, or 'unknown' without a distance."""
     names = {name: _of_band(tariff, distance_km, lambda band: band.name) for name, tariff in TARIFFS.items()}
-    return F.when(distance_km.isNull(), "unknown").otherwise(translate(mode, names))
+    return F.when(distance_km.isNull(), "unknown").otherwise(by_label(mode, names))
 
 
 def one_way_tonnes(mode: Column, distance_km: Column) -> Column:
@@ -49,4 +48,4 @@ def one_way_tonnes(mode: Column, distance_km: Column) -> Column:
         for name, tariff in TARIFFS.items()
     }
     kilograms[PLANE] = F.coalesce(kilograms[PLANE], F.lit(0.0))
-    return translate(mode, kilograms) / KG_PER_TONNE
+    return by_label(mode, kilograms) / KG_PER_TONNE

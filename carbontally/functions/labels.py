@@ -17,14 +17,18 @@ def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
     return result
 
 
-def translate(label: Column, values: Mapping[str, object], otherwise: Column | None = None) -> Column:
-    """Look a label up in a short table of constants or columns."""
-    result = first_case((label == key, value) for key, value in values.items())
-    return result if otherwise is None else result.otherwise(otherwise)
+def by_label(label: Column, expressions: Mapping[str, Column]) -> Column:
+    """The expression listed under a label. ``otherwise`` may be called on the result."""
+    return first_case((label == key, expression) for key, expression in expressions.items())
+
+
+def recode(label: Column, replacements: Mapping[str, str]) -> Column:
+    """The text listed under a label, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values()))), label)
 
 
 def _in_french(label: Column, vocabulary: Mapping[str, tuple[str, ...]]) -> Column:
-    return first_case((label.isin(french, *others), french) for french, others in vocabulary.items())
+    return recode(label, {spelling: french for french, others in vocabulary.items() for spelling in (french, *others)})
 
 
 def job_title(label: Column) -> Column:
@@ -34,7 +38,7 @@ def job_title(label: Column) -> Column:
 
 def trip_type(label: Column) -> Column:
     """The French trip type; unknown and missing types become 'Autre'. Idempotent."""
-    return _in_french(label, TRIP_TYPES).otherwise(OTHER_TRIP_TYPE)
+    return F.coalesce(_in_french(label, TRIP_TYPES), F.lit(OTHER_TRIP_TYPE))
 
 
 def known_mode(label: Column) -> Column:

@@ -4,14 +4,12 @@ There are two policies. The *strict* one discards a whole file for one bad line
 rows that fall on their file's day in Paris. The *lossless* one judges every row by itself.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FILE_KEY, Feed
-from carbontally.functions.clock import clock_status, paris_time, slot_end, slot_start, time_slot, to_reading, wall_time
+from carbontally.functions import clock
 from carbontally.operators.joins import broadcast_if_small, once_per_key
 from carbontally.outcomes import ACCEPTED, LINE_FAULTS, NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE
 
@@ -20,28 +18,23 @@ def from_office() -> Column:
     return F.col("site").isin(*OFFICE_SITES)
 
 
-@cache
-def _clock_columns() -> tuple[Column, Column]:
-    """Status and Paris time of ``_reading`` at ``site``. They take many calls to build, so that is done once."""
-    reading, site = F.col("_reading"), F.col("site")
-    return clock_status(reading, site), paris_time(reading, site)
-
-
 def with_paris_time(rows: DataFrame, local_text: Column) -> DataFrame:
     """Add the ``status`` of a wall time at each row's ``site`` and, where that is 'ok', its ``paris_time``."""
-    status, in_paris = _clock_columns()
-    result = f"struct(_status AS status, if(_status = '{OK}', _in_paris, NULL) AS paris_time)"
+    site, reading, instant, other, status = map(F.col, ("site", "_reading", "_instant", "_other", "_status"))
+    result = F.struct(status.alias("status"), F.when(status == OK, clock.paris_time(instant)).alias("paris_time"))
     return (
-        rows.withColumn("_reading", to_reading(wall_time(local_text)))
-        .withColumns({"_status": status, "_in_paris": in_paris})
+        rows.withColumn("_reading", clock.to_reading(clock.wall_time(local_text)))
+        .withColumn("_instant", clock.to_instant(reading, site))
+        .withColumn("_other", clock.to_instant_by_next_offset(reading, site))
+        .withColumn("_status", clock.clock_status(reading, instant, other, site))
         # Filters cannot pass a generator. Pushed further down, each would parse the text again.
-        .selectExpr(*rows.columns, f"inline(array({result}))")
+        .select(*rows.columns, F.inline(F.array(result)))
     )
 
 
 def _judge_slots(slots: DataFrame) -> DataFrame:
     """Add ``status`` and ``date_paris`` to rows with a ``site``, a time ``slot`` and a ``defect``."""
-    return with_paris_time(slots, slot_start(F.col("slot"))).selectExpr(
+    return with_paris_time(slots, clock.slot_start(F.col("slot"))).selectExpr(
         *slots.columns, "coalesce(defect, status) AS status", "to_date(paris_time) AS date_paris"
     )
 
@@ -49,7 +42,7 @@ def _judge_slots(slots: DataFrame) -> DataFrame:
 def _with_slot(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the ``slot`` of each record's time. Only records read from text files can have a ``defect``."""
     defect = F.col("defect") if "defect" in records.columns else F.lit(None).cast("string")
-    return records.withColumns({"slot": time_slot(F.col(feed.time)), "defect": defect})
+    return records.withColumns({"slot": clock.time_slot(F.col(feed.time)), "defect": defect})
 
 
 def with_status(records: DataFrame, feed: Feed) -> DataFrame:
@@ -79,8 +72,8 @@ def file_verdicts(records: DataFrame, feed: Feed) -> DataFrame:
             F.expr("sum(count) AS data_lines"),
             F.expr(f"sum(if(status = '{OK}', 0, count)) AS bad_lines"),
             F.expr("sum(if(on_day, count, 0)) AS lines_on_day"),
-            slot_start(F.expr("min(slot) FILTER (WHERE on_day)")).alias("first_kept"),
-            slot_end(F.expr("max(slot) FILTER (WHERE on_day)")).alias("last_kept"),
+            clock.slot_start(F.expr("min(slot) FILTER (WHERE on_day)")).alias("first_kept"),
+            clock.slot_end(F.expr("max(slot) FILTER (WHERE on_day)")).alias("last_kept"),
         )
         .withColumns(
             {"feed": F.lit(feed.name), "verdict": verdict, "kept_lines": F.expr("if(bad_lines = 0, lines_on_day, 0)")}

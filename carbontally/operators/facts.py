@@ -1,15 +1,14 @@
 """Facts beside their dimension rows, from stored tables or straight from a feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.concurrency import together
 from carbontally.feeds import Feed
 from carbontally.functions.calendar import day_keys
 from carbontally.operators.batch import strict_batch
-from carbontally.operators.dimensions import dimension_rows, fact_rows
-from carbontally.operators.joins import broadcast_if_small
-from carbontally.operators.skew import may_be_heavy
+from carbontally.operators.dimensions import dimension_rows
+from carbontally.operators.joins import broadcast_if_small, is_small, union_all
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.scratch import stage
 
@@ -22,34 +21,57 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, feed: Feed) -> DataFr
     return facts.join(broadcast_if_small(dimension.select(feed.id, *feed.details, "ges")), feed.id, "left")
 
 
-def _hot_ids(records: DataFrame, feed: Feed) -> Column | None:
-    """A predicate for the ids that would fill half a shuffle partition alone, or None if there are none."""
+def _repeated_ids(records: DataFrame, feed: Feed) -> tuple[DataFrame, list[int]]:
+    """The ``_id_hash`` of every id with several records, and a short list of the hot ones.
+
+    No id beyond that list can fill more than half a shuffle partition. Ids that share a hash by chance
+    merely count as repeated.
+    """
+    repeated = stage(records.dropna(subset=feed.id).groupBy("_id_hash").count().where("count > 1"))
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return may_be_heavy(records.dropna(subset=feed.id), [feed.id], 0.5 / partitions, HOT_ID_ROWS)
+    hottest = repeated.where(F.col("count") >= HOT_ID_ROWS).orderBy(F.desc("count")).take(2 * partitions)
+    return repeated.select("_id_hash"), [row["_id_hash"] for row in hottest]
+
+
+def _fact(feed: Feed) -> list[str]:
+    return [feed.id, "id_personnel", "date_paris"]
 
 
-def _in_one_shuffle(priced: DataFrame, feed: Feed) -> DataFrame:
+def _of_single_ids(priced: DataFrame, feed: Feed) -> DataFrame:
+    """An id's only record is both its fact and its version, so nothing is shuffled."""
+    return priced.selectExpr(*_fact(feed), *(f"nvl2(ges, {name}, NULL) AS {name}" for name in feed.details), "ges")
+
+
+def _of_ordinary_ids(priced: DataFrame, feed: Feed) -> DataFrame:
     """Bring each id's few records together once; choosing its version and its facts is then local."""
     preference = ", ".join(["ges IS NULL", "file_date", *(f"{name} NULLS LAST" for name in feed.details)])
     versions = f"PARTITION BY {feed.id} ORDER BY {preference} ROWS UNBOUNDED PRECEDING"
     chosen = (f"first(nvl2(ges, {name}, NULL)) OVER ({versions}) AS {name}" for name in (*feed.details, "ges"))
-    fact = [feed.id, "id_personnel", "date_paris"]
-    facts = priced.selectExpr(*fact, *chosen).dropDuplicates(fact)
-    return facts.withColumns(day_keys(F.col("date_paris"))).drop("date_paris")
+    return priced.selectExpr(*_fact(feed), *chosen).dropDuplicates(_fact(feed))
+
+
+def _of_hot_ids(priced: DataFrame, feed: Feed) -> DataFrame:
+    """Reduce each id's versions to one before the shuffle, and leave its facts spread over all tasks."""
+    return join_dimension(priced.select(*_fact(feed)).distinct(), stage(dimension_rows(priced, feed)), feed)
 
 
 def derive_facts(records: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
     """What :func:`join_dimension` would give after a strict load of ``records``, without storing a warehouse.
 
-    Nearly all ids have one record or a few and take a single shuffle. A hot id takes the load's own
-    route instead, which reduces its records before they are shuffled.
+    The route for ordinary ids is right for any id. Hot ids leave it so that no task gets all their
+    records, and single ids skip its shuffle as long as the list of the others can be broadcast.
     """
-    batch, hot = together(
-        records.sparkSession, lambda: strict_batch(records, feed, lookups), lambda: _hot_ids(records, feed)
+    records = records.withColumn("_id_hash", F.xxhash64(feed.id))
+    batch, (repeated, hot) = together(
+        records.sparkSession, lambda: strict_batch(records, feed, lookups), lambda: _repeated_ids(records, feed)
     )
-    priced = batch.records.where(f"{feed.id} IS NOT NULL")
-    if hot is None:
-        return _in_one_shuffle(priced, feed)
-    hot_dimension = stage(dimension_rows(priced.where(hot), feed))
-    hot_facts = join_dimension(fact_rows(priced.where(hot), feed).distinct(), hot_dimension, feed)
-    return _in_one_shuffle(priced.where(~hot), feed).unionByName(hot_facts)
+    remaining = batch.records.where(f"{feed.id} IS NOT NULL")
+    parts = []
+    if hot:
+        parts.append(_of_hot_ids(remaining.where(F.col("_id_hash").isin(hot)), feed))
+        remaining = remaining.where(~F.col("_id_hash").isin(hot))
+    if is_small(repeated):
+        parts.append(_of_single_ids(remaining.join(F.broadcast(repeated), "_id_hash", "left_anti"), feed))
+        remaining = remaining.join(F.broadcast(repeated), "_id_hash", "left_semi")
+    parts.append(_of_ordinary_ids(remaining, feed))
+    return union_all(parts).withColumns(day_keys(F.col("date_paris"))).drop("date_paris")

@@ -1,8 +1,6 @@
 """Pricing trips and purchases in tonnes of greenhouse gas (``ges``). Rows are never dropped or shuffled."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.domain import DEFAULT_MODEL, KG_PER_TONNE, SAME_CITY_KM
@@ -14,30 +12,21 @@ from carbontally.operators.joins import broadcast_if_small, once_per_key
 from carbontally.sources.lookups import Lookups
 
 
-@cache
-def _trip_columns() -> tuple[Column, Column, Column]:
-    """The measured destination, the charged distance and the tonnes of a trip row."""
-    mode, origin, destination = F.col("transport"), F.col("ville_depart"), F.col("ville_destination")
-    distance = F.col("distance_km")
+def measure_journeys(journeys: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the one-way ``distance_km`` that a route is charged for by its mode, and the ``leg_ges`` that follows."""
+    mode, origin, destination, distance = map(F.col, ("transport", *ROUTE, "distance_km"))
+    charged = F.when(is_local_trip(mode, origin, destination), SAME_CITY_KM).otherwise(distance)
     return (
-        measured_destination(mode, origin, destination),
-        F.when(is_local_trip(mode, origin, destination), SAME_CITY_KM).otherwise(distance),
-        one_way_tonnes(mode, distance) * legs(F.col("aller_retour")),
+        with_route_distance(journeys, lookups, origin, measured_destination(mode, origin, destination))
+        .select(*journeys.columns, charged.alias("distance_km"))
+        .withColumn("leg_ges", one_way_tonnes(mode, distance))
     )
 
 
-def measure_journeys(journeys: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add ``distance_km``, the one-way distance that a route is charged for by its mode."""
-    destination, charged_km, _ = _trip_columns()
-    measured = with_route_distance(journeys, lookups, F.col("ville_depart"), destination)
-    return measured.withColumn("distance_km", charged_km).drop("source")
-
-
 def price_trips(trips: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``distance_km`` and ``ges``. Unknown modes and ground trips of unknown length get no price."""
-    _, _, tonnes = _trip_columns()
     measured = once_per_key(trips, [*ROUTE, "transport"], lambda journeys: measure_journeys(journeys, lookups))
-    return measured.withColumn("ges", tonnes)
+    return measured.withColumn("ges", F.col("leg_ges") * legs(F.col("aller_retour"))).drop("leg_ges")
 
 
 def _first_impacts(catalogue: DataFrame, key: str) -> DataFrame:

@@ -24,13 +24,13 @@ def rail_substitution_savings(spark: SparkSession, source: StarSource, year: int
     flights = route_totals(star.with_staff(star.trips().where(during(year) & (mode == PLANE))), "ville", "transport")
     short_haul = measure_journeys(flights, star.lookups).where(rate_band(mode, distance) == "short")
     return (
-        measure_journeys(short_haul.drop("distance_km").withColumn("transport", F.lit(TRAIN)), star.lookups)
+        measure_journeys(short_haul.select(*flights.columns).withColumn("transport", F.lit(TRAIN)), star.lookups)
         .where(distance.isNotNull())
         .groupBy("ville")
         .agg(
             F.sum("trips").alias("flights"),
             F.sum("ges").alias("flight_ges"),
-            F.sum(one_way_tonnes(mode, distance) * F.col("legs")).alias("rail_ges"),
+            F.sum(F.col("leg_ges") * F.col("legs")).alias("rail_ges"),
         )
         .selectExpr("*", "flight_ges - rail_ges AS saved_ges")
     )

@@ -7,7 +7,7 @@ from carbontally.concurrency import for_each
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FEEDS, FILE_KEY, TRIPS, Feed
 from carbontally.functions.calendar import period_label
-from carbontally.functions.labels import job_title, known_mode, translate, trip_type
+from carbontally.functions.labels import by_label, job_title, known_mode, trip_type
 from carbontally.operators.extract import file_verdicts, from_office, with_status
 from carbontally.operators.joins import union_all
 from carbontally.operators.pricing import price
@@ -133,7 +133,7 @@ def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "site", "stack(2, 'trip_type', type_mission, 'mode', transport) AS (field, raw_label)"
     )
     label = F.col("raw_label")
-    canonical = translate(
+    canonical = by_label(
         F.col("field"), {"job": job_title(label), "trip_type": trip_type(label), "mode": known_mode(label)}
     )
     counts = jobs.unionByName(trips).groupBy("field", "site", "raw_label").agg(F.count("*").alias("row_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS, FILE_KEY, PURCHASES, TRIPS, Feed
 from carbontally.functions.calendar import date_key
-from carbontally.functions.clock import paris_time, to_reading
+from carbontally.functions.clock import paris_time, to_instant, to_reading
 from carbontally.jobs.load import Loader
 from carbontally.operators.batch import strict_batch
 from carbontally.operators.extract import with_paris_time
@@ -29,7 +29,7 @@ def paris_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _extract(spark: SparkSession, tables_dir: str, feed: Feed, warehouse_dir: str | None) -> DataFrame:
     batch = strict_batch(RawTables(spark, tables_dir).records(feed), feed)
     Loader(Warehouse.at_or_scratch(spark, warehouse_dir)).log_files(batch)
-    in_paris = paris_time(to_reading(F.col(feed.time).try_cast("timestamp_ntz")), F.col("site"))
+    in_paris = paris_time(to_instant(to_reading(F.col(feed.time).try_cast("timestamp_ntz")), F.col("site")))
     return batch.records.select(feed.id, "id_personnel", *feed.details, *FILE_KEY, in_paris.alias("paris_time"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carbontally.domain import MODES, OTHER_TRIP_TYPE, REPORT_YEAR, TRIP_TYPES
 from carbontally.feeds import TRIPS
 from carbontally.functions.calendar import MAY_TO_OCTOBER, during
-from carbontally.functions.labels import translate, trip_type
+from carbontally.functions.labels import recode, trip_type
 from carbontally.functions.text import title_case, upper_case
 from carbontally.operators.ranking import top_totals, with_rank
 from carbontally.operators.totals import total_ges
@@ -22,7 +22,7 @@ from carbontally.star import StarSource, open_star
 def _titled_label(label: Column) -> Column:
     """:func:`title_case`, which is slow, worked out in advance for the labels that nearly all rows have."""
     titles = {known: known.title() for known in (*MODES, *TRIP_TYPES, OTHER_TRIP_TYPE)}
-    return translate(label, titles, title_case(label))
+    return F.coalesce(recode(label, titles), title_case(label))
 
 
 _NORMAL_CASE = {

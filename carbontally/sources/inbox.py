@@ -6,7 +6,7 @@ at every ``;``; quotes are ordinary characters and nothing is trimmed.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FILE_KEY, Feed, header_name
@@ -34,7 +34,7 @@ class Delivery:
         lines = stage(lines)
         first_splits = lines.where("position.split = 0")
         first_lines = first_splits.groupBy("uri").agg(F.min(F.struct("position", "line_text")).alias("header"))
-        headers = tree.identify(stage(first_lines))
+        headers = stage(tree.identify(first_lines))
         files = headers if listing is None else tree.identify(listing)
         return cls(files.select(*_FILE_COLUMNS), headers, lines)
 
@@ -46,17 +46,18 @@ class Delivery:
     def records(self, feed: Feed) -> DataFrame:
         """One row per data line of a feed: its fields by the file's own header, its origin and its ``defect``."""
         names = F.split("header.line_text", SEPARATOR)
-        places = {f"_place_{name}": F.array_position(names, header_name(name)).cast("int") for name in feed.fields}
-        headers = self._headers.where(F.col("feed") == feed.name).withColumns({"_width": F.size(names), **places})
-        lines = self._data_lines(headers).withColumn("_fields", F.split("line_text", SEPARATOR))
-
-        def field(name: str) -> Column:
-            return F.expr(f"nullif(get(_fields, _place_{name} - 1), '') AS {name}")
-
-        overlong = F.size("_fields") > F.col("_width")
-        defect = F.when(F.col(f"_place_{feed.time}") == 0, NO_TIME_COLUMN).when(overlong, TOO_MANY_FIELDS)
-        origin = (*FILE_KEY, "file_path", "line_text")
-        return lines.select(*map(field, feed.fields), *origin, overlong.alias("overlong"), defect.alias("defect"))
+        wanted = F.lit([header_name(name) for name in feed.fields])
+        places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+        headers = self._headers.where(F.col("feed") == feed.name)
+        fields = (F.expr(f"nullif(get(fields, places[{n}]), '') AS {name}") for n, name in enumerate(feed.fields))
+        overlong = F.size("fields") > F.col("width")
+        has_no_time = F.col("places")[feed.fields.index(feed.time)] < 0
+        defect = F.when(has_no_time, NO_TIME_COLUMN).when(overlong, TOO_MANY_FIELDS)
+        return (
+            self._data_lines(headers.withColumns({"width": F.size(names), "places": places}))
+            .withColumn("fields", F.split("line_text", SEPARATOR))
+            .select(*fields, *FILE_KEY, "file_path", "line_text", overlong.alias("overlong"), defect.alias("defect"))
+        )
 
     def scan(self, feed: Feed) -> DataFrame:
         """A feed's lines in the shape of its raw table, leaving out those with more fields than their header."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FEEDS, FILE_KEY, PERSON_COLUMNS, Feed
-from carbontally.functions.labels import first_case
+from carbontally.functions.labels import recode
 from carbontally.operators.joins import no_rows
 from carbontally.sources.delimited import read_by_header
 from carbontally.sources.filesystem import depth, glob
@@ -59,21 +59,15 @@ class OfficeTree:
         What remains is at most one file per feed, office and day.
         """
         below_root = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth(files.sparkSession, self.root)}}}/(.*)"
-        path, site, day = F.col("file_path"), F.col("site"), F.col("_day")
-        office = F.concat(F.lit(self.prefix), site)
-
-        def expected_path(feed: Feed) -> Column:
-            return F.format_string(f"%s/%s_{feed.folder_suffix}/{feed.file_prefix}_%s.txt", office, office, day)
-
+        feed_names = {f"{feed.folder_suffix}/{feed.file_prefix}": feed.name for feed in FEEDS}
+        prefix, sites, feeds = rf"\Q{self.prefix}\E", "|".join(OFFICE_SITES), "|".join(feed_names)
+        feed_file = rf"\A{prefix}({sites})/{prefix}\1_({feeds})_((?!0000)\d{{8}})\.txt\z"
+        site, feed, day = (F.regexp_extract("file_path", feed_file, group) for group in (1, 2, 3))
+        file_date = F.regexp_replace(day, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
         return (
             files.withColumn("file_path", _unescaped(F.regexp_extract("uri", below_root, 1)))
-            .withColumn("site", F.substr(F.substring_index(path, "/", 1), F.lit(len(self.prefix) + 1)))
-            .withColumn("_day", F.regexp_extract(path, r"_((?!0000)\d{8})\.txt\z", 1))
-            .withColumn("feed", first_case((path == expected_path(feed), feed.name) for feed in FEEDS))
-            .withColumn("file_date", F.regexp_replace(day, "(....)(..)(..)", "$1-$2-$3").try_cast("date"))
-            .where(site.isin(*OFFICE_SITES))
-            .dropna(subset=["feed", "file_date"])
-            .drop("_day")
+            .withColumns({"feed": recode(feed, feed_names), "site": site, "file_date": file_date})
+            .where("file_date IS NOT NULL")
         )
 
 

@@ -44,7 +44,7 @@ def test_hot_id_takes_its_own_route_to_the_same_rows(spark, awkward_dir, nothing
     monkeypatch.setattr("carbontally.operators.facts.HOT_ID_ROWS", 100)
     result = trip_star(spark, awkward_dir)
 
-    assert "xxhash64(id_mission" in final_plan(result)
+    assert "Union" in final_plan(result)
     assert_matches_sql(result, SqlDefinitions().statement("trip_star"), awkward_dir)
 
 
@@ -68,13 +68,23 @@ def test_pricing_only_looks_records_up(spark, awkward_dir, final_plan, query):
     assert set(re.findall(r"\w+Join\b|CartesianProduct|\w*Python\w*", plan)) == {"BroadcastHashJoin"}
 
 
-def test_report_on_raw_tables_shuffles_the_trips_once(spark, sample_dir, final_plan):
+def test_report_on_raw_tables_shuffles_only_repeated_ids(spark, sample_dir, final_plan):
     plan = final_plan(monthly_site_mode(spark, sample_dir))
 
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["annee", "id_mission"]
+    assert "LeftSemi" in plan.partition("Exchange hashpartitioning(id_mission")[2]
     assert not re.search("Python|Cartesian|NestedLoop|nom_personnel", plan)
 
 
+@pytest.mark.parametrize("name", ["paris_time_conversion", "route_distances", "dashboard_origin_type_total"])
+def test_generated_code_is_short_enough_to_be_compiled(spark, awkward_dir, capsys, name):
+    """The JVM only interprets a method of over 8000 bytes, and filters that are pushed down can inflate one."""
+    result = named_queries()[name](spark, awkward_dir)
+    result.collect()
+    result.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_report_on_a_warehouse_reads_only_its_months(spark, sample_warehouse, final_plan):
     plan = final_plan(europe_trip_impact(spark, sample_warehouse.folder))
     (fact_scan,) = (line for line in plan.splitlines() if "faits_mission" in line)
