@@ -168,9 +168,10 @@ def export_text(warehouse: Warehouse, export_dir: str) -> DataFrame:
 
 
 @_command
-def import_text(warehouse: Warehouse, paths: Sequence[str]) -> None:
+def import_text(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
     """Replace the six tables with ones kept as delimited text."""
-    exchange.import_text_warehouse(dict(zip(STAR_SCHEMAS, paths, strict=True)), warehouse)
+    stored = exchange.import_text_warehouse(dict(zip(STAR_SCHEMAS, paths, strict=True)), warehouse)
+    return exchange.control_totals(stored)
 
 
 @_command

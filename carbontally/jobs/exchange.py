@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.concurrency import for_each
-from carbontally.feeds import FEEDS, header_name
+from carbontally.feeds import FEEDS, Feed, header_name
 from carbontally.functions.calendar import key_month
 from carbontally.operators.joins import union_all
 from carbontally.operators.ranking import first_per_key
@@ -25,10 +25,14 @@ def _text_options(name: str) -> dict[str, object]:
     return {**QUOTED_TEXT, "multiLine": True, "sep": ";" if name == "personnel" else ","}
 
 
+def text_format(name: str) -> FileFormat:
+    """UTF-8 text with a header, from which a table's every value comes back unchanged."""
+    return FileFormat("csv", {**_text_options(name), "lineSep": "\n"}, _LOSSLESS_WRITING)
+
+
 def exported_table(spark: SparkSession, export_dir: str, name: str) -> Table:
-    """One table of an export: UTF-8 text with a header, read with the table's declared schema."""
-    text = FileFormat("csv", {**_text_options(name), "lineSep": "\n"}, _LOSSLESS_WRITING)
-    return Table(spark, f"{export_dir}/{name}", STAR_SCHEMAS[name], files=text)
+    """One table of an export, read with the table's declared schema."""
+    return Table(spark, f"{export_dir}/{name}", STAR_SCHEMAS[name], files=text_format(name))
 
 
 def export_warehouse(warehouse: Warehouse, export_dir: str) -> dict[str, DataFrame]:
@@ -70,17 +74,22 @@ def _read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows.distinct() if is_fact_table else first_per_key(rows, [key], others)
 
 
-def import_text_warehouse(paths: Mapping[str, str], warehouse: Warehouse) -> None:
+def import_text_warehouse(paths: Mapping[str, str], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the star schema with one kept as text, given the file or folder of each of the six tables.
 
     Text files enforce no keys. Repeated days, ids and facts are stored once, so that they no longer
-    multiply the totals of reports, and dimension rows without a price are left out.
+    multiply the totals of reports, and dimension rows without a price are left out. Returns the
+    tables as stored.
     """
-    tables = {name: _read_text_table(warehouse.spark, paths[name], name) for name in STAR_SCHEMAS}
-    warehouse.dates.replace(tables["dates"])
-    warehouse.personnel.replace(tables["personnel"])
-    for feed in FEEDS:
+    spark = warehouse.spark
+    tables = {name: _read_text_table(spark, paths[name], name) for name in STAR_SCHEMAS}
+
+    def import_feed(feed: Feed) -> None:
         facts = tables[feed.fact_table].withColumn("keymonth", key_month(F.col("keydate")))
         first_months = warehouse.facts[feed].replace(facts).groupBy(feed.id).agg(F.min("keymonth").alias("keymonth"))
         dimension = tables[feed.dimension_table].join(first_months, feed.id, "left")
         warehouse.dimension[feed].replace(dimension.fillna({"keymonth": 0}))
+
+    for_each(spark, import_feed, FEEDS)
+    for_each(spark, lambda table: table.replace(tables[table.name]), (warehouse.dates, warehouse.personnel))
+    return {name: warehouse.view(name) for name in STAR_SCHEMAS}

@@ -5,8 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from carbontally.plans.analysis import breakdowns, habits, savings, trends
-from carbontally.plans.audits import deliveries, geography
+from carbontally.plans.analysis import accounting, breakdowns, habits, savings, trends
+from carbontally.plans.audits import deliveries, double_counting, geography
 from carbontally.plans.estimates import predictions, sketches
 from carbontally.plans.intake import places, records
 from carbontally.plans.loads import tables, warehouse
@@ -15,8 +15,9 @@ from carbontally.plans.reports import dashboard, equipment, people, travel
 _MODULES = (
     *(records, places, tables, warehouse),
     *(travel, equipment, people, dashboard),
-    *(breakdowns, trends, habits, savings),
-    *(deliveries, geography, sketches, predictions),
+    *(breakdowns, trends, habits, savings, accounting),
+    *(deliveries, geography, double_counting),
+    *(sketches, predictions),
 )
 
 

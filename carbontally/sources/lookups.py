@@ -1,4 +1,4 @@
-"""The reference data that pricing consults, and the text files in which it is maintained."""
+"""The lookup tables that pricing consults, and the text files in which they are maintained."""
 
 from collections.abc import Callable
 from functools import cached_property

@@ -10,6 +10,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,8 @@ def _unescaped(uri_part: Column) -> Column:
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name(feed: Feed, day: date) -> str:
-    return f"{feed.file_prefix}_{day.isoformat().replace('-', '')}.txt"
+def _file_name(feed: Feed, digits: str) -> str:
+    return f"{feed.file_prefix}_{digits}.txt"
 
 
 def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date, last_day: date) -> DataFrame:
@@ -87,10 +88,12 @@ def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date
     folders = glob(spark, tree.root, tree.folder_pattern([feed]))
     if not folders:
         return no_rows(spark, f"{feed.raw_schema}, defect string")
-    in_range = F.col("_metadata.file_name").between(_file_name(feed, first_day), _file_name(feed, last_day))
+    first, last = (day.isoformat().replace("-", "") for day in (first_day, last_day))
+    names = _file_name(feed, commonprefix([first, last]).ljust(len(first), "?"))
+    in_range = F.col("_metadata.file_name").between(_file_name(feed, first), _file_name(feed, last))
 
     def scan(reader: DataFrameReader) -> DataFrame:
-        return reader.options(**FEED_FILE_OPTIONS).load(folders).where(in_range)
+        return reader.options(recursiveFileLookup=True, pathGlobFilter=names).load(folders).where(in_range)
 
     def describe(files: DataFrame) -> DataFrame:
         return tree.identify(files).select("uri", *FILE_KEY)

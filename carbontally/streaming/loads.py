@@ -90,8 +90,9 @@ def stream_dimension(
         stored = stage(matching(dimension.read(), offered, [feed.id]))
         rivals = stored.withColumn("is_new", F.lit(False)).unionByName(offered.withColumn("is_new", F.lit(True)))
         winners = first_per_key(rivals, [feed.id], ["file_date", *feed.details, "is_new"]).where("is_new")
-        # A replaced row stays in the month where its id was first stored.
-        placed = winners.join(stored.selectExpr(feed.id, "keymonth AS home"), feed.id, "left")
-        dimension.upsert(stage(placed.withColumn("keymonth", F.coalesce("home", "keymonth"))), [feed.id])
+        placed = stage(winners.join(stored.selectExpr(feed.id, "keymonth AS home"), feed.id, "left"))
+        # Only months with a replaced row are rewritten. It stays in the month where its id was first stored.
+        dimension.upsert(placed.where("home IS NOT NULL").withColumn("keymonth", F.col("home")), [feed.id])
+        dimension.append(placed.where("home IS NULL"))
 
     return start_batches(records, store, progress_dir, every)

@@ -2,7 +2,7 @@
 
 Spark's state store remembers a short key of each record seen, and the running daily totals. There is
 no watermark, because a record or its copy may come however late. Each batch emits the new totals of
-the days it touched, so its cost follows its own size and storing it twice is harmless.
+the days it touched, so storing a batch twice is harmless.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -38,7 +38,6 @@ def _daily_totals(records: DataFrame, lookups: Lookups, *keys: str) -> DataFrame
         .where("ges IS NOT NULL")
         .groupBy("date_paris", *keys)
         .agg(F.count("*").alias("trips"), F.sum("ges").alias("ges"))
-        .withColumn("keymonth", month_key(F.col("date_paris")))
     )
 
 
@@ -58,18 +57,19 @@ def stream_site_totals(
     """Keep :func:`site_totals` current from a stream of trip records."""
     totals = site_totals(warehouse)
 
-    def store(changed: DataFrame, _: str) -> None:
+    def store(batch: DataFrame, _: str) -> None:
         totals.drop_own_superseded()
-        totals.upsert(stage(changed), ["site", "date_paris", "transport"])
+        changed = stage(batch.withColumn("keymonth", month_key(F.col("date_paris"))))
+        totals.upsert(changed, ["site", "date_paris", "transport"])
 
     changes = _daily_totals(records, lookups or warehouse.lookups(), "site", "transport")
     return start_batches(changes, store, progress_dir, every, "update")
 
 
 def employee_days(warehouse: Warehouse) -> Table:
-    """Provisional trips and tonnes per employee and day."""
-    schema = "id_personnel string, date_paris date, trips bigint, ges double"
-    return warehouse.monthly_table("daily_employee_travel", schema)
+    """Trips and tonnes per employee and day as each batch left them. The row with the most trips is current."""
+    schema = "id_personnel string, annee int, date_paris date, trips bigint, ges double"
+    return warehouse.table("daily_employee_travel", schema, partition="annee")
 
 
 def budget_alerts(warehouse: Warehouse) -> Table:
@@ -79,10 +79,12 @@ def budget_alerts(warehouse: Warehouse) -> Table:
 
 
 def over_budget(days: DataFrame, budget_tonnes: float) -> DataFrame:
-    """The alerts that follow from daily totals per employee. No window holds more than a year's days."""
+    """The alerts that follow from :func:`employee_days`. No window holds more than a year's days."""
     so_far = F.sum("ges").over(Window.partitionBy("id_personnel", "annee").orderBy("date_paris"))
     return (
-        days.withColumn("over_on", F.when(so_far > budget_tonnes, F.col("date_paris")))
+        days.groupBy("id_personnel", "annee", "date_paris")
+        .agg(F.max("trips").alias("trips"), F.max_by("ges", "trips").alias("ges"))
+        .withColumn("over_on", F.when(so_far > budget_tonnes, F.col("date_paris")))
         .groupBy("id_personnel", "annee")
         .agg(F.sum("trips").alias("trips"), F.sum("ges").alias("ges"), F.min("over_on").alias("crossed_on"))
         .where("crossed_on IS NOT NULL")
@@ -100,15 +102,11 @@ def stream_budget_alerts(
     """Keep :func:`budget_alerts` current. A late trip can move the day of crossing earlier."""
     alerts, days = budget_alerts(warehouse), employee_days(warehouse)
     employee_year = ["id_personnel", "annee"]
-    year = F.expr("int(keymonth DIV 100)")
 
     def store(batch: DataFrame, _: str) -> None:
-        days.drop_own_superseded()
         alerts.drop_own_superseded()
-        changed = stage(batch.withColumn("annee", year))
-        days.upsert(changed, ["id_personnel", "date_paris"])
-        years = [value for (value,) in changed.select("annee").distinct().collect()]
-        affected = matching(days.read().withColumn("annee", year).where(year.isin(years)), changed, employee_year)
+        changed = days.append(batch.withColumn("annee", F.year("date_paris")))
+        affected = matching(days.read(around=changed.select("annee")), changed, employee_year)
         alerts.upsert(stage(over_budget(affected, budget_tonnes)), employee_year)
 
     changes = _daily_totals(records.where("id_personnel IS NOT NULL"), lookups or warehouse.lookups(), "id_personnel")
