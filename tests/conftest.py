@@ -26,7 +26,8 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", _SETTINGS)
+    """A local session that, like a cluster, gives a failed task another attempt."""
+    session = build_session("local[*,2]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

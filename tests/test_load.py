@@ -4,12 +4,15 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from carbontally.feeds import PURCHASES, TRIPS
 from carbontally.jobs.inventory import daily_totals_between, key_counts
-from carbontally.jobs.load import Loader, backfill, load_day, refresh_staff
+from carbontally.jobs.load import Loader, backfill, load_day, load_records, refresh_staff
 from carbontally.jobs.load_report import LoadError
 from carbontally.sources.lookups import Lookups
+from carbontally.sources.office_files import OfficeTree, read_feed
+from carbontally.sources.scratch import stage
 from tests.builders import FLIGHT_TONNES, deliver, purchase, trip, write_lines
 from tests.comparison import assert_same_rows, assert_same_star
 
@@ -108,6 +111,20 @@ def test_load_that_stopped_before_its_facts_is_completed(spark, offices, lookups
     assert_same_star(warehouse, loaded.warehouse)
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, offices, lookups, loaded, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor went away.")
+
+    def unreliable(feed):
+        records = stage(read_feed(spark, OfficeTree(offices), feed, FIRST, SECOND))
+        return records.mapInArrow(die_once, records.schema)
+
+    load_records(warehouse, unreliable, lookups).checked()
+    assert_same_star(warehouse, loaded.warehouse)
+
+
 def test_failing_feed_does_not_stop_the_other(spark, offices, lookups, warehouse):
     def without_catalogue(name):
         if name == "equipment_catalogue":
