@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The reports share most of their generated code; keep it compiled between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the plan again after every stage; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

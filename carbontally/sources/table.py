@@ -26,6 +26,9 @@ from carbontally.sources.filesystem import OwnFolder, glob
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
+# Each task leaves a file in each partition it has rows of. With more cores than this, that is worth a shuffle.
+REBALANCE_ABOVE_CORES = 32
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -108,6 +111,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A ``batch`` name that is already stored adds nothing."""
+        if self.partition and self.spark.sparkContext.defaultParallelism > REBALANCE_ABOVE_CORES:
+            rows = self._in_even_files(rows)
         with self._writing:
             done = [write.path for write in self._finished_writes() if write.batch == batch] if batch else []
             return self._scan(done) if done else self._write(rows, _APPEND, batch)
@@ -138,9 +143,10 @@ class Table:
             self.replace_partitions(untouched.unionByName(rows.select(*self.columns)))
 
     def compact(self) -> None:
-        """Gather the rows of many small writes into one folder of evenly sized files."""
+        """Gather the rows of several writes into one folder of evenly sized files."""
         with self._writing:
-            self.replace(self._in_even_files(self.read()))
+            if len(self.current_folders()) > 1:
+                self.replace(self._in_even_files(self.read()))
 
     def current_folders(self) -> list[str]:
         """The folders whose files make up the table now, which is all that another tool needs to read it."""

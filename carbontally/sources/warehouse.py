@@ -79,8 +79,7 @@ class Warehouse:
         """Compact the tables that loads append to, and return the folders that are no longer needed."""
         tables = [*self.star_tables().values(), *self.rejects.values(), self.load_log, self.quarantine]
         for table in tables:
-            if len(table.current_folders()) > 1:
-                table.compact()
+            table.compact()
         return [folder for table in tables for folder in table.superseded()]
 
     def view(self, name: str) -> DataFrame:

@@ -17,8 +17,9 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # No office is in this zone, so anything that depends on the session's zone shows up.
     "spark.sql.session.timeZone": "Pacific/Auckland",
-    # The tables are tiny, so the JVM's optimising compiler would only cost time.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Checksum files would double the cost of the many tiny writes.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Lets the sessions of tests that run side by side share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
 }

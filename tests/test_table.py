@@ -47,6 +47,12 @@ def test_named_batch_is_stored_once(table, rows):
     assert table.read().count() == 1
 
 
+def test_append_on_many_cores_leaves_few_files(spark, table, monkeypatch):
+    monkeypatch.setattr("carbontally.sources.table.REBALANCE_ABOVE_CORES", 0)
+    spread = spark.range(100, numPartitions=10).selectExpr("'a' AS name", "int(id) AS value", "int(id % 2) AS part")
+    assert len(table.append(spread).inputFiles()) == 2
+
+
 def test_upsert_rewrites_only_its_partitions(table, rows):
     table.append(rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 2)))
     before = table.read()
