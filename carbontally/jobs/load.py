@@ -18,6 +18,7 @@ from carbontally.jobs.load_report import LoadReport
 from carbontally.operators.batch import Batch, lossless_batch, strict_batch
 from carbontally.operators.dimensions import date_rows, dimension_rows, fact_rows, staff_rows
 from carbontally.operators.joins import is_small, matching
+from carbontally.sources.filesystem import exists
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.office_files import OfficeTree, read_feed, read_staff
 from carbontally.sources.scratch import scratch_scope, stage
@@ -52,7 +53,7 @@ class Loader:
         """Insert the ids that are not stored yet. Only the stored ids are read, not their details."""
         feed, dimension = batch.feed, self.warehouse.dimension[batch.feed]
         stored = dimension.read().select(feed.id)
-        if not is_small(stored) and is_small(batch.delivered.select(feed.id)):
+        if not is_small(stored) and is_small(batch.delivered):
             stored = matching(stored, batch.delivered, [feed.id])
         new_rows = dimension_rows(batch.records, feed).join(stored, feed.id, "left_anti")
         self._record(dimension, dimension.append(new_rows))
@@ -107,6 +108,14 @@ def load_records(
     return loader.report
 
 
+def _existing_tree(spark: SparkSession, source: str | OfficeTree) -> OfficeTree:
+    """Files may be missing, but a mistyped folder must not pass for a quiet day or an empty register."""
+    tree = OfficeTree.at(source)
+    if not exists(spark, tree.root):
+        raise FileNotFoundError(f"The source folder {tree.root} does not exist.")
+    return tree
+
+
 def backfill(
     spark: SparkSession,
     first_day: date,
@@ -117,7 +126,7 @@ def backfill(
     lossless: bool = False,
 ) -> LoadReport:
     """Load the offices' files dated within an inclusive range, in one pass and not day by day."""
-    tree = OfficeTree.at(source)
+    tree = _existing_tree(spark, source)
 
     def parsed_once(feed: Feed) -> DataFrame:
         return stage(read_feed(spark, tree, feed, first_day, last_day))
@@ -144,4 +153,4 @@ def replace_staff(staff: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def refresh_staff(spark: SparkSession, source: str | OfficeTree, warehouse_dir: str) -> DataFrame:
     """Rebuild the staff dimension from the sites' register files."""
-    return replace_staff(read_staff(spark, OfficeTree.at(source)), Warehouse(spark, warehouse_dir))
+    return replace_staff(read_staff(spark, _existing_tree(spark, source)), Warehouse(spark, warehouse_dir))

@@ -22,7 +22,7 @@ _QUOTED_FIELD = f'(?<![^{SEPARATOR}])(?:"[^"]*")+'
 _MISFIT = "_misfit"
 _TINY_BYTES = 64 * 1024 * 1024
 
-# The column that each field of a file holds.
+# A file's header, with a placeholder for each name that is unknown or repeated.
 Layout = tuple[str, ...]
 
 
@@ -43,20 +43,26 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return text.select(file_uri().alias("uri"), position.alias("position"), F.col("value").alias("line_text"))
 
 
+def _layout(header: str, known: set[str]) -> Layout:
+    names = next(csv.reader([header], delimiter=SEPARATOR))
+    return tuple(name if name in known and name not in names[:n] else f"_c{n}" for n, name in enumerate(names))
+
+
 def _files_by_layout(text: DataFrame, columns: Sequence[str]) -> dict[Layout, list[str]]:
     """Group the files by their header. Only first splits are read, and one short row per file comes back."""
-    known = {header_name(column): column for column in columns}
     first_splits = numbered_lines(text.where("_metadata.file_block_start = 0 AND trim(value) != ''"))
-    layouts = defaultdict(list)
+    known, layouts = set(map(header_name, columns)), defaultdict(list)
     for uri, header in first_splits.groupBy("uri").agg(F.min_by("line_text", "position.row")).collect():
-        unmatched = dict(known)
-        names = next(csv.reader([header], delimiter=SEPARATOR))
-        layouts[tuple(unmatched.pop(name, f"_c{place}") for place, name in enumerate(names))].append(uri)
+        layouts[_layout(header, known)].append(uri)
     return layouts
 
 
+def _field(layout: Layout, name: str) -> Column:
+    return F.col(name) if name in layout else F.lit(None).cast("string")
+
+
 def _defect(layout: Layout, time_column: str | None) -> Column:
-    if time_column and time_column not in layout:
+    if time_column and header_name(time_column) not in layout:
         return F.lit(NO_TIME_COLUMN)
     separators = F.regexp_count(F.regexp_replace(_MISFIT, _QUOTED_FIELD, ""), F.lit(SEPARATOR))
     return F.when(separators >= len(layout), TOO_MANY_FIELDS)
@@ -87,7 +93,7 @@ def read_by_header(
         parsed = scan(spark.read.format("csv").schema(schema).options(**options))
         if len(layouts) > 1:
             parsed = parsed.where(file_uri().isin(layouts[layout]))
-        fields = [name if name in layout else F.lit(None).cast("string").alias(name) for name in columns]
+        fields = [_field(layout, header_name(column)).alias(column) for column in columns]
         rows = parsed.select(*fields, _defect(layout, time_column).alias("defect"), file_uri().alias("uri"))
         # Spark gives a task only a few dozen files, however tiny, and each task would leave a file of its own.
         return rows.coalesce(spark.sparkContext.defaultParallelism) if size_in_bytes(parsed) < _TINY_BYTES else rows

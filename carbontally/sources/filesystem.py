@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames lack, on any storage that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,22 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a Hadoop glob; none if the folder does not exist."""
     filesystem, location = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def escape_glob(path: str) -> str:
+    """A path as Spark's readers need it, which take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many folders lie between the root of the file system and ``path``, itself included."""
     filesystem, location = _resolve(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carbontally.operators.joins import no_rows
 from carbontally.sources.delimited import QUOTED_TEXT
-from carbontally.sources.filesystem import glob
+from carbontally.sources.filesystem import exists
 
 # In every lookup, the row with the lowest row_no has priority among those with one key.
 LOOKUP_SCHEMAS = {
@@ -66,11 +66,12 @@ def read_lookup_files(spark: SparkSession, folder: str) -> Lookups:
     """
 
     def read(name: str) -> DataFrame:
-        if name != "equipment_catalogue" and not glob(spark, folder, f"{name}.csv"):
+        path = f"{folder}/{name}.csv"
+        if name != "equipment_catalogue" and not exists(spark, path):
             return no_rows(spark, LOOKUP_SCHEMAS[name])
         # A multi-line file is never split, so its rows are numbered in file order.
         reader = spark.read.options(**QUOTED_TEXT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        lines = reader.csv(f"{folder}/{name}.csv", _FILE_SCHEMAS[name]).select(F.monotonically_increasing_id() + 1, "*")
+        lines = reader.csv(path, _FILE_SCHEMAS[name]).select(F.monotonically_increasing_id() + 1, "*")
         return lines.toDF(*(field.split()[0] for field in LOOKUP_SCHEMAS[name].split(",")))
 
     return Lookups(read)

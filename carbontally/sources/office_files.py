@@ -20,7 +20,7 @@ from carbontally.feeds import FEEDS, FILE_KEY, PERSON_COLUMNS, Feed
 from carbontally.functions.labels import recode
 from carbontally.operators.joins import no_rows
 from carbontally.sources.delimited import read_by_header
-from carbontally.sources.filesystem import depth, glob
+from carbontally.sources.filesystem import depth, escape_glob, glob
 from carbontally.sources.raw_tables import STAFF_SCHEMA
 
 # Reader options that keep backups and other obvious strays out of a scan.
@@ -59,21 +59,22 @@ class OfficeTree:
 
         What remains is at most one file per feed, office and day.
         """
-        below_root = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth(files.sparkSession, self.root)}}}/(.*)"
         feed_names = {f"{feed.folder_suffix}/{feed.file_prefix}": feed.name for feed in FEEDS}
         prefix, sites, feeds = rf"\Q{self.prefix}\E", "|".join(OFFICE_SITES), "|".join(feed_names)
         feed_file = rf"\A{prefix}({sites})/{prefix}\1_({feeds})_((?!0000)\d{{8}})\.txt\z"
         site, feed, day = (F.regexp_extract("file_path", feed_file, group) for group in (1, 2, 3))
         file_date = F.regexp_replace(day, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
         return (
-            files.withColumn("file_path", _unescaped(F.regexp_extract("uri", below_root, 1)))
+            files.withColumn("file_path", _path_below(depth(files.sparkSession, self.root)))
             .withColumns({"feed": recode(feed, feed_names), "site": site, "file_date": file_date})
             .where("file_date IS NOT NULL")
         )
 
 
-def _unescaped(uri_part: Column) -> Column:
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+def _path_below(folders: int) -> Column:
+    """The plain path in a row's ``uri``, without the scheme, the host and that many leading folders."""
+    encoded = F.regexp_extract("uri", f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folders}}}/(.*)", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _file_name(feed: Feed, digits: str) -> str:
@@ -103,16 +104,17 @@ def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date
 
 def read_staff(spark: SparkSession, tree: OfficeTree) -> DataFrame:
     """The registers of all sites, offices or not, with the ``site`` that each file's path names."""
-    pattern = f"{tree.prefix}*/PERSONNEL_*.txt"
-    if not glob(spark, tree.root, pattern):
+    paths = glob(spark, tree.root, f"{tree.prefix}*/PERSONNEL_*.txt")
+    if not paths:
         return no_rows(spark, STAFF_SCHEMA)
 
     def scan(reader: DataFrameReader) -> DataFrame:
-        return reader.load(f"{tree.root}/{pattern}")
+        return reader.load([escape_glob(path) for path in paths])
 
     def describe(files: DataFrame) -> DataFrame:
-        register = rf"/\Q{tree.prefix}\E([^/]+)/PERSONNEL_\1\.txt\z"
-        return files.withColumn("site", F.regexp_extract(_unescaped(F.col("uri")), register, 1)).where("site != ''")
+        register = rf"\A\Q{tree.prefix}\E([^/]+)/PERSONNEL_\1\.txt\z"
+        site = F.regexp_extract(_path_below(depth(spark, tree.root)), register, 1)
+        return files.withColumn("site", site).where("site != ''")
 
     rows = read_by_header(spark, scan, describe, _STAFF_FIELDS, None, tree.multi_line)
     return rows.withColumn("dt_naiss", F.col("dt_naiss").try_cast("date")).select(*_STAFF_FIELDS, "site")

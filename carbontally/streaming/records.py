@@ -46,5 +46,7 @@ def start_batches(
             store(batch, f"{stream_id}-{number}")
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", progress_dir)
-    with by_default(rows.sparkSession, _STATE_ON_DISK):
+    # Adaptive execution cannot resize the partitions of state, so their number follows the cluster.
+    one_per_core = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
+    with by_default(rows.sparkSession, _STATE_ON_DISK | one_per_core):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

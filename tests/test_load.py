@@ -163,3 +163,9 @@ def test_staff_refresh_forgets_leavers(spark, tmp_path, warehouse):
         warehouse.view("personnel").select("id_personnel", "fonction_personnel", "ville"),
         [("E2", "Economiste", "BERLIN"), ("E3", None, "BERLIN")],
     )
+
+
+def test_mistyped_folder_does_not_empty_the_staff(spark, tmp_path, warehouse):
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        refresh_staff(spark, tmp_path / "ofices", warehouse.folder)
+    assert not warehouse.personnel.exists()
