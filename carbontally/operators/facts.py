@@ -8,31 +8,17 @@ from carbontally.feeds import Feed
 from carbontally.functions.calendar import day_keys
 from carbontally.operators.batch import strict_batch
 from carbontally.operators.dimensions import dimension_rows
-from carbontally.operators.joins import broadcast_if_small, is_small, union_all
+from carbontally.operators.joins import broadcast_if_small, union_all
+from carbontally.operators.skew import Repeats
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.scratch import stage
 
-# An id with fewer rows than this cannot hold up a task, whatever its share.
-HOT_ID_ROWS = 10_000
-
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, feed: Feed) -> DataFrame:
     """Add each fact's details and ``ges``, which are null if its id has no dimension row."""
     return facts.join(broadcast_if_small(dimension.select(feed.id, *feed.details, "ges")), feed.id, "left")
 
 
-def _repeated_ids(records: DataFrame, feed: Feed) -> tuple[DataFrame, list[int]]:
-    """The ``_id_hash`` of every id with several records, and a short list of the hot ones.
-
-    No id beyond that list can fill more than half a shuffle partition. Ids that share a hash by chance
-    merely count as repeated.
-    """
-    repeated = stage(records.dropna(subset=feed.id).groupBy("_id_hash").count().where("count > 1"))
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest = repeated.where(F.col("count") >= HOT_ID_ROWS).orderBy(F.desc("count")).take(2 * partitions)
-    return repeated.select("_id_hash"), [row["_id_hash"] for row in hottest]
-
-
 def _fact(feed: Feed) -> list[str]:
     return [feed.id, "id_personnel", "date_paris"]
 
@@ -61,17 +47,13 @@ def derive_facts(records: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
     The route for ordinary ids is right for any id. Hot ids leave it so that no task gets all their
     records, and single ids skip its shuffle as long as the list of the others can be broadcast.
     """
-    records = records.withColumn("_id_hash", F.xxhash64(feed.id))
-    batch, (repeated, hot) = together(
-        records.sparkSession, lambda: strict_batch(records, feed, lookups), lambda: _repeated_ids(records, feed)
+    batch, repeats = together(
+        records.sparkSession, lambda: strict_batch(records, feed, lookups), lambda: Repeats.of(records, feed.id)
     )
-    remaining = batch.records.where(f"{feed.id} IS NOT NULL")
-    parts = []
-    if hot:
-        parts.append(_of_hot_ids(remaining.where(F.col("_id_hash").isin(hot)), feed))
-        remaining = remaining.where(~F.col("_id_hash").isin(hot))
-    if is_small(repeated):
-        parts.append(_of_single_ids(remaining.join(F.broadcast(repeated), "_id_hash", "left_anti"), feed))
-        remaining = remaining.join(F.broadcast(repeated), "_id_hash", "left_semi")
-    parts.append(_of_ordinary_ids(remaining, feed))
+    single, others = repeats.split(batch.records.where(f"{feed.id} IS NOT NULL"))
+    parts = [_of_single_ids(single, feed)]
+    if (hot := repeats.hot()) is not None:
+        parts.append(_of_hot_ids(others.where(hot), feed))
+        others = others.where(~hot)
+    parts.append(_of_ordinary_ids(others, feed))
     return union_all(parts).withColumns(day_keys(F.col("date_paris"))).drop("date_paris")

@@ -26,7 +26,10 @@ def largest_first(measure: str, *ties: str, decimals: int = _TIE_DECIMALS) -> li
 
 
 def top_totals(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` groups with the largest summed ``ges``, numbered from 1 as ``place``."""
+    """The ``count`` groups with the largest summed ``ges``, numbered from 1 as ``place``.
+
+    Each task keeps only its own best groups, so the final window holds ``count`` rows.
+    """
     order = largest_first("ges", *keys)
     top = rows.groupBy(*keys).agg(F.sum("ges").alias("ges")).orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), *keys, "ges")

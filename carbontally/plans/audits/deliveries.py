@@ -11,6 +11,7 @@ from carbontally.functions.labels import by_label, job_title, known_mode, trip_t
 from carbontally.operators.extract import file_verdicts, from_office, with_status
 from carbontally.operators.joins import union_all
 from carbontally.operators.pricing import price
+from carbontally.operators.skew import Repeats
 from carbontally.outcomes import NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE, UNPRICED
 from carbontally.sources.raw_tables import RawTables
 from carbontally.star import StarSource, open_star
@@ -77,10 +78,10 @@ def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = RawTables(spark, tables_dir)
 
     def conflicts(feed: Feed) -> DataFrame:
+        records = tables.records(feed).where(f"{feed.id} IS NOT NULL")
+        _, repeated = Repeats.of(records, feed.id).split(records)
         return (
-            tables.records(feed)
-            .where(f"{feed.id} IS NOT NULL")
-            .groupBy(feed.id, *feed.details)
+            repeated.groupBy(feed.id, *feed.details)
             .agg(F.count("*").alias("copies"), F.min("file_date").alias("since"), F.max("file_date").alias("until"))
             .groupBy(F.col(feed.id).alias("record_id"))
             .agg(
@@ -93,7 +94,7 @@ def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .selectExpr(f"'{feed.name}' AS feed", "*")
         )
 
-    return union_all(map(conflicts, FEEDS))
+    return union_all(for_each(spark, conflicts, FEEDS))
 
 
 def delivery_gaps(records: DataFrame) -> DataFrame:

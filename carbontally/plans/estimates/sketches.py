@@ -56,8 +56,7 @@ def approx_frequent_routes(spark: SparkSession, tables_dir: str, share: float =
     shuffled. The few that remain are then counted exactly.
     """
     trips = RawTables(spark, tables_dir).records(TRIPS).select(*ROUTE).dropna()
-    candidate = may_be_heavy(trips, list(ROUTE), share)
-    candidates = trips.where(F.lit(False) if candidate is None else candidate)
+    candidates = trips.where(may_be_heavy(trips, list(ROUTE), share))
     counts = candidates.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     return counts.where(F.col("trips") / trips.agg(F.count("*")).scalar() >= share)
 

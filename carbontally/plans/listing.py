@@ -1,24 +1,13 @@
 """Finding the named queries by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from carbontally.plans.analysis import accounting, breakdowns, habits, savings, trends
-from carbontally.plans.audits import deliveries, double_counting, geography
-from carbontally.plans.estimates import predictions, sketches
-from carbontally.plans.intake import places, records
-from carbontally.plans.loads import tables, warehouse
-from carbontally.plans.reports import dashboard, equipment, people, travel
-
-_MODULES = (
-    *(records, places, tables, warehouse),
-    *(travel, equipment, people, dashboard),
-    *(breakdowns, trends, habits, savings, accounting),
-    *(deliveries, geography, double_counting),
-    *(sketches, predictions),
-)
+from carbontally import plans
 
 
 def _is_query(function: Callable) -> bool:
@@ -27,10 +16,10 @@ def _is_query(function: Callable) -> bool:
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a session and a folder that the query modules define."""
+    """Every public function in this package that takes a session and returns a DataFrame."""
     return {
         name: function
-        for module in _MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
+        for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_") and _is_query(function)
     }

@@ -10,7 +10,7 @@ import pytest
 from carbontally.operators.graph import connected_components, shortest_paths
 from carbontally.operators.joins import matching, unseen, without
 from carbontally.operators.ranking import first_per_key, top_totals, with_rank
-from carbontally.operators.skew import may_be_heavy
+from carbontally.operators.skew import Repeats, may_be_heavy
 from carbontally.operators.spelling import suggest_places
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -54,7 +54,17 @@ def test_heavy_keys_are_all_found_and_few_others(spark):
 
     found = Counter(row.key for row in rows.where(may_be_heavy(rows, ["key"], 0.1)).collect())
     assert (found["hot"], found["warm"]) == (1000, 300) and len(found) < 30
-    assert may_be_heavy(rows, ["key"], 0.5) is None
+    assert rows.where(may_be_heavy(rows, ["key"], 0.5)).isEmpty()
+
+
+def test_repeated_and_hot_values_are_told_from_single_ones(spark, monkeypatch):
+    rows = frame(spark, "key string", [("once",), *[("twice",)] * 2, *[("often",)] * 5])
+    repeats = Repeats.of(rows, "key")
+    single, others = repeats.split(rows)
+
+    assert single.collect() == [("once",)] and others.count() == 7 and repeats.hot() is None
+    monkeypatch.setattr("carbontally.operators.skew.HOT_KEY_ROWS", 5)
+    assert rows.where(repeats.hot()).collect() == [("often",)] * 5
 
 
 def random_links(seed):

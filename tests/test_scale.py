@@ -41,7 +41,7 @@ def test_same_rows_when_nothing_may_be_broadcast(spark, awkward_dir, nothing_is_
 
 
 def test_hot_id_takes_its_own_route_to_the_same_rows(spark, awkward_dir, nothing_is_small, monkeypatch, final_plan):
-    monkeypatch.setattr("carbontally.operators.facts.HOT_ID_ROWS", 100)
+    monkeypatch.setattr("carbontally.operators.skew.HOT_KEY_ROWS", 100)
     result = trip_star(spark, awkward_dir)
 
     assert "Union" in final_plan(result)
