@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.feeds import TRIPS
-from carbontally.jobs import exchange, inbox, load, lookups, publish, restate, summary
+from carbontally.jobs import compaction, exchange, inbox, load, lookups, publish, restate, summary
 from carbontally.jobs.load_report import LoadError
 from carbontally.plans.listing import named_queries
 from carbontally.session import build_session
@@ -151,7 +151,7 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
 @_command
 def compact(warehouse: Warehouse) -> None:
     """Merge the files of many small loads, and print the folders that may then be deleted."""
-    for folder in warehouse.compact():
+    for folder in compaction.compact_warehouse(warehouse):
         print(folder)
 
 

@@ -1,6 +1,6 @@
 """Shortest distances on the WGS-84 ellipsoid, as a fixed chain of native projections.
 
-The arc is solved on the auxiliary sphere with Vincenty's series (Survey Review 23, 1975). His
+The arc is solved on the auxiliary sphere with the series of Vincenty (1975). The usual
 iteration is replaced by one Newton step and a closing correction for the longitude still missed,
 so every row costs the same and no loop is needed. Nearly opposite points start from the plane
 approximation around the antipode (Karney, Journal of Geodesy 87, 2013). The error stays near a

@@ -75,13 +75,6 @@ class Warehouse:
         tables = [self.dates, *self.dimension.values(), self.personnel, *self.facts.values()]
         return {table.name: table for table in tables}
 
-    def compact(self) -> list[str]:
-        """Compact the tables that loads append to, and return the folders that are no longer needed."""
-        tables = [*self.star_tables().values(), *self.rejects.values(), self.load_log, self.quarantine]
-        for table in tables:
-            table.compact()
-        return [folder for table in tables for folder in table.superseded()]
-
     def view(self, name: str) -> DataFrame:
         """A table of the star schema with its public columns."""
         return self.star_tables()[name].read().drop("keymonth")

@@ -31,6 +31,16 @@ def test_letter_case_covers_accents_and_keeps_spaces(spark):
     assert_maps(spark, title_case, {"TRANSPORTS en commun": "Transports En Commun", "école": "École", None: None})
 
 
+def test_letter_case_ignores_the_machines_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert_maps(spark, upper_case, {"Compiègne": "COMPIÈGNE"})
+    finally:
+        locale.setDefault(usual)
+
+
 def test_calendar_counts_weekdays_from_monday(spark):
     leap_day, monday, sunday = date(2024, 2, 29), date(2024, 12, 30), date(2023, 12, 31)
     days = frame(spark, "day date", [(leap_day,), (monday,), (sunday,)])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from carbontally.feeds import PURCHASES, TRIPS
+from carbontally.jobs.compaction import compact_warehouse
 from carbontally.jobs.exchange import export_warehouse, exported_table, import_text_warehouse
 from carbontally.jobs.load import replace_staff
 from carbontally.jobs.lookups import entries_in_force, import_lookups, remember_cities, remember_distances
@@ -65,6 +66,18 @@ def test_summary_follows_the_warehouse_month_by_month(spark, warehouse, lookups)
     assert_same_rows(refresh_summary(warehouse).select("ville"), [("LONDON",)] * 3)
 
 
+def test_compaction_changes_no_row_and_lists_only_unused_folders(warehouse, lookups):
+    for name in ("T1", "T2"):
+        store_trips(warehouse, lookups, trip(name))
+    before = {name: warehouse.view(name).collect() for name in warehouse.star_tables()}
+    unused = compact_warehouse(warehouse)
+
+    assert unused and compact_warehouse(warehouse) == unused
+    for name, table in warehouse.star_tables().items():
+        assert_same_rows(warehouse.view(name), before[name])
+        assert len(table.current_folders()) <= 1 and not set(table.current_folders()) & set(unused)
+
+
 def test_first_line_of_each_lookup_key_is_in_force(warehouse, lookups):
     assert_same_rows(
         entries_in_force(import_lookups(lookups, warehouse)),
