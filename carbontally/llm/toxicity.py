@@ -21,6 +21,8 @@ from carbontally.llm.frames import bounded_sample, settle, with_fields
 STEM_BYTES = (4, 6, 8)
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.83
+# How many times likelier a term must be in toxic texts. Weaker ones mostly mark a language or a long text.
+LEAST_LIFT = 20
 
 _SCORES = "severity double, grade int, toxic_probability double, toxic boolean"
 
@@ -89,7 +91,7 @@ def _g_statistic(toxic_with: Column, all_with: Column, toxic: int, total: int) -
 
 
 def _telling_terms(labelled: DataFrame, most: int) -> np.ndarray:
-    """The terms that toxic texts hold more often than chance explains, the surest first."""
+    """The terms that toxic texts hold far more often than others, and not by chance, the surest first."""
     toxic, total = labelled.agg(F.count_if(F.col("grade") > 0), F.count("*")).first()
     terms = over_portions(F.col("text"), "array<bigint>", lambda texts: list_array(*_terms(texts)))
     telling = (
@@ -97,7 +99,8 @@ def _telling_terms(labelled: DataFrame, most: int) -> np.ndarray:
         .groupBy("term")
         .agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count("*").alias("texts"))
         .withColumn("evidence", _g_statistic(F.col("toxic"), F.col("texts"), toxic, total))
-        .where((F.col("toxic") * total > F.col("texts") * toxic) & (F.col("evidence") >= LEAST_EVIDENCE))
+        .where(F.col("toxic") * (total - toxic) > LEAST_LIFT * (F.col("texts") - F.col("toxic")) * toxic)
+        .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
     return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(most)], np.int64)
 
@@ -164,12 +167,13 @@ def fit_severity(examples: GradedExamples, penalty: float = 0.1) -> SeverityMode
     return SeverityModel(examples.vocabulary, weights, grades, thresholds)
 
 
-def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.25) -> DataFrame:
     """Add the expected grade ``severity``, the likeliest ``grade``, ``toxic_probability`` and ``toxic``.
 
-    A text is toxic if the chance of a grade above 0 exceeds ``cutoff``. Of equally likely grades the
-    lowest is given. A null or empty text scores like any text without telling terms. Each row is scored
-    whole and on its own, without a shuffle, and columns with the results' names are replaced.
+    A text is toxic if the chance of a grade above 0 exceeds ``cutoff``; by default a miss weighs three
+    false alarms. Of equally likely grades the lowest is given. A null or empty text scores like any text
+    without telling terms. Each row is scored whole and on its own, without a shuffle, so ids may be null or
+    repeat, and an empty table gives an empty one. Columns with the results' names are replaced.
     """
 
     def score(texts: list[bytes]) -> pa.Array:
