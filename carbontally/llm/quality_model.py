@@ -23,12 +23,12 @@ BAD, ABSTAIN, GOOD = -1, 0, 1
 # Each heuristic is SQL over the signals, and gives 1 for good, -1 for bad or null for no opinion.
 LABELLERS = {
     "symbols": "CASE WHEN symbols > 0.1 * words THEN -1 END",
-    "letters": "CASE WHEN letters < 0.8 * characters THEN -1 WHEN letters > 0.95 * characters THEN 1 END",
-    "wordlike": "CASE WHEN plain_words < 0.85 * words THEN -1 WHEN plain_words > 0.97 * words THEN 1 END",
+    "letters": "CASE WHEN letters < 0.7 * characters THEN -1 WHEN letters > 0.9 * characters THEN 1 END",
+    "wordlike": "CASE WHEN plain_words < 0.8 * words THEN -1 WHEN plain_words > 0.9 * words THEN 1 END",
     "shouting": "CASE WHEN capitals > 0.4 * letters THEN -1 END",
     "variety": "CASE WHEN distinct_words < 0.2 * words THEN -1 WHEN distinct_words > 0.55 * words THEN 1 END",
     "repetition": "CASE WHEN repeated_pairs > 0.4 * words THEN -1 WHEN repeated_pairs < 0.1 * words THEN 1 END",
-    "sentences": "CASE WHEN sentences = 0 THEN -1 WHEN words BETWEEN 5 * sentences AND 25 * sentences THEN 1 END",
+    "sentences": "CASE WHEN sentences = 0 THEN -1 WHEN words <= 30 * sentences THEN 1 END",
     "length": "CASE WHEN words < 5 THEN -1 WHEN words >= 100 THEN 1 END",
 }
 # The combinations of votes are collected, and so many labellers have about half a million.
