@@ -5,6 +5,7 @@ for each byte, and scoring each piece by its negative rank, makes that the merge
 """
 
 import base64
+import hashlib
 import os
 import struct
 from collections.abc import Iterator
@@ -18,9 +19,10 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carbontally.llm.arrays import list_array, portions
-from carbontally.llm.columns import whole_text
+from carbontally.llm.frames import packed, unpacked
 
 # The pattern that cuts a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -103,7 +105,7 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._processor = tokenizer.processor()
-        self._ids_of_pieces = {piece: [number] for number, piece in enumerate(tokenizer.pieces())}
+        self._ids_of_pieces = {piece: number for number, piece in enumerate(tokenizer.pieces())}
         self._pattern = regex.compile(tokenizer.pattern)
         self._known: dict[str, bytes] = {}
 
@@ -115,47 +117,59 @@ class _Encoder:
         pieces = [_as_piece(pre_token.encode()) for pre_token in new]
         for pre_token, piece, merged in zip(new, pieces, self._processor.encode(pieces, num_threads=1)):
             # A pre-token that is itself in the vocabulary is one token, even if no order of merges leads to it.
-            ids = self._ids_of_pieces.get(piece, merged)
+            ids = [self._ids_of_pieces[piece]] if piece in self._ids_of_pieces else merged
             self._known[pre_token] = struct.pack(f"<{len(ids)}i", *ids)
         encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         return list_array(np.array([len(ids) // 4 for ids in encoded]), np.frombuffer(b"".join(encoded), "<i4"))
 
 
-def encode(text: Column, tokenizer: Tokenizer) -> Column:
-    """A whole text's token ids, without special tokens. A null or empty text has none."""
+class _Decoder:
+    """The bytes of every id, by mapping the letters of the model's pieces back."""
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(tokenizer)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(portion) for portion in portions(texts)])
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokens = pa.array([piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in tokenizer.pieces()])
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        return pc.if_else(lists.is_valid(), pc.binary_join(list_array(lengths, self._tokens.take(known)), b""), None)
+
+
+def tokenize(docs: DataFrame, tokenizer: Tokenizer, digests: bool = False) -> DataFrame:
+    """Replace each whole ``text`` by its ``token_ids``, without special tokens, and their number ``n_tokens``.
+
+    With ``digests`` the ids are also decoded again, which gives ``decoded_sha256`` of those bytes and
+    ``ids_sha256`` of the ids as little-endian 32-bit integers.
+
+    Each row is encoded on its own, without a shuffle, so ids may be null or repeat. A null or empty text has
+    no tokens, and an empty table gives an empty one. Columns with the results' names are replaced.
+    """
 
-    return token_ids(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _Encoder(tokenizer), _Decoder(tokenizer) if digests else None
+        for batch in batches:
+            rows = batch["row"]
+            for texts in portions(batch["text"]):
+                ids = encoder.encode(texts)
+                results = {"row": rows[: len(texts)], "token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+                if decoder:
+                    results["ids_sha256"] = [hashlib.sha256(own.values.to_numpy()).hexdigest() for own in ids]
+                    results["decoded_sha256"] = [hashlib.sha256(own.as_py()).hexdigest() for own in decoder.decode(ids)]
+                yield pa.record_batch(results)
+                rows = rows[len(texts) :]
+
+    added = "token_ids array<int>, n_tokens bigint" + digests * ", ids_sha256 string, decoded_sha256 string"
+    inputs = docs.select(packed(docs, without_text=True), "text")
+    return unpacked(inputs.mapInArrow(encode, StructType([inputs.schema["row"], *StructType.fromDDL(added)]))).drop("text")
 
 
 def decode(ids: Column, tokenizer: Tokenizer) -> Column:
     """The bytes that token ids stand for; null if the list is null or holds an id outside the vocabulary."""
-    tokens = pa.array([piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in tokenizer.pieces()])
-
-    def join_tokens(lists: pa.ListArray) -> pa.Array:
-        flat = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-        joined = pc.binary_join(list_array(lists.value_lengths().fill_null(0).to_numpy(), tokens.take(known)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    decoder = _Decoder(tokenizer)
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
         starts = range(0, len(lists), _ROWS_DECODED_AT_ONCE)
-        return pa.concat_arrays([join_tokens(lists.slice(start, _ROWS_DECODED_AT_ONCE)) for start in starts])
+        return pa.concat_arrays([decoder.decode(lists.slice(start, _ROWS_DECODED_AT_ONCE)) for start in starts])
 
     return token_bytes(ids)
-
-
-def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, in place of any columns of those names.
-
-    Each row is encoded whole and on its own, without a shuffle, so ids may be null or repeat. A null or
-    empty text has no tokens, and an empty table gives an empty one.
-    """
-    encoded = docs.withColumn("token_ids", encode(whole_text(), tokenizer))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

@@ -43,6 +43,20 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
 
 
+def packed(rows: DataFrame, without_text: bool = False) -> Column:
+    """All columns as one struct ``row``, in which any names can pass through Python or beside working columns."""
+    row = F.struct("*").withField("text", F.lit(None)) if without_text else F.struct("*")
+    return row.cast(rows.schema.toNullable()).alias("row")
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The fields of a :func:`packed` ``row`` as columns again. Each column beside it is added or replaces one."""
+    row = F.col("row")
+    for name in rows.drop("row").columns:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], how: str = "left") -> DataFrame:
     """Join staged facts to rows whose other columns may have any names; null keys match.
 

@@ -3,11 +3,9 @@
 These return a short row for each document, with digests in place of texts. The operators give the texts.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm import bpe
@@ -40,17 +38,6 @@ def language_classifier(docs: DataFrame) -> DomainClassifier:
     return fit_domains(docs.select("text", F.col("lang").alias("domain")), list(LANGUAGE_WEIGHTS))
 
 
-def token_digests(tokenizer: bpe.Tokenizer) -> dict[str, Column]:
-    """SHA-256 of ``token_ids`` as little-endian 32-bit integers, and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    ids = F.col("token_ids")
-    return {"ids_sha256": ids_sha256(ids), "decoded_sha256": F.sha2(bpe.decode(ids, tokenizer), 256)}
-
-
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, learnt from the ``toxic`` flags in ``labels``."""
     docs = read_table(spark, folder, "documents")
@@ -98,8 +85,8 @@ def page_texts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFra
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = bpe.tokenize(read_table(spark, folder, "documents"), tokenizer).withColumns(token_digests(tokenizer))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe.tokenize(docs, load_tokenizer(tokenizer_dir), digests=True)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 

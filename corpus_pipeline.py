@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.bpe import tokenize
-from carbontally.llm.frames import settle
+from carbontally.llm.frames import packed, settle, unpacked
 from carbontally.llm.line_dedup import dedup_lines
 from carbontally.llm.mixing import mix_documents
 from carbontally.llm.quality_rules import filter_documents
-from carbontally.llm.queries import LANGUAGE_WEIGHTS, language_classifier, load_tokenizer, read_table, token_digests
+from carbontally.llm.queries import LANGUAGE_WEIGHTS, language_classifier, load_tokenizer, read_table
 from carbontally.llm.simhash import drop_near_duplicates
 
 
@@ -26,9 +26,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays, even if no line of it does; a null text becomes empty. Other columns are unchanged.
     """
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    cleaned = dedup_lines(docs.select("doc_id", "text", packed(docs, without_text=True)))
+    return unpacked(cleaned.select("row", "text", F.length("text").cast("bigint").alias("n_chars")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, none for a null or empty text, and digests of the ids and of their decoding."""
-    tokenizer = load_tokenizer()
-    encoded = tokenize(docs.select("doc_id", "lang", "source", "text"), tokenizer)
-    return encoded.withColumns(token_digests(tokenizer)).drop("text")
+    return tokenize(docs.select("doc_id", "lang", "source", "text"), load_tokenizer(), digests=True)
 
 
 STAGES = [
