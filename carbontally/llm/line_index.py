@@ -3,12 +3,13 @@
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.frames import settle, shuffle_partitions
-from carbontally.operators.joins import no_rows, union_all
+from carbontally.operators.joins import no_rows
 from carbontally.sources.filesystem import OwnFolder, escape_glob, glob
 
 _ENTRY_SCHEMA = "line_hash binary, owner bigint, n_docs bigint"
@@ -41,9 +42,14 @@ def _current_runs(spark: SparkSession, folder: str) -> list[Run]:
     return runs
 
 
-def _merged(parts: list[DataFrame]) -> DataFrame:
-    """One entry for each line. At most one part names its owner."""
-    return union_all(parts).groupBy("line_hash").agg(F.max("owner").alias("owner"), F.sum("n_docs").alias("n_docs"))
+def _merged(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """One entry for each line of two runs, of which at most one names its owner.
+
+    Grouping their union would be wrong: Spark 4.1 takes a union of bucketed tables to be bucketed, and then
+    reads them without their buckets.
+    """
+    both = older.hint("merge").join(newer.toDF("line_hash", "new_owner", "new_docs"), "line_hash", "full")
+    return both.selectExpr("line_hash", "nvl(owner, new_owner) AS owner", "nvl(n_docs, 0) + nvl(new_docs, 0) AS n_docs")
 
 
 class LineIndex:
@@ -91,16 +97,20 @@ class LineIndex:
         """
         holders = lines.select("line_hash", F.col("doc_id").cast("bigint")).distinct()
         entries = holders.groupBy("line_hash").agg(F.max("doc_id").alias("owner"), F.count("*").alias("n_docs"))
-        claims = self.unseen(entries).withColumn("n_docs", F.lit(0))
-        counts = entries.withColumn("owner", F.lit(None))
+        claims = self.unseen(entries.drop("n_docs"))
+        run = claims.hint("merge").join(entries.drop("owner"), "line_hash", "right")
         number = self.runs[-1].end if self.runs else 0
-        self.runs.append(self._write(_merged([claims, counts]), number, number + 1, level=0))
+        self.runs.append(self._write(run, number, number + 1, level=0))
         self._compact()
 
     def common_lines(self, min_docs: int) -> DataFrame:
         """The ``line_hash`` and ``owner`` of each line that at least ``min_docs`` documents hold, staged."""
-        parts = [self._spark.table(run.name) for run in self.runs] or [no_rows(self._spark, _ENTRY_SCHEMA)]
-        return settle(_merged(parts).where(F.col("n_docs") >= min_docs).drop("n_docs"))
+        return settle(self._entries(self.runs).where(F.col("n_docs") >= min_docs).drop("n_docs"))
+
+    def _entries(self, runs: list[Run]) -> DataFrame:
+        """The runs merged, beginning with the newest, which are the smallest."""
+        tables = [self._spark.table(run.name) for run in reversed(runs)]
+        return reduce(_merged, tables) if tables else no_rows(self._spark, _ENTRY_SCHEMA)
 
     def _compact(self) -> None:
         """Merge each full level into the next, in one write however many levels overflow."""
@@ -109,8 +119,7 @@ class LineIndex:
             start, level = start - peers, level + 1
         if level:
             full = self.runs[start:]
-            entries = _merged([self._spark.table(run.name) for run in full])
-            self.runs[start:] = [self._write(entries, full[0].first, full[-1].end, level)]
+            self.runs[start:] = [self._write(self._entries(full), full[0].first, full[-1].end, level)]
             for run in full:
                 self._unregister(run)
                 if run in self._made:
