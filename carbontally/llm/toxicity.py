@@ -23,6 +23,8 @@ STEM_BYTES = (4, 6, 8)
 LEAST_EVIDENCE = 10.83
 # How many times likelier a term must be in toxic texts. Weaker ones mostly mark a language or a long text.
 LEAST_LIFT = 20
+# A text speaks for a term this many times at most, so that repeats count but one ranting text cannot decide.
+MOST_MENTIONS = 2
 
 _SCORES = "severity double, grade int, toxic_probability double, toxic boolean"
 
@@ -90,16 +92,22 @@ def _g_statistic(toxic_with: Column, all_with: Column, toxic: int, total: int) -
     return 2 * (entropy(F.lit(toxic), F.lit(total)) - apart)
 
 
+def _mentions(texts: list[bytes]) -> pa.Array:
+    counts, hashes = _terms(texts)
+    distinct = (np.unique(own, return_counts=True) for own in np.split(hashes, np.cumsum(counts)[:-1]))
+    return pa.array([terms.repeat(np.minimum(times, MOST_MENTIONS)) for terms, times in distinct])
+
+
 def _telling_terms(labelled: DataFrame, most: int) -> np.ndarray:
     """The terms that toxic texts hold far more often than others, and not by chance, the surest first."""
-    toxic, total = labelled.agg(F.count_if(F.col("grade") > 0), F.count("*")).first()
-    terms = over_portions(F.col("text"), "array<bigint>", lambda texts: list_array(*_terms(texts)))
+    counts = F.count_if(F.col("grade") > 0).alias("toxic"), F.count("*").alias("total")
+    toxic, total = (MOST_MENTIONS * texts for texts in labelled.agg(*counts).first())
     telling = (
-        labelled.select("grade", F.explode(F.array_distinct(terms)).alias("term"))
+        labelled.select("grade", F.explode(over_portions(F.col("text"), "array<bigint>", _mentions)).alias("term"))
         .groupBy("term")
-        .agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count("*").alias("texts"))
-        .withColumn("evidence", _g_statistic(F.col("toxic"), F.col("texts"), toxic, total))
-        .where(F.col("toxic") * (total - toxic) > LEAST_LIFT * (F.col("texts") - F.col("toxic")) * toxic)
+        .agg(*counts)
+        .where(F.col("toxic") * (total - toxic) > LEAST_LIFT * (F.col("total") - F.col("toxic")) * toxic)
+        .withColumn("evidence", _g_statistic(F.col("toxic"), F.col("total"), toxic, total))
         .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
     return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(most)], np.int64)
