@@ -151,7 +151,7 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, digests: bool = False) -> Da
             rows = batch["row"]
             for texts in portions(batch["text"]):
                 ids = encoder.encode(texts)
-                results = {"row": rows[: len(texts)], "token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+                results = {"row": rows[: len(texts)], "token_ids": ids, "n_tokens": ids.value_lengths().cast("int64")}
                 if decoder:
                     results["ids_sha256"] = [hashlib.sha256(own.values.to_numpy()).hexdigest() for own in ids]
                     results["decoded_sha256"] = [hashlib.sha256(own.as_py()).hexdigest() for own in decoder.decode(ids)]
@@ -160,7 +160,8 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, digests: bool = False) -> Da
 
     added = "token_ids array<int>, n_tokens bigint" + digests * ", ids_sha256 string, decoded_sha256 string"
     inputs = docs.select(packed(docs, without_text=True), "text")
-    return unpacked(inputs.mapInArrow(encode, StructType([inputs.schema["row"], *StructType.fromDDL(added)]))).drop("text")
+    schema = StructType([inputs.schema["row"], *StructType.fromDDL(added)])
+    return unpacked(inputs.mapInArrow(encode, schema)).drop("text")
 
 
 def decode(ids: Column, tokenizer: Tokenizer) -> Column:

@@ -12,7 +12,9 @@ _INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements whose content a reader never sees as text.
-_UNSEEN = frozenset("audio canvas datalist iframe noframes noscript object script style svg template title video".split())
+_UNSEEN = frozenset(
+    "audio canvas datalist iframe noframes noscript object script style svg template title video".split()
+)
 # Elements without content, and those that only frame the document.
 _EMPTY = frozenset("area base body col embed head hr html input link meta param track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())

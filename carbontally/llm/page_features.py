@@ -21,10 +21,10 @@ _FRAME_WORDS = frozenset("has head header heading layout no with wrapper".split(
 # Words, and beginnings of words, that they use for everything else.
 _CLUTTER_WORD = re.compile(
     r"(ad|ads|adv|aside|bio|button|cta|foot|form|label|meta|more|rail|select|side|tags|top)$"
-    r"|adsby|advert|alert|author|banner|bottom|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo|cookie"
-    r"|copyright|dialog|disclaimer|discuss|disqus|feedback|footer|gdpr|hidden|legal|login|masthead|menu|modal|nav"
-    r"|newsletter|notice|notif|overlay|pager|pagination|paywall|popular|popup|promo|recommend|related|repl[iy]|respon[ds]e?s?$"
-    r"|search|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|trending|widget"
+    r"|adsby|advert|alert|author|banner|bottom|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo"
+    r"|cookie|copyright|dialog|disclaimer|discuss|disqus|feedback|footer|gdpr|hidden|legal|login|masthead|menu|modal"
+    r"|nav|newsletter|notice|notif|overlay|pager|pagination|paywall|popular|popup|promo|recommend|related|repl[iy]"
+    r"|respon[ds]e?s?$|search|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|trending|widget"
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

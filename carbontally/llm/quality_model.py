@@ -70,7 +70,7 @@ class _Tokens:
     def __init__(self, texts: list[bytes]):
         self.words = words = Words(texts)
         self.kinds = _BYTE_KINDS.take(words.bytes)
-        self.first, self.before_last, self.last = (self.kinds[at] for at in (words.starts, words.ends - 2, words.ends - 1))
+        self.first, self.before_last, self.last = map(self.kinds.take, (words.starts, words.ends - 2, words.ends - 1))
         self.hashes = words.hashes()
         self.repeated = _seen_before(self.hashes, words.text)
         previous = np.roll(self.hashes, 1) * (np.diff(words.text, prepend=-1) == 0)
@@ -115,8 +115,9 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a document is good, for each row of votes."""
-        evidence = np.log(self.chances[1] / self.chances[0])
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + evidence[np.arange(len(evidence)), votes + 1].sum(axis=1))
+        weights = np.log(self.chances[1] / self.chances[0])
+        evidence = weights[np.arange(len(weights)), votes + 1].sum(axis=1)
+        return sigmoid(np.log(self.prior / (1 - self.prior)) + evidence)
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it has an opinion."""

@@ -122,7 +122,9 @@ def _quartiles(sketches: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     return merged.withColumn("share", share_so_far).groupBy(*keys).agg(summary.alias(name))
 
 
-def fit_limits(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 40) -> DataFrame:
+def fit_limits(
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 40
+) -> DataFrame:
     """For each ``lang`` and ``source``, a map ``limits`` from each rule's name to its ``low`` and ``high``.
 
     They lie ``reach`` interquartile ranges beyond the quartiles (Tukey's fences), so a clean source loses
@@ -146,7 +148,9 @@ def _judged_key() -> dict[str, Column]:
     return {**row_key(), **{name: F.col(name) for name in GROUP}}
 
 
-def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 40) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 40
+) -> DataFrame:
     """A verdict for each row: its keys, :func:`text_counts`, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A text fails the base test with under 50 words, as a null or empty one does, or with over half of

@@ -62,7 +62,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it is within the limits of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_documents(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,7 +147,7 @@ def mark_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     are. An empty table gives an empty one.
     """
     classes = _classes(docs, shingle_words, radius)
-    return attach(docs, classes.select(*row_key(), "fingerprint", F.col("first.doc_id").alias("component_id")), row_key())
+    return attach(docs, classes.selectExpr(*row_key(), "fingerprint", "first.doc_id AS component_id"), row_key())
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared checkpoint folder and reread."""
+    """Apply all stages to ``documents``. Each result goes through Parquet in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
