@@ -7,17 +7,19 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.feeds import TRIPS
-from carbontally.jobs import compaction, exchange, inbox, load, lookups, publish, restate, summary
+from carbontally.jobs import compaction, exchange, inbox, load, lookups, publish, resent, restate, staff, summary
+from carbontally.jobs.estimates import estimate_delivery
 from carbontally.jobs.load_report import LoadError
 from carbontally.plans.listing import named_queries
 from carbontally.session import build_session
 from carbontally.sources.inbox import read_inbox
 from carbontally.sources.lookups import read_lookup_files
-from carbontally.sources.office_files import OfficeTree
+from carbontally.sources.office_files import OfficeTree, read_feed
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
 from carbontally.streaming import loads as streams
 
@@ -48,6 +50,10 @@ _ARGUMENTS = {
     "report_dir": {"help": "folder for the published reports"},
     "export_dir": {"help": "folder for the text files"},
     "progress_dir": {"help": "folder in which the stream saves its progress"},
+    "archive": {"help": "folder with the offices' files as they were first loaded"},
+    "answer_dir": {"help": "folder for the answers"},
+    "scripts": {"nargs": "+", "type": Path, "metavar": "FILE", "help": "one SQL statement each, named after its file"},
+    "megabytes": {"type": int, "default": 128, "help": "file size to aim for"},
     "every": {"help": "keep running and look this often, such as '1 minute'"},
     "paths": {"nargs": len(STAR_SCHEMAS), "metavar": "FILE", "help": f"the tables {', '.join(STAR_SCHEMAS)}"},
     "statement": {"help": f"Spark SQL over the views {', '.join(STAR_SCHEMAS)}"},
@@ -73,7 +79,7 @@ def import_lookups(lookup_dir: str, warehouse: Warehouse) -> None:
 @_command
 def refresh_staff(offices: OfficeTree, warehouse: Warehouse) -> None:
     """Rebuild the staff dimension from the offices' registers."""
-    load.refresh_staff(warehouse.spark, offices, warehouse.folder)
+    staff.refresh_staff(warehouse.spark, offices, warehouse.folder)
 
 
 @_command
@@ -116,6 +122,22 @@ def apply_corrections(offices: OfficeTree, warehouse: Warehouse) -> DataFrame:
     return inbox.apply_corrections(read_inbox(warehouse.spark, offices), warehouse).groupBy("outcome").count()
 
 
+@_command
+def replace_resent(offices: OfficeTree, archive: str, warehouse: Warehouse) -> DataFrame:
+    """Replace loaded files by their versions in a drop folder, withdrawing what only the old ones supported."""
+    spark = warehouse.spark
+    loaded = OfficeTree.existing(spark, OfficeTree(archive, offices.prefix))
+    return resent.replace_resent_files(
+        read_inbox(spark, offices), warehouse, lambda feed: read_feed(spark, loaded, feed, date.min, date.max)
+    )
+
+
+@_command
+def estimate_inbox(offices: OfficeTree, warehouse: Warehouse) -> DataFrame:
+    """Apply the saved models to a drop folder, for the lines that have no price."""
+    return estimate_delivery(read_inbox(warehouse.spark, offices), warehouse)
+
+
 @_command
 def watch_inbox(offices: OfficeTree, warehouse: Warehouse, progress_dir: str, every: str | None = None) -> None:
     """Merge each file of a drop folder once, as it arrives."""
@@ -149,10 +171,9 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
 
 
 @_command
-def compact(warehouse: Warehouse) -> None:
-    """Merge the files of many small loads, and print the folders that may then be deleted."""
-    for folder in compaction.compact_warehouse(warehouse):
-        print(folder)
+def compact(warehouse: Warehouse, megabytes: int = 128) -> DataFrame:
+    """Merge the files of many small loads."""
+    return compaction.compact_warehouse(warehouse.spark, warehouse.folder, megabytes * 1024 * 1024)
 
 
 @_command
@@ -180,6 +201,13 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.sql(statement)
 
 
+@_command
+def run_scripts(warehouse: Warehouse, answer_dir: str, scripts: Sequence[Path]) -> None:
+    """Run SQL files over the warehouse and save each answer as its own table."""
+    statements = {script.stem: script.read_text("utf-8") for script in scripts}
+    publish.publish_answers(warehouse.spark, warehouse.folder, statements, answer_dir)
+
+
 @_command
 def query(spark: SparkSession, name: str, folder: str, parameters: Sequence[tuple[str, object]]) -> DataFrame:
     """Run a named report, audit or analysis."""
@@ -198,7 +226,6 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(dashes + parameter.name, **_ARGUMENTS[parameter.name])
         if "offices" in signature.parameters:
             command.add_argument("--prefix", default="", help="text before the site in the offices' folder names")
-            command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted values")
         if signature.return_annotation is DataFrame:
             command.add_argument("--output", help="write the whole result to this new Parquet folder")
             command.add_argument("--rows", type=int, default=50, help="rows to print without --output")
@@ -215,7 +242,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "warehouse" in given:
         given["warehouse"] = Warehouse(spark, given["warehouse"])
     if "offices" in given:
-        given["offices"] = OfficeTree(given["offices"], given["prefix"], given["multi_line"])
+        given["offices"] = OfficeTree(given["offices"], given["prefix"])
 
     function = _COMMANDS[given["command"]]
     try:

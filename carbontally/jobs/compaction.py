@@ -1,17 +1,25 @@
-"""Merging the folders that daily loads and stream batches leave, since every read has to list them all."""
+"""Merging the many small files that daily loads and stream batches leave."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from carbontally.concurrency import for_each
 from carbontally.feeds import FEEDS
 from carbontally.jobs.restate import restatement_log
+from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
-from carbontally.streaming.loads import earliest_versions, stream_quarantine
+from carbontally.streaming.loads import stream_quarantine
 from carbontally.streaming.monitors import employee_days
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 
-def compact_warehouse(warehouse: Warehouse) -> list[str]:
-    """Compact every table that is appended to, and return the folders that are no longer needed.
+def compact_warehouse(spark: SparkSession, warehouse_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact every table that is appended to, and return each one's files before and after.
 
-    No load or stream may be running meanwhile.
+    No row changes. Only fragmented months are rewritten, so a run costs what was loaded since the one before,
+    and compacting again changes nothing. Nothing else may write to the warehouse meanwhile.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
     tables = [
         *warehouse.star_tables().values(),
         *warehouse.lookup_tables.values(),
@@ -20,9 +28,15 @@ def compact_warehouse(warehouse: Warehouse) -> list[str]:
         warehouse.quarantine,
         restatement_log(warehouse),
         employee_days(warehouse),
-        *(earliest_versions(warehouse, feed) for feed in FEEDS),
         *(stream_quarantine(warehouse, feed) for feed in FEEDS),
     ]
-    for table in tables:
-        table.compact()
-    return [folder for table in tables for folder in table.superseded()]
+
+    def compact(table: Table) -> tuple[str, int, int, int]:
+        before = table.files()
+        table.compact(target_bytes)
+        return table.name, len(before), sum(before.values()), len(table.files())
+
+    outcomes = for_each(spark, compact, filter(Table.exists, tables))
+    return spark.createDataFrame(
+        outcomes, "table_name string, files_before bigint, bytes_before bigint, files_after bigint"
+    )

@@ -10,7 +10,7 @@ from carbontally.feeds import FEEDS, Feed, header_name
 from carbontally.functions.calendar import key_month
 from carbontally.operators.joins import union_all
 from carbontally.operators.ranking import first_per_key
-from carbontally.sources.delimited import QUOTED_TEXT
+from carbontally.sources.delimited import QUOTED_TEXT, DelimitedFiles, line_reader
 from carbontally.sources.table import FileFormat, Table
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
 
@@ -21,13 +21,14 @@ _LOSSLESS_WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace
 _OPTIONAL_COLUMNS = ("nom_personnel", "prenom_personnel")
 
 
-def _text_options(name: str) -> dict[str, object]:
-    return {**QUOTED_TEXT, "multiLine": True, "sep": ";" if name == "personnel" else ","}
+def _separator(name: str) -> str:
+    return ";" if name == "personnel" else ","
 
 
 def text_format(name: str) -> FileFormat:
     """UTF-8 text with a header, from which a table's every value comes back unchanged."""
-    return FileFormat("csv", {**_text_options(name), "lineSep": "\n"}, _LOSSLESS_WRITING)
+    options = {**QUOTED_TEXT, "multiLine": True, "sep": _separator(name), "lineSep": "\n"}
+    return FileFormat("csv", options, _LOSSLESS_WRITING)
 
 
 def exported_table(spark: SparkSession, export_dir: str, name: str) -> Table:
@@ -63,11 +64,17 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table whose columns may come in any order and case, and keep one row per key."""
-    text = spark.read.options(**_text_options(name), enforceSchema=False).csv(path)
-    fields = [field.split() for field in STAR_SCHEMAS[name].split(",")]
-    text = text.withColumnsRenamed({header_name(column): column for column, _ in fields})
-    text = text.withColumns({column: F.lit(None) for column in _OPTIONAL_COLUMNS if column not in text.columns})
-    rows = text.select(*(F.col(column).cast(kind).alias(column) for column, kind in fields))
+    files = DelimitedFiles(line_reader(spark).load(path), _separator(name))
+    kinds = dict(field.split() for field in STAR_SCHEMAS[name].split(","))
+    layouts = [set(file.names) for file in files.headers.select("names").distinct().collect()]
+    names = {
+        column: column.upper() if all(column.upper() in layout for layout in layouts) else header_name(column)
+        for column in kinds
+    }
+    needed = {header for column, header in names.items() if column not in _OPTIONAL_COLUMNS}
+    if missing := sorted(set().union(*(needed - layout for layout in layouts))):
+        raise ValueError(f"{path} lacks the columns {missing}.")
+    rows = files.rows(names).select(*(F.col(column).cast(kind) for column, kind in kinds.items()))
     key, *others = rows.columns
     rows = rows.where(f"{key} IS NOT NULL" + (" AND ges IS NOT NULL" if "ges" in others else ""))
     is_fact_table = any(name == feed.fact_table for feed in FEEDS)
@@ -88,7 +95,7 @@ def import_text_warehouse(paths: Mapping[str, str], warehouse: Warehouse) -> dic
         facts = tables[feed.fact_table].withColumn("keymonth", key_month(F.col("keydate")))
         first_months = warehouse.facts[feed].replace(facts).groupBy(feed.id).agg(F.min("keymonth").alias("keymonth"))
         dimension = tables[feed.dimension_table].join(first_months, feed.id, "left")
-        warehouse.dimension[feed].replace(dimension.fillna({"keymonth": 0}))
+        warehouse.dimension[feed].replace(dimension.fillna({"keymonth": 0}).selectExpr("*", "date(NULL) AS file_date"))
 
     for_each(spark, import_feed, FEEDS)
     for_each(spark, lambda table: table.replace(tables[table.name]), (warehouse.dates, warehouse.personnel))

@@ -46,13 +46,9 @@ def validate_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     return verdicts.select("file_path", *without_lines)
 
 
-def _parsed_once(delivery: Delivery, feed: Feed) -> DataFrame:
-    return stage(delivery.records(feed).select(*feed.fields, *FILE_KEY, "defect"))
-
-
 def merge_delivery(delivery: Delivery, warehouse: Warehouse, lookups: Lookups | None = None) -> LoadReport:
     """Insert what is new in a delivery's accepted files. Rejected files are logged; stored rows never change."""
-    return load_records(warehouse, lambda feed: _parsed_once(delivery, feed), lookups)
+    return load_records(warehouse, delivery.parsed, lookups)
 
 
 def apply_corrections(
@@ -64,9 +60,9 @@ def apply_corrections(
     'unchanged'. Only months with a change are rewritten.
     """
     dimension = warehouse.dimension[feed]
-    batch = strict_batch(_parsed_once(delivery, feed), feed, lookups or warehouse.lookups())
+    batch = strict_batch(delivery.parsed(feed), feed, lookups or warehouse.lookups())
     Loader(warehouse).log_files(batch)
-    winners = stage(dimension_rows(batch.records, feed, latest=True))
+    winners = stage(dimension_rows(batch.priced, feed, latest=True))
 
     details = f"array({', '.join(feed.details)})"
     stored = matching(dimension.read(), winners, [feed.id]).selectExpr(
@@ -79,10 +75,11 @@ def apply_corrections(
             feed.id,
             *feed.details,
             "ges",
+            "file_date",
             "coalesce(_stored_month, keymonth) AS keymonth",
             "nvl2(_stored_month, 'updated', 'inserted') AS outcome",
         )
     )
     dimension.upsert(changes, [feed.id])
     outcomes = broadcast_if_small(changes.select(feed.id, "outcome"))
-    return dimension.read().drop("keymonth").join(outcomes, feed.id, "left").fillna({"outcome": "unchanged"})
+    return warehouse.view(dimension.name).join(outcomes, feed.id, "left").fillna({"outcome": "unchanged"})

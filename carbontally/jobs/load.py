@@ -5,23 +5,23 @@ adds nothing, and one that stopped halfway is completed by running it again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.concurrency import for_each
-from carbontally.feeds import FEEDS, Feed
+from carbontally.feeds import FEEDS, TRIPS, Feed
 from carbontally.functions.calendar import day_keys, month_key
 from carbontally.jobs.load_report import LoadReport
+from carbontally.jobs.lookups import remember_routes, with_stored_caches
 from carbontally.operators.batch import Batch, lossless_batch, strict_batch
-from carbontally.operators.dimensions import date_rows, dimension_rows, fact_rows, staff_rows
-from carbontally.operators.joins import is_small, matching
-from carbontally.sources.filesystem import exists
+from carbontally.operators.dimensions import date_rows, dimension_rows, fact_rows
+from carbontally.operators.joins import possibly_among
 from carbontally.sources.lookups import Lookups
-from carbontally.sources.office_files import OfficeTree, read_feed, read_staff
-from carbontally.sources.scratch import scratch_scope, stage
+from carbontally.sources.office_files import OfficeTree, read_feed
+from carbontally.sources.scratch import scratch_scope
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 
@@ -50,13 +50,15 @@ class Loader:
         self._record(dates, dates.append_new(date_rows(batch.days)))
 
     def add_dimension_rows(self, batch: Batch) -> None:
-        """Insert the ids that are not stored yet. Only the stored ids are read, not their details."""
-        feed, dimension = batch.feed, self.warehouse.dimension[batch.feed]
-        stored = dimension.read().select(feed.id)
-        if not is_small(stored) and is_small(batch.delivered):
-            stored = matching(stored, batch.delivered, [feed.id])
-        new_rows = dimension_rows(batch.records, feed).join(stored, feed.id, "left_anti")
-        self._record(dimension, dimension.append(new_rows))
+        """Insert the ids that are not stored yet."""
+        dimension = self.warehouse.dimension[batch.feed]
+        self._record(dimension, dimension.append(self._of_new_ids(dimension_rows(batch.priced, batch.feed), batch)))
+
+    def add_places(self, batch: Batch, lookups: Lookups) -> None:
+        """Grow both geography caches by what pricing the batch's new trips looks up. This must precede their insert."""
+        new_trips = self._of_new_ids(batch.records.dropna(subset=TRIPS.id), batch)
+        for cache, added in remember_routes(new_trips, self.warehouse, lookups):
+            self._record(cache, added)
 
     def add_facts(self, batch: Batch) -> None:
         """Insert the facts that are not stored yet. Only the stored facts of the batch's days are read."""
@@ -77,6 +79,12 @@ class Loader:
             self._record(load_log, load_log.append_new(batch.verdicts))
             self.report.note_discarded(batch.verdicts)
 
+    def _of_new_ids(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Only the stored ids are read, not their details, and only those that may be in the batch are shuffled."""
+        key = batch.feed.id
+        stored = self.warehouse.dimension[batch.feed].read().select(key)
+        return rows.join(possibly_among(stored, batch.delivered, [key]), key, "left_anti")
+
     def _record(self, table: Table, added: DataFrame) -> None:
         self.report.additions.append((table.name, added))
 
@@ -86,11 +94,15 @@ def load_records(
     delivered: Callable[[Feed], DataFrame],
     lookups: Lookups | None = None,
     lossless: bool = False,
+    remember_places: bool = False,
+    feeds: Sequence[Feed] = FEEDS,
 ) -> LoadReport:
-    """Load ``delivered(feed)`` for both feeds. A feed that fails is reported and does not stop the other.
+    """Load ``delivered(feed)`` for each feed. A feed that fails is reported and does not stop the other.
 
-    ``lookups`` default to those stored in the warehouse.
+    ``lookups`` default to those stored in the warehouse, whose geography caches then grow with the load.
+    With other lookups, ``remember_places`` makes the warehouse keep and grow its own copies of those caches.
     """
+    remember_places = remember_places or lookups is None
     lookups = lookups or warehouse.lookups()
     loader = Loader(warehouse)
     judge = lossless_batch if lossless else strict_batch
@@ -98,24 +110,21 @@ def load_records(
     def load(feed: Feed) -> None:
         try:
             with scratch_scope():
-                loader.insert(judge(delivered(feed), feed, lookups))
+                remembering = remember_places and feed is TRIPS
+                in_force = with_stored_caches(warehouse, lookups) if remembering else lookups
+                batch = judge(delivered(feed), feed, in_force)
+                if remembering:
+                    loader.add_places(batch, in_force)
+                loader.insert(batch)
         except Exception as error:
             log.exception("The %s feed could not be loaded.", feed.name)
             loader.report.failures[feed.name] = error
 
-    for_each(warehouse.spark, load, FEEDS)
+    for_each(warehouse.spark, load, feeds)
     loader.report.log_totals()
     return loader.report
 
 
-def _existing_tree(spark: SparkSession, source: str | OfficeTree) -> OfficeTree:
-    """Files may be missing, but a mistyped folder must not pass for a quiet day or an empty register."""
-    tree = OfficeTree.at(source)
-    if not exists(spark, tree.root):
-        raise FileNotFoundError(f"The source folder {tree.root} does not exist.")
-    return tree
-
-
 def backfill(
     spark: SparkSession,
     first_day: date,
@@ -126,12 +135,8 @@ def backfill(
     lossless: bool = False,
 ) -> LoadReport:
     """Load the offices' files dated within an inclusive range, in one pass and not day by day."""
-    tree = _existing_tree(spark, source)
-
-    def parsed_once(feed: Feed) -> DataFrame:
-        return stage(read_feed(spark, tree, feed, first_day, last_day))
-
-    return load_records(Warehouse(spark, warehouse_dir), parsed_once, lookups, lossless)
+    tree, warehouse = OfficeTree.existing(spark, source), Warehouse(spark, warehouse_dir)
+    return load_records(warehouse, lambda feed: read_feed(spark, tree, feed, first_day, last_day), lookups, lossless)
 
 
 def load_day(
@@ -144,13 +149,3 @@ def load_day(
 ) -> LoadReport:
     """Load one day's trip and purchase files from all offices."""
     return backfill(spark, day, day, source, warehouse_dir, lookups, lossless)
-
-
-def replace_staff(staff: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make the given registers the whole staff dimension, and return it as stored."""
-    return warehouse.personnel.replace(staff_rows(staff))
-
-
-def refresh_staff(spark: SparkSession, source: str | OfficeTree, warehouse_dir: str) -> DataFrame:
-    """Rebuild the staff dimension from the sites' register files."""
-    return replace_staff(read_staff(spark, _existing_tree(spark, source)), Warehouse(spark, warehouse_dir))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import for_each
+from carbontally.concurrency import for_each, together
 from carbontally.functions.emissions import measured_destination
 from carbontally.operators.geography import (
     city_pair,
@@ -23,6 +23,8 @@ from carbontally.sources.scratch import stage
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 
+CACHES = ("coordinates_cache", "distances_cache")
+
 
 def import_lookups(lookups: Lookups, warehouse: Warehouse) -> Lookups:
     """Replace the warehouse's lookups, keeping every line and its priority, and return them as stored."""
@@ -52,13 +54,15 @@ def entries_in_force(lookups: Lookups) -> DataFrame:
     )
 
 
-def _stored_cache(warehouse: Warehouse, lookups: Lookups | None, name: str) -> tuple[Table, Lookups]:
-    """The warehouse's copy of a cache, made from ``lookups`` if need be, and the lookups that use it."""
+def with_stored_caches(warehouse: Warehouse, lookups: Lookups | None = None, names: Sequence[str] = CACHES) -> Lookups:
+    """The lookups with the warehouse's own geography caches. One that it lacks starts as a copy of theirs."""
     lookups = lookups or warehouse.lookups()
-    cache = warehouse.lookup_tables[name]
-    if not cache.exists():
-        cache.append(lookups.read(name))
-    return cache, lookups.replacing(name, cache.read())
+    for name in names:
+        cache = warehouse.lookup_tables[name]
+        if not cache.exists():
+            cache.append(lookups.read(name))
+        lookups = lookups.replacing(name, cache.read())
+    return lookups
 
 
 def _append_last(cache: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -67,12 +71,27 @@ def _append_last(cache: Table, rows: DataFrame, order: Sequence[str]) -> DataFra
     return cache.append(with_rank(rows, [], order).withColumn("row_no", last + F.col("rank")))
 
 
+def _uncached_routes(trips: DataFrame, lookups: Lookups) -> DataFrame:
+    """Each ``origin`` and ``target`` that pricing measures without a stored distance, and its computed one."""
+    origin = F.col("ville_depart")
+    target = measured_destination(F.col("transport"), origin, F.col("ville_destination"))
+    needed = trips.select(origin.alias("origin"), target.alias("target")).dropna().distinct()
+    return stage(with_route_distance(needed, lookups, F.col("origin"), F.col("target")).where("source != 'cache'"))
+
+
+def _append_distances(cache: Table, routes: DataFrame) -> DataFrame:
+    ends = dict(zip(("departure", "destination"), city_pair(F.col("origin"), F.col("target")).values()))
+    pairs = routes.where("source = 'computed'").withColumns(ends).select(*ends, "distance_km").distinct()
+    return _append_last(cache, pairs, list(ends))
+
+
 def remember_cities(trips: DataFrame, warehouse: Warehouse, lookups: Lookups | None = None) -> DataFrame:
     """Resolve every city that trips name, and add those found only in the gazetteer to the stored cache.
 
     Returns all the cities with their coordinates and where these came from.
     """
-    cache, lookups = _stored_cache(warehouse, lookups, "coordinates_cache")
+    cache = warehouse.lookup_tables["coordinates_cache"]
+    lookups = with_stored_caches(warehouse, lookups, [cache.name])
     cities = stage(resolve_cities(trip_ends(trips).select("city").distinct(), lookups))
     _append_last(cache, cities.where("source = 'gazetteer'"), ["city"])
     return cities
@@ -83,9 +102,22 @@ def remember_distances(trips: DataFrame, warehouse: Warehouse, lookups: Lookups
 
     A stored distance no longer moves when the gazetteer does.
     """
-    cache, lookups = _stored_cache(warehouse, lookups, "distances_cache")
-    origin = F.col("ville_depart")
-    pair = city_pair(origin, measured_destination(F.col("transport"), origin, F.col("ville_destination")))
-    needed = trips.select(*pair.values()).toDF("departure", "destination").distinct()
-    measured = with_route_distance(needed, lookups, F.col("departure"), F.col("destination"))
-    return _append_last(cache, measured.where("source = 'computed'"), needed.columns).drop("row_no")
+    cache = warehouse.lookup_tables["distances_cache"]
+    routes = _uncached_routes(trips, with_stored_caches(warehouse, lookups, [cache.name]))
+    return _append_distances(cache, routes).drop("row_no")
+
+
+def remember_routes(trips: DataFrame, warehouse: Warehouse, lookups: Lookups) -> list[tuple[Table, DataFrame]]:
+    """Store just what pricing these trips looks up, given :func:`with_stored_caches`. Returns each cache's new rows.
+
+    A route with a stored distance needs no city, and a destination is looked up only if the origin resolves.
+    """
+    coordinates, distances = (warehouse.lookup_tables[name] for name in CACHES)
+    routes = _uncached_routes(trips, lookups)
+    started = resolve_cities(routes.selectExpr("origin AS city", "target"), lookups).where("source != 'unresolved'")
+    cities = resolve_cities(started.selectExpr("explode(array(city, target)) AS city").distinct(), lookups)
+    return together(
+        warehouse.spark,
+        lambda: (coordinates, _append_last(coordinates, cities.where("source = 'gazetteer'"), ["city"])),
+        lambda: (distances, _append_distances(distances, routes)),
+    )

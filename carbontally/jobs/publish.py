@@ -1,19 +1,21 @@
-"""Publishing the standard reports, and the whole run from source files to reports."""
+"""Publishing the standard reports and analysts' own SQL, and the whole run from source files to reports."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.concurrency import for_each, together
-from carbontally.jobs.load import backfill, refresh_staff
+from carbontally.jobs.load import backfill
 from carbontally.jobs.restate import restate_trip_types
+from carbontally.jobs.staff import refresh_staff
 from carbontally.operators.joins import union_all
 from carbontally.plans.reports import equipment, people, travel
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.office_files import OfficeTree
 from carbontally.sources.scratch import scratch_scope
-from carbontally.sources.table import Table
+from carbontally.sources.table import save_result
 from carbontally.sources.warehouse import Warehouse
 from carbontally.star import Star, StarSnapshot, StarSource
 
@@ -42,9 +44,7 @@ PUBLISHED_REPORTS: dict[Report, str] = {
 
 
 def _publish(report: Report, star: Star, report_dir: str) -> DataFrame:
-    rows = report(star.spark, star)
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    written = Table(star.spark, f"{report_dir}/{report.__name__}", schema).replace(rows)
+    written = save_result(report(star.spark, star), f"{report_dir}/{report.__name__}")
     return written.selectExpr(
         f"'{report.__name__}' AS report", "count(*) AS row_count", f"double(sum({PUBLISHED_REPORTS[report]})) AS total"
     )
@@ -60,6 +60,17 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, report_dir: str) ->
         return union_all(for_each(spark, lambda report: _publish(report, star, report_dir), PUBLISHED_REPORTS))
 
 
+def publish_answers(
+    spark: SparkSession, warehouse_dir: str, statements: Mapping[str, str], answer_dir: str
+) -> dict[str, DataFrame]:
+    """Run named SQL statements unchanged over the six views, save each answer under its name, and read them back."""
+    if unfit := [name for name in statements if not re.fullmatch(r"[^\W_][\w-]*", name)]:
+        raise ValueError(f"These names cannot name a table: {unfit}")
+    Warehouse(spark, warehouse_dir).register_views()
+    answers = {name: spark.sql(statement) for name, statement in statements.items()}
+    return dict(for_each(spark, lambda name: (name, save_result(answers[name], f"{answer_dir}/{name}")), answers))
+
+
 def run_everything(
     spark: SparkSession, source: str | OfficeTree, warehouse_dir: str, report_dir: str, lookups: Lookups | None = None
 ) -> DataFrame:

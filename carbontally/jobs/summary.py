@@ -1,19 +1,21 @@
 """A stored monthly summary that follows the warehouse one month at a time.
 
-The summary remembers which version of each table it reflects. A refresh therefore catches up with
+The summary remembers which files of each table it reflects. A refresh therefore catches up with
 whatever happened since, including a load whose own refresh never ran.
 """
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS
 from carbontally.jobs.inbox import merge_delivery
-from carbontally.operators.joins import join_nulls_equal, matching, one_row, union_all
+from carbontally.operators.joins import join_nulls_equal, matching, union_all
 from carbontally.sources.inbox import Delivery
 from carbontally.sources.lookups import Lookups
+from carbontally.sources.scratch import stage
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import Warehouse
 from carbontally.star import StoredStar
@@ -29,41 +31,44 @@ def summary_table(warehouse: Warehouse) -> Table:
 
 def _totals(warehouse: Warehouse) -> DataFrame:
     star = StoredStar(warehouse)
-    activity = star.with_staff(star.activity(), "left")
-    return activity.groupBy(*_GROUP, "keymonth").agg(F.count("*").alias("facts"), F.sum("ges").alias("ges"))
+    activity = star.staff_totals(star.activity(), "feed", "annee", "mois", "keymonth", how="left")
+    return activity.groupBy(*_GROUP, "keymonth").agg(F.sum("facts").alias("facts"), F.sum("ges").alias("ges"))
 
 
-def _affected_months(warehouse: Warehouse, since: Mapping[str, int]) -> list[int]:
+def _affected_months(warehouse: Warehouse, new_files: Mapping[str, set[str]]) -> list[int]:
     """The months that gained a fact, or that hold a fact whose id has got a first or a new price."""
     affected = []
     for feed in FEEDS:
         facts, dimension = warehouse.facts[feed], warehouse.dimension[feed]
-        affected.append(facts.written_since(since[facts.name]))
-        affected.append(matching(facts.read(), dimension.written_since(since[dimension.name]), [feed.id]))
+        affected.append(facts.read_files(new_files[facts.name]))
+        affected.append(matching(facts.read(), dimension.read_files(new_files[dimension.name]), [feed.id]))
     months = union_all(rows.select("keymonth") for rows in affected).distinct()
     return [row.keymonth for row in months.collect()]
 
 
 def refresh_summary(warehouse: Warehouse) -> DataFrame:
-    """Bring the summary up to date and return it. Unless a whole table was replaced, only affected months are."""
+    """Bring the summary up to date and return it. If files were only added, only the affected months are redone."""
     summary = summary_table(warehouse)
     sources = [warehouse.personnel, *warehouse.dimension.values(), *warehouse.facts.values()]
-    progress = warehouse.table("monthly_summary_sources", ", ".join(f"{table.name} int" for table in sources))
-    current = {table.name: table.version() for table in sources}
-    reflected = progress.read().first().asDict() if progress.exists() else None
+    progress = warehouse.table("monthly_summary_sources", "name string, files array<string>")
+    current = {table.name: set(table.files()) for table in sources}
+    reflected = {name: set(files) for name, files in progress.read().collect()}
 
     if reflected != current:
-        if reflected is None or any(table.replaced_since(reflected[table.name]) for table in sources):
+        same_staff = reflected.get(warehouse.personnel.name) == current[warehouse.personnel.name]
+        if same_staff and all(reflected[name] <= files for name, files in current.items()):
+            months = _affected_months(warehouse, {name: files - reflected[name] for name, files in current.items()})
+            summary.replace_partitions(_totals(warehouse).where(F.col("keymonth").isin(months)), months)
+        else:
             summary.replace(_totals(warehouse))
-        elif months := _affected_months(warehouse, reflected):
-            summary.replace_partitions(_totals(warehouse).where(F.col("keymonth").isin(months)))
-        progress.replace(one_row(warehouse.spark, current))
+        listing = {"name": list(current), "files": pa.array(map(sorted, current.values()), pa.list_(pa.string()))}
+        progress.replace(warehouse.spark.createDataFrame(pa.table(listing)))
     return summary.read().drop("keymonth")
 
 
 def merge_and_refresh(delivery: Delivery, warehouse: Warehouse, lookups: Lookups | None = None) -> DataFrame:
     """Merge a delivery between two refreshes. Returns the summary with each group's ``facts_before`` the merge."""
-    before = refresh_summary(warehouse).selectExpr(*_GROUP, "facts AS facts_before")
+    before = stage(refresh_summary(warehouse).selectExpr(*_GROUP, "facts AS facts_before"))
     merge_delivery(delivery, warehouse, lookups).checked()
     compared = join_nulls_equal(refresh_summary(warehouse), before, _GROUP, "left")
     return compared.selectExpr(*_GROUP, "nvl(facts_before, 0) AS facts_before", "facts", "ges")

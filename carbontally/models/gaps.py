@@ -1,12 +1,11 @@
 """Estimating the emissions that pricing cannot see, and how uncertain the estimates are.
 
-Records without a price borrow the mean of their closest priced peers. Lost files borrow the usual
-volume of their office and weekday. The sum of ``m`` values borrowed from ``n`` peers with variance
-``v`` has variance ``m v + m² v / n``: the values' own scatter, plus the error of the peers' mean.
+Records without a price borrow the mean of their closest priced peers. The sum of ``m`` values borrowed
+from ``n`` peers with variance ``v`` has variance ``m v + m² v / n``: the values' own scatter, plus the
+error of the peers' mean.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,10 +98,7 @@ def _peer_class(columns: Sequence[str]) -> Column:
 
 
 def borrow_from_peers(kinds: DataFrame, peer_columns: Sequence[Sequence[str]]) -> DataFrame:
-    """Total the ``records`` and ``ges`` per site and gap, with the ``variance`` of what was estimated.
-
-    ``squares`` is the expected sum of the single records' squared tonnes.
-    """
+    """Total the ``records`` and ``ges`` per site and gap, with the ``variance`` of what was estimated."""
     classes = F.array(*map(_peer_class, peer_columns))
     members = kinds.select("*", F.posexplode(classes).alias("remoteness", "peer_class")).where("peer_class IS NOT NULL")
     peers = (
@@ -125,70 +121,11 @@ def borrow_from_peers(kinds: DataFrame, peer_columns: Sequence[Sequence[str]]) -
             "gap",
             "records",
             "records * mean AS ges",
-            "records * mean_square AS squares",
             "greatest(mean_square - mean * mean, 0) * records * (1 + records / peers) AS variance",
         )
     )
     measured = kinds.where("ges IS NOT NULL").selectExpr(
-        "site", "gap", "records", "records * ges AS ges", "records * ges * ges AS squares", "0D AS variance"
+        "site", "gap", "records", "records * ges AS ges", "0D AS variance"
     )
-    totals = (F.sum(name).alias(name) for name in ("records", "ges", "squares", "variance"))
+    totals = (F.sum(name).alias(name) for name in ("records", "ges", "variance"))
     return measured.unionByName(estimated).groupBy("site", "gap").agg(*totals)
-
-
-def lost_records(records: DataFrame, year: int) -> DataFrame:
-    """Per site, the ``lost_files`` of one feed and year, their ``lost_records`` and that number's ``lost_variance``.
-
-    Files are expected from the feed's first to its last day in the year. A day without one may just
-    have been quiet; how many such days to expect follows from the files that hold a single record
-    (Plackett, "The truncated Poisson distribution", 1953). Only the days beyond those count as lost.
-    """
-    files = records.where(F.col("file_date").between(date(year, 1, 1), date(year, 12, 31))).groupBy(*FILE_KEY).count()
-    calendar = (
-        files.selectExpr("sequence(min(file_date), max(file_date)) AS days")
-        .selectExpr("explode(days) AS day")
-        .groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.count("*").alias("expected"))
-    )
-    return (
-        files.groupBy("site", F.weekday("file_date").alias("weekday"))
-        .agg(
-            F.expr("count(*) AS delivered"),
-            F.expr("avg(count) AS usual"),
-            F.expr("nvl(var_samp(count), avg(count)) AS scatter"),
-            F.expr("count_if(count = 1) / sum(count) AS quiet_share"),
-        )
-        .join(calendar, "weekday")
-        .withColumn("lost", F.expr("greatest(expected * (1 - quiet_share) - delivered, 0)"))
-        .groupBy("site")
-        .agg(
-            F.expr("sum(lost) AS lost_files"),
-            F.expr("sum(lost * usual) AS lost_records"),
-            F.expr("sum(scatter * lost * (1 + lost / delivered)) AS lost_variance"),
-        )
-    )
-
-
-def complete_feed(totals: DataFrame, lost: DataFrame) -> DataFrame:
-    """One row per site: the tonnes of each gap, those of the lost files, and the variance of them all.
-
-    A lost record is taken to be like the site's other records of that feed.
-    """
-    return (
-        totals.groupBy("site")
-        .agg(
-            *(F.expr(f"sum(if(gap = '{gap}', ges, 0)) AS {gap}_ges") for gap in (MEASURED, *GAPS)),
-            F.expr("sum(variance) AS variance"),
-            F.expr("sum(ges) / sum(records) AS mean"),
-            F.expr("greatest(sum(squares) / sum(records) - pow(sum(ges) / sum(records), 2), 0) AS scatter"),
-        )
-        .join(lost, "site", "left")
-        .fillna(0)
-        .selectExpr(
-            "site",
-            *(f"{gap}_ges" for gap in (MEASURED, *GAPS)),
-            "lost_records * mean AS missing_file_ges",
-            "lost_files AS missing_files",
-            "variance + lost_variance * mean * mean + lost_records * scatter AS variance",
-        )
-    )

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import together
 from carbontally.feeds import FILE_KEY, Feed
 from carbontally.functions.calendar import month_key
 from carbontally.operators.extract import accepted_records, file_verdicts, judge_records
@@ -19,7 +18,7 @@ from carbontally.sources.scratch import stage
 class Batch:
     """What a policy made of the ``delivered`` records.
 
-    ``records`` are those it keeps, with their ``date_paris`` and, in a priced batch, their ``ges``.
+    ``records`` are those it keeps, with their ``date_paris``, and ``priced`` the same with their ``ges``.
     ``days`` is a quick way to their dates. The strict policy explains its choice by ``verdicts`` on
     files, and the lossless one by a reason on each ``unusable`` record.
 
@@ -29,6 +28,7 @@ class Batch:
     feed: Feed
     delivered: DataFrame
     records: DataFrame
+    priced: DataFrame | None
     days: DataFrame
     verdicts: DataFrame | None = None
     unusable: DataFrame | None = None
@@ -40,27 +40,24 @@ class Batch:
 
     def rejects(self) -> DataFrame:
         """The unpriced and the unusable records, each with its ``reason`` and its number of ``copies``."""
-        rows = self.records.where("ges IS NULL").withColumn("reason", F.lit(UNPRICED))
+        rows = self.priced.where("ges IS NULL").withColumn("reason", F.lit(UNPRICED))
         if self.unusable is not None:
-            rows = rows.unionByName(self.unusable)
+            rows = rows.drop("ges").unionByName(self.unusable)
         counted = rows.groupBy(*self.feed.fields, *FILE_KEY, "reason").agg(F.count("*").alias("copies"))
         return counted.withColumn("keymonth", month_key(F.col("file_date")))
 
 
 def strict_batch(delivered: DataFrame, feed: Feed, lookups: Lookups | None = None) -> Batch:
     """Apply the strict policy, and price the records if there are ``lookups``."""
-    verdicts, priced = together(
-        delivered.sparkSession,
-        lambda: stage(file_verdicts(delivered, feed)),
-        lambda: price(delivered, feed, lookups) if lookups else delivered,
-    )
+    verdicts = stage(file_verdicts(delivered, feed))
+    kept = accepted_records(delivered, feed, verdicts)
     days = verdicts.where(F.col("verdict") == ACCEPTED).selectExpr("file_date", "file_date AS date_paris")
-    return Batch(feed, delivered, accepted_records(priced, feed, verdicts), days, verdicts=verdicts)
+    return Batch(feed, delivered, kept, price(kept, feed, lookups) if lookups else None, days, verdicts=verdicts)
 
 
 def lossless_batch(delivered: DataFrame, feed: Feed, lookups: Lookups | None = None) -> Batch:
     """Apply the lossless policy, and price the records if there are ``lookups``."""
-    judged = judge_records(price(delivered, feed, lookups) if lookups else delivered, feed)
+    judged = judge_records(delivered, feed)
     usable = judged.where("reason IS NULL").drop("reason")
-    days = usable.select("file_date", "date_paris")
-    return Batch(feed, delivered, usable, days, unusable=judged.where("reason IS NOT NULL"))
+    priced, days = price(usable, feed, lookups) if lookups else None, usable.select("file_date", "date_paris")
+    return Batch(feed, delivered, usable, priced, days, unusable=judged.where("reason IS NOT NULL"))

@@ -18,9 +18,10 @@ def date_rows(records: DataFrame) -> DataFrame:
 
 
 def staff_rows(staff: DataFrame) -> DataFrame:
-    """The staff dimension: job titles in French, and the register's site as ``ville``."""
+    """The staff dimension: job titles in French, the register's site as ``ville``, and any ``further`` fields."""
     job = job_title(F.col("fonction_personnel")).alias("fonction_personnel")
-    return staff.select(*PERSON_COLUMNS, job, "dt_naiss", F.col("site").alias("ville"))
+    further = ["further.*"] if "further" in staff.columns else []
+    return staff.select(*PERSON_COLUMNS, job, "dt_naiss", F.col("site").alias("ville"), *further)
 
 
 def dimension_rows(priced: DataFrame, feed: Feed, latest: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FILE_KEY, Feed
 from carbontally.functions import clock
-from carbontally.operators.joins import broadcast_if_small, once_per_key
+from carbontally.operators.joins import broadcast_if_small
 from carbontally.outcomes import ACCEPTED, LINE_FAULTS, NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE
 
 
@@ -47,8 +47,7 @@ def _with_slot(records: DataFrame, feed: Feed) -> DataFrame:
 
 def with_status(records: DataFrame, feed: Feed) -> DataFrame:
     """Add each record's ``status``, which is 'ok' or what is wrong with its line, and its ``date_paris``."""
-    judged = once_per_key(_with_slot(records, feed), ["site", "slot", "defect"], _judge_slots)
-    return judged.select(*records.columns, "status", "date_paris")
+    return _judge_slots(_with_slot(records, feed)).select(*records.columns, "status", "date_paris")
 
 
 def file_verdicts(records: DataFrame, feed: Feed) -> DataFrame:

@@ -1,59 +1,11 @@
-"""Facts beside their dimension rows, from stored tables or straight from a feed."""
+"""Facts beside their dimension rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carbontally.concurrency import together
 from carbontally.feeds import Feed
-from carbontally.functions.calendar import day_keys
-from carbontally.operators.batch import strict_batch
-from carbontally.operators.dimensions import dimension_rows
-from carbontally.operators.joins import broadcast_if_small, union_all
-from carbontally.operators.skew import Repeats
-from carbontally.sources.lookups import Lookups
-from carbontally.sources.scratch import stage
+from carbontally.operators.joins import broadcast_if_small
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, feed: Feed) -> DataFrame:
     """Add each fact's details and ``ges``, which are null if its id has no dimension row."""
     return facts.join(broadcast_if_small(dimension.select(feed.id, *feed.details, "ges")), feed.id, "left")
-
-
-def _fact(feed: Feed) -> list[str]:
-    return [feed.id, "id_personnel", "date_paris"]
-
-
-def _of_single_ids(priced: DataFrame, feed: Feed) -> DataFrame:
-    """An id's only record is both its fact and its version, so nothing is shuffled."""
-    return priced.selectExpr(*_fact(feed), *(f"nvl2(ges, {name}, NULL) AS {name}" for name in feed.details), "ges")
-
-
-def _of_ordinary_ids(priced: DataFrame, feed: Feed) -> DataFrame:
-    """Bring each id's few records together once; choosing its version and its facts is then local."""
-    preference = ", ".join(["ges IS NULL", "file_date", *(f"{name} NULLS LAST" for name in feed.details)])
-    versions = f"PARTITION BY {feed.id} ORDER BY {preference} ROWS UNBOUNDED PRECEDING"
-    chosen = (f"first(nvl2(ges, {name}, NULL)) OVER ({versions}) AS {name}" for name in (*feed.details, "ges"))
-    return priced.selectExpr(*_fact(feed), *chosen).dropDuplicates(_fact(feed))
-
-
-def _of_hot_ids(priced: DataFrame, feed: Feed) -> DataFrame:
-    """Reduce each id's versions to one before the shuffle, and leave its facts spread over all tasks."""
-    return join_dimension(priced.select(*_fact(feed)).distinct(), stage(dimension_rows(priced, feed)), feed)
-
-
-def derive_facts(records: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
-    """What :func:`join_dimension` would give after a strict load of ``records``, without storing a warehouse.
-
-    The route for ordinary ids is right for any id. Hot ids leave it so that no task gets all their
-    records, and single ids skip its shuffle as long as the list of the others can be broadcast.
-    """
-    batch, repeats = together(
-        records.sparkSession, lambda: strict_batch(records, feed, lookups), lambda: Repeats.of(records, feed.id)
-    )
-    single, others = repeats.split(batch.records.where(f"{feed.id} IS NOT NULL"))
-    parts = [_of_single_ids(single, feed)]
-    if (hot := repeats.hot()) is not None:
-        parts.append(_of_hot_ids(others.where(hot), feed))
-        others = others.where(~hot)
-    parts.append(_of_ordinary_ids(others, feed))
-    return union_all(parts).withColumns(day_keys(F.col("date_paris"))).drop("date_paris")

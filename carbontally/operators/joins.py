@@ -1,16 +1,17 @@
 """Joins and set operations that choose their strategy from the size of their inputs."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.sources.scratch import stage
-
 # Measured on compressed files, so a table at the limit may take a few hundred megabytes in memory.
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
+# A Bloom filter has at most this many 64-bit words, however many keys go into it.
+BLOOM_WORDS = 1 << 21
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """The size of all files that the rows come from, or the optimizer's estimate of the rows if that is larger.
@@ -42,27 +43,33 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def once_per_key(rows: DataFrame, keys: Sequence[str], add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``add_columns(rows)``, for costly columns that depend only on much-repeated ``keys``.
+def _bloom_bits(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that a key falls in, and its three bits there."""
+    hashed = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({hashed}, {shift}) % 64))" for shift in (40, 46, 52))
+    return F.expr(f"pmod({hashed}, {BLOOM_WORDS})"), F.expr(bits)
+
+
+def possibly_among(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in a batch, and a few others, picked without shuffling any.
 
-    They are worked out for each distinct key and broadcast. With too many keys for that, and on a stream,
-    they are worked out on every row instead, since joining them back would shuffle on a very skewed key.
+    The batch becomes a Bloom filter of bounded size. Ten million keys let one other row in sixty through,
+    and more keys a growing share. Key columns must have the same types on both sides.
     """
-    if not rows.isStreaming:
-        per_key = stage(add_columns(rows.select(*keys).distinct()))
-        if is_small(per_key):
-            return join_nulls_equal(rows, F.broadcast(per_key), keys, "left")
-    return add_columns(rows)
+    word, bits = _bloom_bits(keys)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return stored.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in a batch. For a small batch they are scanned but never shuffled."""
-    return join_nulls_equal(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
+    """The stored rows whose key is in a batch. What is shuffled follows the size of the batch, not of the store."""
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
+    return join_nulls_equal(possibly_among(stored, batch, keys), wanted, keys, "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among ``others``."""
-    return join_nulls_equal(rows, broadcast_if_small(others.select(*keys)), keys, "left_anti")
+    return join_nulls_equal(rows, broadcast_if_small(others.select(*keys).distinct()), keys, "left_anti")
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:

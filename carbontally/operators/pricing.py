@@ -8,7 +8,7 @@ from carbontally.feeds import TRIPS, Feed
 from carbontally.functions.emissions import is_local_trip, legs, measured_destination, one_way_tonnes
 from carbontally.functions.text import is_named_model
 from carbontally.operators.geography import ROUTE, with_route_distance
-from carbontally.operators.joins import broadcast_if_small, once_per_key
+from carbontally.operators.joins import broadcast_if_small
 from carbontally.sources.lookups import Lookups
 
 
@@ -25,7 +25,7 @@ def measure_journeys(journeys: DataFrame, lookups: Lookups) -> DataFrame:
 
 def price_trips(trips: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``distance_km`` and ``ges``. Unknown modes and ground trips of unknown length get no price."""
-    measured = once_per_key(trips, [*ROUTE, "transport"], lambda journeys: measure_journeys(journeys, lookups))
+    measured = measure_journeys(trips, lookups)
     return measured.withColumn("ges", F.col("leg_ges") * legs(F.col("aller_retour"))).drop("leg_ges")
 
 
@@ -79,4 +79,4 @@ def price(records: DataFrame, feed: Feed, lookups: Lookups) -> DataFrame:
     """Add ``ges`` to the records of either feed."""
     if feed is TRIPS:
         return price_trips(records, lookups).drop("distance_km")
-    return once_per_key(records, feed.details, lambda items: price_purchases(items, lookups.catalogue).drop("basis"))
+    return price_purchases(records, lookups.catalogue).drop("basis")

@@ -1,48 +1,11 @@
-"""Finding the keys that repeat or that hold a large share of a table, by shuffling only their hashes."""
-
-from dataclasses import dataclass
+"""Finding the keys that hold a large share of a table, by shuffling only counts of their hashes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.operators.joins import is_small
-from carbontally.sources.scratch import stage
-
-# A key with fewer rows than this cannot hold up a task, whatever its share.
-HOT_KEY_ROWS = 10_000
-
 _BUCKETS_PER_HEAVY_KEY = 64
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """The values that occur more than once in a column. Values that share a hash by chance merely count as such."""
-
-    column: str
-    _counts: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Repeats":
-        counts = rows.dropna(subset=column).groupBy(F.xxhash64(column).alias("_hash")).count()
-        return cls(column, stage(counts.where("count > 1")))
-
-    def hot(self) -> Column | None:
-        """A predicate for the few hot values, or None. No other value can fill half a shuffle partition."""
-        partitions = int(self._counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hottest = self._counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).take(2 * partitions)
-        return F.xxhash64(self.column).isin([row["_hash"] for row in hottest]) if hottest else None
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows known to be the only one with their value, and all others, without a shuffle.
-
-        If too many values repeat for a broadcast, no row is known to be alone.
-        """
-        if not is_small(self._counts):
-            return rows.limit(0), rows
-        hashes, repeats = F.broadcast(self._counts.select("_hash")), F.xxhash64(self.column) == F.col("_hash")
-        return rows.join(hashes, repeats, "left_anti"), rows.join(hashes, repeats, "left_semi")
-
-
 def may_be_heavy(rows: DataFrame, keys: list[str], share: float) -> Column:
     """A predicate that holds for every key with ``share`` of the rows, and for few others.
 

@@ -10,6 +10,9 @@ SKIPPED = "skipped"
 AMBIGUOUS = "ambiguous"
 LINE_FAULTS = (NO_TIME_COLUMN, TOO_MANY_FIELDS, MALFORMED, SKIPPED, AMBIGUOUS)
 
+# What may be wrong with a line of a staff register, besides having too many fields.
+BAD_DATE = "bad_date"
+
 # Why a line that is not bad may still not count.
 UNKNOWN_SITE = "unknown_site"
 NO_ID = "no_id"

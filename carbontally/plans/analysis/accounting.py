@@ -19,11 +19,11 @@ def travel_change_effects(spark: SparkSession, source: StarSource, year: int = R
     star, site = open_star(spark, source), Window.partitionBy("ville")
     growth = F.try_divide(F.sum("trips_after").over(site), F.sum("trips_before").over(site))
     return (
-        star.with_staff(star.trips().where(during(year)))
+        star.staff_totals(star.trips(during(year)), "mois", "transport")
         .groupBy("ville", "transport")
         .agg(
-            F.expr("count_if(mois <= 6) AS trips_before"),
-            F.expr("count_if(mois > 6) AS trips_after"),
+            F.expr("sum(if(mois <= 6, facts, 0)) AS trips_before"),
+            F.expr("sum(if(mois > 6, facts, 0)) AS trips_after"),
             F.expr("sum(if(mois <= 6, ges, 0)) AS before"),
             F.expr("sum(if(mois > 6, ges, 0)) AS after"),
         )
@@ -49,7 +49,7 @@ def amortised_equipment_impact(spark: SparkSession, source: StarSource, service_
     star = open_star(spark, source)
     month = F.expr("add_months(make_date(annee, mois, 1), age)")
     return (
-        total_ges(star.with_staff(star.purchases()), "ville", "annee", "mois")
+        total_ges(star.staff_totals(star.purchases(), "annee", "mois"), "ville", "annee", "mois")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(service_months - 1), F.lit(1))))
         .groupBy("ville", period_label(F.year(month), F.month(month)).alias("periode"))
         .agg(F.expr("sum(if(age = 0, ges, 0)) AS purchased_ges"), (F.sum("ges") / service_months).alias("ges"))

@@ -81,9 +81,9 @@ def top_models_per_type(spark: SparkSession, source: StarSource, count: int = 3)
     star = open_star(spark, source)
     ranking = Window.partitionBy("ville", "type_materiel").orderBy(*largest_first("ges", "modele", decimals=6))
     return (
-        star.with_staff(star.purchases())
+        star.staff_totals(star.purchases(), "type_materiel", "modele")
         .groupBy("ville", "type_materiel", "modele")
-        .agg(F.count("*").alias("purchases"), F.sum("ges").alias("ges"))
+        .agg(F.sum("facts").alias("purchases"), F.sum("ges").alias("ges"))
         .select("ville", "type_materiel", F.row_number().over(ranking).alias("place"), "modele", "purchases", "ges")
         .where(F.col("place") <= count)
     )

@@ -21,7 +21,7 @@ def rail_substitution_savings(spark: SparkSession, source: StarSource, year: int
     """What each site would have saved by taking the train instead of its short-haul flights."""
     star = open_star(spark, source)
     mode, distance = F.col("transport"), F.col("distance_km")
-    flights = route_totals(star.with_staff(star.trips().where(during(year) & (mode == PLANE))), "ville", "transport")
+    flights = route_totals(star.with_staff(star.trips(during(year)).where(mode == PLANE)), "ville", "transport")
     short_haul = measure_journeys(flights, star.lookups).where(rate_band(mode, distance) == "short")
     return (
         measure_journeys(short_haul.select(*flights.columns).withColumn("transport", F.lit(TRAIN)), star.lookups)

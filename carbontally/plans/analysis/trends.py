@@ -17,7 +17,7 @@ _NORMAL_QUARTILE = 0.6745
 def daily_site_totals(star: Star, first_day: date, last_day: date) -> DataFrame:
     """Tonnes per site and calendar day of an inclusive range, with 0 for a day without activity."""
     calendar = star.personnel().select("ville").distinct().withColumn("date_paris", each_day(first_day, last_day))
-    activity = star.with_staff(star.activity().where(F.col("date_paris").between(first_day, last_day)))
+    activity = star.staff_totals(star.activity().where(F.col("date_paris").between(first_day, last_day)), "date_paris")
     return calendar.join(total_ges(activity, *calendar.columns), calendar.columns, "left").fillna({"ges": 0.0})
 
 

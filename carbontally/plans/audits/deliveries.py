@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import for_each
 from carbontally.domain import OFFICE_SITES
 from carbontally.feeds import FEEDS, FILE_KEY, TRIPS, Feed
 from carbontally.functions.calendar import period_label
@@ -11,7 +10,6 @@ from carbontally.functions.labels import by_label, job_title, known_mode, trip_t
 from carbontally.operators.extract import file_verdicts, from_office, with_status
 from carbontally.operators.joins import union_all
 from carbontally.operators.pricing import price
-from carbontally.operators.skew import Repeats
 from carbontally.outcomes import NO_ID, OK, OTHER_DAY, REJECTED, UNKNOWN_SITE, UNPRICED
 from carbontally.sources.raw_tables import RawTables
 from carbontally.star import StarSource, open_star
@@ -44,7 +42,7 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     spoiled = F.bool_or(F.col("outcome") == "bad_time").over(Window.partitionBy("feed", *FILE_KEY))
     outcome = F.when(spoiled & (F.col("outcome") != "bad_time"), "file_discarded").otherwise(F.col("outcome"))
     return (
-        union_all(for_each(spark, own_outcomes, FEEDS))
+        union_all(map(own_outcomes, FEEDS))
         .groupBy("feed", *FILE_KEY, "outcome")
         .agg(F.count("*").alias("row_count"), F.sum("ges").alias("ges"))
         .withColumn("outcome", outcome)
@@ -79,9 +77,8 @@ def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def conflicts(feed: Feed) -> DataFrame:
         records = tables.records(feed).where(f"{feed.id} IS NOT NULL")
-        _, repeated = Repeats.of(records, feed.id).split(records)
         return (
-            repeated.groupBy(feed.id, *feed.details)
+            records.groupBy(feed.id, *feed.details)
             .agg(F.count("*").alias("copies"), F.min("file_date").alias("since"), F.max("file_date").alias("until"))
             .groupBy(F.col(feed.id).alias("record_id"))
             .agg(
@@ -94,7 +91,7 @@ def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .selectExpr(f"'{feed.name}' AS feed", "*")
         )
 
-    return union_all(for_each(spark, conflicts, FEEDS))
+    return union_all(map(conflicts, FEEDS))
 
 
 def delivery_gaps(records: DataFrame) -> DataFrame:

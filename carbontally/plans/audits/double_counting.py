@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from carbontally.domain import PLANE
 from carbontally.functions.calendar import period_label
 from carbontally.operators.geography import ROUTE
+from carbontally.operators.joins import broadcast_if_small
 from carbontally.operators.totals import total_ges
+from carbontally.sources.scratch import stage
 from carbontally.star import StarSource, open_star
 
 
@@ -29,21 +31,30 @@ def repeated_date_totals(spark: SparkSession, source: StarSource) -> DataFrame:
     )
 
 
-def double_booked_flights(spark: SparkSession, source: StarSource) -> DataFrame:
+def double_booked_flights(spark: SparkSession, source: StarSource, most_origins: int = 3) -> DataFrame:
     """Flights that one employee has under several ids on the same day and route, as a rebooking leaves them.
 
-    ``excess_ges`` is what the totals would lose if only the largest of them was really flown. A shared
-    booking account shows up here too, and has to be judged by the reader.
+    ``excess_ges`` is what the totals would lose if only the largest of them was really flown. That does not
+    hold for a ``shared_account``, which books for many people: one that on some day has trips from more than
+    ``most_origins`` cities.
     """
-    flights = open_star(spark, source).trips().where(F.col("transport") == PLANE)
-    return (
-        flights.dropna(subset=["id_personnel", *ROUTE])
+    flown = F.when(F.col("transport") == PLANE, F.struct("id_mission", "ges"))
+    journeys = stage(
+        open_star(spark, source)
+        .trips()
+        .dropna(subset=["id_personnel", *ROUTE])
         .groupBy("id_personnel", "date_paris", *ROUTE)
         .agg(
-            F.count("*").alias("bookings"),
-            F.min("id_mission").alias("first_id"),
-            F.sum("ges").alias("ges"),
-            (F.sum("ges") - F.max("ges")).alias("excess_ges"),
+            F.count(flown).alias("bookings"),
+            F.min(flown["id_mission"]).alias("first_id"),
+            F.sum(flown["ges"]).alias("ges"),
+            (F.sum(flown["ges"]) - F.max(flown["ges"])).alias("excess_ges"),
         )
-        .where("bookings > 1")
     )
+    accounts = (
+        journeys.groupBy("id_personnel", "date_paris")
+        .agg(F.count_distinct("ville_depart").alias("origins"))
+        .groupBy("id_personnel")
+        .agg((F.max("origins") > most_origins).alias("shared_account"))
+    )
+    return journeys.where("bookings > 1").join(broadcast_if_small(stage(accounts)), "id_personnel")

@@ -4,22 +4,20 @@ Fitted models are saved, with their held-out quality, to ``warehouse_dir`` or el
 """
 
 from datetime import date, timedelta
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import for_each
 from carbontally.domain import REPORT_YEAR
-from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
+from carbontally.feeds import PURCHASES, TRIPS
 from carbontally.functions.labels import known_mode
-from carbontally.models import equipment, gaps, modes
+from carbontally.models import equipment, modes
 from carbontally.models.forecast import with_trend_forecast
 from carbontally.models.registry import save_model
 from carbontally.models.scoring import held_out_accuracy
 from carbontally.models.segments import fit_centres, mode_shares, nearest_segment, save_centres
 from carbontally.operators.geography import ROUTE, measure_routes
-from carbontally.operators.joins import broadcast_if_small, union_all
+from carbontally.operators.joins import broadcast_if_small
 from carbontally.operators.pricing import model_impacts
 from carbontally.plans.analysis.trends import daily_site_totals
 from carbontally.sources.raw_tables import RawTables
@@ -133,42 +131,3 @@ def site_emission_forecast(
     days = daily_site_totals(open_star(spark, source), date(year, 1, 1), year_end + timedelta(days_ahead))
     ahead = with_trend_forecast(days, year_end).where(F.col("date_paris") > year_end)
     return ahead.selectExpr("ville", "date_paris", "forecast_ges", "ges AS actual_ges")
-
-
-def gap_filled_inventory(
-    spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR, confidence: float = 0.95
-) -> DataFrame:
-    """Each office's complete emissions for a year: what can be priced, plus an estimate for each kind of gap.
-
-    Emissions belong to the office that reported them, since files go missing by office. ``low_ges``
-    to ``high_ges`` covers the estimates at the given confidence; the emission factors are taken as exact.
-    """
-    tables = RawTables(spark, tables_dir)
-    recipes = {TRIPS: (gaps.trip_kinds, gaps.TRIP_PEERS), PURCHASES: (gaps.purchase_kinds, gaps.PURCHASE_PEERS)}
-
-    def complete(feed: Feed) -> DataFrame:
-        kinds, peers = recipes[feed]
-        records = stage(gaps.records_of_year(tables.records(feed), feed, year))
-        totals = gaps.borrow_from_peers(stage(kinds(records, tables.lookups)), peers)
-        return gaps.complete_feed(totals, gaps.lost_records(records, year))
-
-    parts = [f"{gap}_ges" for gap in (gaps.MEASURED, *gaps.GAPS, "missing_file")]
-    margin = f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * sqrt(variance)"
-    return (
-        union_all(for_each(spark, complete, FEEDS))
-        .groupBy("site")
-        .agg(*(F.sum(name).alias(name) for name in (*parts, "missing_files", "variance")))
-        .withColumn("ges", F.expr(" + ".join(parts)))
-        .join(tables.staff().groupBy("site").agg(F.count("*").alias("headcount")), "site", "left")
-        .selectExpr(
-            "site",
-            f"{year} AS annee",
-            "missing_files",
-            *parts,
-            "ges",
-            f"greatest(ges - {margin}, least(measured_ges, ges)) AS low_ges",
-            f"ges + {margin} AS high_ges",
-            "ges / headcount AS ges_per_head",
-        )
-        .orderBy("site")
-    )

@@ -71,7 +71,7 @@ def audit_sample(
     """
     star = open_star(spark, source)
     stratum = ["ville", "transport"]
-    trips = star.with_staff(star.trips().where(during(year))).select(*TRIPS.fact_key, *stratum, "ges")
+    trips = star.with_staff(star.trips(during(year))).select(*TRIPS.fact_key, *stratum, "ges")
     lottery = [F.xxhash64(F.lit(seed), *TRIPS.fact_key), *TRIPS.fact_key]
     if size <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to that size Spark cuts each task's share of a stratum down before the shuffle.

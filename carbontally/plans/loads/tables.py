@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from carbontally.concurrency import for_each, together
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
-from carbontally.jobs.load import Loader
+from carbontally.jobs.load import Loader, load_records
 from carbontally.jobs.restate import reprice_equipment, restate_trip_types
 from carbontally.operators.batch import strict_batch
+from carbontally.operators.joins import union_all
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import scratch_scope
 from carbontally.sources.warehouse import Warehouse
@@ -87,6 +88,23 @@ def date_dimension_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return warehouse.dates.read()
 
 
+def geocoding_load(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, cutoff: date = MID_YEAR
+) -> DataFrame:
+    """Load the trips while growing both geography caches, and list the entries that each of the two runs added."""
+    tables, warehouse = _open(spark, tables_dir, warehouse_dir)
+    entries = {
+        "coordinates_cache": ("'coordinates'", "city", "string(NULL)", "latitude", "longitude"),
+        "distances_cache": ("'distance'", "departure", "destination", "distance_km", "double(NULL)"),
+    }
+    added = []
+    for run, files in enumerate((F.col("file_date") < cutoff, F.col("file_date") >= cutoff), 1):
+        trips = {TRIPS: tables.records(TRIPS).where(files)}
+        load = load_records(warehouse, trips.get, tables.lookups, remember_places=True, feeds=[TRIPS]).checked()
+        added += [load.added(warehouse.lookup_tables[name]).selectExpr(*entries[name], str(run)) for name in entries]
+    return union_all(rows.toDF("lookup", "key_1", "key_2", "value_1", "value_2", "run_no") for rows in added)
+
+
 def trip_type_restatement(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the trip dimension, then rewrite it with its trip types in one French vocabulary."""
     tables, warehouse = _open(spark, tables_dir, warehouse_dir)

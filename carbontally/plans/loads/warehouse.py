@@ -6,9 +6,10 @@ from carbontally.concurrency import together
 from carbontally.feeds import PURCHASES, TRIPS
 from carbontally.jobs.exchange import control_totals, export_warehouse
 from carbontally.jobs.inventory import daily_totals
-from carbontally.jobs.load import load_records, replace_staff
+from carbontally.jobs.load import load_records
 from carbontally.jobs.lookups import import_lookups
 from carbontally.jobs.restate import restate_trip_types
+from carbontally.jobs.staff import replace_staff
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import scratch_folder
 from carbontally.sources.warehouse import Warehouse

@@ -40,9 +40,10 @@ def _selected(column: str, choices: Iterable[str] | None) -> Column:
     return F.col(column).isin([_NORMAL_CASE[column](F.lit(choice)) for choice in choices])
 
 
-def dashboard_trip_table(spark: SparkSession, source: StarSource) -> DataFrame:
+def dashboard_trip_table(spark: SparkSession, source: StarSource, period: Column | None = None) -> DataFrame:
     """Every trip fact, priced or not, with cities in upper case and labels in title case."""
-    facts = open_star(spark, source).facts(TRIPS).select(*TRIPS.fact_key, "annee", "mois", *TRIPS.details, "ges")
+    facts = open_star(spark, source).facts(TRIPS, period)
+    facts = facts.select(*TRIPS.fact_key, "annee", "mois", *TRIPS.details, "ges")
     in_french = facts.withColumn("type_mission", F.when(F.col("ges").isNotNull(), trip_type(F.col("type_mission"))))
     return in_french.withColumns({name: normalise(F.col(name)) for name, normalise in _NORMAL_CASE.items()})
 
@@ -63,13 +64,14 @@ def dashboard_origin_mode(
     year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Emissions by departure city, month and mode."""
-    selection = during(year, months) & _selected("ville_depart", cities) & _selected("transport", modes)
-    return total_ges(dashboard_trip_table(spark, source).where(selection), "ville_depart", "mois", "transport")
+    trips = dashboard_trip_table(spark, source, during(year, months))
+    selection = _selected("ville_depart", cities) & _selected("transport", modes)
+    return total_ges(trips.where(selection), "ville_depart", "mois", "transport")
 
 
 def dashboard_monthly_series(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
     """The twelve monthly trip totals of a year, with 0 for a month without trips."""
-    totals = total_ges(dashboard_trip_table(spark, source).where(during(year)), "mois")
+    totals = total_ges(dashboard_trip_table(spark, source, during(year)), "mois")
     months = spark.range(1, 13, numPartitions=1).selectExpr("int(id) AS mois")
     return months.join(totals, "mois", "left").fillna({"ges": 0.0}).orderBy("mois")
 
@@ -83,13 +85,14 @@ def dashboard_origin_type_total(
     year: int = REPORT_YEAR,
 ) -> DataFrame:
     """The emissions of one trip type from one departure city; no row if there was no such trip."""
-    selection = during(year, months) & _selected("ville_depart", [city]) & _selected("type_mission", [purpose])
-    return total_ges(dashboard_trip_table(spark, source).where(selection), "ville_depart", "type_mission")
+    trips = dashboard_trip_table(spark, source, during(year, months))
+    selection = _selected("ville_depart", [city]) & _selected("type_mission", [purpose])
+    return total_ges(trips.where(selection), "ville_depart", "type_mission")
 
 
 def dashboard_top_destination(
     spark: SparkSession, source: StarSource, months: Iterable[int] | None = MAY_TO_OCTOBER, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The destination with the largest emissions."""
-    trips = dashboard_trip_table(spark, source).where(during(year, months) & _selected("ville_destination", None))
+    trips = dashboard_trip_table(spark, source, during(year, months)).where(_selected("ville_destination", None))
     return top_totals(trips, ["ville_destination"], 1).drop("place")

@@ -1,34 +1,37 @@
-"""Reading many delimited text files whose headers need not agree."""
+"""Reading many delimited text files whose headers need not agree, and whose quoted values may span lines.
 
-import csv
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+Spark's CSV source takes one layout for all files, and either splits a file between tasks or reads line breaks
+inside quotes, never both. So files are read as lines, which can always be split, and only the files in which
+a line ends inside quotes are put together again.
+
+Quoting follows RFC 4180. An empty field is null and ``""`` is the empty text. Blank lines are skipped.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbontally.feeds import header_name
-from carbontally.operators.joins import broadcast_if_small, no_rows, size_in_bytes, union_all
+from carbontally.operators.joins import broadcast_if_small
 from carbontally.outcomes import NO_TIME_COLUMN, TOO_MANY_FIELDS
+from carbontally.sources.filesystem import escape_glob
+from carbontally.sources.scratch import stage
 
 SEPARATOR = ";"
 
-# Reader options for RFC 4180 text. An empty field is null and "" is the empty text; Spark only
-# keeps the two apart when the null marker is something else, here Unicode non-characters.
+# The same rules as options of Spark's CSV source. It only keeps null and the empty text apart when
+# the null marker is something else, here Unicode non-characters.
 QUOTED_TEXT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\ufdd0null\ufdd0"}
 
-_QUOTED_FIELD = f'(?<![^{SEPARATOR}])(?:"[^"]*")+'
-_MISFIT = "_misfit"
-_TINY_BYTES = 64 * 1024 * 1024
-
-# A file's header, with a placeholder for each name that is unknown or repeated.
-Layout = tuple[str, ...]
+_QUOTED = '(?:"[^"]*+")++'
 
 
-def file_uri() -> Column:
-    """The file that a row of a file scan comes from."""
-    return F.col("_metadata.file_path")
+def line_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that ends lines at line feeds only, so that a carriage return inside a value survives."""
+    return spark.read.format("text").option("lineSep", "\n")
 
 
 def file_list(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
@@ -39,65 +42,123 @@ def file_list(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
 def numbered_lines(text: DataFrame) -> DataFrame:
     """The ``uri``, ``position`` and ``line_text`` of a text scan. Positions ascend within a file, even a split one."""
     split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    position = F.struct(split.alias("split"), row.alias("row"))
-    return text.select(file_uri().alias("uri"), position.alias("position"), F.col("value").alias("line_text"))
+    position = F.struct(split.alias("split"), row.alias("row")).alias("position")
+    return text.select(F.col("_metadata.file_path").alias("uri"), position, F.col("value").alias("line_text"))
 
 
-def _layout(header: str, known: set[str]) -> Layout:
-    names = next(csv.reader([header], delimiter=SEPARATOR))
-    return tuple(name if name in known and name not in names[:n] else f"_c{n}" for n, name in enumerate(names))
+def _reopened(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    return line_reader(spark).load([escape_glob(unquote(uri)) for uri in uris])
 
 
-def _files_by_layout(text: DataFrame, columns: Sequence[str]) -> dict[Layout, list[str]]:
-    """Group the files by their header. Only first splits are read, and one short row per file comes back."""
-    first_splits = numbered_lines(text.where("_metadata.file_block_start = 0 AND trim(value) != ''"))
-    known, layouts = set(map(header_name, columns)), defaultdict(list)
-    for uri, header in first_splits.groupBy("uri").agg(F.min_by("line_text", "position.row")).collect():
-        layouts[_layout(header, known)].append(uri)
-    return layouts
+def _record() -> Column:
+    return F.rtrim("line_text", F.lit("\r"))
 
 
-def _field(layout: Layout, name: str) -> Column:
-    return F.col(name) if name in layout else F.lit(None).cast("string")
+def _ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line's last field opens a quote that it does not close. A quote inside a bare field opens none."""
+    whole_field = f'(?:{_QUOTED})?+(?!")[^{separator}]*+{separator}'
+    return line.contains('"') & line.rlike(rf'\A(?:{whole_field})*+(?:{_QUOTED})?+"[^"]*+\z')
 
 
-def _defect(layout: Layout, time_column: str | None) -> Column:
-    if time_column and header_name(time_column) not in layout:
-        return F.lit(NO_TIME_COLUMN)
-    separators = F.regexp_count(F.regexp_replace(_MISFIT, _QUOTED_FIELD, ""), F.lit(SEPARATOR))
-    return F.when(separators >= len(layout), TOO_MANY_FIELDS)
+def _fields(record: Column, separator: str) -> Column:
+    each_field = F.lit(f"({_QUOTED}|[^{separator}]*+){separator}")
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(separator)), each_field, 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, separator))
 
 
-def read_by_header(
-    spark: SparkSession,
-    scan: Callable[[DataFrameReader], DataFrame],
-    describe: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str],
-    time_column: str | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read quoted, ``;``-separated files into the declared text ``columns``, matched by header name.
+def _value(place: Column | int) -> Column:
+    field = F.get("fields", place)
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).when(field != "", field)
 
-    ``scan`` points a reader at the files. Files with the same layout share one CSV scan, which is
-    all of them unless an office changed its export. Absent columns are null and unknown ones are
-    ignored. A row has a ``defect`` if its fields cannot be trusted.
 
-    ``describe`` gets the :func:`file_list`, drops the files that are not wanted, and adds the columns
-    that each row inherits from its file.
+def _rejoined(lines: DataFrame, separator: str) -> DataFrame:
+    """Join the lines of each record again. This takes a task for each file.
+
+    Whether a line ends inside quotes is either settled by the line alone, or is the same as or the opposite
+    of how it began. So it follows from the last line that settled it and the number of reversals since.
+    """
+    line = F.col("line_text")
+    from_outside, from_inside = (_ends_in_quotes(text, separator) for text in (line, F.concat(F.lit('"'), line)))
+    so_far = Window.partitionBy("uri").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    settled = F.when(from_outside == from_inside, F.col("reversals") + from_outside.cast("int"))
+    closed = (F.coalesce(F.last(settled, True).over(so_far), F.lit(0)) + F.col("reversals")) % 2 == 0
+    return (
+        lines.withColumn("reversals", F.count_if(from_outside & ~from_inside).over(so_far))
+        .withColumn("closed", closed.cast("int"))
+        .withColumn("record", F.sum("closed").over(so_far) - F.col("closed"))
+        .groupBy("uri", "record")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "line_text"))).alias("lines"))
+        .select("uri", F.array_join("lines.line_text", "\n").alias("line_text"))
+    )
+
+
+class DelimitedFiles:
+    """The files of a scan by :func:`line_reader`, each with its own header, whose names count in upper case."""
+
+    def __init__(self, text: DataFrame, separator: str = SEPARATOR):
+        self._lines, self._separator = numbered_lines(text), separator
+        may_be_header = (F.col("position.split") == 0) & (F.trim(_record()) != "")
+        spans_lines = _ends_in_quotes(F.col("line_text"), separator)
+        headers = (
+            self._lines.where(may_be_header | spans_lines)
+            .groupBy("uri")
+            .agg(
+                F.min_by(_record(), F.when(may_be_header, F.col("position.row"))).alias("header"),
+                F.bool_or(spans_lines).alias("spans_lines"),
+            )
+        )
+        names = F.transform(_fields(F.upper("header"), separator), lambda name: F.btrim(name, F.lit('"')))
+        self.headers = stage(headers.withColumn("names", names))
+
+    def rows(self, columns: dict[str, str], time_name: str | None = None) -> DataFrame:
+        """The records, with a column for each entry of ``columns`` from the field that it names, or else null.
+
+        Each has its file's ``uri``, its ``line_text``, and a ``defect`` if it has more fields than the header
+        or if the header lacks ``time_name``. Lines that repeat the header are left out with it.
+        """
+        lines = self._lines.drop("position")
+        if broken := [file.uri for file in self.headers.where("spans_lines").select("uri").collect()]:
+            rejoined = _rejoined(numbered_lines(_reopened(lines.sparkSession, broken)), self._separator)
+            lines = lines.where(~F.col("uri").isin(broken)).unionByName(rejoined)
+        places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns.values()))
+        timeless = ~F.array_contains("names", time_name) if time_name else F.lit(False)
+        layouts = self.headers.select(
+            "uri", "header", places.alias("places"), F.size("names").alias("width"), timeless.alias("timeless")
+        )
+        defect = F.when(F.col("timeless"), NO_TIME_COLUMN).when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
+        values = (_value(F.col("places")[number]).alias(column) for number, column in enumerate(columns))
+        return (
+            lines.withColumn("line_text", _record())
+            .join(broadcast_if_small(layouts), "uri")
+            .where("trim(line_text) != '' AND line_text != header")
+            .withColumn("fields", _fields(F.col("line_text"), self._separator))
+            .select(*values, defect.alias("defect"), "uri", "line_text")
+        )
+
+
+def read_expecting(text: DataFrame, columns: Sequence[str], time_column: str) -> tuple[DataFrame, DataFrame]:
+    """The staged :meth:`DelimitedFiles.rows` of files that mostly hold just ``columns``, and a list of the files.
+
+    One pass parses every line as expected and notes what speaks against that. Only the files with another
+    header, or with a line break in a value, are then read again.
     """
-    layouts = _files_by_layout(scan(spark.read.format("text")), columns)
-    options = {**QUOTED_TEXT, "sep": SEPARATOR, "multiLine": multi_line, "columnNameOfCorruptRecord": _MISFIT}
-
-    def read(layout: Layout) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in (*layout, _MISFIT))
-        parsed = scan(spark.read.format("csv").schema(schema).options(**options))
-        if len(layouts) > 1:
-            parsed = parsed.where(file_uri().isin(layouts[layout]))
-        fields = [_field(layout, header_name(column)).alias(column) for column in columns]
-        rows = parsed.select(*fields, _defect(layout, time_column).alias("defect"), file_uri().alias("uri"))
-        # Spark gives a task only a few dozen files, however tiny, and each task would leave a file of its own.
-        return rows.coalesce(spark.sparkContext.defaultParallelism) if size_in_bytes(parsed) < _TINY_BYTES else rows
-
-    nothing = no_rows(spark, ", ".join(f"{name} string" for name in (*columns, "defect", "uri")))
-    wanted = describe(file_list(spark, [uri for uris in layouts.values() for uri in uris]))
-    return union_all([nothing, *map(read, layouts)]).join(broadcast_if_small(wanted), "uri").drop("uri")
+    names = {column: header_name(column) for column in columns}
+    lines = numbered_lines(text).withColumn("line_text", _record()).where("trim(line_text) != ''")
+    parsed = stage(
+        lines.withColumn("fields", _fields(F.col("line_text"), SEPARATOR)).select(
+            *(_value(place).alias(column) for place, column in enumerate(columns)),
+            F.when(F.size("fields") > len(columns), TOO_MANY_FIELDS).alias("defect"),
+            "uri",
+            F.when(F.col("position.split") == 0, F.col("position.row")).alias("row"),
+            (F.col("line_text") == SEPARATOR.join(names.values())).alias("is_header"),
+            _ends_in_quotes(F.col("line_text"), SEPARATOR).alias("spans_lines"),
+        )
+    )
+    as_expected = F.expr("min_by(is_header, row) AND NOT bool_or(spans_lines) AS as_expected")
+    files = stage(parsed.groupBy("uri").agg(as_expected))
+    rows = parsed.where("NOT is_header").select(*columns, "defect", "uri")
+    if others := [file.uri for file in files.where("as_expected IS NOT TRUE").collect()]:
+        reread = DelimitedFiles(_reopened(text.sparkSession, others)).rows(names, names[time_column])
+        rows = rows.where(~F.col("uri").isin(others)).unionByName(stage(reread.drop("line_text")))
+    return rows, files.select("uri")

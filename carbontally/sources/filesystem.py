@@ -15,10 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below a folder that match a Hadoop glob; none if the folder does not exist."""
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each path below a folder that matches a Hadoop glob; none if the folder does not exist."""
     filesystem, location = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    return {status.getPath().toString(): status.getLen() for status in filesystem.globStatus(location) or ()}
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths of :func:`sizes`."""
+    return sorted(sizes(spark, folder, pattern))
 
 
 def escape_glob(path: str) -> str:
@@ -32,6 +37,19 @@ def depth(spark: SparkSession, path: str) -> int:
     return filesystem.makeQualified(location).depth()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 class OwnFolder:
     """A folder that this run creates, and the only kind of path that the library ever removes."""
 

@@ -59,6 +59,10 @@ class Delivery:
             .select(*fields, *FILE_KEY, "file_path", "line_text", overlong.alias("overlong"), defect.alias("defect"))
         )
 
+    def parsed(self, feed: Feed) -> DataFrame:
+        """A feed's :meth:`records` as a load takes them, staged because it reads them several times."""
+        return stage(self.records(feed).select(*feed.fields, *FILE_KEY, "defect"))
+
     def scan(self, feed: Feed) -> DataFrame:
         """A feed's lines in the shape of its raw table, leaving out those with more fields than their header."""
         return self.records(feed).where("NOT overlong").select(*feed.fields, *FILE_KEY)

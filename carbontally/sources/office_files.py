@@ -7,21 +7,23 @@
     <SITE>/PERSONNEL_<SITE>.txt
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.domain import OFFICE_SITES
-from carbontally.feeds import FEEDS, FILE_KEY, PERSON_COLUMNS, Feed
+from carbontally.feeds import FEEDS, FILE_KEY, PERSON_COLUMNS, Feed, header_name
 from carbontally.functions.labels import recode
-from carbontally.operators.joins import no_rows
-from carbontally.sources.delimited import read_by_header
-from carbontally.sources.filesystem import depth, escape_glob, glob
-from carbontally.sources.raw_tables import STAFF_SCHEMA
+from carbontally.operators.joins import broadcast_if_small, no_rows
+from carbontally.outcomes import BAD_DATE
+from carbontally.sources.delimited import DelimitedFiles, line_reader, read_expecting
+from carbontally.sources.filesystem import depth, escape_glob, exists, glob
+from carbontally.sources.scratch import stage
 
 # Reader options that keep backups and other obvious strays out of a scan.
 FEED_FILE_OPTIONS = {
@@ -34,20 +36,23 @@ _STAFF_FIELDS = (*PERSON_COLUMNS, "fonction_personnel", "dt_naiss")
 
 @dataclass(frozen=True)
 class OfficeTree:
-    """Where the offices' files lie.
-
-    ``prefix`` precedes the site in both folder names. ``multi_line`` allows line breaks inside quoted
-    values, at the price that a file can no longer be split between tasks.
-    """
+    """Where the offices' files lie. ``prefix`` precedes the site in both folder names."""
 
     root: str
     prefix: str = ""
-    multi_line: bool = False
 
     @classmethod
     def at(cls, source: "str | OfficeTree") -> "OfficeTree":
         return source if isinstance(source, cls) else cls(str(source))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, source: "str | OfficeTree") -> "OfficeTree":
+        """Files may be missing, but a mistyped folder must not pass for a quiet day."""
+        tree = cls.at(source)
+        if not exists(spark, tree.root):
+            raise FileNotFoundError(f"The source folder {tree.root} does not exist.")
+        return tree
+
     def folder_pattern(self, feeds: Sequence[Feed] = FEEDS) -> str:
         """A glob, relative to the root, for the folders that hold the given feeds."""
         offices = [self.prefix + site for site in OFFICE_SITES]
@@ -82,7 +87,7 @@ def _file_name(feed: Feed, digits: str) -> str:
 
 
 def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date, last_day: date) -> DataFrame:
-    """One feed's records from all offices, with ``site``, ``file_date`` and ``defect``.
+    """One feed's records from all offices, staged, with ``site``, ``file_date`` and ``defect``.
 
     Only files dated within the inclusive range are opened. Missing offices and days are no error.
     """
@@ -92,29 +97,39 @@ def read_feed(spark: SparkSession, tree: OfficeTree, feed: Feed, first_day: date
     first, last = (day.isoformat().replace("-", "") for day in (first_day, last_day))
     names = _file_name(feed, commonprefix([first, last]).ljust(len(first), "?"))
     in_range = F.col("_metadata.file_name").between(_file_name(feed, first), _file_name(feed, last))
+    text = line_reader(spark).options(recursiveFileLookup=True, pathGlobFilter=names).load(folders).where(in_range)
+    rows, files = read_expecting(text, feed.fields, feed.time)
+    return rows.join(broadcast_if_small(stage(tree.identify(files).select("uri", *FILE_KEY))), "uri").drop("uri")
 
-    def scan(reader: DataFrameReader) -> DataFrame:
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=names).load(folders).where(in_range)
 
-    def describe(files: DataFrame) -> DataFrame:
-        return tree.identify(files).select("uri", *FILE_KEY)
-
-    return read_by_header(spark, scan, describe, feed.fields, feed.time, tree.multi_line)
+def _register_paths(spark: SparkSession, tree: OfficeTree) -> list[str]:
+    own_register = re.compile(rf"/{re.escape(tree.prefix)}([^/]+)/PERSONNEL_\1\.txt\Z")
+    return list(filter(own_register.search, glob(spark, tree.root, f"{tree.prefix}*/PERSONNEL_*.txt")))
 
 
 def read_staff(spark: SparkSession, tree: OfficeTree) -> DataFrame:
-    """The registers of all sites, offices or not, with the ``site`` that each file's path names."""
-    paths = glob(spark, tree.root, f"{tree.prefix}*/PERSONNEL_*.txt")
-    if not paths:
-        return no_rows(spark, STAFF_SCHEMA)
-
-    def scan(reader: DataFrameReader) -> DataFrame:
-        return reader.load([escape_glob(path) for path in paths])
+    """The registers of all sites, offices or not, with the ``site`` that each ``file_path`` names.
 
-    def describe(files: DataFrame) -> DataFrame:
-        register = rf"\A\Q{tree.prefix}\E([^/]+)/PERSONNEL_\1\.txt\z"
-        site = F.regexp_extract(_path_below(depth(spark, tree.root)), register, 1)
-        return files.withColumn("site", site).where("site != ''")
-
-    rows = read_by_header(spark, scan, describe, _STAFF_FIELDS, None, tree.multi_line)
-    return rows.withColumn("dt_naiss", F.col("dt_naiss").try_cast("date")).select(*_STAFF_FIELDS, "site")
+    Columns beyond the usual ones come as unchanged text in the struct ``further``, under their names in lower
+    case; ``ville`` is taken, and becomes ``ville_registre``. A line has a ``defect`` if it has surplus fields,
+    which are ignored, or an unreadable birth date, which becomes null. Having no register is an error.
+    """
+    paths = _register_paths(spark, tree)
+    files = DelimitedFiles(line_reader(spark).load([escape_glob(path) for path in paths])) if paths else None
+    found = {row.col for row in files.headers.select(F.explode("names")).distinct().collect()} if files else set()
+    if header_name("id_personnel") not in found:
+        raise FileNotFoundError(f"{tree.root} holds no staff register in folders with the prefix {tree.prefix!r}.")
+
+    usual = {column: header_name(column) for column in _STAFF_FIELDS}
+    further = {f"_{number}": name for number, name in enumerate(sorted(found - {"", *usual.values()}))}
+    born, path = F.col("dt_naiss").try_cast("date"), _path_below(depth(spark, tree.root))
+    columns = {
+        "dt_naiss": born,
+        "defect": F.coalesce("defect", F.when(born.isNull() & F.col("dt_naiss").isNotNull(), BAD_DATE)),
+        "file_path": path,
+        "site": F.regexp_extract(path, r"/PERSONNEL_([^/]+)\.txt\z", 1),
+    }
+    if further:
+        stored = {column: "ville_registre" if name == "VILLE" else name.lower() for column, name in further.items()}
+        columns["further"] = F.struct(*(F.col(column).alias(name) for column, name in stored.items()))
+    return files.rows(usual | further).withColumns(columns).drop("uri", *further)

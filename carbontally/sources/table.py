@@ -1,33 +1,28 @@
-"""Stored tables whose changes take effect whole or not at all.
+"""Stored tables: ordinary folders of files that any tool can read, holding the current rows and nothing else.
 
-Overwriting a folder in place destroys the table if the job dies halfway, and cannot read what it
-overwrites. So every change is an ordinary Spark write to a new numbered folder, which counts once
-Spark has marked it with ``_SUCCESS``::
-
-    mission/write=000001-append/keymonth=202406/...
-    mission/write=000002-replace/...                    supersedes everything before it
-    mission/write=000003-partitions/keymonth=202407/... supersedes that month only
-
-One application writes to a table at a time. Folders of earlier runs are never removed;
-:meth:`Table.superseded` lists those that a retention policy may delete.
+Spark's ``overwrite`` deletes first, so it cannot read what it replaces and a failed job leaves nothing. Here Spark
+writes beside the table, and the finished files are then renamed into it. What they replace is not deleted but
+kept under ``_retired`` next to the table, for a retention policy to deal with. One application writes at a time.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from threading import RLock
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.operators.joins import no_rows, unseen, without
-from carbontally.sources.filesystem import OwnFolder, glob
-
-_APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+from carbontally.operators.joins import no_rows, possibly_among, unseen, without
+from carbontally.sources.filesystem import OwnFolder, escape_glob, exists, glob, move, sizes, touch
 
-# Each task leaves a file in each partition it has rows of. With more cores than this, that is worth a shuffle.
-REBALANCE_ABOVE_CORES = 32
+# An empty file by which a table's folder is told from a folder of someone else's.
+MARKER = "_TABLE"
+RETIRED = "_retired"
 
 
 @dataclass(frozen=True)
@@ -42,162 +37,180 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
-class _Write(NamedTuple):
-    number: int
-    path: str
-    effect: str
-    batch: str | None
-
-    @classmethod
-    def at(cls, path: str) -> "_Write":
-        number, effect, *batch = path.rpartition("/write=")[2].split("-", 2)
-        return cls(int(number), path, effect, batch[0] if batch else None)
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 class Table:
-    """A folder of files with a declared schema. A table that was never written reads as empty."""
+    """A folder of files with a declared schema. A table that was never written reads as empty.
+
+    With ``further_columns`` it also stores whatever other columns it is given.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str | None = None, files: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str | None = None,
+        files: FileFormat = PARQUET,
+        further_columns: bool = False,
     ):
         self.spark = spark
         self.path = path
-        self.name = path.rpartition("/")[2]
+        self._parent, _, self.name = path.rpartition("/")
         self.schema = schema
-        self.columns = [declaration.split()[0] for declaration in schema.split(",")]
+        self.columns = [declaration.split()[0] for declaration in schema.split(",") if declaration]
         self.partition = partition
-        self._files = files
-        self._own_writes: dict[int, OwnFolder] = {}
+        self._format = files
+        self._further_columns = further_columns
         self._writing = RLock()
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return exists(self.spark, f"{self.path}/{MARKER}")
 
-    def version(self) -> int:
-        """The number of the last finished write, or 0."""
-        return max((write.number for write in self._finished_writes()), default=0)
-
-    def written_since(self, version: int) -> DataFrame:
-        """The rows that were added or rewritten after a version."""
-        return self._scan([write.path for write in self._finished_writes() if write.number > version])
-
-    def replaced_since(self, version: int) -> bool:
-        return any(write.number > version and write.effect == _REPLACE for write in self._finished_writes())
+    def files(self) -> dict[str, int]:
+        """The bytes of each data file, by its path inside the table."""
+        return self._files_in(self.path)
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The current rows, as a snapshot that later writes do not change.
+        """The current rows.
 
-        ``around`` holds values of some columns. Rows that cannot have those values are then skipped:
-        other partitions, and files outside the range of any further column.
+        ``around`` holds values of some columns that have few, such as months and days. Only rows with those
+        values are then read, which skips the other partitions and most other files.
         """
-        folders = self.current_folders()
-        rows = self._scan(folders)
-        if around is None or not folders:
-            return rows
-        extents = [
-            F.collect_set(name) if name == self.partition else F.array(F.min(name), F.max(name))
-            for name in around.columns
-        ]
-        for name, extent in zip(around.columns, around.agg(*extents).first(), strict=True):
-            rows = rows.where(F.col(name).isin(extent) if name == self.partition else F.col(name).between(*extent))
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        rows = self._scan([self.path])
+        if around is not None:
+            for name, values in zip(around.columns, around.agg(*map(F.collect_set, around.columns)).first()):
+                rows = rows.where(F.col(name).isin(values))
         return rows
 
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the :meth:`files`."""
+        paths = [f"{self.path}/{file}" for file in files]
+        return self._scan(paths) if paths else no_rows(self.spark, self.schema)
+
     def stored_columns(self) -> list[str]:
         """The columns that the files really hold, whatever the declared schema says."""
-        files = self.read().inputFiles()
-        if not files:
+        if not self.files():
             return self.columns
-        return self.spark.read.load(files[0], self._files.name, **self._files.options).columns
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. A ``batch`` name that is already stored adds nothing."""
-        if self.partition and self.spark.sparkContext.defaultParallelism > REBALANCE_ABOVE_CORES:
-            rows = self._in_even_files(rows)
-        with self._writing:
-            done = [write.path for write in self._finished_writes() if write.batch == batch] if batch else []
-            return self._scan(done) if done else self._write(rows, _APPEND, batch)
+        return self.spark.read.load(escape_glob(self.path), self._format.name, **self._format.options).columns
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as stored. Without rows, a table that exists is left untouched."""
+        with self._written_aside(self._in_even_files(rows)) as incoming:
+            files = self._files_in(incoming)
+            if not self.exists():
+                self._exchange(incoming, [""])
+            elif self.partition or not self._scan([incoming], incoming).isEmpty():
+                for file in files:
+                    move(self.spark, f"{incoming}/{file}", f"{self.path}/{file}")
+            else:
+                files = {}
+            return self.read_files(files)
 
     def append_new(self, rows: DataFrame, around: DataFrame | None = None) -> DataFrame:
         """Add each distinct row that is not stored yet, and return those as stored.
 
-        ``around`` tells :meth:`read` where such rows could be stored.
+        ``around`` tells :meth:`read` where such rows could be stored. Of those, only likely matches are shuffled.
         """
+        rows = rows.select(*self.columns).to(no_rows(self.spark, self.schema).schema)
         with self._writing:
-            return self.append(unseen(rows.select(*self.columns), self.read(around)))
+            stored = self.read() if around is None else possibly_among(self.read(around), rows, self.columns)
+            return self.append(unseen(rows, stored))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, _REPLACE)
-
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
-        return self._write(self._in_even_files(rows), _REPLACE_PARTITIONS)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Update or insert rows by key, rewriting only their partitions.
-
-        ``rows`` are read several times and should be staged. A key must stay in its partition.
+        with self._written_aside(self._in_even_files(rows)) as incoming:
+            self._exchange(incoming, [""])
+            return self.read()
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence[int]) -> None:
+        """Make ``rows`` the whole content of the partitions with these values, and leave the others' files alone."""
+        if not self.exists():
+            self.replace(rows)
+        elif values:
+            with self._written_aside(self._in_even_files(rows)) as incoming:
+                self._exchange(incoming, [f"/{self.partition}={value}" for value in values])
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
+        """Update or insert rows by key, and delete the ``withdrawn`` ones, rewriting only their partitions.
+
+        Both are read several times and should be staged. A key that changes partition must also be withdrawn.
         """
+        touched = rows.select(self.partition, *keys)
+        if withdrawn is not None:
+            touched = touched.union(withdrawn.select(*touched.columns))
+        values = touched.agg(F.collect_set(self.partition)).first()[0]
         with self._writing:
-            untouched = without(self.read(around=rows.select(self.partition)), rows, keys)
-            self.replace_partitions(untouched.unionByName(rows.select(*self.columns)))
+            untouched = without(self.read().where(F.col(self.partition).isin(values)), touched, keys)
+            self.replace_partitions(untouched.unionByName(rows.select(*self.columns)), values)
 
-    def compact(self) -> None:
-        """Gather the rows of several writes into one folder of evenly sized files."""
-        with self._writing:
-            if len(self.current_folders()) > 1:
-                self.replace(self._in_even_files(self.read()))
-
-    def current_folders(self) -> list[str]:
-        """The folders whose files make up the table now, which is all that another tool needs to read it."""
-        folders: list[str] = []
-        replaced: set[str] = set()
-        for write in reversed(self._finished_writes()):
-            partitions = self._partitions(write) if replaced or write.effect == _REPLACE_PARTITIONS else set()
-            if partitions & replaced:
-                folders += [f"{write.path}/{name}" for name in sorted(partitions - replaced)]
-            else:
-                folders.append(write.path)
-            if write.effect == _REPLACE:
-                break
-            if write.effect == _REPLACE_PARTITIONS:
-                replaced |= partitions
-        return folders
-
-    def superseded(self) -> list[str]:
-        """The folders of finished writes that no longer hold any current row."""
-        current = {path for folder in self.current_folders() for path in (folder, folder.rpartition("/")[0])}
-        return [write.path for write in self._finished_writes() if write.path not in current]
-
-    def drop_own_superseded(self) -> None:
-        """Remove the superseded folders that this very object wrote, as a stream does between batches."""
-        for path in self.superseded():
-            if folder := self._own_writes.pop(_Write.at(path).number, None):
-                folder.remove()
-
-    def _finished_writes(self) -> list[_Write]:
-        markers = glob(self.spark, self.path, "write=*/_SUCCESS")
-        return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
-
-    def _partitions(self, write: _Write) -> set[str]:
-        return {folder.rpartition("/")[2] for folder in glob(self.spark, write.path, f"{self.partition}=*")}
+    def compact(self, target_bytes: int) -> None:
+        """Rewrite each partition whose files, but for one, average under half of ``target_bytes``.
+
+        Merged files shrink, so this is repeated until no such partition is left.
+        """
+        while wanted := self._fragmented(target_bytes):
+            rows, files = self._scan([self.path + folder for folder in wanted]), F.lit(wanted.get(""))
+            if self.partition:
+                by_folder = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry))
+                files = by_folder[F.concat(F.lit(f"/{self.partition}="), self.partition)]
+            file = F.struct(self.partition or F.lit(0), F.pmod(F.xxhash64(*self.columns), files))
+            with self._written_aside(rows.repartition(sum(wanted.values()), file)) as incoming:
+                self._exchange(incoming, wanted)
+
+    def _fragmented(self, target_bytes: int) -> dict[str, int]:
+        """The folders with too many files, and how many each should have."""
+        files, needed = Counter(), Counter()
+        for file, size in self.files().items():
+            folder = f"/{file}".rpartition("/")[0]
+            files[folder] += 1
+            needed[folder] += size / target_bytes
+        return {folder: math.ceil(needed[folder]) for folder in files if files[folder] > 1 + 2 * needed[folder]}
+
+    def _files_in(self, folder: str) -> dict[str, int]:
+        pattern = f"{self.partition}=*/part-*" if self.partition else "part-*"
+        found = sizes(self.spark, escape_glob(folder), pattern)
+        return {"/".join(path.split("/")[-1 - pattern.count("/") :]): size for path, size in found.items()}
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Unlike ``repartition``, rebalancing splits a large partition."""
+        rows = rows if self._further_columns else rows.select(*self.columns)
         return rows.hint("rebalance", self.partition) if self.partition else rows.hint("rebalance")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.options(basePath=self.path, **self._files.options)
-        return reader.load(folders, self._files.name, self.schema).select(*self.columns)
+    def _scan(self, paths: list[str], root: str | None = None) -> DataFrame:
+        reader = self.spark.read.format(self._format.name).options(basePath=root or self.path, **self._format.options)
+        patterns = [escape_glob(path) for path in paths]
+        if self._further_columns:
+            return reader.load(patterns)
+        return reader.schema(self.schema).load(patterns).select(*self.columns)
 
-    def _write(self, rows: DataFrame, effect: str, batch: str | None = None) -> DataFrame:
+    @contextmanager
+    def _written_aside(self, rows: DataFrame) -> Iterator[str]:
         with self._writing:
-            number = 1 + max((_Write.at(path).number for path in glob(self.spark, self.path, "write=*")), default=0)
-            name = f"write={number:06d}-{effect}" + (f"-{batch}" if batch else "")
-            folder = self._own_writes[number] = OwnFolder(self.spark, f"{self.path}/{name}")
-            options = {**_MARK_SUCCESS, **self._files.options, **self._files.write_options}
-            writer = rows.select(*self.columns).write.options(**options)
-            writer.save(folder.path, self._files.name, "append", self.partition)
-            return self._scan([folder.path])
+            if not self.exists() and glob(self.spark, escape_glob(self.path), "*"):
+                raise FileExistsError(f"{self.path} holds files that are not a table of this library.")
+            incoming = OwnFolder(self.spark, f"{self._parent}/_{self.name}-{_stamp()}")
+            try:
+                writer = rows.write.options(**{**self._format.options, **self._format.write_options})
+                writer.save(f"{incoming.path}/rows", self._format.name, partitionBy=self.partition)
+                touch(self.spark, f"{incoming.path}/rows/{MARKER}")
+                yield f"{incoming.path}/rows"
+            finally:
+                incoming.remove()
+
+    def _exchange(self, incoming: str, folders: Iterable[str]) -> None:
+        """Retire these subfolders of the table, where the empty name is all of it, and move in the new ones."""
+        retired = f"{self._parent}/{RETIRED}/{self.name}/{_stamp()}"
+        for folder in folders:
+            for source, target in ((self.path, retired), (incoming, self.path)):
+                if exists(self.spark, source + folder):
+                    move(self.spark, source + folder, target + folder)
+
+
+def save_result(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows of any schema in place of an earlier result at that path, and return them as stored."""
+    return Table(rows.sparkSession, path, "", further_columns=True).replace(rows)

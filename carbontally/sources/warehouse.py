@@ -1,12 +1,15 @@
 """The stored warehouse: a star schema of six tables, its lookups and its logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carbontally.feeds import FEEDS
+from carbontally.feeds import FEEDS, PURCHASES, TRIPS, header_name
+from carbontally.functions.calendar import key_month
+from carbontally.functions.labels import trip_type
 from carbontally.sources.filesystem import glob
 from carbontally.sources.lookups import LOOKUP_SCHEMAS, Lookups
 from carbontally.sources.scratch import scratch_folder
-from carbontally.sources.table import Table
+from carbontally.sources.table import MARKER, Table
 
 # The star schema as analysts see it, by view name.
 STAR_SCHEMAS = {
@@ -32,15 +35,17 @@ class Warehouse:
 
     Everything that grows with the feeds is partitioned by ``keymonth`` (yyyyMM): facts by their day,
     and dimension rows by the file that first delivered them. Loads and reports then read, and
-    corrections rewrite, only the months concerned.
+    corrections rewrite, only the months concerned. A dimension row also keeps its version's ``file_date``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
         self.dates = self.table("dates", STAR_SCHEMAS["dates"])
-        self.personnel = self.table("personnel", STAR_SCHEMAS["personnel"])
-        self.dimension = {feed: self.monthly_table(feed.dimension_table, feed.dimension_schema) for feed in FEEDS}
+        self.personnel = Table(spark, f"{self.folder}/personnel", STAR_SCHEMAS["personnel"], further_columns=True)
+        self.dimension = {
+            feed: self.monthly_table(feed.dimension_table, f"{feed.dimension_schema}, file_date date") for feed in FEEDS
+        }
         self.facts = {feed: self.monthly_table(feed.fact_table, feed.fact_schema) for feed in FEEDS}
         self.lookup_tables = {name: self.table(name, schema) for name, schema in LOOKUP_SCHEMAS.items()}
         self.load_log = self.table("load_log", _LOAD_LOG_SCHEMA)
@@ -57,7 +62,7 @@ class Warehouse:
 
     @staticmethod
     def is_at(spark: SparkSession, folder: str) -> bool:
-        return bool(glob(spark, folder, f"{{{','.join(STAR_SCHEMAS)}}}/write=*"))
+        return bool(glob(spark, folder, f"{{{','.join(STAR_SCHEMAS)}}}/{MARKER}"))
 
     def table(self, name: str, schema: str, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition)
@@ -77,12 +82,23 @@ class Warehouse:
 
     def view(self, name: str) -> DataFrame:
         """A table of the star schema with its public columns."""
-        return self.star_tables()[name].read().drop("keymonth")
+        return self.star_tables()[name].read().drop(*(() if name == "personnel" else ("keymonth", "file_date")))
 
     def register_views(self, *names: str) -> None:
-        """Offer the current state of the named tables, or of all six, as temporary views."""
+        """Offer the current state of the named tables, or of all six, as temporary views.
+
+        Trip types show in French however they are stored, and ``materiel`` also has its type under the source
+        files' name for it. Facts and ``dates`` have ``keymonth``: filter or join on it to read only some months.
+        """
+        extras = {
+            "dates": {"keymonth": key_month(F.col("keydate"))},
+            TRIPS.dimension_table: {"type_mission": trip_type(F.col("type_mission"))},
+            PURCHASES.dimension_table: {header_name("type_materiel").lower(): F.col("type_materiel")},
+        }
+        facts = {table.name: table for table in self.facts.values()}
         for name in names or STAR_SCHEMAS:
-            self.view(name).createOrReplaceTempView(name)
+            rows = facts[name].read() if name in facts else self.view(name).withColumns(extras.get(name, {}))
+            rows.createOrReplaceTempView(name)
 
     def sql(self, statement: str) -> DataFrame:
         """Answer any SQL over the six views."""

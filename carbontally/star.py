@@ -5,23 +5,33 @@ It can be read from a stored warehouse, or derived on the fly from the raw table
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.concurrency import for_each
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
 from carbontally.functions.calendar import key_day, year_and_month
-from carbontally.operators.dimensions import staff_rows, with_french_trip_types
-from carbontally.operators.facts import derive_facts, join_dimension
-from carbontally.operators.joins import broadcast_if_small, union_all
+from carbontally.operators.batch import strict_batch
+from carbontally.operators.dimensions import dimension_rows, fact_rows, staff_rows, with_french_trip_types
+from carbontally.operators.facts import join_dimension
+from carbontally.operators.joins import broadcast_if_small, possibly_among, union_all
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import stage
 from carbontally.sources.warehouse import Warehouse
 
 
+def _dated(facts: DataFrame, period: Column | None) -> DataFrame:
+    """Day, year and month follow from the keys. That saves a join and lets a period prune the stored partitions."""
+    dated = facts.withColumns({"date_paris": key_day(F.col("keydate")), **year_and_month(F.col("keymonth"))})
+    return dated if period is None else dated.where(period)
+
+
 class Star(ABC):
-    """Facts with their trip or item, their day and, on request, their employee."""
+    """Facts with their trip or item, their day and, on request, their employee.
+
+    A ``period`` is a condition on ``annee``, ``mois`` or ``date_paris``. Without one, all facts count.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -36,25 +46,16 @@ class Star(ABC):
         """The staff dimension."""
 
     @abstractmethod
-    def _facts_with_details(self, feed: Feed) -> DataFrame:
-        """The fact key, ``keymonth``, the details and ``ges``."""
-
-    def facts(self, feed: Feed) -> DataFrame:
-        """All facts of a feed. Those without a price have null details and ``ges``.
-
-        Day, year and month follow from the keys. That saves a join and lets a filter on
-        ``annee`` or ``mois`` prune the stored partitions.
-        """
-        calendar = {"date_paris": key_day(F.col("keydate")), **year_and_month(F.col("keymonth"))}
-        return self._facts_with_details(feed).withColumns(calendar)
+    def facts(self, feed: Feed, period: Column | None = None) -> DataFrame:
+        """A feed's facts with their day, details and ``ges``. Those without a price have null for the last two."""
 
-    def trips(self) -> DataFrame:
+    def trips(self, period: Column | None = None) -> DataFrame:
         """The priced trip facts, with trip types in French."""
-        return with_french_trip_types(self.facts(TRIPS).where("ges IS NOT NULL"))
+        return with_french_trip_types(self.facts(TRIPS, period).where("ges IS NOT NULL"))
 
-    def purchases(self) -> DataFrame:
+    def purchases(self, period: Column | None = None) -> DataFrame:
         """The priced purchase facts."""
-        return self.facts(PURCHASES).where("ges IS NOT NULL")
+        return self.facts(PURCHASES, period).where("ges IS NOT NULL")
 
     def all_facts(self) -> DataFrame:
         """The facts of both feeds without their details, told apart by ``feed`` and with the id as ``record_id``."""
@@ -74,6 +75,14 @@ class Star(ABC):
         staff = self.personnel().select("id_personnel", "ville", "fonction_personnel", "dt_naiss")
         return rows.join(broadcast_if_small(staff), "id_personnel", how)
 
+    def staff_totals(self, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        """The number of ``facts`` and their ``ges`` per employee and further keys, :meth:`with_staff`.
+
+        Summing comes first, so a shared booking account is only a few rows in the join.
+        """
+        totals = facts.groupBy("id_personnel", *keys).agg(F.count("*").alias("facts"), F.sum("ges").alias("ges"))
+        return self.with_staff(totals, how)
+
     def employees(self) -> DataFrame:
         """Every employee with their totals, which are 0 without activity.
 
@@ -113,8 +122,11 @@ class StoredStar(Star):
     def personnel(self) -> DataFrame:
         return self._warehouse.personnel.read()
 
-    def _facts_with_details(self, feed: Feed) -> DataFrame:
-        return join_dimension(self._warehouse.facts[feed].read(), self._warehouse.dimension[feed].read(), feed)
+    def facts(self, feed: Feed, period: Column | None = None) -> DataFrame:
+        facts, dimension = _dated(self._warehouse.facts[feed].read(), period), self._warehouse.dimension[feed].read()
+        if period is not None:
+            dimension = possibly_among(dimension, facts, [feed.id])
+        return join_dimension(facts, dimension, feed)
 
 
 class StarSnapshot(StoredStar):
@@ -122,15 +134,15 @@ class StarSnapshot(StoredStar):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        joins = map(super()._facts_with_details, FEEDS)
+        joins = map(super().facts, FEEDS)
         self._joined = dict(zip(FEEDS, for_each(self.spark, stage, joins), strict=True))
         self._personnel = super().personnel()
 
     def personnel(self) -> DataFrame:
         return self._personnel
 
-    def _facts_with_details(self, feed: Feed) -> DataFrame:
-        return self._joined[feed]
+    def facts(self, feed: Feed, period: Column | None = None) -> DataFrame:
+        return _dated(self._joined[feed], period)
 
 
 class DerivedStar(Star):
@@ -147,8 +159,15 @@ class DerivedStar(Star):
     def personnel(self) -> DataFrame:
         return staff_rows(self._tables.staff())
 
-    def _facts_with_details(self, feed: Feed) -> DataFrame:
-        return derive_facts(self._tables.records(feed), feed, self.lookups)
+    def facts(self, feed: Feed, period: Column | None = None) -> DataFrame:
+        """Three scans of the feed: for the verdicts on files, each id's version, and the facts.
+
+        Versions and facts are both reduced before their shuffles. The versions are staged so that
+        adaptive execution may split the join on an id that floods the feed.
+        """
+        batch = strict_batch(self._tables.records(feed), feed, self.lookups)
+        facts = _dated(fact_rows(batch.records, feed).distinct(), period)
+        return join_dimension(facts, stage(dimension_rows(batch.priced, feed)), feed)
 
 
 # What reports run on: an open star, or a folder that holds a stored warehouse or the raw tables.

@@ -14,7 +14,7 @@ from carbontally.jobs.inbox import merge_delivery
 from carbontally.jobs.load import Loader
 from carbontally.operators.batch import lossless_batch
 from carbontally.operators.dimensions import dimension_rows
-from carbontally.operators.joins import matching
+from carbontally.operators.joins import matching, one_row
 from carbontally.operators.ranking import first_per_key
 from carbontally.sources.delimited import numbered_lines
 from carbontally.sources.inbox import Delivery
@@ -46,32 +46,30 @@ def watch_inbox(
 
 
 def stream_quarantine(warehouse: Warehouse, feed: Feed) -> Table:
-    """Every streamed record that was unusable, with the reason."""
-    return warehouse.table(f"{feed.name}_quarantine", f"{feed.raw_schema}, reason string")
+    """Every streamed record that was unusable, with the reason, its batch and its number of ``copies`` there."""
+    return warehouse.table(f"{feed.name}_quarantine", f"{feed.raw_schema}, reason string, batch string, copies bigint")
 
 
 def stream_facts(
     records: DataFrame, feed: Feed, warehouse: Warehouse, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each usable record's fact exactly once, and quarantine the unusable records."""
+    """Append each usable record's day and fact exactly once, and quarantine the unusable records."""
     quarantine = stream_quarantine(warehouse, feed)
 
     def store(arrived: DataFrame, name: str) -> None:
-        batch = lossless_batch(arrived, feed)
+        batch, loader = lossless_batch(arrived, feed), Loader(warehouse)
+        unusable = batch.unusable.withColumn("batch", F.lit(name)).groupBy(*quarantine.columns[:-1])
+        this_batch = one_row(warehouse.spark, {"batch": name})
         together(
             warehouse.spark,
-            lambda: Loader(warehouse).add_facts(batch),
-            lambda: quarantine.append(batch.unusable, batch=name),
+            lambda: loader.add_dates(batch),
+            lambda: loader.add_facts(batch),
+            lambda: quarantine.append_new(unusable.agg(F.count("*").alias("copies")), around=this_batch),
         )
 
     return start_batches(records, store, progress_dir, every)
 
 
-def earliest_versions(warehouse: Warehouse, feed: Feed) -> Table:
-    """A feed's dimension with the ``file_date`` of each row, by which a late but earlier version can win."""
-    return warehouse.monthly_table(f"{feed.dimension_table}_earliest", f"{feed.dimension_schema}, file_date date")
-
-
 def stream_dimension(
     records: DataFrame,
     feed: Feed,
@@ -80,16 +78,19 @@ def stream_dimension(
     lookups: Lookups | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each id's earliest priced version in :func:`earliest_versions`, in whatever order versions arrive."""
+    """Keep each id's earliest priced version in the feed's dimension, in whatever order versions arrive.
+
+    A stored row without a ``file_date``, as a text import leaves it, counts as the earliest.
+    """
     lookups = lookups or warehouse.lookups()
-    dimension = earliest_versions(warehouse, feed)
+    dimension = warehouse.dimension[feed]
 
     def store(arrived: DataFrame, _: str) -> None:
-        dimension.drop_own_superseded()
-        offered = stage(dimension_rows(lossless_batch(arrived, feed, lookups).records, feed))
+        offered = stage(dimension_rows(lossless_batch(arrived, feed, lookups).priced, feed))
         stored = stage(matching(dimension.read(), offered, [feed.id]))
         rivals = stored.withColumn("is_new", F.lit(False)).unionByName(offered.withColumn("is_new", F.lit(True)))
-        winners = first_per_key(rivals, [feed.id], ["file_date", *feed.details, "is_new"]).where("is_new")
+        rivals = rivals.withColumn("is_dated", F.col("file_date").isNotNull())
+        winners = first_per_key(rivals, [feed.id], ["is_dated", "file_date", *feed.details, "is_new"]).where("is_new")
         placed = stage(winners.join(stored.selectExpr(feed.id, "keymonth AS home"), feed.id, "left"))
         # Only months with a replaced row are rewritten. It stays in the month where its id was first stored.
         dimension.upsert(placed.where("home IS NOT NULL").withColumn("keymonth", F.col("home")), [feed.id])

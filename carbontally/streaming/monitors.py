@@ -53,17 +53,17 @@ def stream_site_totals(
     progress_dir: str,
     lookups: Lookups | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep :func:`site_totals` current from a stream of trip records."""
     totals = site_totals(warehouse)
 
     def store(batch: DataFrame, _: str) -> None:
-        totals.drop_own_superseded()
         changed = stage(batch.withColumn("keymonth", month_key(F.col("date_paris"))))
         totals.upsert(changed, ["site", "date_paris", "transport"])
 
     changes = _daily_totals(records, lookups or warehouse.lookups(), "site", "transport")
-    return start_batches(changes, store, progress_dir, every, "update")
+    return start_batches(changes, store, progress_dir, every, "update", state_partitions)
 
 
 def employee_days(warehouse: Warehouse) -> Table:
@@ -98,16 +98,16 @@ def stream_budget_alerts(
     lookups: Lookups | None = None,
     budget_tonnes: float = 10.0,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep :func:`budget_alerts` current. A late trip can move the day of crossing earlier."""
     alerts, days = budget_alerts(warehouse), employee_days(warehouse)
     employee_year = ["id_personnel", "annee"]
 
     def store(batch: DataFrame, _: str) -> None:
-        alerts.drop_own_superseded()
         changed = days.append(batch.withColumn("annee", F.year("date_paris")))
         affected = matching(days.read(around=changed.select("annee")), changed, employee_year)
         alerts.upsert(stage(over_budget(affected, budget_tonnes)), employee_year)
 
     changes = _daily_totals(records.where("id_personnel IS NOT NULL"), lookups or warehouse.lookups(), "id_personnel")
-    return start_batches(changes, store, progress_dir, every, "update")
+    return start_batches(changes, store, progress_dir, every, "update", state_partitions)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carbontally.feeds import Feed
-from carbontally.session import by_default
+from carbontally.session import by_default, with_settings
 from carbontally.sources.scratch import scratch_scope
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
@@ -33,11 +33,15 @@ def start_batches(
     progress_dir: str,
     every: str | None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``store(batch, name)`` at an interval such as '1 minute', or else until the input is used up.
 
     Progress is saved in ``progress_dir``. A batch that was interrupted is offered again under the same
     name, so ``store`` must leave the same tables whether it sees a batch once or twice.
+
+    A stream's state keeps the number of partitions of its first start for good, so choose ``state_partitions``
+    for the size that it will reach. By default it is the session's number of shuffle partitions.
     """
 
     def run(batch: DataFrame, number: int) -> None:
@@ -46,7 +50,6 @@ def start_batches(
             store(batch, f"{stream_id}-{number}")
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", progress_dir)
-    # Adaptive execution cannot resize the partitions of state, so their number follows the cluster.
-    one_per_core = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
-    with by_default(rows.sparkSession, _STATE_ON_DISK | one_per_core):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with by_default(rows.sparkSession, _STATE_ON_DISK), with_settings(rows.sparkSession, partitions):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
