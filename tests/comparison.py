@@ -1,6 +1,7 @@
 """Comparing Spark's results with DuckDB's, or with each other, as multisets of rows."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.plans.definitions import SqlDefinitions
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
@@ -67,6 +68,23 @@ def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str) -> No
         assert_same_rows(result, expected.fetchall())
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the ``rows_read`` from files and the ``rows_shuffled`` by the jobs that it ran."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    work["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    work["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
     """Start ``check`` for every selected test that uses the requesting fixture, a few at a time.

@@ -9,12 +9,15 @@ from statistics import fmean, variance
 import numpy as np
 import pytest
 
-from carbontally.domain import MODES
+from carbontally.domain import MODES, OFFICE_SITES
+from carbontally.feeds import PURCHASES, TRIPS
+from carbontally.jobs.estimates import estimate_delivery
 from carbontally.models.equipment import predict_types
 from carbontally.models.registry import load_model, model_card
 from carbontally.models.segments import segment_centres
-from carbontally.plans.estimates import predictions, sketches
-from tests.builders import frame, person, purchase, trip, write_tables
+from carbontally.plans.estimates import completeness, predictions, sketches
+from carbontally.sources.inbox import read_inbox
+from tests.builders import FLIGHT_TONNES, deliver, frame, person, purchase, trip, write_tables
 from tests.comparison import assert_same_rows, expected_rows
 
 
@@ -216,7 +219,7 @@ def test_inventory_recovers_what_was_hidden_from_it(spark, tmp_path):
     ((truth,),) = expected_rows(
         whole, "SELECT (SELECT sum(ges) FROM $trip_emissions) + (SELECT sum(ges) FROM $equipment_emissions)"
     )
-    (site,) = predictions.gap_filled_inventory(spark, gappy).collect()
+    (site,) = completeness.gap_filled_inventory(spark, gappy, until=days[-1]).collect()
 
     assert site.measured_ges < 0.85 * truth and site.missing_files == 2 * len(lost)
     assert min(site.unknown_mode_ges, site.unresolved_city_ges, site.unknown_model_ges, site.missing_file_ges) > 0
@@ -224,5 +227,83 @@ def test_inventory_recovers_what_was_hidden_from_it(spark, tmp_path):
 
 
 def test_inventory_covers_every_office_with_an_ordered_range(spark, awkward_dir):
-    sites = predictions.gap_filled_inventory(spark, awkward_dir).collect()
+    sites = completeness.gap_filled_inventory(spark, awkward_dir).collect()
     assert len(sites) == 6 and all(0 < row.measured_ges <= row.low_ges <= row.ges <= row.high_ges for row in sites)
+
+
+def test_inventory_fills_a_lost_weekday_month_and_feed(spark, tmp_path):
+    draw = random.Random(6)
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
+    arrives = {
+        "PARIS": lambda day: True,
+        "BERLIN": lambda day: day.weekday() != 0,
+        "LONDON": lambda day: day.month != 12,
+        "NEWYORK": lambda day: False,
+    }
+    trips = [
+        trip(f"{site} {day} {n}", day, site) for site in arrives for day in days for n in range(draw.randint(3, 7))
+    ]
+    purchases = [purchase(f"{site} {day} {n}", day, site) for site in arrives for day in days for n in range(2)]
+    delivered = [row for row in trips if arrives[row["site"]](row["file_date"])]
+    staff = [person(site, site=site) for site in arrives]
+    folder = write_tables(tmp_path, trip_feed=delivered, purchase_feed=purchases, staff=staff)
+    sites = {row.site: row for row in completeness.gap_filled_inventory(spark, folder).collect()}
+
+    lost = {"PARIS": 0, "BERLIN": 53, "LONDON": 31, "NEWYORK": 366}
+    assert {site: row.missing_files for site, row in sites.items()} == lost
+    for site, row in sites.items():
+        truth = FLIGHT_TONNES * sum(record["site"] == site for record in trips) + 366 * 0.4
+        assert row.low_ges - 1e-6 <= truth <= row.high_ges + 1e-6 and row.ges == pytest.approx(truth, rel=0.05)
+
+
+def test_backtest_is_accurate_and_its_ranges_hold(spark, sample_dir):
+    per_file = """WITH trips AS (FROM trip_feed), purchases AS (FROM purchase_feed)
+        SELECT site, file_date, coalesce(sum(ges), 0), coalesce(sum(ges * ges), 0) FROM $priced_{}s
+        WHERE year(file_date) = 2024 GROUP BY ALL"""
+    files = grouped(
+        (feed, site, outage, (1, tonnes, squares))
+        for feed in ("trip", "purchase")
+        for site, day, tonnes, squares in expected_rows(sample_dir, per_file.format(feed))
+        for outage, hit in (("mondays", day.weekday() == 0), ("december", day.month == 12), ("year", True))
+        if hit and site in OFFICE_SITES
+    )
+    withheld = [(*trial, *map(sum, zip(*own))) for trial, own in files.items()]
+    trials = completeness.outage_backtest(spark, sample_dir).collect()
+
+    assert_same_rows([row[:5] for row in trials], [row[:5] for row in withheld])
+    for outage, share in (("mondays", 0.2), ("december", 0.2), ("year", 0.5)):
+        allowance = sum(share * tonnes + 2 * squares**0.5 for *_, kind, _, tonnes, squares in withheld if kind == outage)
+        own = [row for row in trials if row.outage == outage]
+        assert sum(abs(row.estimated_ges - row.true_ges) for row in own) <= allowance
+        assert sum(row.high_ges - row.low_ges for row in own) <= 6 * allowance
+        assert fmean(row.low_ges <= row.true_ges <= row.high_ges for row in own) >= 2 / 3
+
+
+def test_saved_models_price_what_a_delivery_leaves_open(spark, tmp_path, warehouse, lookups):
+    trips = [
+        trip("T1"),
+        trip("T2", transport=None, aller_retour="oui"),
+        trip("T3", ville_destination="?", transport=None),
+    ]
+    deliver(tmp_path / "inbox", TRIPS, *trips)
+    delivery = read_inbox(
+        spark, deliver(tmp_path / "inbox", PURCHASES, purchase("P1"), purchase(None, modele="Alpha 2"))
+    )
+    without_models = estimate_delivery(delivery, warehouse, lookups).select("key_1", "predicted_label", "estimated_ges")
+    assert_same_rows(without_models, [("Paris", None, None), ("Alpha 1", None, 0.0), ("Alpha 2", None, None)])
+
+    history = write_tables(tmp_path / "history", trip_feed=[trip("T0")], purchase_feed=[purchase("P0")])
+    for fit in (
+        predictions.transport_mode_imputation,
+        predictions.equipment_type_imputation,
+        predictions.unknown_model_impact,
+    ):
+        fit(spark, history, warehouse.folder)
+    assert_same_rows(
+        estimate_delivery(delivery, warehouse, lookups),
+        [
+            ("trip", "Paris", "Berlin", 1, "Avion", None, 2 * FLIGHT_TONNES),
+            ("purchase", "Alpha 1", None, 0, "PC portable", 200.0, 0.0),
+            ("purchase", "Alpha 2", None, 1, "PC portable", 200.0, 0.2),
+        ],
+    )

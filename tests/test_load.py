@@ -2,14 +2,16 @@
 
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from carbontally.feeds import PURCHASES, TRIPS
 from carbontally.jobs.inventory import daily_totals_between, key_counts
-from carbontally.jobs.load import Loader, backfill, load_day, load_records, refresh_staff
+from carbontally.jobs.load import Loader, backfill, load_day, load_records
 from carbontally.jobs.load_report import LoadError
+from carbontally.jobs.staff import damage_report, refresh_staff
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.office_files import OfficeTree, read_feed
 from carbontally.sources.scratch import stage
@@ -80,10 +82,11 @@ def test_days_without_facts_show_zeros(loaded):
 
 
 def test_second_run_adds_nothing_but_still_warns(spark, offices, lookups, loaded, caplog):
+    files = set(Path(loaded.warehouse.folder).rglob("*"))
     with caplog.at_level(logging.INFO, "carbontally"):
         again = backfill(spark, FIRST, SECOND, offices, loaded.warehouse.folder, lookups).checked()
 
-    assert set(again.rows_added().values()) == {0}
+    assert set(again.rows_added().values()) == {0} and set(Path(loaded.warehouse.folder).rglob("*")) == files
     assert "Discarded the trip file of BERLIN for 2024-07-01: malformed" in caplog.text
     assert "Loaded 0 days" in caplog.text
 
@@ -160,7 +163,7 @@ def test_staff_refresh_forgets_leavers(spark, tmp_path, warehouse):
         refresh_staff(spark, tmp_path / "offices", warehouse.folder)
 
     assert_same_rows(
-        warehouse.view("personnel").select("id_personnel", "fonction_personnel", "ville"),
+        spark.read.parquet(warehouse.personnel.path).select("id_personnel", "fonction_personnel", "ville"),
         [("E2", "Economiste", "BERLIN"), ("E3", None, "BERLIN")],
     )
 
@@ -169,3 +172,35 @@ def test_mistyped_folder_does_not_empty_the_staff(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         refresh_staff(spark, tmp_path / "ofices", warehouse.folder)
     assert not warehouse.personnel.exists()
+
+
+def test_further_columns_are_kept_and_damage_is_reported(spark, tmp_path, warehouse):
+    write_lines(
+        tmp_path / "HQ_PARIS/PERSONNEL_PARIS.txt", "Badge No.;ID_PERSONNEL;DT_NAISS", "007;E1;never", "8;E2;?;x"
+    )
+    write_lines(tmp_path / "HQ_LONDON/PERSONNEL_LONDON.txt", "ID_PERSONNEL;VILLE;DT_NAISS", "E3;Leeds;1990-02-03")
+    refresh_staff(spark, OfficeTree(str(tmp_path), "HQ_"), warehouse.folder)
+    with pytest.raises(FileNotFoundError, match="no staff register"):
+        refresh_staff(spark, tmp_path, warehouse.folder)
+
+    assert_same_rows(
+        warehouse.sql("SELECT id_personnel, dt_naiss, ville, `badge no.`, ville_registre FROM personnel"),
+        [
+            ("E1", None, "PARIS", "007", None),
+            ("E2", None, "PARIS", "8", None),
+            ("E3", date(1990, 2, 3), "LONDON", None, "Leeds"),
+        ],
+    )
+    assert_same_rows(
+        damage_report(warehouse).read(),
+        [
+            ("HQ_PARIS/PERSONNEL_PARIS.txt", "E1", "bad_date", "007;E1;never"),
+            ("HQ_PARIS/PERSONNEL_PARIS.txt", "E2", "too_many_fields", "8;E2;?;x"),
+        ],
+    )
+
+
+def test_value_of_two_lines_does_not_spoil_its_file(spark, tmp_path, lookups, warehouse):
+    root = deliver(tmp_path / "offices", TRIPS, trip("T1", FIRST), trip("T2", FIRST, type_mission='"two;\nlines"'))
+    assert not load_day(spark, FIRST, root, warehouse.folder, lookups).checked().discarded_files
+    assert_same_rows(warehouse.view("mission").select("type_mission"), [("Conference",), ("two;\nlines",)])

@@ -8,9 +8,9 @@ from itertools import pairwise
 import pytest
 
 from carbontally.operators.graph import connected_components, shortest_paths
-from carbontally.operators.joins import matching, unseen, without
+from carbontally.operators.joins import matching, possibly_among, unseen, without
 from carbontally.operators.ranking import first_per_key, top_totals, with_rank
-from carbontally.operators.skew import Repeats, may_be_heavy
+from carbontally.operators.skew import may_be_heavy
 from carbontally.operators.spelling import suggest_places
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -57,14 +57,11 @@ def test_heavy_keys_are_all_found_and_few_others(spark):
     assert rows.where(may_be_heavy(rows, ["key"], 0.5)).isEmpty()
 
 
-def test_repeated_and_hot_values_are_told_from_single_ones(spark, monkeypatch):
-    rows = frame(spark, "key string", [("once",), *[("twice",)] * 2, *[("often",)] * 5])
-    repeats = Repeats.of(rows, "key")
-    single, others = repeats.split(rows)
-
-    assert single.collect() == [("once",)] and others.count() == 7 and repeats.hot() is None
-    monkeypatch.setattr("carbontally.operators.skew.HOT_KEY_ROWS", 5)
-    assert rows.where(repeats.hot()).collect() == [("often",)] * 5
+def test_bloom_filter_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("carbontally.operators.joins.BLOOM_WORDS", 256)
+    stored, batch = spark.range(20_000), spark.range(0, 20_000, 20)
+    passed = {row.id for row in possibly_among(stored, batch, ["id"]).collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 1400
 
 
 def random_links(seed):

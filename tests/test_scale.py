@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from carbontally.feeds import TRIPS
 from carbontally.jobs.load import Loader
 from carbontally.operators.batch import strict_batch
-from carbontally.operators.joins import is_small
 from carbontally.plans.definitions import SqlDefinitions
 from carbontally.plans.intake.records import equipment_emissions, trip_emissions
 from carbontally.plans.listing import named_queries
-from carbontally.plans.loads.warehouse import trip_star
 from carbontally.plans.reports.travel import europe_trip_impact, monthly_site_mode
+from carbontally.sources.warehouse import Warehouse
 from carbontally.star import open_star
-from tests.builders import frame, trip
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.builders import FLIGHT_TONNES, frame, person, trip, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, work_done
+
+SENSITIVE_TO_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+}
 
 
 @pytest.fixture
@@ -40,22 +46,17 @@ def test_same_rows_when_nothing_may_be_broadcast(spark, awkward_dir, nothing_is_
     assert_matches_sql(result, SqlDefinitions().statement(name), awkward_dir)
 
 
-def test_hot_id_takes_its_own_route_to_the_same_rows(spark, awkward_dir, nothing_is_small, monkeypatch, final_plan):
-    monkeypatch.setattr("carbontally.operators.skew.HOT_KEY_ROWS", 100)
-    result = trip_star(spark, awkward_dir)
+def test_id_that_floods_a_feed_is_split_between_tasks(spark, tmp_path, nothing_is_small, configure, final_plan):
+    configure(SENSITIVE_TO_SKEW)
+    trips = [trip(f"T{number}" if number % 3 else "flood", employee=f"E{number}") for number in range(30_000)]
+    facts = open_star(spark, write_tables(tmp_path, trip_feed=trips)).trips().select("id_personnel", "ges")
 
-    assert "Union" in final_plan(result)
-    assert_matches_sql(result, SqlDefinitions().statement("trip_star"), awkward_dir)
+    assert "skew=true" in final_plan(facts)
+    assert_same_rows(facts, [(f"E{number}", FLIGHT_TONNES) for number in range(30_000)])
 
 
 def test_shared_account_is_split_in_a_shuffled_staff_join(spark, awkward_dir, nothing_is_small, configure, final_plan):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SENSITIVE_TO_SKEW)
     every_third = "'E' || if(id % 3 = 0, 0, id) AS id_personnel"
     facts = spark.range(60_000, numPartitions=8).selectExpr(every_third, "rand(0) AS ges")
     totals = open_star(spark, awkward_dir).with_staff(facts).groupBy("ville").agg(F.sum("ges"))
@@ -68,11 +69,14 @@ def test_pricing_only_looks_records_up(spark, awkward_dir, final_plan, query):
     assert set(re.findall(r"\w+Join\b|CartesianProduct|\w*Python\w*", plan)) == {"BroadcastHashJoin"}
 
 
-def test_report_on_raw_tables_shuffles_only_repeated_ids(spark, sample_dir, final_plan):
-    plan = final_plan(monthly_site_mode(spark, sample_dir))
+def test_report_on_raw_tables_scans_the_feed_three_times(spark, tmp_path, final_plan):
+    folder = write_tables(
+        tmp_path, trip_feed=[trip(f"T{number % 100}") for number in range(20_000)], staff=[person("E1")]
+    )
+    with work_done(spark) as work:
+        plan = final_plan(monthly_site_mode(spark, folder))
 
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["annee", "id_mission"]
-    assert "LeftSemi" in plan.partition("Exchange hashpartitioning(id_mission")[2]
+    assert 60_000 <= work["rows_read"] < 61_000
     assert not re.search("Python|Cartesian|NestedLoop|nom_personnel", plan)
 
 
@@ -87,18 +91,34 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, awkward_dir, capsy
 
 def test_report_on_a_warehouse_reads_only_its_months(spark, sample_warehouse, final_plan):
     plan = final_plan(europe_trip_impact(spark, sample_warehouse.folder))
-    (fact_scan,) = (line for line in plan.splitlines() if "faits_mission" in line)
+    fact_scans = [line for line in plan.splitlines() if "faits_mission" in line]
+
+    assert fact_scans and "LeftSemi" in plan
+    for scan in fact_scans:
+        assert re.search(r"PartitionFilters: \[[^]]*keymonth[^]]* = 7\)", scan)
+        assert "ReadSchema: struct<id_mission:string>" in scan
 
-    assert re.search(r"PartitionFilters: \[[^]]*keymonth[^]]* = 7\)", fact_scan)
-    assert "ReadSchema: struct<id_mission:string>" in fact_scan
+
+def test_sql_on_one_month_reads_only_its_partition(sample_warehouse, final_plan):
+    by_key = "SELECT count(*) FROM faits_mission WHERE keymonth = 202407"
+    by_dates = "SELECT count(*) FROM faits_mission JOIN dates USING (keymonth, keydate) WHERE annee = 2024 AND mois = 7"
+
+    assert re.search(r"PartitionFilters: \[[^]]*= 202407", final_plan(sample_warehouse.sql(by_key)))
+    assert re.search(
+        r"PartitionFilters: \[[^]]*dynamicpruningexpression\(keymonth", final_plan(sample_warehouse.sql(by_dates))
+    )
 
 
-def test_small_batch_into_a_large_dimension(spark, warehouse, lookups, monkeypatch):
-    monkeypatch.setattr("carbontally.operators.joins.BROADCAST_LIMIT_BYTES", 5000)
-    dimension, loader = warehouse.dimension[TRIPS], Loader(warehouse)
-    dimension.append(frame(spark, dimension.schema, [trip(f"T{n}", ges=1.0, keymonth=202401) for n in range(20_000)]))
-    batch = strict_batch(frame(spark, TRIPS.raw_schema, [trip("T7"), trip("new")]), TRIPS, lookups)
-    assert is_small(batch.delivered) and not is_small(dimension.read().select(TRIPS.id))
+def test_load_shuffles_no_more_when_history_grows_tenfold(spark, tmp_path, lookups, nothing_is_small):
+    shuffled = []
+    for history in (2_000, 20_000):
+        loader = Loader(Warehouse(spark, tmp_path / str(history)))
+        stored = [trip(f"T{number}", ges=1.0, keydate=20240710, keymonth=202407) for number in range(history)]
+        for table in (loader.warehouse.dimension[TRIPS], loader.warehouse.facts[TRIPS]):
+            table.append(frame(spark, table.schema, stored))
+        with work_done(spark) as work:
+            loader.insert(strict_batch(frame(spark, TRIPS.raw_schema, [trip("T7"), trip("new")]), TRIPS, lookups))
+        shuffled.append(work["rows_shuffled"])
+        assert_same_rows(loader.report.added_facts(), [("trip", "new", "E1", 20240710, FLIGHT_TONNES)])
 
-    loader.add_dimension_rows(batch)
-    assert_same_rows(loader.report.added(dimension).select(TRIPS.id), [("new",)])
+    assert 0 < shuffled[1] <= shuffled[0] + 20 < 200

@@ -1,10 +1,13 @@
 """Reading the offices' files, the drop folder and the lookup files."""
 
+import csv
+import random
 from datetime import date, timedelta
 
 import pytest
 
 from carbontally.feeds import PURCHASES, TRIPS
+from carbontally.sources.delimited import DelimitedFiles, line_reader
 from carbontally.sources.inbox import read_inbox
 from carbontally.sources.lookups import read_lookup_files
 from carbontally.sources.office_files import OfficeTree, read_feed, read_staff
@@ -76,10 +79,26 @@ def test_values_pass_through_unchanged(spark, tmp_path, multi_line):
     written |= {'"say ""hi"""': 'say "hi"', **({'"two\nlines"': "two\nlines"} if multi_line else {})}
     deliver(tmp_path, PURCHASES, *(purchase("P", modele=text) for text in written))
 
-    records = all_purchases(spark, OfficeTree(str(tmp_path), multi_line=multi_line))
+    records = all_purchases(spark, OfficeTree(str(tmp_path)))
     assert_same_rows(records.select("modele"), [(value,) for value in written.values()])
 
 
+def test_split_files_give_what_a_csv_parser_gives(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1024"})
+    draw, expected = random.Random(4), []
+    for name, pieces in (("plain.csv", ["a", ",", '"', " "]), ("broken.csv", ["a", ",", '"', "\n", "\r\n", "\r"])):
+        rows = [
+            (f"{name} {n}", *("".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in "AB")) for n in range(300)
+        ]
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("id", "a", "b"), *rows])
+        expected += rows
+
+    read = DelimitedFiles(line_reader(spark).load(str(tmp_path)), ",").rows({"id": "ID", "a": "A", "b": "B"})
+    assert_same_rows(read.select("id", "a", "b"), expected)
+    assert read.where("id LIKE 'plain%'").selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_staff_get_the_site_of_their_register(spark, tmp_path):
     write_lines(tmp_path / "PARIS/PERSONNEL_PARIS.txt", "ID_PERSONNEL;DT_NAISS", "E1;1990-02-03", "E2;unknown")
     write_lines(tmp_path / "Lab [2]/PERSONNEL_Lab [2].txt", "DT_NAISS;BADGE;ID_PERSONNEL", "1901-01-01 00:00:00;7;E3")

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from carbontally.feeds import PURCHASES, TRIPS
+from carbontally.plans.reports.equipment import laptop_impact
 from carbontally.star import StoredStar
 from carbontally.streaming import loads, monitors
 from carbontally.streaming.records import read_record_stream
-from tests.builders import FLIGHT_TONNES, arrow_table, deliver, purchase, trip
+from tests.builders import FLIGHT_TONNES, arrow_table, deliver, frame, purchase, trip
 from tests.comparison import assert_same_rows
 
 MAY, JUNE, JULY = (date(2024, month, 10) for month in (5, 6, 7))
@@ -76,11 +77,21 @@ def test_earlier_version_wins_even_when_it_arrives_later(replay, warehouse, look
         [purchase("overtaken", MAY, modele=None), purchase("stays", MAY, modele="Omega"), purchase("stays", JULY)],
     )
     assert_same_rows(
-        loads.earliest_versions(warehouse, PURCHASES).read().select(PURCHASES.id, "file_date", "ges"),
+        warehouse.dimension[PURCHASES].read().select(PURCHASES.id, "file_date", "ges"),
         [("overtaken", MAY, 0.1), ("stays", JUNE, 0.2)],
     )
 
 
+def test_streamed_purchases_reach_the_reports(spark, tmp_path, warehouse, lookups):
+    frame(spark, PURCHASES.raw_schema, [purchase("P1", JUNE)]).write.parquet(str(tmp_path / "arrivals"))
+    records = read_record_stream(spark, PURCHASES, str(tmp_path / "arrivals"))
+    loads.stream_dimension(records, PURCHASES, warehouse, str(tmp_path / "items"), lookups).awaitTermination()
+    loads.stream_facts(records, PURCHASES, warehouse, str(tmp_path / "facts")).awaitTermination()
+
+    assert_same_rows(laptop_impact(spark, warehouse.folder), [(0.2,)])
+    assert_same_rows(warehouse.sql("SELECT mois FROM faits_materiel JOIN dates USING (keydate)"), [(6,)])
+
+
 def test_late_trip_updates_its_own_day_and_a_resent_one_counts_once(replay, warehouse, lookups):
     lookalikes = [trip("T2", MAY, nom_personnel=None, prenom_personnel="Doe"), trip("T2", MAY, prenom_personnel=None)]
     replay(
@@ -95,14 +106,15 @@ def test_late_trip_updates_its_own_day_and_a_resent_one_counts_once(replay, ware
     )
 
 
-def test_late_trip_moves_the_alert_earlier(replay, warehouse, lookups):
+def test_late_trip_moves_the_alert_earlier(replay, tmp_path, warehouse, lookups):
     replay(
         TRIPS,
-        lambda records, progress: monitors.stream_budget_alerts(records, warehouse, progress, lookups, 0.3),
+        lambda records, progress: monitors.stream_budget_alerts(records, warehouse, progress, lookups, 0.3, None, 3),
         [trip("T1", JUNE), trip("T2", JULY), trip("T3", JULY, employee="E2")],
         [trip("T4", MAY), trip("T5", date(2025, 1, 1), employee="E2"), trip("T6", employee=None, aller_retour="oui")],
     )
     assert_same_rows(monitors.budget_alerts(warehouse).read(), [("E1", 2024, 3, 3 * FLIGHT_TONNES, JUNE)])
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
 
 
 def test_watched_inbox_loads_each_file_once(run_with_a_crash, tmp_path, warehouse, lookups):

@@ -11,7 +11,7 @@ from carbontally.concurrency import together
 from carbontally.sources.filesystem import OwnFolder
 from carbontally.sources.scratch import scratch_folder, scratch_scope, stage
 from carbontally.sources.table import Table
-from tests.builders import frame
+from tests.builders import frame, write_lines
 from tests.comparison import assert_same_rows
 
 SCHEMA = "name string, value int, part int"
@@ -41,27 +41,41 @@ def test_only_new_rows_are_appended(table, rows):
     assert_same_rows(table.read(), batch)
 
 
-def test_named_batch_is_stored_once(table, rows):
-    for _ in range(2):
-        assert_same_rows(table.append(rows(("a", 1, 1)), batch="stream-0"), [("a", 1, 1)])
-    assert table.read().count() == 1
+def test_append_of_nothing_writes_nothing(spark, tmp_path, table, rows):
+    for stored in (table, Table(spark, str(tmp_path / "flat"), SCHEMA)):
+        stored.append(rows(("a", 1, 1)))
+        before = set(tmp_path.rglob("*"))
+        assert stored.append_new(rows(("a", 1, 1))).isEmpty() and set(tmp_path.rglob("*")) == before
 
 
-def test_append_on_many_cores_leaves_few_files(spark, table, monkeypatch):
-    monkeypatch.setattr("carbontally.sources.table.REBALANCE_ABOVE_CORES", 0)
+def test_append_from_many_tasks_leaves_few_files(spark, table):
     spread = spark.range(100, numPartitions=10).selectExpr("'a' AS name", "int(id) AS value", "int(id % 2) AS part")
     assert len(table.append(spread).inputFiles()) == 2
 
 
 def test_upsert_rewrites_only_its_partitions(table, rows):
-    table.append(rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 2)))
-    before = table.read()
-    table.upsert(rows(("b", 5, 2), ("d", 5, 3)), ["name"])
+    table.append(rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 2), ("gone", 1, 4)))
+    before = table.files()
+    table.upsert(rows(("b", 5, 2), ("d", 5, 3)), ["name"], withdrawn=rows(("gone", 1, 4)))
     table.append(rows(("e", 7, 2)))
 
     assert_same_rows(table.read(), [("a", 1, 1), ("b", 5, 2), ("c", 1, 2), ("d", 5, 3), ("e", 7, 2)])
-    assert_same_rows(before, [("a", 1, 1), ("b", 1, 2), ("c", 1, 2)])
-    assert {Path(file).parent.name for file in set(before.inputFiles()) & set(table.read().inputFiles())} == {"part=1"}
+    assert {Path(file).parent.name for file in before.keys() & table.files().keys()} == {"part=1"}
+
+
+def test_any_reader_sees_only_the_replacement_and_nothing_is_deleted(spark, tmp_path, table, rows):
+    table.append(rows(("old", 1, 1)))
+    Table(spark, table.path, SCHEMA, "part").replace(rows(("new", 2, 2)))
+
+    assert_same_rows(spark.read.parquet(table.path), [("new", 2, 2)])
+    assert len(list(tmp_path.glob("_retired/things/*/part=1/part-*"))) == 1
+
+
+def test_folder_of_other_files_is_refused(tmp_path, table, rows):
+    write_lines(tmp_path / "things/notes.txt", "not a table")
+    with pytest.raises(FileExistsError):
+        table.replace(rows(("a", 1, 1)))
+    assert [path.name for path in tmp_path.rglob("*")] == ["things", "notes.txt"]
 
 
 def test_failed_write_leaves_the_table_as_it_was(table, rows):
@@ -73,24 +87,20 @@ def test_failed_write_leaves_the_table_as_it_was(table, rows):
     assert_same_rows(table.read(), [("a", 1, 1), ("b", 2, 1)])
 
 
-def test_files_without_the_success_marker_do_not_count(table, rows):
-    table.append(rows(("a", 1, 1)))
-    unmarked = rows(("b", 2, 1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/write=000002-replace", partitionBy="part")
-
-    assert_same_rows(table.read(), [("a", 1, 1)])
-
+def test_compaction_rewrites_only_fragmented_partitions_and_settles(table, rows):
+    table.append(rows(("a", 1, 1), ("c", 3, 2)))
+    table.append(rows(("b", 2, 1)))
+    before = table.files()
+    table.compact(target_bytes=100)
+    assert table.files() == before
 
-def test_compaction_keeps_the_rows_and_never_deletes_earlier_runs(spark, table, rows):
-    table.append(rows(("a", 1, 1)))
-    later_run = Table(spark, table.path, SCHEMA, "part")
-    later_run.append(rows(("b", 2, 1)))
-    later_run.compact()
-    later_run.drop_own_superseded()
+    table.compact(target_bytes=1 << 20)
+    after = table.files()
+    table.compact(target_bytes=1 << 20)
 
-    assert_same_rows(table.read(), [("a", 1, 1), ("b", 2, 1)])
-    assert len(table.read().inputFiles()) == 1
-    assert [Path(folder).name for folder in table.superseded()] == ["write=000001-append"]
+    assert_same_rows(table.read(), [("a", 1, 1), ("b", 2, 1), ("c", 3, 2)])
+    assert table.files() == after and len(after) == 2
+    assert {Path(file).parent.name for file in before.keys() & after.keys()} == {"part=2"}
 
 
 def test_existing_folder_is_never_taken_over(spark, tmp_path):

@@ -8,15 +8,17 @@ import pytest
 from carbontally.feeds import PURCHASES, TRIPS
 from carbontally.jobs.compaction import compact_warehouse
 from carbontally.jobs.exchange import export_warehouse, exported_table, import_text_warehouse
-from carbontally.jobs.load import replace_staff
+from carbontally.jobs.load import load_records
 from carbontally.jobs.lookups import entries_in_force, import_lookups, remember_cities, remember_distances
+from carbontally.jobs.publish import publish_answers
 from carbontally.jobs.restate import reprice_equipment, restate_trip_types, restatement_log
+from carbontally.jobs.staff import replace_staff
 from carbontally.jobs.summary import refresh_summary, summary_table
 from carbontally.operators.pricing import price_trips
 from carbontally.plans.reports.people import monthly_footprint
 from carbontally.sources.raw_tables import STAFF_SCHEMA
 from tests.awkward import NASTY
-from tests.builders import FLIGHT_TONNES, frame, person, store_trips, trip, write_lines
+from tests.builders import FLIGHT_TONNES, frame, person, purchase, store_trips, trip, write_lines
 from tests.comparison import assert_same_rows
 
 MAY, JUNE, JULY = (date(2024, month, 10) for month in (5, 6, 7))
@@ -28,6 +30,7 @@ def test_restating_twice_equals_restating_once(spark, warehouse, lookups):
     for _ in range(2):
         restate_trip_types(warehouse)
         assert_same_rows(spark.sql("SELECT type_mission FROM mission"), [("Formation",), ("Autre",)])
+        assert_same_rows(warehouse.view("mission").select("type_mission"), [("Formation",), ("Autre",)])
 
 
 def test_restatement_needs_the_type_column(spark, warehouse):
@@ -40,7 +43,7 @@ def test_restatement_needs_the_type_column(spark, warehouse):
 def test_repricing_is_logged_and_settles(spark, warehouse, lookups):
     items = warehouse.dimension[PURCHASES]
     stored = [("revised", "Ecran", "Alpha 1", 0.2), ("mean", None, None, 0.3), ("withdrawn", "Ecran", "Omega", 0.5)]
-    items.append(frame(spark, items.schema, [(*row, 202407) for row in stored]))
+    items.append(frame(spark, items.schema, [(*row, JULY, 202407) for row in stored]))
     change = [("revised", "Ecran", "Alpha 1", 0.2, 0.6)]
 
     assert_same_rows(reprice_equipment(warehouse, lookups.catalogue), change)
@@ -58,24 +61,61 @@ def test_summary_follows_the_warehouse_month_by_month(spark, warehouse, lookups)
     assert_same_rows(refreshed, [("trip", 2024, month, None, 1, FLIGHT_TONNES) for month in (5, 6, 7)])
     assert {Path(file).parent.name for file in first_files & set(refreshed.inputFiles())} == {"keymonth=202406"}
 
-    version = summary_table(warehouse).version()
+    files = summary_table(warehouse).files()
     refresh_summary(warehouse)
-    assert summary_table(warehouse).version() == version
+    assert summary_table(warehouse).files() == files
 
     replace_staff(frame(spark, STAFF_SCHEMA, [person("E1", site="LONDON")]), warehouse)
     assert_same_rows(refresh_summary(warehouse).select("ville"), [("LONDON",)] * 3)
 
 
-def test_compaction_changes_no_row_and_lists_only_unused_folders(warehouse, lookups):
+def test_compaction_changes_no_row_and_a_reload_adds_nothing(spark, warehouse, lookups):
     for name in ("T1", "T2"):
         store_trips(warehouse, lookups, trip(name))
     before = {name: warehouse.view(name).collect() for name in warehouse.star_tables()}
-    unused = compact_warehouse(warehouse)
+    files = {
+        row.table_name: (row.files_before, row.files_after)
+        for row in compact_warehouse(spark, warehouse.folder).collect()
+    }
+    store_trips(warehouse, lookups, trip("T1"))
 
-    assert unused and compact_warehouse(warehouse) == unused
+    assert (files["mission"], files["faits_mission"], files["dates"]) == ((2, 1), (2, 1), (1, 1))
     for name, table in warehouse.star_tables().items():
         assert_same_rows(warehouse.view(name), before[name])
-        assert len(table.current_folders()) <= 1 and not set(table.current_folders()) & set(unused)
+        assert len(table.files()) <= 1
+
+
+def test_analysts_sql_runs_unchanged_and_each_answer_is_saved(spark, tmp_path, warehouse, lookups):
+    records = {TRIPS: [trip("T1", type_mission="Konferenz")], PURCHASES: [purchase("P1")]}
+    load_records(warehouse, lambda feed: frame(spark, feed.raw_schema, records[feed]), lookups).checked()
+    statements = {
+        "laptops": "SELECT m.TYPE, SUM(m.GES) FROM materiel m WHERE m.TYPE LIKE '%portable%' GROUP BY 1",
+        "purposes": "SELECT TYPE_MISSION FROM mission",
+    }
+    for _ in range(2):
+        publish_answers(spark, warehouse.folder, statements, tmp_path / "answers")
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answers/laptops")), [("PC portable", 0.2)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answers/purposes")), [("Conférence",)])
+    assert "type" not in warehouse.dimension[PURCHASES].stored_columns()
+    with pytest.raises(ValueError, match="cannot name a table"):
+        publish_answers(spark, warehouse.folder, {"../mission": "SELECT 1"}, tmp_path / "answers")
+
+
+def test_load_remembers_just_the_places_that_it_looks_up(spark, warehouse, lookups):
+    trips = [
+        trip("stored distance"),
+        trip("computed", transport="Train", ville_destination="Lille"),
+        trip("unknown origin", transport="Taxi", ville_depart="?", ville_destination="Compiègne"),
+        trip(None, transport="Taxi", ville_destination="Compiègne"),
+    ]
+    import_lookups(lookups, warehouse)
+    for _ in range(2):
+        load_records(warehouse, lambda feed: frame(spark, feed.raw_schema, trips), feeds=[TRIPS]).checked()
+    grown = warehouse.lookups()
+
+    assert_same_rows(grown.coordinates.exceptAll(lookups.coordinates), [(3, "Paris", 48.86, 2.35)])
+    assert_same_rows(grown.distances.exceptAll(lookups.distances).drop("distance_km"), [(3, "Lille", "Paris")])
 
 
 def test_first_line_of_each_lookup_key_is_in_force(warehouse, lookups):
@@ -110,7 +150,7 @@ def test_caches_grow_once_and_prices_stay(spark, warehouse, lookups):
 def test_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path, warehouse):
     texts = (*NASTY, "#note", " é ", "a\r\nb", "\r", '""', "\t")
     items, staff = warehouse.dimension[PURCHASES], warehouse.personnel
-    items.append(frame(spark, items.schema, [(text, "x", text, 1 / 3, 202407) for text in texts]))
+    items.append(frame(spark, items.schema, [(text, "x", text, 1 / 3, JULY, 202407) for text in texts]))
     staff.append(frame(spark, staff.schema, [(text, "x", "x", "x", date(1901, 1, 1), text) for text in texts]))
     for _ in range(2):
         export_warehouse(warehouse, tmp_path / "export")
@@ -119,6 +159,10 @@ def test_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path, wareh
         read_back = exported_table(spark, tmp_path / "export", name).read()
         assert read_back.dtypes == warehouse.view(name).dtypes
         assert_same_rows(read_back, warehouse.view(name))
+    plainly_read = spark.read.csv(
+        str(tmp_path / "export/materiel"), header=True, multiLine=True, escape='"', lineSep="\n"
+    )
+    assert plainly_read.count() == len(texts)
 
 
 def test_text_warehouse_is_imported_without_its_repeats(spark, tmp_path, warehouse):
