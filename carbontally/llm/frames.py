@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.columns import uniform, whole_text
@@ -23,6 +23,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an integer that numbers groups of about one size. Hashing it would give some tasks twice their share."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(number)).groupBy(number)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Stage rows in the shared checkpoint folder, and free the shuffle files behind them at once."""
     with by_default(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
@@ -40,7 +45,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = _spare_name(rows, "_record")
     extended = rows.withColumn(name, record)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def packed(rows: DataFrame, without_text: bool = False) -> Column:

@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carbontally.llm.arrays import SpanHashes, Words, portions
 from carbontally.llm.columns import whole_text
-from carbontally.llm.frames import row_key, settle
+from carbontally.llm.frames import dealt_in_turn, packed, row_key, settle, unpacked
 
 _ANCHOR_WORDS = 8
 _STRETCHES_PER_BUCKET = 5_000
@@ -36,8 +37,7 @@ _AUTOMATON_BYTES = 1_000_000
 _VARIETY_SLOTS = 512
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(_SPAN))])
-_RESULT_TYPE = "struct<text: string, n_words: bigint, n_removed: bigint, removed: array<struct<start: bigint, end: bigint>>>"
+_RESULT = pa.schema({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)})
 
 
 def _lowest_of_each_run(values: np.ndarray, length: int) -> np.ndarray:
@@ -87,13 +87,17 @@ def _recurring_anchors(sharded: DataFrame, window: int) -> DataFrame:
             for texts in portions(batch["text"]):
                 found = _Stretches(texts, window)
                 slot = (found.spans.of(found.first, found.end) % _VARIETY_SLOTS).astype(np.int32)
-                yield pa.record_batch({"anchor": found.anchor, "shard": shards[found.text], "slot": slot})
+                each = pa.table({"anchor": found.anchor, "shard": shards[found.text], "slot": slot})
+                counted = each.group_by(each.column_names, use_threads=False).aggregate([([], "count_all")])
+                yield from counted.to_batches()
                 shards = shards[len(texts) :]
 
-    anchors = settle(sharded.select("shard", "text").mapInArrow(find, "anchor bigint, shard bigint, slot int"))
+    schema = "anchor bigint, shard int, slot int, count_all bigint"
+    anchors = settle(sharded.select("shard", "text").mapInArrow(find, schema))
     crowded = F.expr("bit_or(IF(slot < 64, shiftleft(1L, slot), 0L)) = -1 AS crowded")
-    recurring = settle(anchors.groupBy("anchor").agg(F.count("*").alias("times"), crowded).where("times > 1"))
-    return settle(anchors.join(recurring, "anchor").select("shard", "anchor", "crowded").distinct())
+    recurring = settle(anchors.groupBy("anchor").agg(F.sum("count_all").alias("times"), crowded).where("times > 1"))
+    # No aggregate may follow this join: one that reused its partitioning would keep a hot anchor from being split.
+    return settle(anchors.join(recurring, "anchor").select("shard", "anchor", "crowded"))
 
 
 def _suspect_stretches(sharded: DataFrame, window: int) -> DataFrame:
@@ -123,8 +127,9 @@ def _suspect_stretches(sharded: DataFrame, window: int) -> DataFrame:
             }
         )
 
-    shards = sharded.select("shard", "text").groupBy("shard").cogroup(_recurring_anchors(sharded, window).groupBy("shard"))
-    stretches = shards.applyInArrow(cut_out, "shard bigint, route bigint, stretch binary, times bigint")
+    anchors = dealt_in_turn(_recurring_anchors(sharded, window), "shard")
+    shards = dealt_in_turn(sharded.select("shard", "text"), "shard").cogroup(anchors)
+    stretches = shards.applyInArrow(cut_out, "shard int, route bigint, stretch binary, times bigint")
     return settle(stretches.withColumn("stretch_hash", F.xxhash64("stretch")))
 
 
@@ -150,7 +155,7 @@ def _confirmed_passages(stretches: DataFrame, window: int) -> DataFrame:
 
     buckets = max(math.ceil(stretches.count() / _STRETCHES_PER_BUCKET), 1)
     distinct = stretches.groupBy("route", "stretch_hash", "stretch").agg(F.sum("times").alias("times"))
-    by_route = distinct.withColumn("route", F.pmod("route", F.lit(buckets))).groupBy("route")
+    by_route = dealt_in_turn(distinct.withColumn("route", F.pmod("route", F.lit(buckets)).cast("int")), "route")
     return settle(by_route.applyInArrow(confirm, "stretch_hash bigint, passage binary"))
 
 
@@ -201,8 +206,8 @@ def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
     for automaton in _automata(set(passages["passage"].to_pylist())):
         for text, found in matches.items():
             found.extend((closing - length + 1, closing) for closing, length in automaton.iter(text))
-    results = pa.array([_without_matches(text, matches[text]) for text in texts], _RESULT)
-    return pa.table({"others": docs["others"], "result": results})
+    results = pa.Table.from_pylist([_without_matches(text, matches[text]) for text in texts], _RESULT)
+    return results.append_column("row", docs["row"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int = 2_000_000) -> DataFrame:
@@ -219,15 +224,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int
     if window < 1:
         raise ValueError("A window needs at least one word.")
     shards = math.ceil((docs.agg(F.sum(F.octet_length(whole_text()) + 100)).first()[0] or 1) / shard_bytes)
-    shard = F.pmod(F.xxhash64(*row_key().values()), F.lit(shards)).alias("shard")
-    others = F.struct("*").withField("text", F.lit(None)).cast(docs.schema.toNullable()).alias("others")
-    sharded = docs.select(shard, whole_text().alias("text"), others)
+    shard = F.pmod(F.xxhash64(*row_key().values()), F.lit(shards)).cast("int").alias("shard")
+    sharded = docs.select(shard, whole_text().alias("text"), packed(docs, without_text=True))
 
     stretches = _suspect_stretches(sharded, window)
     passages = stretches.select("shard", "stretch_hash").join(_confirmed_passages(stretches, window), "stretch_hash")
-    schema = sharded.select("others", F.lit(None).cast(_RESULT_TYPE).alias("result")).schema
-    by_shard = sharded.groupBy("shard").cogroup(passages.select("shard", "passage").groupBy("shard"))
-    row = F.col("others")
-    for field in _RESULT.names:
-        row = row.withField(field, F.col("result")[field])
-    return by_shard.applyInArrow(_clean_shard, schema).select(row.alias("row")).select("row.*")
+    by_shard = dealt_in_turn(sharded, "shard").cogroup(dealt_in_turn(passages.select("shard", "passage"), "shard"))
+    return unpacked(by_shard.applyInArrow(_clean_shard, from_arrow_schema(_RESULT).add(sharded.schema["row"])))
