@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carbontally.llm.arrays import over_portions, scramble
 from carbontally.llm.columns import whole_text
-from carbontally.llm.frames import attach, leave_out, named, row_key, settle, shuffle_partitions
+from carbontally.llm.frames import attach, dealt_in_turn, leave_out, named, row_key, settle, shuffle_partitions
 from carbontally.operators.graph import connected_components
 
 BITS = 64
@@ -98,7 +98,7 @@ def _packed_by_bucket(variants: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     numbers, starts = np.unique(bucket[order], return_index=True)
     packed = [part.tobytes() for part in np.split(variants.take(order), starts[1:])]
-    return pa.record_batch({"bucket": numbers.astype(np.int64), "variants": packed})
+    return pa.record_batch({"bucket": numbers.astype(np.int32), "variants": packed})
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
@@ -120,8 +120,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
 
     # The fingerprints are few bytes but much work, so their size must not decide the number of tasks.
     spread = distinct.repartition(min(buckets, shuffle_partitions(distinct.sparkSession)), "fingerprint")
-    variants = spread.mapInArrow(send, "bucket bigint, variants binary")
-    return variants.groupBy("bucket").applyInArrow(meet, "node bigint, neighbour bigint").distinct()
+    variants = spread.mapInArrow(send, "bucket int, variants binary")
+    return dealt_in_turn(variants, "bucket").applyInArrow(meet, "node bigint, neighbour bigint").distinct()
 
 
 def _classes(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
