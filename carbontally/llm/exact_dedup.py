@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.columns import fold_case, let, whole_text
-from carbontally.llm.frames import attach, named, row_key, settle
+from carbontally.llm.frames import attach, named, per_document, row_key, settle
 
 # A sentence or line with its closing mark, or 512 characters of a longer one. Pieces cover any text without gaps.
 _PIECE = r"[^.!?\n]{1,512}[.!?\n]?|[.!?\n]"
@@ -85,4 +85,4 @@ def mark_exact_duplicates(docs: DataFrame, mean_pieces: int = 16, hash_bits: int
         F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
     )
-    return attach(docs, verdicts, row_key())
+    return attach(docs, per_document(verdicts), row_key())

@@ -76,9 +76,14 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], how: s
     return joined.withColumns({name: F.col(other)[name] for name in facts.columns if name not in keys}).drop(own, other)
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """Mark facts that grow with the corpus for a shuffled hash join, so that texts stream past them unsorted."""
+    return facts.hint("shuffle_hash")
+
+
 def leave_out(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """The rows whose key, as in :func:`attach`, is not among the unwanted."""
-    return attach(rows, unwanted.select(*keys), keys, "left_anti")
+    return attach(rows, per_document(unwanted.select(*keys)), keys, "left_anti")
 
 
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.columns import WHITE_SPACE, fold_case, let, whole_text
-from carbontally.llm.frames import attach, named, row_key, settle, with_fields
+from carbontally.llm.frames import attach, named, per_document, row_key, settle, with_fields
 from carbontally.llm.line_index import LineIndex
 from carbontally.sources.scratch import scratch_folder
 
@@ -43,7 +43,7 @@ def _without_common_lines(docs: DataFrame, lines: DataFrame, common: DataFrame)
             dropped.alias("dropped_lines"),
         )
 
-    return with_fields(attach(docs, drops, row_key()), let(F.split(whole_text(), "\n"), cleaned))
+    return with_fields(attach(docs, per_document(drops), row_key()), let(F.split(whole_text(), "\n"), cleaned))
 
 
 def dedup_lines(docs: DataFrame, min_docs: int = 3, min_length: int = 20, batches: int = 4) -> DataFrame:

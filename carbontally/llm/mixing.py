@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.columns import let, uniform, whole_text, words_of
-from carbontally.llm.frames import attach, bounded_sample, named, row_key, settle
+from carbontally.llm.frames import attach, bounded_sample, named, per_document, row_key, settle
 
 # The classifier is broadcast: a number for each bucket and domain, 34 MB at the very most.
 WORD_BUCKETS = 1 << 15
@@ -168,7 +168,7 @@ def _plan(
     in_order = [weights.get(domain, 0.0) for domain in classifier.domains]
     rated = fit_rates(domain_posteriors(docs, classifier), in_order, **fitting)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
-    return rated.select(
+    return per_document(rated).select(
         *row_key(),
         "n_tokens",
         "posteriors",

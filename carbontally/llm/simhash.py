@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from carbontally.llm.arrays import over_portions, scramble
 from carbontally.llm.columns import whole_text
-from carbontally.llm.frames import attach, dealt_in_turn, leave_out, named, row_key, settle, shuffle_partitions
+from carbontally.llm.frames import (
+    attach,
+    dealt_in_turn,
+    leave_out,
+    named,
+    per_document,
+    row_key,
+    settle,
+    shuffle_partitions,
+)
 from carbontally.operators.graph import connected_components
 
 BITS = 64
@@ -146,7 +155,7 @@ def mark_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     the same result. Null ids are passed over, so ``component_id`` is null only if all ids in the component
     are. An empty table gives an empty one.
     """
-    classes = _classes(docs, shingle_words, radius)
+    classes = per_document(_classes(docs, shingle_words, radius))
     return attach(docs, classes.selectExpr(*row_key(), "fingerprint", "first.doc_id AS component_id"), row_key())
 
 
