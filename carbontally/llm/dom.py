@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from html.parser import HTMLParser
 
+from carbontally.llm.element_hints import CLUTTER_HINT, hint_of
+
 TEXT = "#text"
 
 # Elements that flow inside a block of text.
@@ -32,6 +34,8 @@ _ENDS = {
 }
 _NAMING_ATTRIBUTES = frozenset(("id", "class", "role", "itemprop", "aria-label"))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and the parser would pass that error on.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 def _names(attributes: list[tuple[str, str | None]]) -> str:
@@ -59,7 +63,7 @@ class Page(HTMLParser):
         self._pieces: list[str] = []
         self._link_length, self._in_link = 0, False
         self._unseen: list[str] = []
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self.close()
         self._end_block()
 
@@ -69,6 +73,10 @@ class Page(HTMLParser):
         elif self._unseen:
             return
         elif tag in _INLINE:
+            # An advert or a hidden note can sit inside a block, and has to be judged apart from it.
+            if tag != "img" and (names := _names(attrs)) and hint_of("", names) == CLUTTER_HINT:
+                self._end_block()
+                self._open_element(tag, names)
             self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         elif tag == "br":
             self._pieces.append(" ")
@@ -77,21 +85,20 @@ class Page(HTMLParser):
             if tag not in _EMPTY:
                 while (innermost := self.tags[self._open[-1]]) == "p" or innermost in _ENDS.get(tag, ()):
                     self._close_innermost()
-                self._open.append(self._add(tag, _names(attrs), "", 0))
-                self._open_tags[tag] += 1
+                self._open_element(tag, _names(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen:
             if tag in self._unseen:
                 while self._unseen.pop() != tag:
                     pass
-        elif tag == "a":
-            self._in_link = False
         elif self._open_tags[tag]:
             self._end_block()
             self._in_link = False
             while self._close_innermost() != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
         elif tag in ("p", "br"):
             self._pieces.append(" ")
 
@@ -118,6 +125,10 @@ class Page(HTMLParser):
         self.linked.append(linked)
         return len(self.tags) - 1
 
+    def _open_element(self, tag: str, names: str) -> None:
+        self._open.append(self._add(tag, names, "", 0))
+        self._open_tags[tag] += 1
+
     def _close_innermost(self) -> str:
         tag = self.tags[self._open.pop()]
         self._open_tags[tag] -= 1

@@ -1,6 +1,5 @@
 """The trees of many pages as flat arrays, and what can be observed about each of their nodes."""
 
-import re
 import zlib
 from collections.abc import Sequence
 from itertools import chain
@@ -9,33 +8,10 @@ import numpy as np
 
 from carbontally.llm.arrays import scramble
 from carbontally.llm.dom import Page
+from carbontally.llm.element_hints import CLUTTER_HINT, CONTENT_HINT, MIXED_HINT, hint_of
 
 FEATURE_BUCKETS = 1 << 14
 
-_NO_HINT, _CONTENT_HINT, _MIXED_HINT, _CLUTTER_HINT = range(4)
-
-# Words that sites commonly use in the tag, id, class or role of their main text.
-_CONTENT_WORDS = frozenset("article articlebody body content entry headline main post prose story text".split())
-# Words that they use for the edges of either the page or the article, or that only describe the layout.
-_FRAME_WORDS = frozenset("has head header heading layout no with wrapper".split())
-# Words, and beginnings of words, that they use for everything else.
-_CLUTTER_WORD = re.compile(
-    r"(ad|ads|adv|aside|bio|button|cta|foot|form|label|meta|more|rail|select|side|tags|top)$"
-    r"|adsby|advert|alert|author|banner|bottom|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo"
-    r"|cookie|copyright|dialog|disclaimer|discuss|disqus|feedback|footer|gdpr|hidden|legal|login|masthead|menu|modal"
-    r"|nav|newsletter|notice|notif|overlay|pager|pagination|paywall|popular|popup|promo|recommend|related|repl[iy]"
-    r"|respon[ds]e?s?$|search|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|trending|widget"
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-
-def _hint(tag: str, names: str) -> int:
-    words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    content, frame = not words.isdisjoint(_CONTENT_WORDS), not words.isdisjoint(_FRAME_WORDS)
-    if any(map(_CLUTTER_WORD.match, words)):
-        return _MIXED_HINT if not words.isdisjoint(("has", "no", "with", "layout")) else _CLUTTER_HINT
-    return _MIXED_HINT if frame else _CONTENT_HINT if content else _NO_HINT
-
 
 def _magnitude(counts: np.ndarray, most: int) -> np.ndarray:
     return np.minimum(np.log2(counts + 1).astype(np.int64), most)
@@ -79,15 +55,19 @@ class Forest:
     def features(self) -> np.ndarray:
         """A row of hashed observations for each node. None depends on the language of the text."""
         elements = list(zip(self.tags, self.names))
-        described = {element: (zlib.crc32(element[0].encode()), _hint(*element)) for element in set(elements)}
+        described = {element: (zlib.crc32(element[0].encode()), hint_of(*element)) for element in set(elements)}
         tag, hint = np.array([described[element] for element in elements]).T
         is_text = self.lengths > 0
         is_title = np.array([name == "h1" for name in self.tags])
         sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
+        # Whatever it is called, what holds a title and much of the text may well hold the article.
+        unlinked = self.sum_below(self.lengths - self.linked)
+        weighty = (self.sum_below(is_title) > 0) & (3 * unlinked > unlinked[self.root])
+        hint[weighty & (hint == CLUTTER_HINT)] = MIXED_HINT
 
-        in_clutter, in_content = self.any_above(hint == _CLUTTER_HINT), self.any_above(hint == _CONTENT_HINT)
+        in_clutter, in_content = self.any_above(hint == CLUTTER_HINT), self.any_above(hint == CONTENT_HINT)
         own_prose = (self.lengths - self.linked) * ~in_clutter
-        marked = (hint == _CONTENT_HINT) & ~in_clutter
+        marked = (hint == CONTENT_HINT) & ~in_clutter
         length, linked, prose, blocks, sentences, titles, marks = map(
             self.sum_below, (self.lengths, self.linked, own_prose, is_text, sentence, is_title & ~in_clutter, marked)
         )

@@ -47,6 +47,8 @@ def model(spark):
         ("<p>a<b>b</b>c<br>d\n\t e<p>f", ["abc d e", "f"]),
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; &bogus; 1 < 2", ["<p> &amp; é\U0001f600 &bogus; 1 < 2"]),
         ('<title>t</title><script>x = "</p>"</script><style>p {}</style><!-- <p>c</p> -->seen', ["seen"]),
+        ('<p><span class="cap">T</span>he <ins class="ad">buy</ins> end', ["The", "buy", "end"]),
+        pytest.param(f"&#{'9' * 5000};", ["\ufffd"], id="endless reference"),
         ("</div></p><div>a<ul><li>b<li>c</ul>d</span></div>e", ["a", "b", "c", "d", "e"]),
         ('<![odd[x]]><svg><title>t</title><text>u</text></svg><p title="a>b">v', ["v"]),
     ],
