@@ -1,6 +1,7 @@
 """Steps that the operators share: adding results to the caller's rows, staging and bounded samples."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,14 @@ def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(number)).groupBy(number)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, each write frees its shuffle files when it ends, not at some later garbage collection."""
+    return by_default(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Stage rows in the shared checkpoint folder, and free the shuffle files behind them at once."""
-    with by_default(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Stage rows in the shared checkpoint folder, :func:`freeing_shuffles`."""
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
 
 
@@ -87,8 +93,8 @@ def leave_out(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column])
 
 
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
-    """At most ``most`` rows to fit a model on: those whose keys hash lowest, whatever the partitioning."""
+    """At most ``most`` distinct rows to fit a model on: those whose keys hash lowest, whatever the partitioning."""
     draw = uniform(*keys)
     # Thinning first keeps every partition from sending its own lowest rows to the task that takes the limit.
     share = (1.1 * most + 100) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(most)
+    return rows.where(draw < share).distinct().orderBy(draw).limit(most)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.llm.frames import settle, shuffle_partitions
+from carbontally.llm.frames import freeing_shuffles, settle, shuffle_partitions
 from carbontally.operators.joins import no_rows
 from carbontally.sources.filesystem import OwnFolder, escape_glob, glob
 
@@ -129,7 +129,8 @@ class LineIndex:
         run = Run(first, end, level, self._buckets, uuid.uuid4().hex)
         self._made[run] = folder = OwnFolder(self._spark, f"{self._folder}/{run.name}")
         writer = entries.repartition(run.buckets, "line_hash").write.bucketBy(run.buckets, "line_hash")
-        writer.sortBy("line_hash").saveAsTable(run.name, format="parquet", path=folder.path)
+        with freeing_shuffles(self._spark):
+            writer.sortBy("line_hash").saveAsTable(run.name, format="parquet", path=folder.path)
         return run
 
     def _unregister(self, run: Run) -> None:

@@ -57,3 +57,8 @@ def test_soft_memberships_follow_plain_projected_gradient(spark):
     assert sorted(row.rate for row in fitted) == pytest.approx(sorted(rates), abs=1e-6)
     assert (rates.min(), rates.max()) == (0, 4)
     assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx(weights, abs=0.02)
+
+
+def test_copies_of_one_text_cannot_crowd_out_the_sample(spark):
+    docs = documents(spark, [Doc(1, "same")] * 300 + [Doc(2, prose(2, 30, "de"), "de")])
+    assert fit_domains(docs.selectExpr("text", "lang AS domain"), ["en", "de"], max_labelled=200).priors == [0, 0]
