@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.llm.bpe import tokenize
-from carbontally.llm.frames import packed, settle, unpacked
+from carbontally.llm.frames import freeing_shuffles, packed, unpacked
 from carbontally.llm.line_dedup import dedup_lines
 from carbontally.llm.mixing import mix_documents
 from carbontally.llm.quality_rules import filter_documents
 from carbontally.llm.queries import LANGUAGE_WEIGHTS, language_classifier, load_tokenizer, read_table
 from carbontally.llm.simhash import drop_near_duplicates
+from carbontally.sources.scratch import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result goes through Parquet in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
