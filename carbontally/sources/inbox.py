@@ -31,7 +31,9 @@ class Delivery:
     @classmethod
     def of_lines(cls, lines: DataFrame, tree: OfficeTree, listing: DataFrame | None = None) -> "Delivery":
         """Take in :func:`numbered_lines` of whole files. ``listing`` also names the files without lines."""
-        lines = stage(lines)
+        # A folder for each feed's file prefix, so that neither feed's records have to pass the other's lines.
+        prefix = F.regexp_extract(F.substring_index("uri", "/", -1), "(.*)_", 1)
+        lines = stage(lines.withColumn("file_prefix", prefix), "file_prefix")
         first_splits = lines.where("position.split = 0")
         first_lines = first_splits.groupBy("uri").agg(F.min(F.struct("position", "line_text")).alias("header"))
         headers = stage(tree.identify(first_lines))
@@ -55,6 +57,7 @@ class Delivery:
         defect = F.when(has_no_time, NO_TIME_COLUMN).when(overlong, TOO_MANY_FIELDS)
         return (
             self._data_lines(headers.withColumns({"width": F.size(names), "places": places}))
+            .where(F.col("file_prefix") == feed.file_prefix)
             .withColumn("fields", F.split("line_text", SEPARATOR))
             .select(*fields, *FILE_KEY, "file_path", "line_text", overlong.alias("overlong"), defect.alias("defect"))
         )

@@ -114,11 +114,12 @@ class Table:
     def append_new(self, rows: DataFrame, around: DataFrame | None = None) -> DataFrame:
         """Add each distinct row that is not stored yet, and return those as stored.
 
-        ``around`` tells :meth:`read` where such rows could be stored. Of those, only likely matches are shuffled.
+        ``around`` tells :meth:`read` where such rows could be stored. Of those, only the ones whose first
+        column may be among the new rows' are shuffled.
         """
         rows = rows.select(*self.columns).to(no_rows(self.spark, self.schema).schema)
         with self._writing:
-            stored = self.read() if around is None else possibly_among(self.read(around), rows, self.columns)
+            stored = self.read() if around is None else possibly_among(self.read(around), rows, self.columns[:1])
             return self.append(unseen(rows, stored))
 
     def replace(self, rows: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbontally.concurrency import for_each
+from carbontally.concurrency import for_each, together
 from carbontally.feeds import FEEDS, PURCHASES, TRIPS, Feed
 from carbontally.functions.calendar import key_day, year_and_month
 from carbontally.operators.batch import strict_batch
 from carbontally.operators.dimensions import dimension_rows, fact_rows, staff_rows, with_french_trip_types
 from carbontally.operators.facts import join_dimension
 from carbontally.operators.joins import broadcast_if_small, possibly_among, union_all
+from carbontally.operators.pricing import price
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.raw_tables import RawTables
 from carbontally.sources.scratch import stage
@@ -162,12 +163,16 @@ class DerivedStar(Star):
     def facts(self, feed: Feed, period: Column | None = None) -> DataFrame:
         """Three scans of the feed: for the verdicts on files, each id's version, and the facts.
 
-        Versions and facts are both reduced before their shuffles. The versions are staged so that
-        adaptive execution may split the join on an id that floods the feed.
+        Versions and facts are reduced side by side, each before its shuffle. Being staged, they meet in
+        a join that adaptive execution may split on an id that floods the feed.
         """
-        batch = strict_batch(self._tables.records(feed), feed, self.lookups)
-        facts = _dated(fact_rows(batch.records, feed).distinct(), period)
-        return join_dimension(facts, stage(dimension_rows(batch.priced, feed)), feed)
+        kept = strict_batch(self._tables.records(feed), feed).records
+        facts, versions = together(
+            self.spark,
+            lambda: stage(_dated(fact_rows(kept, feed).distinct(), period)),
+            lambda: stage(dimension_rows(price(kept, feed, self.lookups), feed)),
+        )
+        return join_dimension(facts, versions, feed)
 
 
 # What reports run on: an open star, or a folder that holds a stored warehouse or the raw tables.
