@@ -1,6 +1,7 @@
-"""What every operator and pipeline stage promises about odd rows, empty tables and the caller's own columns."""
+"""What every operator and pipeline stage promises about odd rows and columns, empty tables and lost tasks."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -20,6 +21,17 @@ CLASHING = (
 ).split()
 
 
+def unreliable(docs):
+    """The same rows, but each task that reads them dies at the end of its first attempt."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor went away.")
+
+    return docs.mapInArrow(die_once, docs.schema)
+
+
 def score_toxicity(docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2 != 0).alias("grade"))
     return toxicity.score_toxicity(
@@ -49,6 +61,9 @@ def trial(request, spark):
             assert apply(documents(session, [])).collect() == []
             return
         docs = documents(session, ODD).withColumn("n_chars", F.length("text").cast("bigint"))
+        if case == "lost tasks":
+            assert_same_rows(apply(unreliable(docs)), apply(docs))
+            return
         crowded = docs.select(*(F.lit("own").alias(extra) for extra in CLASHING), "*")
         plain, result = apply(docs), apply(crowded)
         rows = [row.asDict() for row in result.collect()]
@@ -70,3 +85,9 @@ def trial(request, spark):
 @pytest.mark.parametrize("name", OPERATORS | STAGES)
 def test_result_is_defined(trial, name, case):
     trial(name=name, case=case)
+
+
+@pytest.mark.parametrize("case", ["lost tasks"])
+@pytest.mark.parametrize("name", ["lines", "rules", "exact", "simhash", "passages"])
+def test_tasks_that_are_run_again_change_nothing(trial, name, case):
+    trial(name=name, case=case)
