@@ -15,7 +15,7 @@ Hashes only decide what is compared where; a collision cannot change the result.
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby, product, repeat
 
 import ahocorasick
 import numpy as np
@@ -30,8 +30,8 @@ from carbontally.llm.frames import dealt_in_turn, packed, row_key, settle, unpac
 
 _ANCHOR_WORDS = 8
 _STRETCHES_PER_BUCKET = 5_000
-# An automaton takes about seventy bytes for each byte of its passages.
-_AUTOMATON_BYTES = 1_000_000
+# An automaton takes about seventy bytes for each symbol of its patterns.
+_AUTOMATON_SYMBOLS = 1_000_000
 
 # The different stretches around an anchor are dealt into this many slots. Some thousands fill the first 64.
 _VARIETY_SLOTS = 512
@@ -159,54 +159,60 @@ def _confirmed_passages(stretches: DataFrame, window: int) -> DataFrame:
     return settle(by_route.applyInArrow(confirm, "stretch_hash bigint, passage binary"))
 
 
-def _spaced(words: bytes) -> str:
-    """A character for each byte, and a space at both ends so that only whole words can match."""
-    return f" {words.decode('latin-1')} "
+class _Spelling:
+    """Two symbols for each word of some passages, which makes their automata a third of the size.
+
+    First and second symbols come from different ranges, so only whole words can match. All other words share a pair.
+    """
+
+    def __init__(self, passages: Iterable[bytes]):
+        words = dict.fromkeys(chain.from_iterable(map(bytes.split, passages)))
+        side = math.isqrt(len(words)) + 1
+        firsts, seconds = (map(chr, range(start, start + side)) for start in (2, 2 + side))
+        self._pairs = dict(zip(words, map("".join, product(firsts, seconds))))
+
+    def of(self, words: list[bytes]) -> str:
+        return "".join(map(self._pairs.get, words, repeat("\x01\x01")))
 
 
-def _automata(passages: Iterable[bytes]) -> Iterator[ahocorasick.Automaton]:
-    """Automata of bounded size that together find all passages. A match's value is its length."""
+def _automata(patterns: Iterable[str]) -> Iterator[ahocorasick.Automaton]:
+    """Automata of bounded size that together find all patterns. A match's value is its length."""
     automaton, size = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), 0
-    for passage in passages:
-        if size > _AUTOMATON_BYTES:
+    for pattern in patterns:
+        if size > _AUTOMATON_SYMBOLS:
             automaton.make_automaton()
             yield automaton
             automaton.clear()
             size = 0
-        automaton.add_word(_spaced(passage))
-        size += len(passage)
+        automaton.add_word(pattern)
+        size += len(pattern)
     if size:
         automaton.make_automaton()
         yield automaton
 
 
-def _without_matches(text: str, matches: list[tuple[int, int]]) -> dict:
-    """Take out of a :func:`_spaced` text the words between each pair of spaces that a match names."""
-    kept, removed, at, word = [], [], 0, 0
-    for opening, closing in sorted(matches):
-        if opening > at or not removed:
-            kept.append(text[at:opening])
-            at, word = opening, word + kept[-1].count(" ")
-            removed.append({"start": word})
-        if closing > at:
-            at, word = closing, word + text.count(" ", at, closing)
-            removed[-1]["end"] = word
-    kept.append(text[at:].rstrip(" "))
-    return {
-        "text": "".join(kept)[1:].encode("latin-1").decode(errors="replace"),
-        "n_words": word + kept[-1].count(" "),
-        "n_removed": sum(span["end"] - span["start"] for span in removed),
-        "removed": removed,
-    }
+def _without_matches(words: list[bytes], matches: list[tuple[int, int]]) -> dict:
+    """Take out the words from each match's start up to its end."""
+    kept, removed, at = [], [], 0
+    for start, end in sorted(matches):
+        if start > at or not removed:
+            kept += words[at:start]
+            removed.append({"start": start})
+        at = removed[-1]["end"] = max(at, end)
+    kept += words[at:]
+    text = b" ".join(kept).decode(errors="replace")
+    return {"text": text, "n_words": len(words), "n_removed": len(words) - len(kept), "removed": removed}
 
 
 def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
-    texts = [_spaced(b" ".join(text.split())) for portion in portions(docs["text"]) for text in portion]
-    matches: dict[str, list] = {text: [] for text in texts}
-    for automaton in _automata(set(passages["passage"].to_pylist())):
+    wanted, texts = set(passages["passage"].to_pylist()), list(chain.from_iterable(portions(docs["text"])))
+    spelling, words = _Spelling(wanted), {text: text.split() for text in texts}
+    spelt = {text: spelling.of(own) for text, own in words.items()}
+    matches: dict[bytes, list] = {text: [] for text in words}
+    for automaton in _automata(spelling.of(passage.split()) for passage in wanted):
         for text, found in matches.items():
-            found.extend((closing - length + 1, closing) for closing, length in automaton.iter(text))
-    results = pa.Table.from_pylist([_without_matches(text, matches[text]) for text in texts], _RESULT)
+            found.extend(((last + 1 - length) // 2, (last + 1) // 2) for last, length in automaton.iter(spelt[text]))
+    results = pa.Table.from_pylist([_without_matches(words[text], matches[text]) for text in texts], _RESULT)
     return results.append_column("row", docs["row"])
 
 

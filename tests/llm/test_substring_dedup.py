@@ -48,7 +48,7 @@ def test_passages_of_a_whole_window_go_wherever_they_are(spark):
 
 @pytest.mark.parametrize("window", [1, 11])
 def test_chance_repeats_in_many_small_shards_and_automata(spark, monkeypatch, window):
-    monkeypatch.setattr(substring_dedup, "_AUTOMATON_BYTES", 200)
+    monkeypatch.setattr(substring_dedup, "_AUTOMATON_SYMBOLS", 200)
     monkeypatch.setattr(substring_dedup, "_STRETCHES_PER_BUCKET", 50)
     draw = random.Random(window)
     texts = [" ".join(draw.choices(["a", "aa"], k=draw.randrange(60)) + [str(number)]) for number in range(50)]
