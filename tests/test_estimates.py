@@ -272,7 +272,9 @@ def test_backtest_is_accurate_and_its_ranges_hold(spark, sample_dir):
 
     assert_same_rows([row[:5] for row in trials], [row[:5] for row in withheld])
     for outage, share in (("mondays", 0.2), ("december", 0.2), ("year", 0.5)):
-        allowance = sum(share * tonnes + 2 * squares**0.5 for *_, kind, _, tonnes, squares in withheld if kind == outage)
+        allowance = sum(
+            share * tonnes + 2 * squares**0.5 for *_, kind, _, tonnes, squares in withheld if kind == outage
+        )
         own = [row for row in trials if row.outage == outage]
         assert sum(abs(row.estimated_ges - row.true_ges) for row in own) <= allowance
         assert sum(row.high_ges - row.low_ges for row in own) <= 6 * allowance
