@@ -7,6 +7,7 @@ for each byte, and scoring each piece by its negative rank, makes that the merge
 import base64
 import hashlib
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,22 @@ from carbontally.llm.frames import packed, unpacked
 # The pattern that cuts a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has added since version 16. The tiktoken library splits by that version, to
+# which they are unassigned, while the regex package knows them.
+_AFTER_UNICODE_16 = (
+    r"\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+# The first class spares most characters the long list.
+_TOO_NEW = re.compile(rf"[^\0-\u0557](?<=[{_AFTER_UNICODE_16}])")
+
 # Bytes become the letters from U+0100 on, of which SentencePiece treats none as space or control.
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
@@ -109,10 +126,16 @@ class _Encoder:
         self._pattern = regex.compile(tokenizer.pattern)
         self._known: dict[str, bytes] = {}
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        """Characters that are too new are split like a symbol, which stands in for them while the pattern runs."""
+        if text.isascii() or not _TOO_NEW.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(_TOO_NEW.sub("\ufffd", text))]
+
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         if len(self._known) > _REMEMBERED_PRE_TOKENS:
             self._known.clear()
-        split = [self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts]
+        split = [self._pre_tokens(text.decode(errors="replace")) for text in texts]
         new = list(set(chain.from_iterable(split)).difference(self._known))
         pieces = [_as_piece(pre_token.encode()) for pre_token in new]
         for pre_token, piece, merged in zip(new, pieces, self._processor.encode(pieces, num_threads=1)):

@@ -27,10 +27,13 @@ def assert_encodes_like_tiktoken(spark, ranks, tokenizer, docs):
         assert row.decoded_sha256 == sha256(row.decoded).hexdigest()
 
 
+def ranks_in(path):
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+
+
 @pytest.mark.parametrize("vocabulary", [VOCABULARY_FILE, "byte_bpe_50k.tiktoken"])
 def test_public_vocabularies(spark, vocabulary):
     path, draw = Path(os.environ["TOKENIZER_DIR"], vocabulary), random.Random(8)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
     pieces = [
         *"ab 1\n\t\r\x00\x1c\x85\u00a0\u2003\u200b\ufeff▁é漢ж٣½\u0301\U0001f600",
         "'s",
@@ -40,7 +43,15 @@ def test_public_vocabularies(spark, vocabulary):
         "<|endoftext|>",
     ]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(500)]
-    assert_encodes_like_tiktoken(spark, ranks, Tokenizer.from_file(path), numbered(texts) + ODD)
+    assert_encodes_like_tiktoken(spark, ranks_in(path), Tokenizer.from_file(path), numbered(texts) + ODD)
+
+
+def test_every_character_is_split_as_letter_number_space_or_symbol_like_tiktoken(spark):
+    path = Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    planes_in_use = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    settings = [f"a{character}'s 1{character}  {character}." for character in map(chr, planes_in_use)]
+    texts = ["".join(settings[start : start + 256]) for start in range(0, len(settings), 256)]
+    assert_encodes_like_tiktoken(spark, ranks_in(path), Tokenizer.from_file(path), numbered(texts))
 
 
 def test_ties_go_left_and_a_whole_word_needs_no_path_of_merges(spark):
