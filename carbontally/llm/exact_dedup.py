@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carbontally.llm.columns import fold_case, let, whole_text
 from carbontally.llm.frames import attach, named, per_document, row_key, settle
+from carbontally.llm.salting import salted_join
 
 # A sentence or line with its closing mark, or 512 characters of a longer one. Pieces cover any text without gaps.
 _PIECE = r"[^.!?\n]{1,512}[.!?\n]?|[.!?\n]"
@@ -78,7 +79,8 @@ def mark_exact_duplicates(docs: DataFrame, mean_pieces: int = 16, hash_bits: int
     """
     recipes = settle(chunk_recipes(docs, mean_pieces, hash_bits))
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("n_rows").alias("group_size"))
-    verdicts = recipes.join(settle(groups.where("group_size > 1")), "recipe", "left").select(
+    copies = settle(groups.where("group_size > 1"))
+    verdicts = salted_join(recipes, copies, "recipe", "left", copies.select("recipe", "group_size")).select(
         *row_key(),
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

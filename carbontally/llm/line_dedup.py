@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carbontally.llm.columns import WHITE_SPACE, fold_case, let, whole_text
 from carbontally.llm.frames import attach, named, per_document, row_key, settle, with_fields
 from carbontally.llm.line_index import LineIndex
+from carbontally.llm.salting import salted_join
 from carbontally.sources.scratch import scratch_folder
 
 
@@ -30,7 +31,8 @@ def _newest_first(lines: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def _without_common_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
-    borrowed = lines.join(common, "line_hash").where("NOT doc_id <=> owner")
+    shared = salted_join(lines, common.drop("n_docs"), "line_hash", sizes=common.select("line_hash", "n_docs"))
+    borrowed = shared.where("NOT doc_id <=> owner")
     drops = settle(borrowed.groupBy(*row_key()).agg(F.sort_array(F.collect_set("position")).alias("dropped_lines")))
     dropped = F.coalesce("dropped_lines", F.array())
 

@@ -104,8 +104,8 @@ class LineIndex:
         self._compact()
 
     def common_lines(self, min_docs: int) -> DataFrame:
-        """The ``line_hash`` and ``owner`` of each line that at least ``min_docs`` documents hold, staged."""
-        return settle(self._entries(self.runs).where(F.col("n_docs") >= min_docs).drop("n_docs"))
+        """The ``line_hash``, ``owner`` and ``n_docs`` of each line in at least ``min_docs`` documents, staged."""
+        return settle(self._entries(self.runs).where(F.col("n_docs") >= min_docs))
 
     def _entries(self, runs: list[Run]) -> DataFrame:
         """The runs merged, beginning with the newest, which are the smallest."""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.llm.columns import let, whole_text, words_of
-from carbontally.llm.frames import attach, leave_out, named, row_key, settle, with_fields
+from carbontally.llm.frames import leave_out, named, row_key, settle, with_fields
+from carbontally.llm.salting import salted_join
 from carbontally.operators.joins import join_nulls_equal
 
 MIN_WORDS = 50
@@ -172,8 +173,11 @@ def judge_documents(
         "base_failed": (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words),
         "failed_rules": F.array_compact(F.array(*map(name_if_failed, rules))),
     }
-    judged = attach(counted, limits, {name: F.col(name) for name in GROUP}).withColumns(verdicts)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("limits")
+    # Inside a struct, a null language or source matches another.
+    group = F.struct(*GROUP).alias("group")
+    judged = salted_join(counted.select("*", group), limits.select(group, "limits"), "group", "left")
+    kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
+    return judged.withColumns(verdicts).withColumn("kept", kept).drop("group", "limits")
 
 
 def filter_documents(docs: DataFrame, **settings: object) -> DataFrame:

@@ -31,6 +31,7 @@ from carbontally.llm.frames import (
     settle,
     shuffle_partitions,
 )
+from carbontally.llm.salting import salted_join
 from carbontally.operators.graph import connected_components
 
 BITS = 64
@@ -138,12 +139,13 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     prints = docs.select(*named(row_key()), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     prints = settle(prints.groupBy(*prints.columns).agg(F.count("*").alias("n_rows")))
     components = settle(connected_components(settle(link_fingerprints(prints, radius))))
-    members = prints.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    members = salted_join(prints, components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = settle(members.withColumn("component", F.coalesce("component", "fingerprint")))
 
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), *row_key())
     firsts = members.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
-    classes = members.join(settle(firsts.where("size > 1")), "component", "left")
+    firsts = settle(firsts.where("size > 1"))
+    classes = salted_join(members, firsts, "component", "left", firsts.select("component", "size"))
     return classes.select(*row_key(), "fingerprint", "n_rows", F.coalesce("first", rank).alias("first"))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from carbontally.llm.arrays import SpanHashes, Words, portions
 from carbontally.llm.columns import whole_text
 from carbontally.llm.frames import dealt_in_turn, packed, row_key, settle, unpacked
+from carbontally.llm.salting import salted_join
 
 _ANCHOR_WORDS = 8
 _STRETCHES_PER_BUCKET = 5_000
@@ -96,8 +97,8 @@ def _recurring_anchors(sharded: DataFrame, window: int) -> DataFrame:
     anchors = settle(sharded.select("shard", "text").mapInArrow(find, schema))
     crowded = F.expr("bit_or(IF(slot < 64, shiftleft(1L, slot), 0L)) = -1 AS crowded")
     recurring = settle(anchors.groupBy("anchor").agg(F.sum("count_all").alias("times"), crowded).where("times > 1"))
-    # No aggregate may follow this join: one that reused its partitioning would keep a hot anchor from being split.
-    return settle(anchors.join(recurring, "anchor").select("shard", "anchor", "crowded"))
+    sizes = recurring.select("anchor", "times")
+    return settle(salted_join(anchors.select("shard", "anchor"), recurring.drop("times"), "anchor", sizes=sizes))
 
 
 def _suspect_stretches(sharded: DataFrame, window: int) -> DataFrame:
@@ -234,6 +235,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int
     sharded = docs.select(shard, whole_text().alias("text"), packed(docs, without_text=True))
 
     stretches = _suspect_stretches(sharded, window)
-    passages = stretches.select("shard", "stretch_hash").join(_confirmed_passages(stretches, window), "stretch_hash")
+    confirmed = _confirmed_passages(stretches, window)
+    passages = salted_join(stretches.select("shard", "stretch_hash"), confirmed, "stretch_hash")
     by_shard = dealt_in_turn(sharded, "shard").cogroup(dealt_in_turn(passages.select("shard", "passage"), "shard"))
     return unpacked(by_shard.applyInArrow(_clean_shard, from_arrow_schema(_RESULT).add(sharded.schema["row"])))
