@@ -9,7 +9,7 @@
    can occur in it, and streams all its documents through them.
 
 No automaton grows with the corpus and no document meets more than its own shard's, so the work is linear.
-Hashes only decide what is compared where; a collision cannot change the result.
+Hashes of phrases only decide what is compared where; a collision among them cannot change the result.
 """
 
 import math
@@ -26,10 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from carbontally.llm.arrays import SpanHashes, Words, portions
 from carbontally.llm.columns import whole_text
-from carbontally.llm.frames import dealt_in_turn, packed, row_key, settle, unpacked
+from carbontally.llm.frames import attach, dealt_in_turn, named, packed, row_key, settle, unpacked
 from carbontally.llm.salting import salted_join
 
 _ANCHOR_WORDS = 8
+# What a row weighs in a shard besides its text.
+_ROW_BYTES = 100
 _STRETCHES_PER_BUCKET = 5_000
 # An automaton takes about seventy bytes for each symbol of its patterns.
 _AUTOMATON_SYMBOLS = 1_000_000
@@ -217,6 +219,18 @@ def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
     return results.append_column("row", docs["row"])
 
 
+def _clean_piles(piled: DataFrame, window: int) -> DataFrame:
+    """Every window of a repeated row recurs in its copies, so each such row can be cleaned where it is read."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = map(bytes.split, chain.from_iterable(portions(batch["text"])))
+            results = [_without_matches(words, [(0, len(words))] if len(words) >= window else []) for words in texts]
+            yield pa.RecordBatch.from_pylist(results, _RESULT).append_column("row", batch["row"])
+
+    return piled.select("text", "row").mapInArrow(clean, from_arrow_schema(_RESULT).add(piled.schema["row"]))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int = 2_000_000) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which also occur at any other place.
 
@@ -227,15 +241,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int
 
     A null or empty text has no words, and one shorter than the window loses none. Ids play no part: they
     may be null, and a repeated row is a repeat like any other. An empty table gives an empty one.
+
+    Rows that agree in both id and text cannot be dealt apart. If they would fill a shard, one of them
+    stands for the whole pile in the search, so that no task has to hold it.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    shards = math.ceil((docs.agg(F.sum(F.octet_length(whole_text()) + 100)).first()[0] or 1) / shard_bytes)
+    weight = F.sum(F.octet_length(whole_text()) + _ROW_BYTES).alias("bytes")
+    sizes = settle(docs.groupBy(*named(row_key())).agg(weight, F.count("*").alias("n_rows")))
+    piles = settle(sizes.where((F.col("n_rows") > 1) & (F.col("bytes") > shard_bytes)).select(*row_key()))
+    shards = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / shard_bytes)
     shard = F.pmod(F.xxhash64(*row_key().values()), F.lit(shards)).cast("int").alias("shard")
-    sharded = docs.select(shard, whole_text().alias("text"), packed(docs, without_text=True))
+    rows = docs.select("doc_id", shard, whole_text().alias("text"), packed(docs, without_text=True))
+    sharded, piled = (attach(rows, piles, row_key(), how).drop("doc_id") for how in ("left_anti", "left_semi"))
+    stand_ins = settle(piled.drop("row").distinct())
 
-    stretches = _suspect_stretches(sharded, window)
+    stretches = _suspect_stretches(sharded.drop("row").union(stand_ins), window)
     confirmed = _confirmed_passages(stretches, window)
     passages = salted_join(stretches.select("shard", "stretch_hash"), confirmed, "stretch_hash")
     by_shard = dealt_in_turn(sharded, "shard").cogroup(dealt_in_turn(passages.select("shard", "passage"), "shard"))
-    return unpacked(by_shard.applyInArrow(_clean_shard, from_arrow_schema(_RESULT).add(sharded.schema["row"])))
+    cleaned = by_shard.applyInArrow(_clean_shard, from_arrow_schema(_RESULT).add(sharded.schema["row"]))
+    return unpacked(cleaned.union(_clean_piles(piled, window)))

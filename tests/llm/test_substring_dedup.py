@@ -8,7 +8,7 @@ import pytest
 from carbontally.llm import substring_dedup
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD, SCHEMA, documents, numbered, prose, words_in
+from tests.llm.corpora import ODD, SCHEMA, Doc, documents, numbered, prose, words_in
 
 
 def assert_matches_brute_force(spark, docs, window, **options):
@@ -61,6 +61,21 @@ def test_notice_in_thousands_of_contexts_is_split_and_still_exact(spark):
     assert_matches_brute_force(spark, numbered(texts), 17)
 
 
+def test_pile_of_rows_without_ids_never_meets_in_one_shard(spark, monkeypatch):
+    clean_shard = substring_dedup._clean_shard
+
+    def clean_small_shard(docs, passages):
+        if len(docs) > 100:
+            raise MemoryError
+        return clean_shard(docs, passages)
+
+    monkeypatch.setattr(substring_dedup, "_clean_shard", clean_small_shard)
+    copied = prose("copied", 50)
+    piles = [Doc(None, text) for text in (copied, prose("window", 35), prose("short", 34), None) for _ in range(300)]
+    others = numbered([f"{prose(1, 40)} {copied} {prose(2, 40)}", prose(3, 80), prose("alone and long", 4000)])
+    assert_matches_brute_force(spark, piles + others, 35, shard_bytes=20_000)
+
+
 def test_documents_are_shuffled_once_to_meet_their_automata(spark, capsys):
     substring_dedup.remove_repeated_passages(frame(spark, SCHEMA, numbered(["lo " * 40]))).explain()
     plan = capsys.readouterr().out
