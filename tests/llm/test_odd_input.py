@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD, documents
 CLASHING = (
     "_key _facts _record row others result shard position line_hash lines owner n_lines Dropped_Lines chunk recipe "
     "keep_id text_hash fingerprint component first n_rows stays words votes quality limits n_words count grade toxic "
-    "severity token_ids n_tokens rate domain n_copies col removed KEPT a.b x`y"
+    "severity token_ids n_tokens rate domain n_copies col removed KEPT a.b x`y _hash _parts _salt group size bytes"
 ).split()
 
 
