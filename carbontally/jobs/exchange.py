@@ -10,6 +10,7 @@ from carbontally.feeds import FEEDS, Feed, header_name
 from carbontally.functions.calendar import key_month
 from carbontally.operators.joins import union_all
 from carbontally.operators.ranking import first_per_key
+from carbontally.session import SMALL_SPLITS, by_default
 from carbontally.sources.delimited import QUOTED_TEXT, DelimitedFiles, line_reader
 from carbontally.sources.table import FileFormat, Table
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
@@ -17,6 +18,9 @@ from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
 # The writer would trim outer spaces by default, and must leave nulls as empty fields.
 _LOSSLESS_WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": ""}
 
+# A file that is compressed, or whose values may span lines, is read by a single task.
+_ROWS_PER_FILE = 500_000
+
 # No report needs these, so an imported table may lack them.
 _OPTIONAL_COLUMNS = ("nom_personnel", "prenom_personnel")
 
@@ -25,10 +29,11 @@ def _separator(name: str) -> str:
     return ";" if name == "personnel" else ","
 
 
-def text_format(name: str) -> FileFormat:
+def text_format(name: str, compression: str = "none") -> FileFormat:
     """UTF-8 text with a header, from which a table's every value comes back unchanged."""
     options = {**QUOTED_TEXT, "multiLine": True, "sep": _separator(name), "lineSep": "\n"}
-    return FileFormat("csv", options, _LOSSLESS_WRITING)
+    writing = {**_LOSSLESS_WRITING, "compression": compression, "maxRecordsPerFile": _ROWS_PER_FILE}
+    return FileFormat("csv", options, writing)
 
 
 def exported_table(spark: SparkSession, export_dir: str, name: str) -> Table:
@@ -89,14 +94,19 @@ def import_text_warehouse(paths: Mapping[str, str], warehouse: Warehouse) -> dic
     tables as stored.
     """
     spark = warehouse.spark
-    tables = {name: _read_text_table(spark, paths[name], name) for name in STAR_SCHEMAS}
 
     def import_feed(feed: Feed) -> None:
         facts = tables[feed.fact_table].withColumn("keymonth", key_month(F.col("keydate")))
-        first_months = warehouse.facts[feed].replace(facts).groupBy(feed.id).agg(F.min("keymonth").alias("keymonth"))
-        dimension = tables[feed.dimension_table].join(first_months, feed.id, "left")
-        warehouse.dimension[feed].replace(dimension.fillna({"keymonth": 0}).selectExpr("*", "date(NULL) AS file_date"))
-
-    for_each(spark, import_feed, FEEDS)
-    for_each(spark, lambda table: table.replace(tables[table.name]), (warehouse.dates, warehouse.personnel))
+        stored = warehouse.facts[feed].replace(facts, rebalance=False)
+        first_months = stored.groupBy(feed.id).agg(F.min("keymonth").alias("keymonth"))
+        dimension = tables[feed.dimension_table].join(first_months, feed.id, "left").fillna({"keymonth": 0})
+        warehouse.dimension[feed].replace(dimension.selectExpr("*", "date(NULL) AS file_date"), rebalance=False)
+
+    def import_table(table: Table) -> None:
+        table.replace(tables[table.name], rebalance=False)
+
+    with by_default(spark, SMALL_SPLITS):
+        tables = {name: _read_text_table(spark, paths[name], name) for name in STAR_SCHEMAS}
+        for_each(spark, import_feed, FEEDS)
+        for_each(spark, import_table, (warehouse.dates, warehouse.personnel))
     return {name: warehouse.view(name) for name in STAR_SCHEMAS}

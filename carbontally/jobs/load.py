@@ -19,6 +19,7 @@ from carbontally.jobs.lookups import remember_routes, with_stored_caches
 from carbontally.operators.batch import Batch, lossless_batch, strict_batch
 from carbontally.operators.dimensions import date_rows, dimension_rows, fact_rows
 from carbontally.operators.joins import possibly_among
+from carbontally.session import SMALL_SPLITS, by_default
 from carbontally.sources.lookups import Lookups
 from carbontally.sources.office_files import OfficeTree, read_feed
 from carbontally.sources.scratch import scratch_scope
@@ -52,7 +53,8 @@ class Loader:
     def add_dimension_rows(self, batch: Batch) -> None:
         """Insert the ids that are not stored yet."""
         dimension = self.warehouse.dimension[batch.feed]
-        self._record(dimension, dimension.append(self._of_new_ids(dimension_rows(batch.priced, batch.feed), batch)))
+        new_rows = self._of_new_ids(dimension_rows(batch.priced, batch.feed), batch)
+        self._record(dimension, dimension.append(new_rows, rebalance=False))
 
     def add_places(self, batch: Batch, lookups: Lookups) -> None:
         """Grow both geography caches by what pricing the batch's new trips looks up. This must precede their insert."""
@@ -120,7 +122,8 @@ def load_records(
             log.exception("The %s feed could not be loaded.", feed.name)
             loader.report.failures[feed.name] = error
 
-    for_each(warehouse.spark, load, feeds)
+    with by_default(warehouse.spark, SMALL_SPLITS):
+        for_each(warehouse.spark, load, feeds)
     loader.report.log_totals()
     return loader.report
 

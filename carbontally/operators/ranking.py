@@ -1,10 +1,12 @@
 """Firsts, tops and ranks that never sort a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbontally.functions.packing import pack, unpack
 from carbontally.operators.joins import broadcast_if_small, join_nulls_equal
 from carbontally.sources.scratch import stage
 
@@ -13,11 +15,23 @@ _TIE_DECIMALS = 9
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row by ``order`` (ascending, nulls last). Rows compete before the shuffle."""
-    ranked = [part for name in order for part in (f"{name} IS NULL AS _no_{name}", name)]
+    """Keep each key's first row by ``order`` (ascending, nulls last).
+
+    Rows compete before the shuffle, and texts that follow each other in ``order`` go through it packed into one.
+    """
+    kinds, ranked, restored = dict(rows.dtypes), [], {}
+    runs = [list(run) for is_text, run in groupby(order, lambda name: kinds[name] == "string") if is_text]
+    packs = {run[0]: run for run in runs if len(run) > 1}
+    for name in order:
+        if name in packs:
+            ranked.append(pack(map(F.col, packs[name])).alias(f"_from_{name}"))
+            restored |= {text: F.col(f"_from_{name}")[place] for place, text in enumerate(packs[name])}
+        elif name not in restored:
+            ranked += [F.isnull(name).alias(f"_no_{name}"), name]
     carried = [name for name in rows.columns if name not in (*keys, *order)]
-    firsts = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(ranked + carried)})) AS _first"))
-    return firsts.select(*(name if name in keys else f"_first.{name}" for name in rows.columns))
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*ranked, *carried)).alias("_first")).select(*keys, "_first.*")
+    unpacked = {f"_from_{name}": unpack(F.col(f"_from_{name}"), len(run)) for name, run in packs.items()}
+    return firsts.withColumns(unpacked).withColumns(restored).select(*rows.columns)
 
 
 def largest_first(measure: str, *ties: str, decimals: int = _TIE_DECIMALS) -> list[Column]:

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Compressed records grow some twentyfold in memory. A task that reads this much can sort them without spilling.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results depend on none of these settings, nor on its time zone."""

@@ -34,7 +34,7 @@ class FileFormat:
     write_options: Mapping[str, object] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 
 
 def _stamp() -> str:
@@ -45,6 +45,9 @@ class Table:
     """A folder of files with a declared schema. A table that was never written reads as empty.
 
     With ``further_columns`` it also stores whatever other columns it is given.
+
+    A write shuffles its rows into few and even files. Pass ``rebalance=False`` for rows that are evenly spread
+    already, as after a grouping or a scan: each task then writes its own file into each partition that it has rows for.
     """
 
     def __init__(
@@ -98,9 +101,9 @@ class Table:
             return self.columns
         return self.spark.read.load(escape_glob(self.path), self._format.name, **self._format.options).columns
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add rows and return them as stored. Without rows, a table that exists is left untouched."""
-        with self._written_aside(self._in_even_files(rows)) as incoming:
+        with self._written_aside(self._laid_out(rows, rebalance)) as incoming:
             files = self._files_in(incoming)
             if not self.exists():
                 self._exchange(incoming, [""])
@@ -122,9 +125,9 @@ class Table:
             stored = self.read() if around is None else possibly_among(self.read(around), rows, self.columns[:1])
             return self.append(unseen(rows, stored))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        with self._written_aside(self._in_even_files(rows)) as incoming:
+        with self._written_aside(self._laid_out(rows, rebalance)) as incoming:
             self._exchange(incoming, [""])
             return self.read()
 
@@ -133,7 +136,7 @@ class Table:
         if not self.exists():
             self.replace(rows)
         elif values:
-            with self._written_aside(self._in_even_files(rows)) as incoming:
+            with self._written_aside(self._laid_out(rows)) as incoming:
                 self._exchange(incoming, [f"/{self.partition}={value}" for value in values])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
@@ -177,9 +180,11 @@ class Table:
         found = sizes(self.spark, escape_glob(folder), pattern)
         return {"/".join(path.split("/")[-1 - pattern.count("/") :]): size for path, size in found.items()}
 
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Bring each partition's rows together. Unlike ``repartition``, rebalancing splits a large partition."""
         rows = rows if self._further_columns else rows.select(*self.columns)
+        if not rebalance:
+            return rows
         return rows.hint("rebalance", self.partition) if self.partition else rows.hint("rebalance")
 
     def _scan(self, paths: list[str], root: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
+    # Spark forgets skipped stages first, and work_done looks up every stage of a job.
+    "spark.ui.retainedStages": "100000",
     # No office is in this zone, so anything that depends on the session's zone shows up.
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
