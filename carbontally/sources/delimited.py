@@ -2,7 +2,7 @@
 
 Spark's CSV source takes one layout for all files, and either splits a file between tasks or reads line breaks
 inside quotes, never both. So files are read as lines, which can always be split, and only the files in which
-a line ends inside quotes are put together again.
+a line ends inside quotes are read again, record by record.
 
 Quoting follows RFC 4180. An empty field is null and ``""`` is the empty text. Blank lines are skipped.
 """
@@ -28,6 +28,9 @@ QUOTED_TEXT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\ufdd0
 
 _QUOTED = '(?:"[^"]*+")++'
 
+# A task holds a file up to this size in memory at once. The lines of a larger one are sorted, which can spill.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
 
 def line_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that ends lines at line feeds only, so that a carriage return inside a value survives."""
@@ -39,15 +42,15 @@ def file_list(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
+def numbered_lines(text: DataFrame, *further: str) -> DataFrame:
     """The ``uri``, ``position`` and ``line_text`` of a text scan. Positions ascend within a file, even a split one."""
     split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     position = F.struct(split.alias("split"), row.alias("row")).alias("position")
-    return text.select(F.col("_metadata.file_path").alias("uri"), position, F.col("value").alias("line_text"))
+    return text.select(F.col("_metadata.file_path").alias("uri"), position, F.col("value").alias("line_text"), *further)
 
 
-def _reopened(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return line_reader(spark).load([escape_glob(unquote(uri)) for uri in uris])
+def _reopened(spark: SparkSession, uris: Sequence[str], whole: bool = False) -> DataFrame:
+    return line_reader(spark).load([escape_glob(unquote(uri)) for uri in uris], wholetext=whole)
 
 
 def _record() -> Column:
@@ -72,6 +75,18 @@ def _value(place: Column | int) -> Column:
     return F.when(field.like('"%"'), inside).when(field != "", field)
 
 
+def _fits_in_memory(uri: str, size: int) -> bool:
+    """Only plain text is known to: the size of a compressed file says little about its content."""
+    return uri.lower().endswith((".txt", ".csv")) and size <= WHOLE_FILE_BYTES
+
+
+def _whole_records(files: DataFrame, separator: str) -> DataFrame:
+    """Cut whole files into records where they are read. A quote that is never closed runs to the end of its file."""
+    field = rf'(?:{_QUOTED})?+(?:"[^"]*?(?=\n?\z)|[^{separator}\n]*+)'
+    records = F.regexp_extract_all("value", F.lit(rf"(?:\A\uFEFF)?+({field}(?:{separator}{field})*+)\n?"), 1)
+    return files.select(F.col("_metadata.file_path").alias("uri"), F.explode(records).alias("line_text"))
+
+
 def _rejoined(lines: DataFrame, separator: str) -> DataFrame:
     """Join the lines of each record again. This takes a task for each file.
 
@@ -97,12 +112,12 @@ class DelimitedFiles:
     """The files of a scan by :func:`line_reader`, each with its own header, whose names count in upper case."""
 
     def __init__(self, text: DataFrame, separator: str = SEPARATOR):
-        self._lines, self._separator = numbered_lines(text), separator
+        self._lines, self._separator = numbered_lines(text, "_metadata.file_size"), separator
         may_be_header = (F.col("position.split") == 0) & (F.trim(_record()) != "")
         spans_lines = _ends_in_quotes(F.col("line_text"), separator)
         headers = (
             self._lines.where(may_be_header | spans_lines)
-            .groupBy("uri")
+            .groupBy("uri", "file_size")
             .agg(
                 F.min_by(_record(), F.when(may_be_header, F.col("position.row"))).alias("header"),
                 F.bool_or(spans_lines).alias("spans_lines"),
@@ -117,25 +132,38 @@ class DelimitedFiles:
         Each has its file's ``uri``, its ``line_text``, and a ``defect`` if it has more fields than the header
         or if the header lacks ``time_name``. Lines that repeat the header are left out with it.
         """
-        lines = self._lines.drop("position")
-        if broken := [file.uri for file in self.headers.where("spans_lines").select("uri").collect()]:
-            rejoined = _rejoined(numbered_lines(_reopened(lines.sparkSession, broken)), self._separator)
-            lines = lines.where(~F.col("uri").isin(broken)).unionByName(rejoined)
         places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns.values()))
         timeless = ~F.array_contains("names", time_name) if time_name else F.lit(False)
         layouts = self.headers.select(
-            "uri", "header", places.alias("places"), F.size("names").alias("width"), timeless.alias("timeless")
+            "uri",
+            "header",
+            F.make_valid_utf8("header").alias("decoded_header"),
+            places.alias("places"),
+            F.size("names").alias("width"),
+            timeless.alias("timeless"),
         )
         defect = F.when(F.col("timeless"), NO_TIME_COLUMN).when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
         values = (_value(F.col("places")[number]).alias(column) for number, column in enumerate(columns))
         return (
-            lines.withColumn("line_text", _record())
+            self._records()
+            .withColumn("line_text", _record())
             .join(broadcast_if_small(layouts), "uri")
-            .where("trim(line_text) != '' AND line_text != header")
+            .where("trim(line_text) != '' AND line_text NOT IN (header, decoded_header)")
             .withColumn("fields", _fields(F.col("line_text"), self._separator))
             .select(*values, defect.alias("defect"), "uri", "line_text")
         )
 
+    def _records(self) -> DataFrame:
+        """The ``uri`` and the whole ``line_text`` of every record."""
+        spark, records = self._lines.sparkSession, self._lines.select("uri", "line_text")
+        if broken := dict(self.headers.where("spans_lines").select("uri", "file_size").collect()):
+            records = records.where(~F.col("uri").isin(list(broken)))
+        if small := [uri for uri, size in broken.items() if _fits_in_memory(uri, size)]:
+            records = records.unionByName(_whole_records(_reopened(spark, small, whole=True), self._separator))
+        if large := sorted(broken.keys() - small):
+            records = records.unionByName(_rejoined(numbered_lines(_reopened(spark, large)), self._separator))
+        return records
+
 
 def read_expecting(text: DataFrame, columns: Sequence[str], time_column: str) -> tuple[DataFrame, DataFrame]:
     """The staged :meth:`DelimitedFiles.rows` of files that mostly hold just ``columns``, and a list of the files.
@@ -153,12 +181,13 @@ def read_expecting(text: DataFrame, columns: Sequence[str], time_column: str) ->
             F.when(F.col("position.split") == 0, F.col("position.row")).alias("row"),
             (F.col("line_text") == SEPARATOR.join(names.values())).alias("is_header"),
             _ends_in_quotes(F.col("line_text"), SEPARATOR).alias("spans_lines"),
-        )
+        ),
+        compression="zstd",
     )
     as_expected = F.expr("min_by(is_header, row) AND NOT bool_or(spans_lines) AS as_expected")
     files = stage(parsed.groupBy("uri").agg(as_expected))
     rows = parsed.where("NOT is_header").select(*columns, "defect", "uri")
     if others := [file.uri for file in files.where("as_expected IS NOT TRUE").collect()]:
         reread = DelimitedFiles(_reopened(text.sparkSession, others)).rows(names, names[time_column])
-        rows = rows.where(~F.col("uri").isin(others)).unionByName(stage(reread.drop("line_text")))
+        rows = rows.where(~F.col("uri").isin(others)).unionByName(stage(reread.drop("line_text"), compression="zstd"))
     return rows, files.select("uri")

@@ -48,9 +48,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, partition: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, partition: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back from Parquet: lineage is cut and their true size is known."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder, partitionBy=partition)
+    rows.write.mode("append").parquet(folder, partitionBy=partition, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,6 @@
 """How often the warehouse's jobs move their rows."""
 
+import random
 from itertools import product
 
 import pytest
@@ -9,10 +10,12 @@ from carbontally.functions.packing import pack, unpack
 from carbontally.jobs.exchange import import_text_warehouse, text_format
 from carbontally.jobs.load import Loader
 from carbontally.operators.batch import strict_batch
+from carbontally.sources.delimited import DelimitedFiles, line_reader
+from carbontally.sources.office_files import OfficeTree, read_feed
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
-from tests.builders import frame, store_trips, trip
-from tests.comparison import assert_same_star, work_done
+from tests.builders import DAY, deliver, frame, store_trips, trip
+from tests.comparison import assert_same_rows, assert_same_star, work_done
 
 ROWS = 2_000
 MANY_TRIPS = [trip(f"T{number}") for number in range(ROWS)]
@@ -57,3 +60,25 @@ def test_import_shuffles_each_row_once(spark, tmp_path, loaded):
     assert_same_star(imported, loaded)
     trips_facts_and_first_months = 3 * ROWS
     assert work["rows_shuffled"] < 1.1 * trips_facts_and_first_months
+
+
+def test_line_break_in_a_value_does_not_shuffle_its_file(spark, tmp_path):
+    root = deliver(tmp_path, TRIPS, *MANY_TRIPS, trip("noted", type_mission='"one;\ntwo\n\nthree"'))
+    with work_done(spark) as work:
+        records = read_feed(spark, OfficeTree(root), TRIPS, DAY, DAY)
+
+    assert_same_rows(records.groupBy("type_mission").count(), [("Conference", ROWS), ("one;\ntwo\n\nthree", 1)])
+    assert work["rows_shuffled"] < 20
+
+
+def test_files_too_large_for_memory_give_the_same_records(spark, tmp_path, monkeypatch):
+    # Corrupted text made up for the test: stray quotes, byte order marks and bytes that are not UTF-8.
+    draw, headers = random.Random(1), (b"A;B\n", b'\xef\xbb\xbf"A";B\r\n', b"\nB;A;\xe9\n")
+    for number in range(30):
+        body = "".join(draw.choices(["é", ";", '"', "\n", "\r\n", " "], k=60))
+        (tmp_path / f"{number}.txt").write_bytes(headers[number % 3] + body.encode())
+    files = DelimitedFiles(line_reader(spark).load(str(tmp_path)))
+    in_memory = files.rows({"a": "A", "b": "B"}).collect()
+    monkeypatch.setattr("carbontally.sources.delimited.WHOLE_FILE_BYTES", 0)
+
+    assert_same_rows(files.rows({"a": "A", "b": "B"}), in_memory)
