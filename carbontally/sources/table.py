@@ -5,18 +5,21 @@ writes beside the table, and the finished files are then renamed into it. What t
 kept under ``_retired`` next to the table, for a retention policy to deal with. One application writes at a time.
 """
 
+import heapq
 import math
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.concurrency import for_each
 from carbontally.operators.joins import no_rows, possibly_among, unseen, without
 from carbontally.sources.filesystem import OwnFolder, escape_glob, exists, glob, move, sizes, touch
 
@@ -41,6 +44,11 @@ def _stamp() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def _folder_of(file: str) -> str:
+    """The subfolder of a table that holds a file: empty, or a partition after a slash."""
+    return f"/{file}".rpartition("/")[0]
+
+
 class Table:
     """A folder of files with a declared schema. A table that was never written reads as empty.
 
@@ -155,25 +163,41 @@ class Table:
     def compact(self, target_bytes: int) -> None:
         """Rewrite each partition whose files, but for one, average under half of ``target_bytes``.
 
+        Files are merged as they are read, so no row is shuffled and a task reads about one target's worth.
         Merged files shrink, so this is repeated until no such partition is left.
         """
-        while wanted := self._fragmented(target_bytes):
-            rows, files = self._scan([self.path + folder for folder in wanted]), F.lit(wanted.get(""))
-            if self.partition:
-                by_folder = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry))
-                files = by_folder[F.concat(F.lit(f"/{self.partition}="), self.partition)]
-            file = F.struct(self.partition or F.lit(0), F.pmod(F.xxhash64(*self.columns), files))
-            with self._written_aside(rows.repartition(sum(wanted.values()), file)) as incoming:
-                self._exchange(incoming, wanted)
-
-    def _fragmented(self, target_bytes: int) -> dict[str, int]:
-        """The folders with too many files, and how many each should have."""
-        files, needed = Counter(), Counter()
+        while groups := self._merge_groups(target_bytes):
+            with self._workspace() as workspace:
+                incoming = f"{workspace}/rows"
+                for_each(self.spark, partial(self._merge, incoming, target_bytes), groups)
+                touch(self.spark, f"{incoming}/{MARKER}")
+                self._exchange(incoming, {_folder_of(file) for group in groups for file in group})
+
+    def _merge_groups(self, target_bytes: int) -> list[Counter]:
+        """The files of each folder that has too many, with their bytes, dealt into groups of about the target."""
+        folders, groups = defaultdict(Counter), []
         for file, size in self.files().items():
-            folder = f"/{file}".rpartition("/")[0]
-            files[folder] += 1
-            needed[folder] += size / target_bytes
-        return {folder: math.ceil(needed[folder]) for folder in files if files[folder] > 1 + 2 * needed[folder]}
+            folders[_folder_of(file)][file] = size
+        for files in folders.values():
+            needed = files.total() / target_bytes
+            if len(files) > 1 + 2 * needed:
+                dealt = [Counter() for _ in range(max(1, math.ceil(needed)))]
+                lightest = [(0, number) for number in range(len(dealt))]
+                for file, size in files.most_common():
+                    load, number = lightest[0]
+                    dealt[number][file] = size
+                    heapq.heapreplace(lightest, (load + size, number))
+                groups += filter(None, dealt)
+        return groups
+
+    def _merge(self, incoming: str, target_bytes: int, files: Counter) -> None:
+        """Write files of one folder as one, or as several if they hold a multiple of the target."""
+        rows = self.read_files(files).coalesce(max(1, files.total() // target_bytes))
+        # Jobs cannot write into one folder side by side, and a partitioned write would sort the rows.
+        merged, folder = f"{incoming}-{uuid.uuid4().hex}", _folder_of(next(iter(files)))
+        self._write(rows.drop(self.partition) if self.partition else rows, merged)
+        for path in glob(self.spark, escape_glob(merged), "part-*"):
+            move(self.spark, path, f"{incoming}{folder}/{path.rpartition('/')[2]}")
 
     def _files_in(self, folder: str) -> dict[str, int]:
         pattern = f"{self.partition}=*/part-*" if self.partition else "part-*"
@@ -194,19 +218,28 @@ class Table:
             return reader.load(patterns)
         return reader.schema(self.schema).load(patterns).select(*self.columns)
 
+    def _write(self, rows: DataFrame, path: str, partition: str | None = None) -> None:
+        writer = rows.write.options(**{**self._format.options, **self._format.write_options})
+        writer.save(path, self._format.name, partitionBy=partition)
+
     @contextmanager
-    def _written_aside(self, rows: DataFrame) -> Iterator[str]:
+    def _workspace(self) -> Iterator[str]:
+        """The right to write, and a folder beside the table that lasts as long."""
         with self._writing:
             if not self.exists() and glob(self.spark, escape_glob(self.path), "*"):
                 raise FileExistsError(f"{self.path} holds files that are not a table of this library.")
-            incoming = OwnFolder(self.spark, f"{self._parent}/_{self.name}-{_stamp()}")
+            workspace = OwnFolder(self.spark, f"{self._parent}/_{self.name}-{_stamp()}")
             try:
-                writer = rows.write.options(**{**self._format.options, **self._format.write_options})
-                writer.save(f"{incoming.path}/rows", self._format.name, partitionBy=self.partition)
-                touch(self.spark, f"{incoming.path}/rows/{MARKER}")
-                yield f"{incoming.path}/rows"
+                yield workspace.path
             finally:
-                incoming.remove()
+                workspace.remove()
+
+    @contextmanager
+    def _written_aside(self, rows: DataFrame) -> Iterator[str]:
+        with self._workspace() as workspace:
+            self._write(rows, f"{workspace}/rows", self.partition)
+            touch(self.spark, f"{workspace}/rows/{MARKER}")
+            yield f"{workspace}/rows"
 
     def _exchange(self, incoming: str, folders: Iterable[str]) -> None:
         """Retire these subfolders of the table, where the empty name is all of it, and move in the new ones."""

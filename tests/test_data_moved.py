@@ -82,3 +82,18 @@ def test_files_too_large_for_memory_give_the_same_records(spark, tmp_path, monke
     monkeypatch.setattr("carbontally.sources.delimited.WHOLE_FILE_BYTES", 0)
 
     assert_same_rows(files.rows({"a": "A", "b": "B"}), in_memory)
+
+
+@pytest.mark.parametrize("partition", ["part", None])
+def test_compaction_merges_into_even_files_without_a_shuffle(spark, tmp_path, partition):
+    table = Table(spark, str(tmp_path / "our things"), "value bigint, part int", partition)
+    rows = spark.range(24_000, numPartitions=12).selectExpr("xxhash64(id) AS value", "int(id % 2) AS part")
+    table.append(rows, rebalance=False)
+    before = table.files()
+    target_bytes = 4 * max(before.values())
+    with work_done(spark) as work:
+        table.compact(target_bytes)
+
+    assert_same_rows(table.read(), rows)
+    assert work == {"rows_read": 24_000, "rows_shuffled": 0}
+    assert len(table.files()) == len(before) / 4 and max(table.files().values()) <= target_bytes
