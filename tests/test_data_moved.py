@@ -9,12 +9,16 @@ from carbontally.feeds import TRIPS
 from carbontally.functions.packing import pack, unpack
 from carbontally.jobs.exchange import import_text_warehouse, text_format
 from carbontally.jobs.load import Loader
+from carbontally.jobs.staff import replace_staff
 from carbontally.operators.batch import strict_batch
+from carbontally.plans.reports.people import top_job, top_site
 from carbontally.sources.delimited import DelimitedFiles, line_reader
 from carbontally.sources.office_files import OfficeTree, read_feed
+from carbontally.sources.raw_tables import STAFF_SCHEMA
 from carbontally.sources.table import Table
 from carbontally.sources.warehouse import STAR_SCHEMAS, Warehouse
-from tests.builders import DAY, deliver, frame, store_trips, trip
+from carbontally.star import StarSnapshot
+from tests.builders import DAY, FLIGHT_TONNES, deliver, frame, person, store_trips, trip
 from tests.comparison import assert_same_rows, assert_same_star, work_done
 
 ROWS = 2_000
@@ -97,3 +101,12 @@ def test_compaction_merges_into_even_files_without_a_shuffle(spark, tmp_path, pa
     assert_same_rows(table.read(), rows)
     assert work == {"rows_read": 24_000, "rows_shuffled": 0}
     assert len(table.files()) == len(before) / 4 and max(table.files().values()) <= target_bytes
+
+
+def test_reports_on_a_snapshot_share_the_totals_per_employee(spark, loaded):
+    replace_staff(frame(spark, STAFF_SCHEMA, [person("E1")]), loaded)
+    star = StarSnapshot(loaded)
+    with work_done(spark) as work:
+        assert_same_rows(top_site(spark, star), [("PARIS", ROWS * FLIGHT_TONNES)])
+        assert_same_rows(top_job(spark, star), [("Ingénieur Data", ROWS * FLIGHT_TONNES)])
+    assert work["rows_read"] < 10
