@@ -45,9 +45,10 @@ def export_warehouse(warehouse: Warehouse, export_dir: str) -> dict[str, DataFra
     """Write each of the six tables to its own folder in place of any earlier export, and read them back."""
 
     def export(name: str) -> tuple[str, DataFrame]:
-        return name, exported_table(warehouse.spark, export_dir, name).replace(warehouse.view(name))
+        return name, exported_table(warehouse.spark, export_dir, name).replace(warehouse.view(name), rebalance=False)
 
-    return dict(for_each(warehouse.spark, export, STAR_SCHEMAS))
+    with by_default(warehouse.spark, SMALL_SPLITS):
+        return dict(for_each(warehouse.spark, export, STAR_SCHEMAS))
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from carbontally.feeds import TRIPS
 from carbontally.functions.packing import pack, unpack
-from carbontally.jobs.exchange import import_text_warehouse, text_format
+from carbontally.jobs.exchange import export_warehouse, import_text_warehouse, text_format
 from carbontally.jobs.load import Loader
 from carbontally.jobs.staff import replace_staff
 from carbontally.operators.batch import strict_batch
@@ -110,3 +110,12 @@ def test_reports_on_a_snapshot_share_the_totals_per_employee(spark, loaded):
         assert_same_rows(top_site(spark, star), [("PARIS", ROWS * FLIGHT_TONNES)])
         assert_same_rows(top_job(spark, star), [("Ingénieur Data", ROWS * FLIGHT_TONNES)])
     assert work["rows_read"] < 10
+
+
+def test_export_shuffles_nothing(spark, tmp_path, loaded):
+    with work_done(spark) as work:
+        exported = export_warehouse(loaded, str(tmp_path / "export"))
+
+    assert work["rows_shuffled"] == 0
+    for name, rows in exported.items():
+        assert_same_rows(rows, loaded.view(name))
