@@ -131,7 +131,7 @@ class Table:
         rows = rows.select(*self.columns).to(no_rows(self.spark, self.schema).schema)
         with self._writing:
             stored = self.read() if around is None else possibly_among(self.read(around), rows, self.columns[:1])
-            return self.append(unseen(rows, stored))
+            return self.append(unseen(rows, stored), rebalance=False)
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

@@ -119,3 +119,9 @@ def test_export_shuffles_nothing(spark, tmp_path, loaded):
     assert work["rows_shuffled"] == 0
     for name, rows in exported.items():
         assert_same_rows(rows, loaded.view(name))
+
+
+def test_load_shuffles_facts_once(spark, warehouse, batch):
+    with work_done(spark) as work:
+        Loader(warehouse).add_facts(batch)
+    assert warehouse.view("faits_mission").count() == ROWS <= work["rows_shuffled"] < 1.1 * ROWS
