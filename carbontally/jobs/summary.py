@@ -7,10 +7,11 @@ whatever happened since, including a load whose own refresh never ran.
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.feeds import FEEDS
+from carbontally.functions.calendar import year_and_month
 from carbontally.jobs.inbox import merge_delivery
 from carbontally.operators.joins import join_nulls_equal, matching, union_all
 from carbontally.sources.inbox import Delivery
@@ -29,9 +30,10 @@ def summary_table(warehouse: Warehouse) -> Table:
     return warehouse.monthly_table("monthly_summary", schema)
 
 
-def _totals(warehouse: Warehouse) -> DataFrame:
+def _totals(warehouse: Warehouse, period: Column | None = None) -> DataFrame:
     star = StoredStar(warehouse)
-    activity = star.staff_totals(star.activity(), "feed", "annee", "mois", "keymonth", how="left")
+    per_employee = star.staff_totals(star.activity(period), "feed", "keymonth", how="left")
+    activity = per_employee.withColumns(year_and_month(F.col("keymonth")))
     return activity.groupBy(*_GROUP, "keymonth").agg(F.sum("facts").alias("facts"), F.sum("ges").alias("ges"))
 
 
@@ -58,7 +60,7 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
         same_staff = reflected.get(warehouse.personnel.name) == current[warehouse.personnel.name]
         if same_staff and all(reflected[name] <= files for name, files in current.items()):
             months = _affected_months(warehouse, {name: files - reflected[name] for name, files in current.items()})
-            summary.replace_partitions(_totals(warehouse).where(F.col("keymonth").isin(months)), months)
+            summary.replace_partitions(_totals(warehouse, F.col("keymonth").isin(months)), months)
         else:
             summary.replace(_totals(warehouse))
         listing = {"name": list(current), "files": pa.array(map(sorted, current.values()), pa.list_(pa.string()))}

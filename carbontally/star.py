@@ -31,7 +31,7 @@ def _dated(facts: DataFrame, period: Column | None) -> DataFrame:
 class Star(ABC):
     """Facts with their trip or item, their day and, on request, their employee.
 
-    A ``period`` is a condition on ``annee``, ``mois`` or ``date_paris``. Without one, all facts count.
+    A ``period`` is a condition on ``annee``, ``mois``, ``keymonth`` or ``date_paris``. Without one, all facts count.
     """
 
     def __init__(self, spark: SparkSession):
@@ -58,18 +58,18 @@ class Star(ABC):
         """The priced purchase facts."""
         return self.facts(PURCHASES, period).where("ges IS NOT NULL")
 
-    def all_facts(self) -> DataFrame:
+    def all_facts(self, period: Column | None = None) -> DataFrame:
         """The facts of both feeds without their details, told apart by ``feed`` and with the id as ``record_id``."""
         shared = ("id_personnel", "keydate", "keymonth", "date_paris", "annee", "mois", "ges")
 
         def of_feed(feed: Feed) -> DataFrame:
-            return self.facts(feed).selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS record_id", *shared)
+            return self.facts(feed, period).selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS record_id", *shared)
 
         return union_all(for_each(self.spark, of_feed, FEEDS))
 
-    def activity(self) -> DataFrame:
+    def activity(self, period: Column | None = None) -> DataFrame:
         """The priced facts of both feeds."""
-        return self.all_facts().where("ges IS NOT NULL")
+        return self.all_facts(period).where("ges IS NOT NULL")
 
     def with_staff(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the employee's site (``ville``), job and birth date. By default unknown employees drop out."""

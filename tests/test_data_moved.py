@@ -10,6 +10,7 @@ from carbontally.functions.packing import pack, unpack
 from carbontally.jobs.exchange import export_warehouse, import_text_warehouse, text_format
 from carbontally.jobs.load import Loader
 from carbontally.jobs.staff import replace_staff
+from carbontally.jobs.summary import refresh_summary
 from carbontally.operators.batch import strict_batch
 from carbontally.plans.reports.people import top_job, top_site
 from carbontally.sources.delimited import DelimitedFiles, line_reader
@@ -125,3 +126,13 @@ def test_load_shuffles_facts_once(spark, warehouse, batch):
     with work_done(spark) as work:
         Loader(warehouse).add_facts(batch)
     assert warehouse.view("faits_mission").count() == ROWS <= work["rows_shuffled"] < 1.1 * ROWS
+
+
+def test_summary_refresh_shuffles_only_the_trips_of_its_months(spark, loaded, lookups, nothing_is_small):
+    refresh_summary(loaded)
+    store_trips(loaded, lookups, trip("later", DAY.replace(month=8)))
+    with work_done(spark) as work:
+        summary = refresh_summary(loaded)
+
+    assert_same_rows(summary.select("mois", "facts", "ges"), [(7, ROWS, ROWS * FLIGHT_TONNES), (8, 1, FLIGHT_TONNES)])
+    assert work["rows_shuffled"] < 100
