@@ -9,6 +9,7 @@ from carbontally.feeds import TRIPS
 from carbontally.functions.packing import pack, unpack
 from carbontally.jobs.exchange import export_warehouse, import_text_warehouse, text_format
 from carbontally.jobs.load import Loader
+from carbontally.jobs.restate import restate_trip_types
 from carbontally.jobs.staff import replace_staff
 from carbontally.jobs.summary import refresh_summary
 from carbontally.operators.batch import strict_batch
@@ -136,3 +137,11 @@ def test_summary_refresh_shuffles_only_the_trips_of_its_months(spark, loaded, lo
 
     assert_same_rows(summary.select("mois", "facts", "ges"), [(7, ROWS, ROWS * FLIGHT_TONNES), (8, 1, FLIGHT_TONNES)])
     assert work["rows_shuffled"] < 100
+
+
+def test_restating_trip_types_shuffles_nothing(spark, loaded):
+    with work_done(spark) as work:
+        restated = restate_trip_types(loaded)
+
+    assert_same_rows(restated.groupBy("type_mission").count(), [("Conférence", ROWS)])
+    assert work["rows_shuffled"] == 0
